@@ -11,19 +11,24 @@ from pyspark.sql import functions as F
 
 from stockloom.functions.text import ColumnOrName, as_column, or_empty
 
-_BYTE_ORDER_MARK = "\\A\ufeff"
+_BYTE_ORDER_MARK = "\ufeff"
 _RECORD = r'(?:[^"\r\n]++|"[^"]*+"?|\r(?!\n))++'
 _QUOTED_CELL = r'"(?:[^"]++|"")*+"'
 _NEEDS_QUOTES = r'[",\r\n]'
 
 
+def without_byte_order_mark(text: ColumnOrName) -> Column:
+    """The text of a file without a leading byte order mark, and empty text for null."""
+    text = or_empty(text)
+    return F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
+
+
 def split_records(text: ColumnOrName) -> Column:
     """The records of a file without their line ends; empty lines are skipped.
 
     Broken quoting does not fail here. It shows in :func:`is_well_formed`.
     """
-    body = F.regexp_replace(or_empty(text), _BYTE_ORDER_MARK, "")
-    return F.regexp_extract_all(body, F.lit(_RECORD), 0)
+    return F.regexp_extract_all(text, F.lit(_RECORD), 0)
 
 
 def is_well_formed(record: ColumnOrName, delimiter: str = ",") -> Column:
@@ -55,9 +60,9 @@ def quote_cell(cell: ColumnOrName) -> Column:
     return F.when(cell.rlike(_NEEDS_QUOTES), quoted).otherwise(cell)
 
 
-def join_cells(*cells: ColumnOrName) -> Column:
-    """One record made of the given cells."""
-    return F.concat_ws(",", *map(quote_cell, cells))
+def join_cells(cells: ColumnOrName) -> Column:
+    """The record that holds an array of cells."""
+    return F.array_join(F.transform(cells, quote_cell), ",")
 
 
 def _cell_pattern(delimiter: str) -> str:

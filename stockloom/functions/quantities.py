@@ -36,9 +36,15 @@ def sum_units(quantity: ColumnOrName) -> Column:
     return F.coalesce(F.sum(units_in_stock(quantity)), F.lit(0.0))
 
 
-def kept_quantity(quantity: ColumnOrName) -> Column:
-    """Aggregate: the count that stands for repeated lines, null if any is, else the largest."""
-    return F.nullif(F.max(F.coalesce(as_column(quantity), F.lit(math.inf))), F.lit(math.inf))
+def kept_quantity(quantity: ColumnOrName, among: Column | None = None) -> Column:
+    """Aggregate: the count that stands for repeated lines, null if any is, else the largest.
+
+    With ``among``, only the rows that meet that condition count, and none give 0.
+    """
+    unreadable = F.lit(math.inf)
+    ranked = F.coalesce(as_column(quantity), unreadable)
+    largest = F.max(ranked if among is None else F.when(among, ranked))
+    return F.nullif(F.coalesce(largest, F.lit(0.0)), unreadable)
 
 
 def format_quantity(quantity: ColumnOrName) -> Column:

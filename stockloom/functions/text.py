@@ -5,24 +5,23 @@ from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
-# The characters with the Unicode property White_Space.
-WHITE_SPACE = (
-    "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009"
-    "\u200a\u2028\u2029\u202f\u205f\u3000"
-)
+# From the first to the last character that is not Unicode white space.
+_INNER_TEXT = r"(?Us)\S(?:.*\S)?"
+
+
+def quoted(name: str) -> str:
+    """A column name as Spark must be given it, even one such as ``8.5``."""
+    return "`" + name.replace("`", "``") + "`"
 
 
 def as_column(value: ColumnOrName) -> Column:
-    """The column itself, or the column of exactly that name, even one such as ``8.5``."""
-    if isinstance(value, Column):
-        return value
-    return F.col("`" + value.replace("`", "``") + "`")
+    """The column itself, or the column of exactly that name."""
+    return value if isinstance(value, Column) else F.col(quoted(value))
 
 
 def is_blank(cell: ColumnOrName) -> Column:
     """Whether a cell is null or empty. White space is not blank."""
-    cell = as_column(cell)
-    return cell.isNull() | (cell == "")
+    return or_empty(cell) == ""
 
 
 def or_empty(cell: ColumnOrName) -> Column:
@@ -30,12 +29,6 @@ def or_empty(cell: ColumnOrName) -> Column:
     return F.coalesce(as_column(cell), F.lit(""))
 
 
-def if_blank(cell: ColumnOrName, default: str) -> Column:
-    """The cell, with ``default`` in place of null and empty text."""
-    cell = as_column(cell)
-    return F.when(cell != "", cell).otherwise(default)
-
-
 def strip(text: ColumnOrName) -> Column:
     """The text without outer white space, tabs and no-break spaces included."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    return F.regexp_extract(text, _INNER_TEXT, 0)

@@ -1,6 +1,6 @@
 """Expressions for timestamps without a zone. None of them depends on the session's zone."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,6 +12,11 @@ RUN_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 RUN_TIME_PATTERN = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
 
+def local_time(moment: datetime) -> Column:
+    """A literal timestamp without a zone."""
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+
+
 def format_run_timestamp(moment: ColumnOrName) -> Column:
     """A timestamp as the run log writes it, cut to the second.
 
@@ -52,4 +57,4 @@ def _exact_seconds(start: ColumnOrName, end: ColumnOrName) -> Column:
 
 
 def _since_epoch(moment: ColumnOrName) -> Column:
-    return _exact_seconds(F.lit("1970-01-01").cast("timestamp_ntz"), moment)
+    return _exact_seconds(local_time(datetime(1970, 1, 1)), moment)

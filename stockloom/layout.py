@@ -29,7 +29,7 @@ EXPORT_COLUMNS = ("handle", "sku", *OPTION_CELLS, "quantity", "parent_sku", "who
 REPORT_COLUMNS = ("parent_sku", "wholesaler_sku", "quantity", "sku", "missing_type")
 
 # Columns that say where a line came from. They are no part of the sheet itself.
-LINE_COLUMNS = ("feed_id", "counted_at", "received_at", "row_ord")
+LINE_COLUMNS = ("feed_id", "file_id", "counted_at", "received_at", "row_ord")
 
 FEED_KEY = ("feed_id",)
 SKU_KEY = ("feed_id", "sku")

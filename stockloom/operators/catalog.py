@@ -3,9 +3,9 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from stockloom.functions.skus import derive_parent_sku, normalize_sku
+from stockloom.functions.text import or_empty
 from stockloom.layout import CATALOG_CELLS, LINE_KEY, PARENT_KEY, SKU_KEY, check_catalog_columns
 from stockloom.operators.groups import first_per
 
@@ -16,8 +16,8 @@ VARIANT_CELLS = ("handle", "title", "option1_value")
 def conform_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Exactly the given columns in their order, with null text for those that are absent."""
     present = set(rows.columns)
-    return rows.select(
-        *(name if name in present else F.lit(None).cast("string").alias(name) for name in columns)
+    return rows.selectExpr(
+        *(name if name in present else f"CAST(NULL AS string) AS {name}" for name in columns)
     )
 
 
@@ -25,18 +25,20 @@ def catalog_lines(catalog: DataFrame) -> DataFrame:
     """The catalog with all nine cells: empty text where blank, null where it has no such column."""
     check_catalog_columns(catalog.columns)
     cells = [name for name in CATALOG_CELLS if name in catalog.columns]
-    return conform_columns(catalog.select(*LINE_KEY, *cells).fillna(""), LINE_KEY + CATALOG_CELLS)
+    lines = catalog.selectExpr(*LINE_KEY, *cells).fillna("")
+    return conform_columns(lines, LINE_KEY + CATALOG_CELLS)
 
 
 def dedup_catalog_variants(lines: DataFrame, cells: Sequence[str] = VARIANT_CELLS) -> DataFrame:
     """The first of the lines of a feed that agree in ``cells``."""
-    return first_per(lines, ["feed_id", *cells], ["row_ord"]).select(*lines.columns)
+    return first_per(lines, ["feed_id", *cells], ["row_ord"]).selectExpr(*lines.columns)
 
 
 def with_match_keys(rows: DataFrame) -> DataFrame:
     """Normalize ``sku`` and add its ``parent_sku``, as both sides of the match need."""
-    normalized = rows.withColumn("sku", normalize_sku("sku"))
-    return normalized.withColumn("parent_sku", derive_parent_sku("sku"))
+    # Keys that cannot be null spare each join a null filter that would compute them again.
+    normalized = rows.withColumn("sku", or_empty(normalize_sku("sku")))
+    return normalized.withColumn("parent_sku", or_empty(derive_parent_sku("sku")))
 
 
 def to_variants(lines: DataFrame, cells: Sequence[str] = VARIANT_CELLS) -> DataFrame:

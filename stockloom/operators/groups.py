@@ -1,21 +1,24 @@
 """Pick rows from groups of any size. Every task reduces its share before the shuffle."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockloom.functions.text import ColumnOrName, as_column
+from stockloom.functions.text import ColumnOrName, quoted
 
 
-def first_per(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
-    """The whole row with the lowest ``order`` in each group. Null sorts lowest."""
-    return _pick(rows, keys, lambda row: F.min_by(row, F.struct(*order)))
+def first_per(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The whole row that comes first in each group, by the SQL expressions in ``order``.
+
+    Null sorts first, but must not occur if there is only one expression.
+    """
+    return _pick(rows, keys, "min_by", order)
 
 
-def last_per(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
-    """The whole row with the highest ``order`` in each group. Null sorts lowest."""
-    return _pick(rows, keys, lambda row: F.max_by(row, F.struct(*order)))
+def last_per(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The whole row that comes last in each group; see :func:`first_per`."""
+    return _pick(rows, keys, "max_by", order)
 
 
 def top_per(
@@ -27,10 +30,11 @@ def top_per(
     the shuffle. It does so up to ``spark.sql.optimizer.windowGroupLimitThreshold`` rows.
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("place", place).where(F.col("place") <= count)
+    return rows.withColumn("place", place).where(f"place <= {count}")
 
 
-def _pick(rows: DataFrame, keys: Sequence[str], choose: Callable[[Column], Column]) -> DataFrame:
+def _pick(rows: DataFrame, keys: Sequence[str], function: str, order: Sequence[str]) -> DataFrame:
     # Columns inside the struct are not pruned, so all uses of the result share one shuffle.
-    rest = F.struct(*(as_column(name) for name in rows.columns if name not in keys))
-    return rows.groupBy(*keys).agg(choose(rest).alias("picked")).select(*keys, "picked.*")
+    rest = ", ".join(quoted(name) for name in rows.columns if name not in keys)
+    picked = F.expr(f"{function}(struct({rest}), ({', '.join(order)})) AS picked")
+    return rows.groupBy(*keys).agg(picked).selectExpr(*keys, "picked.*")

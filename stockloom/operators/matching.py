@@ -1,7 +1,8 @@
 """Match long stock to catalog variants, leaving one row per SKU.
 
 Both sides are cut down to one row per key before each join. A SKU or parent that fills a third
-of a table therefore reaches the join as a single row, and no join multiplies rows.
+of a table therefore reaches the join as a single row, and no join multiplies rows. The sides are
+then also partitioned and sorted by the key, so a merge join costs no further shuffle or sort.
 """
 
 from collections.abc import Sequence
@@ -9,7 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockloom.layout import FEED_KEY, OPTION_CELLS, PARENT_KEY, SKU_KEY
+from stockloom.functions.skus import derive_parent_sku
+from stockloom.layout import FEED_KEY, PARENT_KEY, SKU_KEY
 from stockloom.operators.catalog import (
     first_variant_per_parent,
     first_variant_per_sku,
@@ -22,6 +24,11 @@ from stockloom.operators.joins import lookup
 MATCHED = "both"
 UNMATCHED = "missing"
 
+_STOCK_COLUMNS = ("row_ord", "size_label", "one_size", "sku", "quantity")
+
+# Null first, then the largest count; on a tie a sized row, then the earliest line.
+_PRECEDENCE = ("-quantity", "one_size", "row_ord")
+
 
 def reconcile(
     long_stock: DataFrame,
@@ -39,21 +46,34 @@ def reconcile(
     feed can be matched against its catalog at once. One-size items that the catalog lacks have no
     SKU and collapse into one row, unless ``report_unmatched_one_size`` lets them keep their own.
     """
-    stock = long_stock.select(*sheet_key, "row_ord", "size_label", "one_size", "sku", "quantity")
+    stock = long_stock.selectExpr(*sheet_key, *_STOCK_COLUMNS)
     one_size, sized = route_by_size_kind(with_match_keys(stock))
-    listings = first_variant_per_sku(variants.drop("title"))
-    parents = first_variant_per_parent(listings.select(*PARENT_KEY, "row_ord", "sku"))
-    parents = parents.drop("row_ord")
+    parents = one_size_targets(variants)
 
     if report_unmatched_one_size:
         placed = join_one_size_on_parent(one_size, parents)
         placed = placed.withColumn("sku", F.coalesce("sku", "wholesaler_sku"))
     else:
-        best = first_per(one_size, [*sheet_key, "parent_sku"], _precedence())
-        placed = best.join(parents, list(PARENT_KEY), "left")
+        best = first_per(one_size, [*sheet_key, "parent_sku"], _PRECEDENCE)
+        placed = best.join(parents.hint("merge"), list(PARENT_KEY), "left")
+
+    # The parent is cheaper to derive again than to carry through the largest shuffle.
+    competing = union_join_results(placed, sized).drop("parent_sku")
+    kept = coalesce_wholesaler_sku(max_quantity_per_sku(competing, sheet_key))
+    joined = kept.join(sku_listings(variants).hint("merge"), list(SKU_KEY), "left")
+    return match_indicator(joined).withColumn("parent_sku", derive_parent_sku("wholesaler_sku"))
+
 
-    kept = max_quantity_per_sku(union_join_results(placed, sized), sheet_key)
-    return coalesce_wholesaler_sku(match_indicator(join_on_sku(kept, listings)))
+def one_size_targets(variants: DataFrame) -> DataFrame:
+    """The ``sku`` that one-size stock goes to, for each feed and ``parent_sku``."""
+    firsts = first_variant_per_parent(variants.selectExpr(*PARENT_KEY, "row_ord", "sku"))
+    return firsts.drop("row_ord")
+
+
+def sku_listings(variants: DataFrame) -> DataFrame:
+    """What stock takes over from the catalog, for each feed and ``sku``."""
+    firsts = first_variant_per_sku(variants.drop("title", "parent_sku"))
+    return firsts.withColumnRenamed("row_ord", "catalog_row_ord")
 
 
 def route_by_size_kind(stock: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -61,13 +81,18 @@ def route_by_size_kind(stock: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     One-size rows will take their SKU from the catalog, so their own becomes ``wholesaler_sku``.
     """
-    one_size = stock.where(F.col("one_size")).withColumnRenamed("sku", "wholesaler_sku")
-    return one_size, stock.where(~F.col("one_size"))
+    one_size = stock.where("one_size").withColumnRenamed("sku", "wholesaler_sku")
+    return one_size, stock.where("NOT one_size")
 
 
 def join_one_size_on_parent(one_size: DataFrame, parents: DataFrame) -> DataFrame:
     """Give each one-size row the SKU of its product's first variant, null if there is none."""
-    return lookup(one_size, parents.select(*PARENT_KEY, "sku"), PARENT_KEY)
+    return lookup(one_size, parents, PARENT_KEY)
+
+
+def join_sized_on_sku(sized: DataFrame, listings: DataFrame) -> DataFrame:
+    """Give each sized row the first variant with its SKU, null if there is none."""
+    return lookup(sized, listings, SKU_KEY)
 
 
 def union_join_results(one_size: DataFrame, sized: DataFrame) -> DataFrame:
@@ -78,30 +103,17 @@ def union_join_results(one_size: DataFrame, sized: DataFrame) -> DataFrame:
 def competing_rows(long_stock: DataFrame, variants: DataFrame) -> DataFrame:
     """Every row of long stock under the SKU it competes for, with none dropped yet."""
     one_size, sized = route_by_size_kind(with_match_keys(long_stock))
-    parents = first_variant_per_parent(variants.select(*PARENT_KEY, "row_ord", "sku"))
-    return union_join_results(join_one_size_on_parent(one_size, parents), sized)
+    return union_join_results(join_one_size_on_parent(one_size, one_size_targets(variants)), sized)
 
 
 def max_quantity_per_sku(rows: DataFrame, sheet_key: Sequence[str] = FEED_KEY) -> DataFrame:
     """The row that wins each SKU: an unreadable count, else the largest. Never their sum."""
-    return first_per(rows, [*sheet_key, "sku"], _precedence())
-
-
-def listing_details(listings: DataFrame) -> DataFrame:
-    """What a stock row takes over from the variant that it matches."""
-    return listings.select(
-        *SKU_KEY, F.col("row_ord").alias("catalog_row_ord"), "handle", *OPTION_CELLS
-    )
-
-
-def join_on_sku(kept: DataFrame, listings: DataFrame) -> DataFrame:
-    """Add the variant to stock with one row per sheet and SKU, reusing both sides' shuffles."""
-    return kept.join(listing_details(listings), list(SKU_KEY), "left")
+    return first_per(rows, [*sheet_key, "sku"], _PRECEDENCE)
 
 
 def match_indicator(joined: DataFrame) -> DataFrame:
     """Add ``source_data``, which says whether the catalog has the row's SKU."""
-    matched = F.col("catalog_row_ord").isNotNull()
+    matched = F.isnotnull("catalog_row_ord")
     return joined.withColumn("source_data", F.when(matched, MATCHED).otherwise(UNMATCHED))
 
 
@@ -112,9 +124,4 @@ def coalesce_wholesaler_sku(rows: DataFrame) -> DataFrame:
 
 def is_matched() -> Column:
     """Whether the catalog has the SKU of a reconciled row."""
-    return F.col("source_data") == MATCHED
-
-
-def _precedence() -> list[Column]:
-    """Null first, then the largest count; on a tie a sized row, then the earliest line."""
-    return [-F.col("quantity"), F.col("one_size"), F.col("row_ord"), F.col("size_label")]
+    return F.expr(f"source_data = '{MATCHED}'")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stockloom.functions.quantities import sum_units
 from stockloom.layout import EXPORT_COLUMNS, FEED_KEY, PARENT_KEY, REPORT_COLUMNS
 from stockloom.operators.joins import lookup
-from stockloom.operators.matching import is_matched
+from stockloom.operators.matching import UNMATCHED, is_matched
 from stockloom.operators.ordered import nearest_after, nearest_before, scan_groups
 
 # The values of ``missing_type``: the catalog lacks only this size, or the whole product.
@@ -18,7 +18,7 @@ MISSING_PRODUCT = "SKU"
 
 def to_export(reconciled: DataFrame, sheet_key: Sequence[str] = FEED_KEY) -> DataFrame:
     """The inventory export: every matched SKU, also with a zero or unreadable count."""
-    return reconciled.where(is_matched()).select(*sheet_key, *EXPORT_COLUMNS)
+    return reconciled.where(is_matched()).selectExpr(*sheet_key, *EXPORT_COLUMNS)
 
 
 def to_missing_report(
@@ -26,7 +26,7 @@ def to_missing_report(
 ) -> DataFrame:
     """The missing report: SKUs in stock that the catalog lacks, and what exactly it lacks."""
     classified = classify_missing_type(reconciled, sheet_key)
-    return filter_missing_in_stock(classified).select(*sheet_key, *REPORT_COLUMNS, *extra)
+    return filter_missing_in_stock(classified).selectExpr(*sheet_key, *REPORT_COLUMNS, *extra)
 
 
 def classify_missing_type(reconciled: DataFrame, sheet_key: Sequence[str] = FEED_KEY) -> DataFrame:
@@ -39,7 +39,7 @@ def classify_missing_type(reconciled: DataFrame, sheet_key: Sequence[str] = FEED
 
 def is_reported() -> Column:
     """Whether a reconciled row belongs in the missing report."""
-    return ~is_matched() & F.col("sku").isNotNull() & (F.col("quantity") > 0)
+    return F.expr(f"source_data = '{UNMATCHED}' AND sku IS NOT NULL AND quantity > 0")
 
 
 def filter_missing_in_stock(reconciled: DataFrame) -> DataFrame:
@@ -63,16 +63,29 @@ def fill_handles(reconciled: DataFrame) -> DataFrame:
     return filled.drop("earlier", "later")
 
 
+def product_totals(reconciled: DataFrame) -> DataFrame:
+    """What each feed's products add to the two outputs, and their ``missing_type``, in one pass."""
+    exported, reported = is_matched(), is_reported()
+    quantity = F.col("quantity")
+    return reconciled.groupBy(*PARENT_KEY).agg(
+        F.count_if(exported).alias("exported_skus"),
+        sum_units(F.when(exported, quantity)).alias("exported_units"),
+        F.count_if(reported).alias("reported_skus"),
+        sum_units(F.when(reported, quantity)).alias("reported_units"),
+        F.when(F.bool_or(exported), MISSING_SIZE).otherwise(MISSING_PRODUCT).alias("missing_type"),
+    )
+
+
+def unknown_products(products: DataFrame) -> DataFrame:
+    """The rows of :func:`product_totals` that the missing report lists as whole products."""
+    return products.where(f"missing_type = '{MISSING_PRODUCT}' AND reported_skus > 0")
+
+
 def output_totals(export: DataFrame, report: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Row counts and units of both outputs, for each key that has a row in either."""
     rows = export.select(*keys, "quantity").unionByName(
         report.select(*keys, "quantity", "missing_type"), allowMissingColumns=True
     )
-    return sum_outputs(rows, keys)
-
-
-def sum_outputs(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """:func:`output_totals` for rows of both outputs; ``missing_type`` is null in the export."""
     missing_type, quantity = F.col("missing_type"), F.col("quantity")
     exported = missing_type.isNull()
     return rows.groupBy(*keys).agg(
@@ -86,12 +99,6 @@ def sum_outputs(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def with_totals(rows: DataFrame, totals: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add :func:`output_totals` to rows with one key each, with 0 where there is nothing."""
-    figures = [name for name in totals.columns if name not in keys]
-    return rows.join(totals, list(keys), "left").fillna(0, figures)
-
-
 def sku_order() -> list[Column]:
     """Ascending sort keys: by SKU, null last."""
     return [F.col("sku").isNull(), F.col("sku")]

@@ -6,12 +6,12 @@ Long stock has the columns that identify the line, then ``size_label``, ``sku``,
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockloom.functions.quantities import parse_quantity
-from stockloom.functions.skus import append_size, strip_annotation
-from stockloom.functions.text import as_column, if_blank, is_blank
+from stockloom.functions.quantities import cell_quantity, kept_quantity, parse_quantity
+from stockloom.functions.skus import append_size, strip_annotation, style_code
+from stockloom.functions.text import is_blank, quoted
 from stockloom.layout import (
     ONE_SIZE_HEADER,
     line_columns,
@@ -20,8 +20,6 @@ from stockloom.layout import (
     size_label,
 )
 
-BLANK_COUNT = "0"
-
 
 def to_long_stock(sheet: DataFrame) -> DataFrame:
     """Unpivot a stock sheet.
@@ -30,30 +28,31 @@ def to_long_stock(sheet: DataFrame) -> DataFrame:
     product is found in the catalog when none of its sizes is. Only lines whose one-size cell is
     blank also give a row per size.
     """
-    lines = sheet.where(F.col("style_no") != "")
+    lines = sheet.where("style_no != ''")
     sized = unpivot_sizes(select_size_columns(fill_blank_cells(filter_sized_styles(lines))))
-    return union_stock_rows(sized, unpivot_one_size(lines))
+    return union_stock_rows(sized, unpivot_one_size(fill_blank_cells(lines)))
 
 
 def fill_blank_cells(sheet: DataFrame) -> DataFrame:
     """Write 0 into blank quantity cells, so that sold-out sizes reach the export."""
-    return sheet.withColumns(
-        {name: if_blank(name, BLANK_COUNT) for name in quantity_columns(sheet.columns)}
+    counts = set(map(quoted, quantity_columns(sheet.columns)))
+    return sheet.selectExpr(
+        *(
+            f"if({name} != '', {name}, '0') AS {name}" if name in counts else name
+            for name in map(quoted, sheet.columns)
+        )
     )
 
 
 def filter_sized_styles(sheet: DataFrame) -> DataFrame:
     """The lines that come in sizes: their one-size cell is blank, which a typed 0 is not."""
-    return sheet.where(is_blank("size_f"))
+    return sheet.where("size_f IS NULL OR size_f = ''")
 
 
 def select_size_columns(sheet: DataFrame) -> DataFrame:
     """Keep the sizes and the style, which is named ``wholesaler_sku`` from here on."""
-    return sheet.select(
-        *line_columns(sheet.columns),
-        F.col("style_no").alias("wholesaler_sku"),
-        *map(as_column, size_columns(sheet.columns)),
-    )
+    sizes = map(quoted, size_columns(sheet.columns))
+    return sheet.selectExpr(*line_columns(sheet.columns), "style_no AS wholesaler_sku", *sizes)
 
 
 def unpivot_sizes(wide: DataFrame) -> DataFrame:
@@ -62,23 +61,19 @@ def unpivot_sizes(wide: DataFrame) -> DataFrame:
     sizes = [name for name in wide.columns if name not in (*line, "wholesaler_sku")]
     # The note is removed once per line, not once per size.
     bare = wide.withColumn("wholesaler_sku", strip_annotation("wholesaler_sku"))
-    return bare.select(*line, "wholesaler_sku", _labelled_cells(sizes)).select(
-        *line,
-        "size_label",
-        append_size("wholesaler_sku", "size_label").alias("sku"),
-        "cell",
-        F.lit(False).alias("one_size"),
-    )
+    cells = bare.selectExpr(*line, "wholesaler_sku", _labelled_cells(sizes), "false AS one_size")
+    sku = append_size("wholesaler_sku", "size_label")
+    return cells.withColumn("sku", sku).drop("wholesaler_sku")
 
 
 def unpivot_one_size(sheet: DataFrame) -> DataFrame:
     """One row per line for its one-size cell. The SKU is the style as it was typed."""
-    return sheet.select(
+    return sheet.selectExpr(
         *line_columns(sheet.columns),
-        F.lit(ONE_SIZE_HEADER).alias("size_label"),
-        F.col("style_no").alias("sku"),
-        if_blank("size_f", BLANK_COUNT).alias("cell"),
-        F.lit(True).alias("one_size"),
+        f"{_text(ONE_SIZE_HEADER)} AS size_label",
+        "size_f AS cell",
+        "true AS one_size",
+        "style_no AS sku",
     )
 
 
@@ -93,7 +88,7 @@ def filled_cells(sheet: DataFrame) -> DataFrame:
     ``skipped`` says why it does: ``no_style``, or ``hidden`` for a size beside a filled one-size
     cell. It is null for the other cells.
     """
-    cells = sheet.select(
+    cells = sheet.selectExpr(
         *line_columns(sheet.columns),
         "style_no",
         "size_f",
@@ -102,15 +97,60 @@ def filled_cells(sheet: DataFrame) -> DataFrame:
     hidden = (F.col("size_label") != ONE_SIZE_HEADER) & ~is_blank("size_f")
     skipped = F.when(is_blank("style_no"), "no_style").when(hidden, "hidden")
     return (
-        cells.where(F.col("cell") != "")
+        cells.where("cell != ''")
         .withColumns({"quantity": parse_quantity("cell"), "skipped": skipped})
         .drop("size_f")
     )
 
 
-def _labelled_cells(columns: Sequence[str]) -> Column:
+def with_line_sums(sheet: DataFrame) -> DataFrame:
+    """Add what all quantity cells of a line come to, whether or not its one-size cell is filled.
+
+    ``cell_sum`` adds the numbers, ``units`` adds those above 0, and ``unreadable_cells`` counts
+    the cells that are neither blank nor a number.
+    """
+    cells = quantity_columns(sheet.columns)
+    counts = {f"count_{index}": cell_quantity(name) for index, name in enumerate(cells)}
+
+    def added(term: str) -> str:
+        return " + ".join(term.format(count) for count in counts)
+
+    sums = sheet.withColumns(counts).selectExpr(
+        "*",
+        added("coalesce({}, 0)") + " AS cell_sum",
+        added("greatest({}, 0)") + " AS units",
+        added("int({} IS NULL)") + " AS unreadable_cells",
+    )
+    return sums.drop(*counts)
+
+
+def with_style(sheet: DataFrame) -> DataFrame:
+    """The lines that name a style, with that ``style`` as one key for all its spellings."""
+    return sheet.withColumn("style", style_code("style_no")).where("style != ''")
+
+
+def to_clean_sheet(sheet: DataFrame) -> DataFrame:
+    """One numeric line per feed and style, holding the counts that the main job would keep."""
+    sized = is_blank("size_f")
+    sizes = size_columns(sheet.columns)
+    styles = with_style(sheet).groupBy("feed_id", "style")
+    clean = styles.agg(
+        F.count("*").alias("line_count"),
+        F.bool_or(sized).alias("sized"),
+        kept_quantity(cell_quantity("size_f")).alias("size_f"),
+        *(kept_quantity(cell_quantity(size), among=sized).alias(size) for size in sizes),
+    )
+    total = " + ".join(f"coalesce({quoted(name)}, 0)" for name in ["size_f", *sizes])
+    return clean.selectExpr("*", f"{total} AS total")
+
+
+def _labelled_cells(columns: Sequence[str]) -> str:
     """A generator of ``size_label`` and ``cell`` for each of the columns, which may be none."""
     if not columns:
-        return F.inline(F.array().cast("array<struct<size_label: string, cell: string>>"))
-    pairs = [part for name in columns for part in (F.lit(size_label(name)), as_column(name))]
-    return F.stack(F.lit(len(columns)), *pairs).alias("size_label", "cell")
+        return "inline(CAST(array() AS array<struct<size_label: string, cell: string>>))"
+    pairs = ", ".join(f"{_text(size_label(name))}, {quoted(name)}" for name in columns)
+    return f"stack({len(columns)}, {pairs}) AS (size_label, cell)"
+
+
+def _text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

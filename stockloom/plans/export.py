@@ -10,7 +10,7 @@ from stockloom.operators.reshape import to_long_stock
 from stockloom.sources.csv_dumps import read_catalog_dump, read_stock_dump
 from stockloom.sources.folders import Folder
 from stockloom.sources.inputs import Inputs
-from stockloom.sources.outputs import Outputs, OutputTables
+from stockloom.sources.outputs import OutputTables, store_outputs
 from stockloom.sources.scratch import output_folder
 
 
@@ -19,8 +19,8 @@ def reconcile_sheets(sheet: DataFrame, catalog: DataFrame) -> DataFrame:
     return reconcile(to_long_stock(sheet), to_variants(catalog_lines(catalog)))
 
 
-def read_reconciled(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reconciled stock of a data folder, with the origin of every kept row."""
+def reconciled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reconciled stock, each row with the stock line and catalog line that it comes from."""
     inputs = Inputs(spark, data_dir)
     return reconcile_sheets(inputs.stock_sheet(), inputs.shop_catalog())
 
@@ -33,13 +33,13 @@ def inventory_export(
     Both come from one reading of the inputs and replace the last ones. A wrong column layout
     stops the job before anything is written.
     """
-    reconciled = read_reconciled(spark, data_dir)
-    return OutputTables(output_folder(spark, output_dir)).overwrite(reconciled).export
+    reconciled = reconciled_rows(spark, data_dir)
+    return store_outputs(reconciled, output_folder(spark, output_dir)).export
 
 
 def missing_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the items in stock that the catalog lacks, as a missing size or a missing product."""
-    report = to_missing_report(read_reconciled(spark, data_dir))
+    report = to_missing_report(reconciled_rows(spark, data_dir))
     return OutputTables(output_folder(spark, output_dir)).report.overwrite(report)
 
 
@@ -50,11 +50,11 @@ def export_csv_dumps(
     output_dir: str,
     *,
     line_breaks_in_cells: bool = True,
-) -> Outputs:
+) -> DataFrame:
     """Run the main job on two folders of CSV dumps, whose line order is the sheet order."""
     sheet = read_stock_dump(spark, stock_dir, line_breaks_in_cells)
     catalog = read_catalog_dump(spark, catalog_dir, line_breaks_in_cells)
-    return OutputTables(Folder(spark, output_dir)).overwrite(reconcile_sheets(sheet, catalog))
+    return store_outputs(reconcile_sheets(sheet, catalog), Folder(spark, output_dir)).export
 
 
 def stock_to_long(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +70,7 @@ def catalog_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per feed and SKU in stock sheets, flagged as matched or missing."""
-    return read_reconciled(spark, data_dir).select("feed_id", *EXPORT_COLUMNS, "source_data")
+    return reconciled_rows(spark, data_dir).select("feed_id", *EXPORT_COLUMNS, "source_data")
 
 
 def missing_report_with_one_size(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,5 +85,5 @@ def missing_report_with_one_size(spark: SparkSession, data_dir: str) -> DataFram
 
 def group_fill_handle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reconciled SKU with a handle, borrowed from a matched sibling if it has none."""
-    rows = read_reconciled(spark, data_dir).dropna(subset="sku")
+    rows = reconciled_rows(spark, data_dir).dropna(subset="sku")
     return fill_handles(rows.select("feed_id", "sku", "parent_sku", "quantity", "handle"))

@@ -93,4 +93,6 @@ def _with_text_cells(sheet: DataFrame) -> DataFrame:
         for name, kind in sheet.dtypes
         if name not in LINE_COLUMNS and kind != "string"
     }
-    return sheet.withColumns(casts) if casts else sheet
+    # Joins would add this filter to some branches of a plan only, which could then share no work.
+    lines = sheet.where("feed_id IS NOT NULL")
+    return lines.withColumns(casts) if casts else lines

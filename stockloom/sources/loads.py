@@ -45,6 +45,14 @@ def current_loads(root: Folder) -> list[Load]:
     return loads[start:]
 
 
+def latest_folder(root: Folder) -> Folder:
+    """Where the last complete version lies of an output that is always written whole."""
+    loads = completed_loads(root)
+    if not loads:
+        raise FileNotFoundError(f"nothing has been written to {root.uri}")
+    return loads[-1].folder
+
+
 def write_load(
     root: Folder, kind: str, write: Callable[[Folder], None], label: str | None = None
 ) -> Load:

@@ -1,5 +1,7 @@
 """The stored inventory export and missing report."""
 
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -11,7 +13,7 @@ from stockloom.sources.scratch import cached
 from stockloom.sources.stored_table import StoredTable
 
 
-def _schema(columns: tuple[str, ...]) -> str:
+def _schema(columns: Sequence[str]) -> str:
     cells = (f"{name} {'double' if name == 'quantity' else 'string'}" for name in columns)
     return ", ".join(["feed_id long", *cells])
 
@@ -21,14 +23,26 @@ REPORT_SCHEMA = _schema(REPORT_COLUMNS)
 
 
 class Outputs(NamedTuple):
-    """Rows of both outputs, as read from their tables."""
+    """The rows of both outputs."""
 
     export: DataFrame
     report: DataFrame
 
-    def totals(self) -> DataFrame:
-        """Row counts and units per feed."""
-        return output_totals(self.export, self.report, FEED_KEY)
+    def add_totals(self, rows: DataFrame, keys: Sequence[str] = FEED_KEY) -> DataFrame:
+        """Add row counts and units to ``rows``, one per key, with 0 where there is nothing."""
+        totals = output_totals(self.export, self.report, keys)
+        figures = [name for name in totals.columns if name not in keys]
+        return rows.join(totals, list(keys), "left").fillna(0, figures)
+
+
+@contextmanager
+def computed_outputs(
+    reconciled: DataFrame, sheet_key: Sequence[str] = FEED_KEY
+) -> Iterator[Outputs]:
+    """Both outputs from a single reading of the inputs, which is over before the block starts."""
+    with cached(reconciled.selectExpr(*sheet_key, *EXPORT_COLUMNS, "source_data")) as rows:
+        rows.count()
+        yield Outputs(to_export(rows, sheet_key), to_missing_report(rows, sheet_key))
 
 
 class OutputTables:
@@ -42,22 +56,18 @@ class OutputTables:
         """Both tables as they stand."""
         return Outputs(self.export.read(), self.report.read())
 
-    def overwrite(self, reconciled: DataFrame) -> Outputs:
-        """Replace both tables from one computation of the reconciled stock."""
-        with cached(_output_columns(reconciled)) as rows:
-            return Outputs(
-                self.export.overwrite(to_export(rows)),
-                self.report.overwrite(to_missing_report(rows)),
-            )
+    def overwrite(self, outputs: Outputs) -> Outputs:
+        """Replace both tables."""
+        return Outputs(self.export.overwrite(outputs.export), self.report.overwrite(outputs.report))
 
-    def replace(self, feeds: DataFrame, reconciled: DataFrame, label: str | None = None) -> Outputs:
+    def replace(self, feeds: DataFrame, outputs: Outputs) -> Outputs:
         """Replace both outputs of ``feeds``, also with nothing. Other feeds keep theirs."""
-        with cached(_output_columns(reconciled)) as rows:
-            return Outputs(
-                self.export.replace(feeds, to_export(rows), label),
-                self.report.replace(feeds, to_missing_report(rows), label),
-            )
+        return Outputs(
+            self.export.replace(feeds, outputs.export), self.report.replace(feeds, outputs.report)
+        )
 
 
-def _output_columns(reconciled: DataFrame) -> DataFrame:
-    return reconciled.select("feed_id", *EXPORT_COLUMNS, "source_data")
+def store_outputs(reconciled: DataFrame, folder: Folder) -> Outputs:
+    """Replace both tables in ``folder`` with the outputs of the reconciled stock."""
+    with computed_outputs(reconciled) as outputs:
+        return OutputTables(folder).overwrite(outputs)

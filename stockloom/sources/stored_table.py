@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stockloom.functions.text import as_column
+from stockloom.functions.text import quoted
 from stockloom.layout import FEED_KEY
 from stockloom.operators.joins import lookup
 from stockloom.sources.folders import Folder
@@ -41,13 +41,17 @@ class StoredTable:
 
     def exists(self) -> bool:
         """Whether anything has been stored, even an empty table."""
-        return bool(current_loads(self.folder))
+        return self.version() > 0
+
+    def version(self) -> int:
+        """A number that grows with every write, 0 before the first."""
+        return max((load.number for load in current_loads(self.folder)), default=0)
 
     def read(self) -> DataFrame:
         """The current rows, none if the table does not exist yet."""
         loads = current_loads(self.folder)
         if not loads:
-            return self._no_rows()
+            return self.no_rows()
         rows = self._read_loads(self.folder, loads, self._fields)
         updates = [load for load in loads if load.kind == _UPDATE]
         if updates:
@@ -59,6 +63,14 @@ class StoredTable:
             )
         return self._own_columns(rows)
 
+    def no_rows(self) -> DataFrame:
+        """An empty DataFrame with the table's columns, which the optimizer knows to be empty."""
+        return self.folder.spark.createDataFrame([], self._fields).limit(0)
+
+    def not_stored(self, rows: DataFrame) -> DataFrame:
+        """Those of ``rows``, one per key, whose key the table does not hold."""
+        return rows.join(self.read().select(*self.key).distinct(), list(self.key), "left_anti")
+
     def overwrite(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table. No rows leave it empty."""
         return self._write(FULL, rows, label)
@@ -106,11 +118,7 @@ class StoredTable:
 
     def _own_columns(self, rows: DataFrame) -> DataFrame:
         names = self._fields.names
-        return rows if rows.columns == names else rows.select(*map(as_column, names))
-
-    def _no_rows(self) -> DataFrame:
-        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self._fields)
-        return self.folder.spark.range(1).select(*nulls).limit(0)
+        return rows if rows.columns == names else rows.selectExpr(*map(quoted, names))
 
     def _read_folder(self, folder: Folder) -> DataFrame:
         return self._own_columns(folder.spark.read.schema(self._fields).parquet(folder.uri))
