@@ -73,6 +73,7 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
         command.add_argument(
             option,
             type=_PARSERS.get(kind, kind),
+            nargs="*" if typing.get_origin(parameter.annotation) is Sequence else None,
             default=parameter.default,
             help="default: %(default)s",
         )

@@ -3,17 +3,21 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stockloom.functions.text import ColumnOrName
+from stockloom.functions.text import ColumnOrName, as_column
 
+_HALVES = ("first", "second")
 
-def bag_fingerprint(*cells: ColumnOrName) -> Column:
-    """Aggregate: equal for groups that hold the same rows equally often, in any order.
 
-    It adds up two differently seeded 64-bit hashes of every row, so that tasks can add their share
-    before the shuffle and a chance agreement is out of reach. The cells must not be null.
+def row_fingerprint(*cells: ColumnOrName) -> Column:
+    """Two differently seeded 64-bit hashes of cells that are not null."""
+    return F.struct(*(F.xxhash64(F.lit(half), *cells).alias(half) for half in _HALVES))
+
+
+def bag_fingerprint(row: ColumnOrName) -> Column:
+    """Aggregate of row fingerprints: equal for groups with the same rows equally often.
+
+    It is their exact sum, so order plays no part and tasks add up their share before the shuffle.
+    With 128 bits, a chance agreement is out of reach at any size of data.
     """
-    sums = (
-        F.sum(F.xxhash64(F.lit(seed), *cells).cast("decimal(20, 0)")).alias(f"sum_{seed}")
-        for seed in (1, 2)
-    )
-    return F.struct(*sums)
+    row = as_column(row)
+    return F.struct(*(F.sum(row[half].cast("decimal(20, 0)")).alias(half) for half in _HALVES))

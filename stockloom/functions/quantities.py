@@ -36,15 +36,23 @@ def sum_units(quantity: ColumnOrName) -> Column:
     return F.coalesce(F.sum(units_in_stock(quantity)), F.lit(0.0))
 
 
+def as_rank(quantity: ColumnOrName) -> Column:
+    """The quantity with infinity for null, so that a plain maximum lets an unreadable one win."""
+    return F.coalesce(as_column(quantity), F.lit(math.inf))
+
+
+def from_rank(rank: ColumnOrName) -> Column:
+    """The quantity that :func:`as_rank` was given."""
+    return F.nullif(rank, F.lit(math.inf))
+
+
 def kept_quantity(quantity: ColumnOrName, among: Column | None = None) -> Column:
     """Aggregate: the count that stands for repeated lines, null if any is, else the largest.
 
     With ``among``, only the rows that meet that condition count, and none give 0.
     """
-    unreadable = F.lit(math.inf)
-    ranked = F.coalesce(as_column(quantity), unreadable)
-    largest = F.max(ranked if among is None else F.when(among, ranked))
-    return F.nullif(F.coalesce(largest, F.lit(0.0)), unreadable)
+    rank = as_rank(quantity)
+    return from_rank(F.coalesce(F.max(rank if among is None else F.when(among, rank)), F.lit(0.0)))
 
 
 def format_quantity(quantity: ColumnOrName) -> Column:

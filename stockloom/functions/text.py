@@ -14,6 +14,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def sql_text(value: str) -> str:
+    """A text as a literal in a SQL expression."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def as_column(value: ColumnOrName) -> Column:
     """The column itself, or the column of exactly that name."""
     return value if isinstance(value, Column) else F.col(quoted(value))

@@ -124,28 +124,31 @@ def _layouts(columns: DataFrame) -> DataFrame:
 def _with_proposed_header(columns: DataFrame) -> DataFrame:
     """Add the header that each column should bear, null for a column to be dropped.
 
-    Of several columns that claim a single role the likeliest gets it, and options are numbered
-    from the left. Sizes take the names between the one-size and the total header if those are as
-    many, which also mends a header that has slipped sideways, and else keep their own.
+    Of several columns that claim a single role the likeliest gets it. Where that confirms most of
+    the given header, the other columns keep their names. Otherwise the header has slipped sideways
+    or is foreign: options are numbered from the left, and sizes take the names between the
+    one-size and the total header if those are as many.
     """
     same_role = "PARTITION BY file_id, role"
     sizes_end = f"int(array_position(header, '{TOTAL_HEADER}'))"
     sizes_start = f"size(header) + 2 - int(array_position(reverse(header), '{ONE_SIZE_HEADER}'))"
+    headers = STOCK_ROLES | CATALOG_ROLES
+    single = ", ".join(f"'{role}', '{header}'" for role, header in headers.items())
+    likeliest = f"row_number() OVER ({same_role} ORDER BY confidence DESC, column_no) = 1"
     ranked = columns.where("is_stock OR filled > 0").selectExpr(
         "*",
-        f"row_number() OVER ({same_role} ORDER BY confidence DESC, column_no) AS likeliest",
+        f"if({likeliest}, decode(role, {single}), NULL) AS earned",
         f"row_number() OVER ({same_role} ORDER BY column_no) AS nth",
         f"count(*) OVER ({same_role}) AS alike",
         f"slice(header, {sizes_start}, greatest({sizes_end} - ({sizes_start}), 0)) AS sizes",
     )
-    headers = STOCK_ROLES | CATALOG_ROLES
-    single = ", ".join(f"'{role}', '{header}'" for role, header in headers.items())
     proposed = f"""
         CASE
+            WHEN earned IS NOT NULL THEN earned
+            WHEN count_if(earned = given) OVER (PARTITION BY file_id) > 1 AND given != '' THEN given
             WHEN role = 'size' THEN if(size(sizes) = alike, sizes[nth - 1], coalesce(given, ''))
             WHEN role = 'option_name' THEN concat('Option', nth, ' Name')
             WHEN role = 'option_value' THEN concat('Option', nth, ' Value')
-            WHEN likeliest = 1 THEN decode(role, {single})
         END AS proposed
     """
     return ranked.selectExpr("*", proposed)

@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockloom.layout import SKU_KEY
-from stockloom.operators.snapshots import along_sku, dated_levels, neighboring_level
-from stockloom.sources.inputs import Inputs
+from stockloom.operators.levels import dated_levels
+from stockloom.operators.snapshots import along_sku, neighboring_level
+from stockloom.sources.inputs import Inputs, spread
 from stockloom.sources.scratch import materialize
 
 # Levels beyond e^14, over a million units, are one situation.
@@ -98,7 +99,7 @@ def to_situations(levels: DataFrame) -> DataFrame:
 
 
 def _read_situations(spark: SparkSession, data_dir: str) -> DataFrame:
-    situations = to_situations(dated_levels(Inputs(spark, data_dir).stock_history()))
+    situations = to_situations(dated_levels(spread(Inputs(spark, data_dir).stock_history())))
     return materialize(situations.where("snapshots_left > 0"))
 
 

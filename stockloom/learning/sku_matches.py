@@ -7,10 +7,9 @@ not built in: each kind of difference is a feature, and the verdicts give it its
 
 from datetime import datetime
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,12 +19,14 @@ from stockloom.functions.times import local_time
 from stockloom.sources.folders import Folder
 from stockloom.sources.inputs import Inputs
 from stockloom.sources.loads import FULL, latest_folder, write_load
-from stockloom.sources.scratch import output_folder
+from stockloom.sources.scratch import materialize, output_folder
 
 DEFAULT_CUT_OFF = datetime(2024, 3, 1)
 
 _MODEL_FOLDER = "sku_match_model"
-_TRAITS = ("sizes", "same_size", "distance", "edit")
+
+# The number of most frequent traits that get a weight.
+_MODEL_SIZE = 400
 
 # A size is the letters at the end of a SKU, or a short number with any letters after a separator.
 _SIZE_AT_END = r"(?:(?<=[^\p{L}\p{N}])\p{N}{1,2}(?:[.,]\p{N})?\p{L}*+|(?<!\p{L})\p{L}++)\z"
@@ -55,19 +56,30 @@ def load_matcher(spark: SparkSession, output_dir: str) -> PipelineModel:
 
 def fit_matcher(verdicts: DataFrame) -> PipelineModel:
     """Fit a logistic model to ``same_item`` on pairs of ``stock_sku`` and ``catalog_sku``."""
-    examples = _with_traits(verdicts).selectExpr(*_TRAITS, "double(same_item) AS label")
-    # One verdict of each kind without traits is the prior: with nothing to learn from, even odds.
-    prior = verdicts.sparkSession.range(0, 2, 1, 1).selectExpr("double(id) AS label")
-    stages = [
-        FeatureHasher(inputCols=list(_TRAITS), outputCol="features", numFeatures=2**13),
-        LogisticRegression(regParam=2e-4, standardization=False, maxIter=40, tol=1e-4),
-    ]
-    return Pipeline(stages=stages).fit(examples.unionByName(prior, allowMissingColumns=True))
+    # Pairs with the same traits are one weighted example, with half a verdict added for each side.
+    alike = _with_traits(verdicts).groupBy("traits")
+    tallies = alike.agg(
+        F.expr("(count_if(same_item) + 0.5D) / (count(*) + 1) AS label"),
+        F.expr("count(*) AS weight"),
+    )
+    # One undecided example is the prior: with nothing to learn from, the odds are even.
+    prior = verdicts.sparkSession.sql("SELECT array('') AS traits, 0.5D AS label, 1L AS weight")
+    examples = materialize(tallies.unionByName(prior))
+
+    traits = examples.selectExpr("explode(traits) AS trait", "weight").groupBy("trait").sum()
+    frequent = traits.orderBy(F.desc("sum(weight)"), "trait").take(_MODEL_SIZE)
+    encoder = CountVectorizerModel.from_vocabulary(
+        [row.trait for row in frequent], inputCol="traits", outputCol="features"
+    )
+    regression = GeneralizedLinearRegression(
+        family="binomial", weightCol="weight", regParam=0.01, tol=1e-2
+    )
+    return PipelineModel([encoder, regression.fit(encoder.transform(examples))])
 
 
 def score_pairs(model: PipelineModel, pairs: DataFrame) -> DataFrame:
     """Add ``score``, the chance that ``stock_sku`` and ``catalog_sku`` are the same item."""
-    chance = F.round(vector_to_array("probability")[1], 6)
+    chance = F.round("prediction", 6)
     return model.transform(_with_traits(pairs)).select(*pairs.columns, chance.alias("score"))
 
 
@@ -88,13 +100,14 @@ def _with_traits(pairs: DataFrame) -> DataFrame:
         agree(r"regexp_replace({}, r'(.)\1+', '$1')"),
         agree(r"regexp_replace({}, r'\d', '')"),
     ]
+    traits = [
+        "concat('sizes ', stock_size, ' ', catalog_size)",
+        "concat('same size ', stock_size = catalog_size)",
+        "concat('distance ', distance)",
+        f"concat('edit ', string(struct({', '.join(kinds_of_edit)})))",
+    ]
     return (
         pairs.withColumns(parts)
-        .selectExpr(
-            "*",
-            "concat(stock_size, ' ', catalog_size) AS sizes",
-            "stock_size = catalog_size AS same_size",
-            "string(levenshtein(stock_code, catalog_code, 3)) AS distance",
-        )
-        .selectExpr("*", f"string(struct({', '.join(kinds_of_edit)})) AS edit")
+        .selectExpr("*", "levenshtein(stock_code, catalog_code, 3) AS distance")
+        .selectExpr("*", f"array({', '.join(traits)}) AS traits")
     )

@@ -5,8 +5,10 @@ is written to the shared folder, so a lost executor costs at most that pass, and
 still unsettled takes part in the next.
 """
 
+from collections.abc import Iterator
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,28 +16,31 @@ from stockloom.layout import FEED_KEY
 from stockloom.operators.joins import lookup
 from stockloom.sources.scratch import materialize
 
-# Each pass doubles the distance covered, so only a loop can outlast this many.
-_MOST_DOUBLINGS = 40
+# The most nodes that a task holds in memory at a time, beyond those of one Arrow batch.
+NODES_IN_MEMORY = 500_000
 
+# Each pass covers four times the distance of the last, so only a loop can outlast them all.
+_JUMPS_PER_PASS = 3
+_MOST_PASSES = 20
 
-def component_roots(links: DataFrame) -> DataFrame:
+
+def component_roots(links: DataFrame, nodes_in_memory: int = NODES_IN_MEMORY) -> DataFrame:
     """Map each linked ``node`` to the ``root``, the lowest node, of its connected component.
 
     ``links`` has the columns ``feed_id``, ``high`` and ``low``, with ``high > low``. Roots get no
-    row. This is the alternating algorithm of Kiveris et al., "Connected Components in MapReduce
-    and Beyond" (2014), which never adds links and never gathers a node's neighbors.
+    row. Every task first connects the links it holds, which settles all feeds that fit into one.
+    Larger feeds go through the alternating steps of Kiveris et al., "Connected Components in
+    MapReduce and Beyond" (2014), which never add links and never gather a node's neighbors.
     """
     settled = []
-    links = materialize(links.distinct())
     while True:
-        links = materialize(_small_star(_large_star(links)))
-        moved = links.where("moved")
-        if moved.isEmpty():
+        links = materialize(_connect_within_tasks(links, nodes_in_memory))
+        unsettled = _feeds_not_in_stars(links)
+        if unsettled.isEmpty():
             stars = reduce(DataFrame.unionByName, settled, links)
-            return stars.selectExpr("feed_id", "high AS node", "low AS root")
-        unsettled = moved.select("feed_id").distinct()
+            return stars.withColumnsRenamed({"high": "node", "low": "root"})
         settled.append(lookup(links, unsettled, FEED_KEY, "left_anti"))
-        links = lookup(links, unsettled, FEED_KEY, "left_semi").drop("moved")
+        links = _small_star(_large_star(lookup(links, unsettled, FEED_KEY, "left_semi")))
 
 
 def chain_ends(links: DataFrame) -> DataFrame:
@@ -44,27 +49,73 @@ def chain_ends(links: DataFrame) -> DataFrame:
     ``links`` has one row per ``feed_id`` and ``node``; further columns pass through. Raises
     ``ValueError`` if the links form a loop.
     """
-    unsettled = materialize(links.selectExpr("*", "1L AS hops", "false AS at_end"))
+    paths = materialize(links.selectExpr("*", "1L AS hops", "false AS at_end"))
     settled = []
-    for _ in range(_MOST_DOUBLINGS):
-        onward = reduce(DataFrame.unionByName, settled, unsettled).selectExpr(
-            "feed_id", "node AS target", "struct(target, hops, at_end) AS onward"
-        )
-        jumped = lookup(unsettled, onward, ["feed_id", "target"]).withColumns(
-            {
-                "target": F.expr("coalesce(onward.target, target)"),
-                "hops": F.expr("hops + coalesce(onward.hops, 0)"),
-                "at_end": F.expr("coalesce(onward.at_end, true)"),
-            }
-        )
-        paths = materialize(jumped.drop("onward"))
+    for _ in range(_MOST_PASSES):
+        known = reduce(DataFrame.unionByName, settled, paths)
+        paths = materialize(reduce(_jump, [known] * _JUMPS_PER_PASS, paths))
         settled.append(paths.where("at_end"))
-        unsettled = paths.where("NOT at_end")
-        if unsettled.isEmpty():
+        paths = paths.where("NOT at_end")
+        if paths.isEmpty():
             return reduce(DataFrame.unionByName, settled).drop("at_end")
     raise ValueError("the links form a loop")
 
 
+def _jump(paths: DataFrame, known: DataFrame) -> DataFrame:
+    """Extend each path by the known path that starts at its target."""
+    onward = known.selectExpr("feed_id", "node AS target", "struct(target, hops, at_end) AS onward")
+    return lookup(paths, onward, ["feed_id", "target"]).selectExpr(
+        "* EXCEPT (target, hops, at_end, onward)",
+        "coalesce(onward.target, target) AS target",
+        "hops + coalesce(onward.hops, 0) AS hops",
+        "coalesce(onward.at_end, true) AS at_end",
+    )
+
+
+def _connect_within_tasks(links: DataFrame, nodes_in_memory: int) -> DataFrame:
+    """Replace each task's links by links to the lowest node they lead to, by union-find."""
+
+    def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lower = {}
+
+        def root(node: tuple) -> tuple:
+            while node in lower:
+                lower[node] = lower.get(lower[node], lower[node])
+                node = lower[node]
+            return node
+
+        def stars(schema: pa.Schema) -> pa.RecordBatch:
+            rows = [(*node, root(node)[1]) for node in lower]
+            lower.clear()
+            return pa.record_batch([list(column) for column in zip(*rows, strict=True)], schema)
+
+        for batch in batches:
+            for feed, high, low in zip(*batch.to_pydict().values(), strict=True):
+                one, other = root((feed, high)), root((feed, low))
+                if one != other:
+                    lower[max(one, other)] = min(one, other)
+            if len(lower) >= nodes_in_memory:
+                yield stars(batch.schema)
+        if lower:
+            yield stars(batch.schema)
+
+    # Rebalancing keeps a feed's links together, yet splits a large feed over several tasks.
+    by_feed = links.select("feed_id", "high", "low").hint("rebalance", "feed_id")
+    return by_feed.mapInArrow(connect, by_feed.schema)
+
+
+def _feeds_not_in_stars(links: DataFrame) -> DataFrame:
+    """The feeds in which a node that links to a lower one has any further link."""
+    return (
+        links.selectExpr("feed_id", "stack(2, high, true, low, false) AS (node, is_high)")
+        .groupBy("feed_id", "node")
+        .agg(F.expr("any(is_high) AND count(*) > 1 AS unsettled"))
+        .where("unsettled")
+        .select("feed_id")
+        .distinct()
+    )
+
+
 def _lowest_neighbors(links: DataFrame) -> DataFrame:
     return links.groupBy("feed_id", "high").agg(F.expr("min(low) AS lowest"))
 
@@ -72,17 +123,14 @@ def _lowest_neighbors(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand each node's higher neighbors on to its lowest one."""
     below = _lowest_neighbors(links).withColumnRenamed("high", "low")
-    return lookup(links, below, ["feed_id", "low"]).selectExpr(
-        "feed_id", "high", "coalesce(lowest, low) AS low", "lowest IS NOT NULL AS moved"
-    )
+    handed_on = lookup(links, below, ["feed_id", "low"])
+    return handed_on.selectExpr("feed_id", "high", "coalesce(lowest, low) AS low")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Hand each node's lower neighbors on to its lowest one."""
-    handed_on = lookup(links, _lowest_neighbors(links), ["feed_id", "high"]).selectExpr(
-        "feed_id",
-        "if(low = lowest, high, low) AS high",
-        "lowest AS low",
-        "moved OR low != lowest AS moved",
+    return (
+        lookup(links, _lowest_neighbors(links), ["feed_id", "high"])
+        .selectExpr("feed_id", "if(low = lowest, high, low) AS high", "lowest AS low")
+        .distinct()
     )
-    return handed_on.groupBy("feed_id", "high", "low").agg(F.expr("bool_or(moved) AS moved"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stockloom.functions.quantities import cell_quantity, kept_quantity, parse_quantity
 from stockloom.functions.skus import append_size, strip_annotation, style_code
-from stockloom.functions.text import is_blank, quoted
+from stockloom.functions.text import is_blank, quoted, sql_text
 from stockloom.layout import (
     ONE_SIZE_HEADER,
     line_columns,
@@ -70,7 +70,7 @@ def unpivot_one_size(sheet: DataFrame) -> DataFrame:
     """One row per line for its one-size cell. The SKU is the style as it was typed."""
     return sheet.selectExpr(
         *line_columns(sheet.columns),
-        f"{_text(ONE_SIZE_HEADER)} AS size_label",
+        f"{sql_text(ONE_SIZE_HEADER)} AS size_label",
         "size_f AS cell",
         "true AS one_size",
         "style_no AS sku",
@@ -148,9 +148,5 @@ def _labelled_cells(columns: Sequence[str]) -> str:
     """A generator of ``size_label`` and ``cell`` for each of the columns, which may be none."""
     if not columns:
         return "inline(CAST(array() AS array<struct<size_label: string, cell: string>>))"
-    pairs = ", ".join(f"{_text(size_label(name))}, {quoted(name)}" for name in columns)
+    pairs = ", ".join(f"{sql_text(size_label(name))}, {quoted(name)}" for name in columns)
     return f"stack({len(columns)}, {pairs}) AS (size_label, cell)"
-
-
-def _text(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockloom.functions.fingerprints import bag_fingerprint
+from stockloom.functions.fingerprints import bag_fingerprint, row_fingerprint
 from stockloom.operators.joins import lookup, of_feeds
 from stockloom.sources.scratch import materialize
 
@@ -61,7 +61,7 @@ def minhash_buckets(items: DataFrame, bands: int, hashes_per_band: int) -> DataF
 
 def _with_models(items: DataFrame) -> DataFrame:
     feeds = items.groupBy("feed_id").agg(
-        F.expr("count(*) AS size"), bag_fingerprint("item").alias("content")
+        F.expr("count(*) AS size"), bag_fingerprint(row_fingerprint("item")).alias("content")
     )
     models = feeds.groupBy("content").agg(F.expr("min(feed_id) AS model"))
     return lookup(feeds, models, ["content"]).drop("content")

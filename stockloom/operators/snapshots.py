@@ -1,53 +1,23 @@
-"""Follow stock through the *snapshots* of a feed, the whole sheets it sent at each ``counted_at``.
+"""Follow each SKU's :mod:`levels <stockloom.operators.levels>` through its feed's snapshots.
 
-*Levels* are sparse: a SKU has a row only for the snapshots in which its level is not 0. What
-happened in the other snapshots is worked out from the gaps in ``snapshot_no``, so no grid of all
-SKUs and snapshots is ever built. Every window here runs over rows that were first reduced to one
-per snapshot, and so grows with the length of the history but not with the size of a feed.
+What happened in the snapshots where a SKU has no row is worked out from the gaps in
+``snapshot_no``, so no grid of all SKUs and snapshots is ever built. Every window here runs over
+rows that were first reduced to one per snapshot, and so grows with the length of the history but
+not with the size of a feed.
 """
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from stockloom.functions.fingerprints import bag_fingerprint
-from stockloom.functions.quantities import kept_quantity
-from stockloom.functions.skus import style_code
+from stockloom.functions.fingerprints import bag_fingerprint, row_fingerprint
 from stockloom.functions.text import or_empty
 from stockloom.layout import SKU_KEY, SNAPSHOT_KEY, quantity_columns
-from stockloom.operators.joins import lookup
-from stockloom.operators.reshape import to_long_stock
-
-_ALONG_FEED = "OVER (PARTITION BY feed_id ORDER BY counted_at)"
-
-
-def snapshot_calendar(history: DataFrame) -> DataFrame:
-    """Each snapshot's number, its feed's count of them, and the times of its two neighbors."""
-    snapshots = history.select(*SNAPSHOT_KEY).distinct()
-    return snapshots.selectExpr(
-        "*",
-        f"row_number() {_ALONG_FEED} AS snapshot_no",
-        "int(count(*) OVER (PARTITION BY feed_id)) AS snapshot_count",
-        f"lag(counted_at) {_ALONG_FEED} AS previous_at",
-        f"lead(counted_at) {_ALONG_FEED} AS next_at",
-    )
-
-
-def to_levels(history: DataFrame) -> DataFrame:
-    """The ``quantity`` of each SKU in each snapshot, unless it is 0. Notes do not separate SKUs."""
-    rows = to_long_stock(history).withColumn("sku", or_empty(style_code("sku")))
-    levels = rows.groupBy(*SNAPSHOT_KEY, "sku").agg(kept_quantity("quantity").alias("quantity"))
-    # As one condition this stays behind the aggregate and does not compute every SKU twice.
-    return levels.where("if(sku = '', 0, quantity) IS DISTINCT FROM 0")
-
-
-def dated_levels(history: DataFrame) -> DataFrame:
-    """:func:`to_levels` with the columns of :func:`snapshot_calendar`."""
-    return lookup(to_levels(history), snapshot_calendar(history), SNAPSHOT_KEY)
+from stockloom.operators.levels import ALONG_FEED, SERIES_KEY
 
 
 def along_sku() -> WindowSpec:
     """The rows of one SKU in dated levels, oldest first."""
-    return Window.partitionBy(*SKU_KEY).orderBy("snapshot_no")
+    return Window.partitionBy(*SERIES_KEY).orderBy("snapshot_no")
 
 
 def neighboring_level(step: int) -> Column:
@@ -92,7 +62,7 @@ def sold_out_spells(levels: DataFrame) -> DataFrame:
     gap = "coalesce(following.snapshot_no, snapshot_count + 1) - snapshot_no - 1"
     spells = (
         rows.where("origin IS NOT NULL")
-        .groupBy(*SKU_KEY, "origin")
+        .groupBy(*SERIES_KEY, "origin")
         .agg(
             F.expr(f"min(next_at) FILTER (WHERE {gap} > 0) AS started_at"),
             F.expr("max_by(following.counted_at, snapshot_no) AS ended_at"),
@@ -100,34 +70,35 @@ def sold_out_spells(levels: DataFrame) -> DataFrame:
             F.expr(f"int(sum({gap})) AS snapshots_out"),
         )
     )
-    return spells.where("snapshots_out > 0").drop("origin")
+    return spells.where("snapshots_out > 0").drop("stem", "origin")
 
 
 def stock_streaks(levels: DataFrame) -> DataFrame:
     """For each SKU that was ever in stock: how often, since when, and its streak up to now."""
-    newest_first = "row_number() OVER (PARTITION BY feed_id, sku ORDER BY snapshot_no DESC)"
+    newest_first = "row_number() OVER (PARTITION BY feed_id, stem, sku ORDER BY snapshot_no DESC)"
     rows = levels.where("quantity > 0").selectExpr(
         "*", f"snapshot_no + {newest_first} = snapshot_count + 1 AS in_streak"
     )
-    return rows.groupBy(*SKU_KEY).agg(
+    streaks = rows.groupBy(*SERIES_KEY).agg(
         F.expr("int(count(*)) AS snapshots_in_stock"),
         F.expr("min(counted_at) AS first_in_stock_at"),
         F.expr("int(count_if(in_streak)) AS streak_length"),
         F.expr("min(if(in_streak, counted_at, NULL)) AS streak_since"),
     )
+    return streaks.drop("stem")
 
 
 def compare_sheets(history: DataFrame) -> DataFrame:
     """Each snapshot's ``line_count`` beside the previous one's, and whether it is ``unchanged``."""
     cells = map(or_empty, ["style_no", *quantity_columns(history.columns)])
-    lines = history.drop("received_at", "total").distinct()
-    sheets = lines.groupBy(*SNAPSHOT_KEY).agg(
-        F.expr("count(*) AS line_count"), bag_fingerprint(*cells).alias("content")
+    lines = history.select(*SNAPSHOT_KEY, "row_ord", row_fingerprint(*cells).alias("cells"))
+    sheets = lines.distinct().groupBy(*SNAPSHOT_KEY).agg(
+        F.expr("count(*) AS line_count"), bag_fingerprint("cells").alias("content")
     )
     return sheets.selectExpr(
         *SNAPSHOT_KEY,
-        f"lag(counted_at) {_ALONG_FEED} AS previous_at",
+        f"lag(counted_at) {ALONG_FEED} AS previous_at",
         "line_count",
-        f"lag(line_count) {_ALONG_FEED} AS previous_line_count",
-        f"content = lag(content) {_ALONG_FEED} AS unchanged",
+        f"lag(line_count) {ALONG_FEED} AS previous_line_count",
+        f"content = lag(content) {ALONG_FEED} AS unchanged",
     )

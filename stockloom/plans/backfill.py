@@ -12,7 +12,7 @@ from stockloom.operators.joins import lookup
 from stockloom.operators.matching import reconcile
 from stockloom.operators.reshape import to_long_stock
 from stockloom.sources.folders import Folder
-from stockloom.sources.inputs import Inputs
+from stockloom.sources.inputs import Inputs, spread
 from stockloom.sources.outputs import EXPORT_SCHEMA, REPORT_SCHEMA, Outputs, computed_outputs
 from stockloom.sources.scratch import cached, output_folder
 from stockloom.sources.stored_table import StoredTable
@@ -58,7 +58,7 @@ def backfill_reconciliation(
     """
     inputs = Inputs(spark, data_dir)
     tables = BackfillTables(output_folder(spark, output_dir))
-    history = _between(inputs.stock_history(), first_date, last_date)
+    history = _between(spread(inputs.stock_history()), first_date, last_date)
     stored = _between(tables.summary.read(), first_date, last_date).select(*_DATE_KEY).distinct()
     if resume:
         history = lookup(_dated(history), stored, _DATE_KEY, "left_anti").drop(*_DATE_KEY)

@@ -8,20 +8,18 @@ from pyspark.sql import functions as F
 from stockloom.functions.times import seconds_between
 from stockloom.layout import SKU_KEY, SNAPSHOT_KEY
 from stockloom.operators.joins import lookup
+from stockloom.operators.levels import SERIES_KEY, dated_levels, snapshot_calendar, to_levels
 from stockloom.operators.reports import to_missing_report
 from stockloom.operators.snapshots import (
     compare_sheets,
-    dated_levels,
     level_changes,
     neighboring_level,
-    snapshot_calendar,
     sold_out_spells,
     stock_streaks,
-    to_levels,
 )
 from stockloom.plans.export import reconciled_rows
-from stockloom.sources.inputs import Inputs
-from stockloom.sources.scratch import materialize, output_folder
+from stockloom.sources.inputs import Inputs, spread
+from stockloom.sources.scratch import output_folder
 from stockloom.sources.stored_table import StoredTable
 
 _SNAPSHOT_SCHEMA = "feed_id long, counted_at timestamp_ntz"
@@ -40,7 +38,8 @@ def snapshot_levels(spark: SparkSession, data_dir: str, output_dir: str | None =
     levels = StoredTable(folder / "snapshot_levels", _LEVEL_SCHEMA, SNAPSHOT_KEY, ["count_date"])
 
     loaded = snapshots.upsert(history.select(*SNAPSHOT_KEY).distinct())
-    levels.replace(loaded, to_levels(history).selectExpr("*", "date(counted_at) AS count_date"))
+    dated = to_levels(spread(history)).selectExpr("*", "date(counted_at) AS count_date")
+    levels.replace(loaded, dated)
     numbered = lookup(levels.read(), snapshot_calendar(snapshots.read()), SNAPSHOT_KEY)
     return numbered.select(*SNAPSHOT_KEY, "snapshot_no", "sku", "quantity")
 
@@ -76,13 +75,13 @@ def days_of_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     depleting = "next_at IS NOT NULL AND quantity > 0 AND after >= 0 AND after <= quantity"
     day = timedelta(days=1).total_seconds()
-    skus = steps.groupBy(*SKU_KEY).agg(
+    skus = steps.groupBy(*SERIES_KEY).agg(
         F.expr("max(quantity) FILTER (WHERE next_at IS NULL) AS quantity"),
         F.expr(f"sum(if({depleting}, quantity - after, 0)) AS units_gone"),
         F.expr(f"sum(if({depleting}, seconds, 0)) / {day} AS observed_days"),
     )
     cover = "try_divide(quantity * observed_days, units_gone) AS cover_days"
-    return skus.where("quantity > 0").selectExpr("*", cover)
+    return skus.where("quantity > 0").selectExpr("* EXCEPT (stem)", cover)
 
 
 def suspect_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,15 +105,16 @@ def quantity_spikes(
     least_factor: float = 20,
 ) -> DataFrame:
     """Counts far above the median of their SKU: likely typing errors that would be exported."""
-    in_stock = to_levels(Inputs(spark, data_dir).stock_history()).where("quantity > 0")
+    in_stock = _read_levels(spark, data_dir).where("quantity > 0")
+    same_sku = f"OVER (PARTITION BY {', '.join(SERIES_KEY)})"
     # Few SKUs ever reach the least quantity, and only those need a median.
-    suspects = in_stock.selectExpr("*", "max(quantity) OVER (PARTITION BY feed_id, sku) AS peak")
+    suspects = in_stock.selectExpr("*", f"max(quantity) {same_sku} AS peak")
     measured = suspects.where(F.col("peak") >= least_quantity).selectExpr(
         *SKU_KEY,
         "counted_at",
         "quantity",
-        "median(quantity) OVER (PARTITION BY feed_id, sku) AS median_quantity",
-        "int(count(*) OVER (PARTITION BY feed_id, sku)) AS observations",
+        f"median(quantity) {same_sku} AS median_quantity",
+        f"int(count(*) {same_sku}) AS observations",
     )
     limit = F.greatest(F.col("median_quantity") * least_factor, F.lit(least_quantity))
     is_spike = (F.col("observations") >= least_observations) & (F.col("quantity") >= limit)
@@ -124,11 +124,10 @@ def quantity_spikes(
 def missing_item_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """For how long each item of today's missing report has been in stock at the wholesaler."""
     report = to_missing_report(reconciled_rows(spark, data_dir))
-    items = materialize(report.select(*SKU_KEY, "missing_type", "quantity"))
-    levels = _read_levels(spark, data_dir).join(items, list(SKU_KEY), "left_semi")
-    aged = items.join(stock_streaks(levels), list(SKU_KEY), "left")
+    items = report.select(*SKU_KEY, "missing_type", "quantity")
+    aged = items.join(stock_streaks(_read_levels(spark, data_dir)), list(SKU_KEY), "left")
     return aged.fillna(0, ["snapshots_in_stock", "streak_length"])
 
 
 def _read_levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dated_levels(Inputs(spark, data_dir).stock_history())
+    return dated_levels(spread(Inputs(spark, data_dir).stock_history()))

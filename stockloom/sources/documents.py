@@ -15,6 +15,7 @@ from stockloom.functions.csv_text import split_records
 from stockloom.functions.quantities import format_quantity
 from stockloom.layout import CATALOG_HEADERS, FEED_KEY
 from stockloom.operators.joins import lookup
+from stockloom.session import changed_settings
 from stockloom.sources.csv_dumps import CSV_OPTIONS
 from stockloom.sources.folders import Folder
 from stockloom.sources.loads import FULL, latest_folder, write_load
@@ -26,7 +27,8 @@ DEFAULT_LOCATION = "quantity"
 # character, so that is set to one which needs quotes anyway.
 _WRITE_OPTIONS = CSV_OPTIONS | {"emptyValue": "", "comment": ",", "lineSep": "\n"}
 
-_FILE_NUMBERS = r"\Apart-(\d+)-.*c(\d+)\.csv\z"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_NUMBERS_IN_PATH = r"/feed_id=(-?\d+)/part-(\d+)-[^/]*c(\d+)\.csv\z"
 
 
 def publish_documents(
@@ -49,10 +51,12 @@ def publish_documents(
     records = lookup(rows, sizes.where("large"), FEED_KEY).withColumns(
         {"place": F.struct(*order), "quantity": format_quantity("quantity")}
     )
+    # Creating the files costs more than filling them, so the tasks must not be merged by size.
+    tasks = int(folder.spark.conf.get("spark.sql.shuffle.partitions"))
     # A header has no place and so sorts first.
     documents = (
         records.unionByName(headers, allowMissingColumns=True)
-        .repartitionByRange("feed_id", F.when(F.col("large"), F.col("place")))
+        .repartitionByRange(tasks, "feed_id", F.when(F.col("large"), F.col("place")))
         .sortWithinPartitions("feed_id", "place")
         .select("feed_id", *columns)
     )
@@ -78,13 +82,18 @@ def read_dump(folder: Folder) -> DataFrame:
 
 def read_documents(folder: Folder) -> DataFrame:
     """The text of every published record, numbered in its document from 0 for the header."""
-    reader = folder.spark.read.schema("value string, feed_id long")
-    numbers = (
-        F.regexp_extract("_metadata.file_name", _FILE_NUMBERS, group).cast("long")
-        for group in (1, 2)
+    feed, task, piece = (
+        F.regexp_extract("_metadata.file_path", _NUMBERS_IN_PATH, group).cast("long")
+        for group in (1, 2, 3)
     )
-    files = reader.text(latest_folder(folder).uri, wholetext=True).select(
-        "feed_id", F.struct(*numbers).alias("file"), split_records("value").alias("records")
+    # By default Spark starts a task for each feed's folder just to list it.
+    cores = folder.spark.sparkContext.defaultParallelism
+    with changed_settings(folder.spark, {_LISTING_TASKS: str(cores)}):
+        texts = folder.spark.read.text(latest_folder(folder).uri, wholetext=True)
+    files = texts.select(
+        feed.alias("feed_id"),
+        F.struct(task, piece).alias("file"),
+        split_records("value").alias("records"),
     )
     # This window sees one number per file, never the records.
     sizes = files.selectExpr("feed_id", "file", "size(records) AS size")

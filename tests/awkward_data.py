@@ -18,11 +18,11 @@ FEEDS = [1, 1, 1, 2, 2, 3, -4, 2**40]
 CODES = ["AB1", "ab1", "AB2", "AB12", "BA1", "C", "MQ-1", "mq-2", "É7", "é7", "straße", "007"]
 CODES += ["ＡＢ", "\U0001f600B1", "Z,1", 'Q"1', "#9", "AB1-S", "K\\", "L\r\n1", ""]
 NOTES = [""] * 12 + ["(x)", " (x)", "(a)b(c)", "(open", "()", "(a\nb)", "(a\rb)", "\t", "\xa0", "-"]
-MARGINS = [""] * 12 + [" ", "　", "(n) ", "﻿"]
+MARGINS = [""] * 12 + [" ", "\u3000", "(n) ", "\ufeff"]
 COUNTS = [None, None, None, "", "", "0", "0", "1", "2", "2", "3", "5", "5", "40", "4000", "-2"]
 ODD_COUNTS = ["n/a", " ", "2.5", ".5", "3.", "1e2", "+4", " 7\t", "4\xa0", "-0", "NaN", "inf"]
 ODD_COUNTS += ["5d", "1,200", "1e999", "１", "0x1F", "1e-3", "6\n"]
-HANDLES = [None, "", "a", "A", "b", "c ", "#d", "e,f", 'g"', "h\ni", "￮", "\U00010000"]
+HANDLES = [None, "", "a", "A", "b", "c ", "#d", "e,f", 'g"', "h\ni", "\uffee", "\U00010000"]
 HANDLES += [f"h{number}" for number in range(25)]
 FLAGS = ["TRUE"] * 6 + ["FALSE"] * 2 + ["true", " TRUE", "", None]
 LOG_TIMES = ["2024-03-10 02:30:00", "2024-03-10 03:00:05", "2024-01-02 03:04:05"] * 2
@@ -34,6 +34,7 @@ def awkward_tables(seed=1):
     """Rows for every input table. Those of the streams are in order of arrival."""
     draw = _Draw(seed)
     catalog = [{"row_ord": n, "feed_id": draw.feed(5)} | draw.listing() for n in draw.ids(260)]
+    sheet = [{"row_ord": n, "feed_id": draw.feed(6)} | draw.line() for n in draw.ids(200)]
     return {
         "feeds": [
             {"feed_id": 1, "wholesaler_id": 7, "location_name": 'Yard, "back"\r\nrow'},
@@ -43,7 +44,7 @@ def awkward_tables(seed=1):
             {"feed_id": 6, "wholesaler_id": 8, "location_name": "SKU"},
             {"feed_id": 9, "wholesaler_id": 8, "location_name": "Idle"},
         ],
-        "stock_sheet": [{"row_ord": n, "feed_id": draw.feed(6)} | draw.line() for n in draw.ids(200)],
+        "stock_sheet": sheet,
         "shop_catalog": catalog,
         "stock_history": draw.delivered(draw.history()),
         "tab_files": draw.delivered([draw.file(n) for n in draw.ids(120)]),
@@ -138,15 +139,16 @@ class _Draw(random.Random):
         lines = []
         for record in records:
             text = io.StringIO()
-            csv.writer(text, quoting=self.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])).writerow(record)
+            quoting = self.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+            csv.writer(text, quoting=quoting).writerow(record)
             lines.append(text.getvalue().removesuffix("\r\n"))
         end = self.choice(["\n", "\r\n"])
-        return self.choice(["", "", "﻿", end]) + end.join(lines) + self.choice(["", end])
+        return self.choice(["", "", "\ufeff", end]) + end.join(lines) + self.choice(["", end])
 
     def damaged(self, text):
         place = self.randrange(len(text))
         spoiled = [text[:place] + stray + text[place:] for stray in ('"', "\r", '""')]
-        return self.choice([text] * 24 + spoiled + [None, "﻿\r\n\n", text + "\r", " "])
+        return self.choice([text] * 24 + spoiled + [None, "\ufeff\r\n\n", text + "\r", " "])
 
     def reading(self, level_id):
         return {

@@ -112,7 +112,8 @@ def run_sql(statement, data_dir):
     connection = duckdb.connect()
     for name in COLUMNS:
         path = Path(data_dir, f"{name}.parquet")
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(files)).create_view(name)
     return connection.execute(statement)
 
 
@@ -145,19 +146,6 @@ def _close(ours, theirs):
     return math.isclose(ours, theirs, abs_tol=1e-9) if both_floats else ours == theirs
 
 
-@contextmanager
-def settings(spark, values):
-    """Change session settings inside the block."""
-    before = {name: spark.conf.get(name) for name in values}
-    try:
-        for name, value in values.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 @contextmanager
 def stopped_before_completing(table):
     """Expect the block to fail as a job does that dies after writing a table's files."""
