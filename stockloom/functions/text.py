@@ -24,6 +24,15 @@ def as_column(value: ColumnOrName) -> Column:
     return value if isinstance(value, Column) else F.col(quoted(value))
 
 
+def computed_once(costly: Column) -> Column:
+    """The same value, for ``withColumn``, but never copied into the filters that use it.
+
+    Catalyst pushes a filter below a projection by pasting in the expression at every mention. It
+    cannot push one below the generator of a column.
+    """
+    return F.explode(F.array(costly))
+
+
 def is_blank(cell: ColumnOrName) -> Column:
     """Whether a cell is null or empty. White space is not blank."""
     return or_empty(cell) == ""

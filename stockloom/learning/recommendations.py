@@ -1,7 +1,7 @@
 """Rank the products that a shop does not list by what similar shops chose to list.
 
-A shop *chose* a product that its catalog lists, and *passed over* one that its missing report
-holds as unknown. Shops of one wholesaler fall into the same MinHash cohort the more often the more
+A shop *chose* a product that its catalog lists, and *passed over* any other that its missing
+report holds. Shops of one wholesaler fall into the same MinHash cohort the more often the more
 their catalogs overlap. Counting choices per cohort therefore weighs every other shop by its
 similarity without ever pairing shops (Das et al., "Google News Personalization", 2007).
 """
@@ -16,7 +16,7 @@ from stockloom.operators.matching import reconcile
 from stockloom.operators.ordered import position, scan_groups
 from stockloom.operators.reports import product_totals, unknown_products
 from stockloom.operators.reshape import to_long_stock
-from stockloom.operators.similar_sets import minhash_buckets
+from stockloom.operators.similar_sets import shared_buckets
 from stockloom.plans.export import catalog_variants
 from stockloom.sources.inputs import Inputs
 from stockloom.sources.scratch import materialize
@@ -73,7 +73,7 @@ def score_unlisted(choices: DataFrame) -> DataFrame:
 def _cohort_votes(choices: DataFrame) -> DataFrame:
     """For each product passed over, how its shop's cohorts decided on it."""
     catalogs = choices.where("chosen").selectExpr("feed_id", "(wholesaler_id, parent_sku) AS item")
-    cohorts = minhash_buckets(catalogs, COHORTS_PER_SHOP, HASHES_PER_COHORT)
+    cohorts = shared_buckets(catalogs, COHORTS_PER_SHOP, HASHES_PER_COHORT)
     ballots = lookup(choices.select(*PARENT_KEY, "chosen"), cohorts, FEED_KEY, "inner")
     question = ["bucket", "parent_sku"]
     tallies = ballots.groupBy(*question).agg(

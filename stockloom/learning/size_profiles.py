@@ -55,7 +55,7 @@ def _to_profiles(sheet: DataFrame, least_units: float) -> DataFrame:
 
 
 def _with_cluster(profiles: DataFrame, clusters: int, seed: int) -> DataFrame:
-    if profiles.isEmpty():
+    if profiles.select("profile").distinct().limit(2).count() < 2:
         return profiles.withColumn("cluster_no", F.lit(0))
     points = profiles.withColumn("features", array_to_vector("profile"))
     model = KMeans(k=clusters, seed=seed, tol=1e-3, predictionCol="cluster_no").fit(points)

@@ -11,6 +11,7 @@ from stockloom.functions.csv_text import (
     without_byte_order_mark,
 )
 from stockloom.functions.skus import append_size, strip_annotation
+from stockloom.functions.text import computed_once
 from stockloom.layout import (
     CATALOG_HEADERS,
     ONE_SIZE_HEADER,
@@ -40,16 +41,16 @@ def with_status(files: DataFrame) -> DataFrame:
     The status is the first that applies of ``unknown_tab``, ``empty``, ``bad_csv`` (broken
     quoting), ``bad_header``, ``long_record`` (more cells than the header) and ``ok``.
     """
-    too_long = F.exists("records", lambda record: count_cells(record) > F.size("header"))
+    most_cells = F.array_max(F.transform("records", lambda record: count_cells(record)))
     status = (
         F.when(~F.coalesce(is_known_tab(), F.lit(False)), "unknown_tab")
         .when(F.size("records") == 0, "empty")
         .when(~F.forall("records", lambda record: is_well_formed(record)), "bad_csv")
         .when(~_has_good_header(), "bad_header")
-        .when(too_long, "long_record")
+        .when(most_cells > F.size("header"), "long_record")
         .otherwise(ACCEPTED)
     )
-    checked = _with_header(files).withColumn("status", status)
+    checked = _with_header(files).withColumn("status", computed_once(status))
     count = f"if(status = '{ACCEPTED}', bigint(size(records)) - 1, NULL) AS record_count"
     return checked.selectExpr(*files.columns, "status", count)
 
@@ -83,7 +84,8 @@ def to_records(files: DataFrame) -> DataFrame:
     )
     return (
         records.where("row_ord > 0")
-        .withColumns({"row_ord": F.expr("bigint(row_ord)"), "cells": split_cells("record")})
+        .withColumn("row_ord", F.expr("bigint(row_ord)"))
+        .withColumn("cells", computed_once(split_cells("record")))
         .drop("record")
     )
 

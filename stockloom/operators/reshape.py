@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stockloom.functions.quantities import cell_quantity, kept_quantity, parse_quantity
 from stockloom.functions.skus import append_size, strip_annotation, style_code
-from stockloom.functions.text import is_blank, quoted, sql_text
+from stockloom.functions.text import computed_once, is_blank, quoted, sql_text
 from stockloom.layout import (
     ONE_SIZE_HEADER,
     line_columns,
@@ -98,7 +98,8 @@ def filled_cells(sheet: DataFrame) -> DataFrame:
     skipped = F.when(is_blank("style_no"), "no_style").when(hidden, "hidden")
     return (
         cells.where("cell != ''")
-        .withColumns({"quantity": parse_quantity("cell"), "skipped": skipped})
+        .withColumn("quantity", computed_once(parse_quantity("cell")))
+        .withColumn("skipped", skipped)
         .drop("size_f")
     )
 
@@ -110,23 +111,23 @@ def with_line_sums(sheet: DataFrame) -> DataFrame:
     the cells that are neither blank nor a number.
     """
     cells = quantity_columns(sheet.columns)
-    counts = {f"count_{index}": cell_quantity(name) for index, name in enumerate(cells)}
+    counts = computed_once(F.array(*map(cell_quantity, cells)))
 
     def added(term: str) -> str:
-        return " + ".join(term.format(count) for count in counts)
+        return " + ".join(term.format(f"counts[{index}]") for index in range(len(cells)))
 
-    sums = sheet.withColumns(counts).selectExpr(
+    sums = sheet.withColumn("counts", counts).selectExpr(
         "*",
         added("coalesce({}, 0)") + " AS cell_sum",
         added("greatest({}, 0)") + " AS units",
         added("int({} IS NULL)") + " AS unreadable_cells",
     )
-    return sums.drop(*counts)
+    return sums.drop("counts")
 
 
 def with_style(sheet: DataFrame) -> DataFrame:
     """The lines that name a style, with that ``style`` as one key for all its spellings."""
-    return sheet.withColumn("style", style_code("style_no")).where("style != ''")
+    return sheet.withColumn("style", computed_once(style_code("style_no"))).where("style != ''")
 
 
 def to_clean_sheet(sheet: DataFrame) -> DataFrame:

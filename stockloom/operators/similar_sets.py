@@ -26,7 +26,7 @@ def similar_feeds(items: DataFrame, least_similarity: float) -> DataFrame:
     """
     feeds = materialize(_with_models(items))
     models = feeds.where("feed_id = model")
-    buckets = materialize(minhash_buckets(of_feeds(items, models), BANDS, HASHES_PER_BAND))
+    buckets = shared_buckets(of_feeds(items, models), BANDS, HASHES_PER_BAND)
     near = _measure(_pairs_in_buckets(buckets).distinct(), models, items, least_similarity)
     equal = models.selectExpr("model AS one", "model AS other", "1D AS similarity")
 
@@ -50,13 +50,17 @@ def similar_feeds(items: DataFrame, least_similarity: float) -> DataFrame:
     )
 
 
-def minhash_buckets(items: DataFrame, bands: int, hashes_per_band: int) -> DataFrame:
-    """One ``bucket`` per feed and band. The minima are taken in each task before the shuffle."""
+def shared_buckets(items: DataFrame, bands: int, hashes_per_band: int) -> DataFrame:
+    """Each feed's MinHash ``bucket`` per band, where another feed has it too.
+
+    The minima are taken in each task before the shuffle.
+    """
     hashed = items.selectExpr("feed_id", "xxhash64(item) AS item")
     banded = hashed.selectExpr("*", f"explode(sequence(1, {bands})) AS band")
     minima = ", ".join(f"min(xxhash64(item, band, {row}))" for row in range(hashes_per_band))
     buckets = banded.groupBy("feed_id", "band").agg(F.expr(f"xxhash64(band, {minima}) AS bucket"))
-    return buckets.drop("band")
+    shared = buckets.groupBy("bucket").count().where("count > 1")
+    return materialize(lookup(buckets.drop("band"), shared, ["bucket"], "left_semi"))
 
 
 def _with_models(items: DataFrame) -> DataFrame:

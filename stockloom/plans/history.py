@@ -19,9 +19,10 @@ from stockloom.operators.snapshots import (
 )
 from stockloom.plans.export import reconciled_rows
 from stockloom.sources.inputs import Inputs, spread
-from stockloom.sources.scratch import output_folder
+from stockloom.sources.scratch import materialize, output_folder
 from stockloom.sources.stored_table import StoredTable
 
+_DAY = timedelta(days=1).total_seconds()
 _SNAPSHOT_SCHEMA = "feed_id long, counted_at timestamp_ntz"
 _LEVEL_SCHEMA = f"{_SNAPSHOT_SCHEMA}, sku string, quantity double, count_date date"
 
@@ -74,11 +75,10 @@ def days_of_cover(spark: SparkSession, data_dir: str) -> DataFrame:
         {"after": neighboring_level(1), "seconds": seconds_between("counted_at", "next_at")}
     )
     depleting = "next_at IS NOT NULL AND quantity > 0 AND after >= 0 AND after <= quantity"
-    day = timedelta(days=1).total_seconds()
     skus = steps.groupBy(*SERIES_KEY).agg(
         F.expr("max(quantity) FILTER (WHERE next_at IS NULL) AS quantity"),
         F.expr(f"sum(if({depleting}, quantity - after, 0)) AS units_gone"),
-        F.expr(f"sum(if({depleting}, seconds, 0)) / {day} AS observed_days"),
+        F.expr(f"sum(if({depleting}, seconds, 0)) / {_DAY} AS observed_days"),
     )
     cover = "try_divide(quantity * observed_days, units_gone) AS cover_days"
     return skus.where("quantity > 0").selectExpr("* EXCEPT (stem)", cover)
@@ -96,6 +96,30 @@ def suspect_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return sheets.where("problem IS NOT NULL").drop("unchanged")
 
 
+def overdue_sheets(spark: SparkSession, data_dir: str, *, patience: float = 1.5) -> DataFrame:
+    """Feeds whose next sheet is overdue, so that their exports rest on stale counts.
+
+    A feed is overdue once ``patience`` times its median gap between sheets has passed since its
+    last. The newest count of any feed stands for the present.
+    """
+    calendar = materialize(snapshot_calendar(Inputs(spark, data_dir).stock_history()))
+    now = calendar.agg(F.max("counted_at")).scalar()
+    feeds = calendar.groupBy("feed_id").agg(
+        F.expr("max(counted_at) AS last_counted_at"),
+        F.median(seconds_between("previous_at", "counted_at")).alias("usual"),
+    )
+    return (
+        feeds.withColumn("waited", seconds_between("last_counted_at", now))
+        .where(F.col("waited") > patience * F.col("usual"))
+        .selectExpr(
+            "feed_id",
+            "last_counted_at",
+            f"usual / {_DAY} AS usual_days",
+            f"waited / {_DAY} AS waited_days",
+        )
+    )
+
+
 def quantity_spikes(
     spark: SparkSession,
     data_dir: str,

@@ -118,3 +118,19 @@ LEFT JOIN (
 ) USING (feed_id, sku)
 GROUP BY ALL
 """
+
+OVERDUE_SHEETS_SQL = f"""
+WITH sheets AS (
+    SELECT *, lag(counted_at) OVER (PARTITION BY feed_id ORDER BY counted_at) AS previous_at,
+        max(counted_at) OVER () AS newest_at
+    FROM ({_SNAPSHOTS})
+)
+SELECT feed_id, last_counted_at, usual / 86400 AS usual_days, waited / 86400 AS waited_days
+FROM (
+    SELECT feed_id, max(counted_at) AS last_counted_at,
+        median({seconds("previous_at", "counted_at")}) AS usual,
+        min({seconds("counted_at", "newest_at")}) AS waited
+    FROM sheets GROUP BY feed_id
+)
+WHERE waited > 1.5 * usual
+"""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stockloom.operators.joins import with_wholesaler
 from stockloom.operators.reshape import filled_cells, with_style
-from stockloom.sources.inputs import Inputs
+from stockloom.sources.inputs import Inputs, spread
 from stockloom.sources.scratch import materialize
 
 # 2^14 registers give the distinct counts a standard error below 1%.
@@ -36,7 +36,7 @@ def approx_distinct_styles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_quantity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical and extreme counts per wholesaler and size, as plausibility limits for new sheets."""
     inputs = Inputs(spark, data_dir)
-    lines = inputs.stock_history().drop("counted_at", "received_at").distinct()
+    lines = spread(inputs.stock_history()).drop("counted_at", "received_at").distinct()
     cells = filled_cells(lines).where("skipped IS NULL AND quantity > 0")
     quantiles = F.percentile_approx("quantity", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     return (

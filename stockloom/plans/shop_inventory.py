@@ -1,12 +1,13 @@
 """Compare the export with what the shops offer for sale, and import it."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockloom.functions.skus import normalize_sku
 from stockloom.layout import SKU_KEY
 from stockloom.operators.edits import newer_rows
 from stockloom.operators.groups import last_per
-from stockloom.operators.joins import of_feeds
+from stockloom.operators.joins import of_feeds, with_wholesaler
 from stockloom.operators.reports import to_export
 from stockloom.plans.export import reconciled_rows, reconcile_sheets
 from stockloom.sources.folders import Folder
@@ -75,6 +76,29 @@ def oversold_skus(spark: SparkSession, data_dir: str) -> DataFrame:
     return of_feeds(oversold, sheet.select("feed_id").distinct())
 
 
+def overcommitted_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SKUs that several shops of one wholesaler together offer in greater number than it holds.
+
+    Each shop is exported the wholesaler's whole count, so this happens even when none oversells on
+    its own. The supply is the largest readable count that any of their exports has.
+    """
+    inputs = Inputs(spark, data_dir)
+    export = to_export(reconciled_rows(spark, data_dir))
+    offers = export.join(last_per(_readings(inputs), SKU_KEY, READING_ORDER), list(SKU_KEY), "left")
+    return (
+        with_wholesaler(offers, inputs.table("feeds"))
+        .where("wholesaler_id IS NOT NULL")
+        .groupBy("wholesaler_id", "sku")
+        .agg(
+            F.expr("count_if(available > 0) AS shops_offering"),
+            F.expr("sum(greatest(available, 0)) AS offered"),
+            F.expr("max(if(quantity < 0, 0, quantity)) AS supply"),
+        )
+        .selectExpr("*", "offered - supply AS excess")
+        .where("shops_offering >= 2 AND excess > 0")
+    )
+
+
 def _readings(inputs: Inputs) -> DataFrame:
     return inputs.table("shop_levels").withColumn("sku", normalize_sku("sku")).where("sku != ''")
 

@@ -5,6 +5,14 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# These cut the time spent on building and compiling plans, and must be set before the start.
+STARTUP_SETTINGS = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # With isolation, every micro-batch and cached plan compiles the same code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -22,7 +30,7 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session. Whatever the cluster or ``settings`` configure wins over the defaults."""
-    builder = SparkSession.builder.appName("stockloom").config(map=dict(settings or {}))
+    builder = SparkSession.builder.config(map={**STARTUP_SETTINGS, **(settings or {})})
     if master:
         builder = builder.master(master)
     spark = builder.getOrCreate()

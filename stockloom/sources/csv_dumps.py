@@ -1,24 +1,26 @@
 """Bulk CSV dumps: folders of files that hold the sheets of many feeds.
 
-Every file of a folder has the same header, with ``feed_id`` besides the sheet's own columns. The
-files by name, and the records in each, give the sheet order.
+Every file of a folder has the same header: ``feed_id``, then the sheet's own columns. The files by
+name, and the records in each, give the sheet order.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping, Sequence
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockloom.functions.text import as_column
+from stockloom.functions.csv_text import without_byte_order_mark
+from stockloom.functions.text import quoted
 from stockloom.layout import CATALOG_HEADERS, STOCK_HEADERS, LayoutError
 from stockloom.sources.inputs import checked_catalog, checked_stock_sheet
 from stockloom.sources.scratch import materialize
 
-# RFC 4180 as Spark's CSV reader and writer spell it, with nothing trimmed.
+# RFC 4180 as Spark's CSV reader and writer spell it, with nothing trimmed. A reader left to detect
+# CRLF line ends would also rewrite them inside quoted cells.
 CSV_OPTIONS = {
     "header": True,
     "escape": '"',
+    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -31,44 +33,63 @@ def read_stock_dump(
 
     Spark can split a single large file over tasks only without ``line_breaks_in_cells``.
     """
-    records = _read_records(spark, folder, line_breaks_in_cells)
-    names = {header: name for name, header in STOCK_HEADERS.items()}
-    absent = [header for header in names if header not in records.columns]
-    if absent:
-        raise LayoutError(f"the stock files in {folder} lack the columns {absent}")
-    columns = {header: names.get(header, header) for header in records.columns}
-    return _load(records, columns, checked_stock_sheet)
+    header, records = _read_records(spark, folder, line_breaks_in_cells)
+    if header[1:3] + header[-1:] != list(STOCK_HEADERS.values()):
+        raise LayoutError(f"{header} in {folder} is not the header of a stock sheet")
+    names = {title: title for title in header[1:]} | _by_header(STOCK_HEADERS)
+    return checked_stock_sheet(_named(records, header, names))
 
 
 def read_catalog_dump(
     spark: SparkSession, folder: str, line_breaks_in_cells: bool = True
 ) -> DataFrame:
     """The catalogs in a folder of CSV files. Columns that a catalog does not need are dropped."""
-    records = _read_records(spark, folder, line_breaks_in_cells)
-    names = {"feed_id": "feed_id"} | {header: name for name, header in CATALOG_HEADERS.items()}
-    columns = {header: names[header] for header in records.columns if header in names}
-    return _load(records, columns, checked_catalog)
+    header, records = _read_records(spark, folder, line_breaks_in_cells)
+    return checked_catalog(_named(records, header, _by_header(CATALOG_HEADERS)))
 
 
-def _read_records(spark: SparkSession, folder: str, line_breaks_in_cells: bool) -> DataFrame:
-    reader = spark.read.options(**CSV_OPTIONS, multiLine=line_breaks_in_cells, enforceSchema=False)
-    return reader.csv(folder)
+def _by_header(headers: Mapping[str, str]) -> dict[str, str]:
+    return {title: name for name, title in headers.items()}
 
 
-def _load(
-    records: DataFrame, columns: Mapping[str, str], check: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Parse all files once, which compares each header with the first and fixes the order."""
+def _read_records(
+    spark: SparkSession, folder: str, line_breaks_in_cells: bool
+) -> tuple[list[str], DataFrame]:
+    """The common header, and the other records with their ``cells`` and their place in order."""
+    reader = spark.read.options(**CSV_OPTIONS, multiLine=line_breaks_in_cells)
+    header = [title.removesuffix("\r") for title in reader.csv(folder).columns]
+    if header[:1] != ["feed_id"]:
+        raise LayoutError(f"the header in {folder} must start with feed_id; found {header}")
+
+    # One column more than the header has shows up files with a longer one.
+    columns = [f"cell_{index}" for index in range(len(header) + 1)]
+    raw = reader.csv(folder, ", ".join(f"{name} string" for name in columns), header=False)
+    last = F.regexp_replace(columns[-2], r"\r\z", "")
+    cells = F.array(without_byte_order_mark(columns[0]), *columns[1:-2], last, columns[-1])
     place = F.struct(
         "_metadata.file_name",
         "_metadata.file_block_start",
         F.monotonically_increasing_id().alias("record"),
     )
-    cells = (as_column(header).alias(name) for header, name in columns.items())
-    sheet = check(records.select(place.alias("row_ord"), *cells))
-    try:
-        return materialize(sheet.withColumn("feed_id", F.col("feed_id").cast("long")))
-    except Py4JJavaError as error:
-        if "CSV header" in str(error):
-            raise LayoutError("the files of a dump do not all have the same header") from error
-        raise
+    # Written down, the files are parsed once and every later reader sees the same order.
+    records = materialize(raw.select(place.alias("row_ord"), cells.alias("cells")))
+    _check_headers(records, header)
+    return header, records.where(r"cells[0] NOT IN ('feed_id', '', '\r')")
+
+
+def _check_headers(records: DataFrame, header: Sequence[str]) -> None:
+    expected = F.lit([*header, None])
+    first_is_header = F.min_by(F.col("cells") == expected, "row_ord.record")
+    files = records.where("row_ord.file_block_start = 0").groupBy("row_ord.file_name")
+    wrong = files.agg(first_is_header.alias("good")).where("NOT good").first()
+    if wrong:
+        raise LayoutError(f"{wrong.file_name} does not start with the header {list(header)}")
+
+
+def _named(records: DataFrame, header: Sequence[str], names: Mapping[str, str]) -> DataFrame:
+    cells = (
+        f"cells[{index}] AS {quoted(names[title])}"
+        for index, title in enumerate(header)
+        if title in names
+    )
+    return records.selectExpr("row_ord", "bigint(cells[0]) AS feed_id", *cells)

@@ -25,7 +25,7 @@ DEFAULT_LOCATION = "quantity"
 
 # Empty cells are written as nothing. The writer quotes a first cell that starts with its comment
 # character, so that is set to one which needs quotes anyway.
-_WRITE_OPTIONS = CSV_OPTIONS | {"emptyValue": "", "comment": ",", "lineSep": "\n"}
+_WRITE_OPTIONS = CSV_OPTIONS | {"emptyValue": "", "comment": ","}
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _NUMBERS_IN_PATH = r"/feed_id=(-?\d+)/part-(\d+)-[^/]*c(\d+)\.csv\z"
@@ -76,7 +76,7 @@ def publish_dump(
 
 def read_dump(folder: Folder) -> DataFrame:
     """The rows of a published dump as text, under their headers."""
-    reader = folder.spark.read.options(**CSV_OPTIONS, multiLine=True, lineSep="\n")
+    reader = folder.spark.read.options(**CSV_OPTIONS, multiLine=True)
     return reader.csv(latest_folder(folder).uri)
 
 

@@ -40,6 +40,11 @@ class Folder:
         file_system, path = (self / name)._resolve()
         file_system.create(path, False).close()
 
+    def remove_at_exit(self) -> None:
+        """Have a folder that this application made removed when the application ends."""
+        file_system, path = self._resolve()
+        file_system.deleteOnExit(path)
+
     def _resolve(self) -> tuple[JavaObject, JavaObject]:
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.uri)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

@@ -39,10 +39,14 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> Folder:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into a table in the shared folder, and cut their lineage."""
+    """Compute ``rows`` once, into a table in the shared folder, and cut their lineage.
+
+    The table is new, and is removed when the application ends.
+    """
     spark = rows.sparkSession
     table = new_folder(spark, "step")
-    rows.write.parquet(table.uri)
+    rows.write.mode("errorifexists").parquet(table.uri)
+    table.remove_at_exit()
     return spark.read.schema(rows.schema).parquet(table.uri)
 
 

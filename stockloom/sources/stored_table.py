@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stockloom.functions.text import quoted
 from stockloom.layout import FEED_KEY
 from stockloom.operators.joins import lookup
 from stockloom.sources.folders import Folder
@@ -61,7 +60,7 @@ class StoredTable:
             rows = lookup(rows, latest, self.key).where(
                 F.col("updated_in").isNull() | (F.col("updated_in") <= F.col(LOAD_COLUMN))
             )
-        return self._own_columns(rows)
+        return rows.to(self._fields)
 
     def no_rows(self) -> DataFrame:
         """An empty DataFrame with the table's columns, which the optimizer knows to be empty."""
@@ -100,7 +99,7 @@ class StoredTable:
         self, kind: str, rows: DataFrame, label: str | None, keys: DataFrame | None = None
     ) -> DataFrame:
         def write(target: Folder) -> None:
-            stored = self._own_columns(rows)
+            stored = rows.to(self._fields)
             if self.partition_by:
                 # Gathers each partition's rows, yet splits a large one over several tasks.
                 stored = stored.hint("rebalance", *self.partition_by)
@@ -116,12 +115,8 @@ class StoredTable:
     def _fields(self) -> StructType:
         return StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
 
-    def _own_columns(self, rows: DataFrame) -> DataFrame:
-        names = self._fields.names
-        return rows if rows.columns == names else rows.selectExpr(*map(quoted, names))
-
     def _read_folder(self, folder: Folder) -> DataFrame:
-        return self._own_columns(folder.spark.read.schema(self._fields).parquet(folder.uri))
+        return folder.spark.read.schema(self._fields).parquet(folder.uri).to(self._fields)
 
     @staticmethod
     def _read_loads(root: Folder, loads: Sequence[Load], fields: StructType) -> DataFrame:

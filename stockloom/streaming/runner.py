@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stockloom.functions.text import quoted
 from stockloom.functions.times import as_instant, local_time
+from stockloom.session import changed_settings
 from stockloom.sources.folders import Folder
 from stockloom.sources.inputs import SCHEMAS, Inputs
 from stockloom.sources.scratch import cached
@@ -84,8 +85,12 @@ def run_stream(
     """Call ``handle`` with each micro-batch and a label that stays the same if it is replayed."""
 
     def handle_cached(batch: DataFrame, batch_id: int) -> None:
-        stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        with cached(batch) as rows:
+        session = batch.sparkSession
+        stream_id = session.sparkContext.getLocalProperty("sql.streaming.queryId")
+        # Spark plans a stateful stream without adaptive execution. The stream's own plan is fixed
+        # by now, and the joins of the handler need it to split hot keys.
+        adaptive = changed_settings(session, {"spark.sql.adaptive.enabled": "true"})
+        with adaptive, cached(batch) as rows:
             handle(rows, f"{stream_id}-{batch_id}")
 
     writer = (

@@ -16,7 +16,13 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "4g",
+            # The tables are tiny, so most of the time goes into planning and compiling.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+            ),
+            "spark.default.parallelism": "3",
+            "spark.sql.ui.explainMode": "simple",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving shows up any use of the zone on times that have none.

@@ -18,6 +18,12 @@ from stockloom.sources.folders import Folder
 
 SIZES = ("xs", "s", "m", "l", "xl", "xxl")
 
+# Plan small tables like large ones: without broadcasts, and in several partitions.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 _SHEET_CELLS = ["style_no", "size_f", *SIZES, "total"]
 _EDIT = ["edit_id", "feed_id", "row_ord", "is_delete", "edited_at", "received_at"]
 COLUMNS = {
