@@ -33,6 +33,9 @@ def build_parser() -> argparse.ArgumentParser:
             _add_argument(command, parameter)
         command.add_argument("--save-result", metavar="DIR", help="write the result as Parquet")
         command.add_argument("--master", help="the Spark master, if not set by spark-submit")
+        command.add_argument(
+            "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+        )
         command.add_argument("--log-level", default="WARN", help="Spark's log level")
     return parser
 
@@ -41,7 +44,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one job, and save its result or show the first rows of it."""
     parser = build_parser()
     options = parser.parse_args(argv)
-    spark = build_session(options.master)
+    spark = build_session(options.master, dict(each.split("=", 1) for each in options.conf))
     spark.sparkContext.setLogLevel(options.log_level)
     arguments = {each.name: _argument(options, each) for each in _job_parameters(options.job)}
     try:

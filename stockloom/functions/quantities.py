@@ -1,6 +1,7 @@
 """Expressions that read, combine and print stock counts."""
 
 import math
+import string
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,7 +19,9 @@ def parse_quantity(cell: ColumnOrName) -> Column:
     """The number in a cell, or null if the cell is blank, holds other text or overflows."""
     cell = as_column(cell)
     number = cell.try_cast("double")
-    return F.when(cell.rlike(NUMBER_PATTERN) & (F.abs(number) < math.inf), number)
+    # Nearly all cells are plain digits, which is quicker to see without the pattern.
+    is_number = (F.ltrim(cell, F.lit(string.digits)) == "") | cell.rlike(NUMBER_PATTERN)
+    return F.when(is_number & (F.abs(number) < math.inf), number)
 
 
 def cell_quantity(cell: ColumnOrName) -> Column:

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockloom.functions.text import ColumnOrName, as_column
+from stockloom.session import shuffle_partitions
 from stockloom.sources.scratch import materialize
 
 _SLICE = "_slice"
@@ -102,7 +103,9 @@ class OrderedGroups:
     def scan(self, **columns: Running) -> OrderedGroups:
         """Add one column for each running value."""
         in_slice = [*self.groups, _SLICE]
-        near = self.sliced.withColumns(
+        # One slice per task. Hashing would put several of a large group's slices into one.
+        tasks = shuffle_partitions(self.sliced.sparkSession)
+        near = self.sliced.repartitionById(tasks, _SLICE).withColumns(
             {name: run.over(run.value, in_slice, self.order) for name, run in columns.items()}
         )
         # Only a slice's first and last group can reach beyond it, so the broadcast holds at most

@@ -1,18 +1,21 @@
-"""The Spark session that the command line uses. The library itself runs on any session."""
+"""Session settings. The jobs run on any session; the command line builds its own here."""
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# These cut the time spent on building and compiling plans, and must be set before the start.
+# These must be set before the session starts.
 STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Noting the Python line behind every column doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     # With isolation, every micro-batch and cached plan compiles the same code anew.
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
+# These apply unless the cluster configures them.
 DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -29,7 +32,7 @@ DEFAULT_SETTINGS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session. Whatever the cluster or ``settings`` configure wins over the defaults."""
+    """Start a session. ``settings`` win over all of the above."""
     builder = SparkSession.builder.config(map={**STARTUP_SETTINGS, **(settings or {})})
     if master:
         builder = builder.master(master)
@@ -41,6 +44,12 @@ def build_session(
     return spark
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle has before adaptive execution merges small ones."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Use other values for some of the session's settings inside the block."""

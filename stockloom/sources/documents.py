@@ -15,7 +15,7 @@ from stockloom.functions.csv_text import split_records
 from stockloom.functions.quantities import format_quantity
 from stockloom.layout import CATALOG_HEADERS, FEED_KEY
 from stockloom.operators.joins import lookup
-from stockloom.session import changed_settings
+from stockloom.session import changed_settings, shuffle_partitions
 from stockloom.sources.csv_dumps import CSV_OPTIONS
 from stockloom.sources.folders import Folder
 from stockloom.sources.loads import FULL, latest_folder, write_load
@@ -52,7 +52,7 @@ def publish_documents(
         {"place": F.struct(*order), "quantity": format_quantity("quantity")}
     )
     # Creating the files costs more than filling them, so the tasks must not be merged by size.
-    tasks = int(folder.spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(folder.spark)
     # A header has no place and so sorts first.
     documents = (
         records.unionByName(headers, allowMissingColumns=True)

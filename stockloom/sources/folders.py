@@ -33,7 +33,11 @@ class Folder:
         file_system, path = self._resolve()
         if not file_system.exists(path):
             return []
-        return [entry.getPath().getName() for entry in file_system.listStatus(path)]
+        # The paths cross from the JVM as one text, not with a round trip for each.
+        apache = self.spark._jvm.org.apache
+        paths = apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(path))
+        lines = apache.commons.lang3.StringUtils.join(paths, "\n").splitlines()
+        return [line.rpartition("/")[2] for line in lines]
 
     def create_marker(self, name: str) -> None:
         """Create an empty file in the folder. Fails if it exists."""

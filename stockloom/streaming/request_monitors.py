@@ -110,13 +110,14 @@ def _watch_flags(
 ) -> None:
     """Set late writes aside, and give ``update`` the others with the time settled so far."""
     late_writes = StoredTable(folder / f"{name}_late_writes", _WRITE_SCHEMA)
-
-    def split(writes: DataFrame, label: str) -> None:
-        horizon = settled_before(writes, ALLOWED_DELAY)
-        if horizon is not None:
-            late = arrived_late("set_at", ALLOWED_DELAY)
-            late_writes.append(writes.where(late), label)
-            update(writes.where(~late), horizon, label)
+    late = arrived_late("set_at", ALLOWED_DELAY)
+
+    def split(batch: DataFrame, label: str) -> None:
+        with cached(batch) as writes:
+            horizon = settled_before(writes, ALLOWED_DELAY)
+            if horizon is not None:
+                late_writes.append(writes.where(late), label)
+                update(writes.where(~late), horizon, label)
 
     stream = read_stream(inputs, "refresh_requests", pace)
     run_stream(first_deliveries(stream, "request_id", ALLOWED_DELAY), split, folder, name, pace)

@@ -12,7 +12,6 @@ from stockloom.functions.times import as_instant, local_time
 from stockloom.session import changed_settings
 from stockloom.sources.folders import Folder
 from stockloom.sources.inputs import SCHEMAS, Inputs
-from stockloom.sources.scratch import cached
 
 DEFAULT_SIZES = ("xs", "s", "m", "l", "xl", "xxl")
 
@@ -84,19 +83,18 @@ def run_stream(
 ) -> None:
     """Call ``handle`` with each micro-batch and a label that stays the same if it is replayed."""
 
-    def handle_cached(batch: DataFrame, batch_id: int) -> None:
+    def handle_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         stream_id = session.sparkContext.getLocalProperty("sql.streaming.queryId")
         # Spark plans a stateful stream without adaptive execution. The stream's own plan is fixed
         # by now, and the joins of the handler need it to split hot keys.
-        adaptive = changed_settings(session, {"spark.sql.adaptive.enabled": "true"})
-        with adaptive, cached(batch) as rows:
-            handle(rows, f"{stream_id}-{batch_id}")
+        with changed_settings(session, {"spark.sql.adaptive.enabled": "true"}):
+            handle(batch, f"{stream_id}-{batch_id}")
 
     writer = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", (folder / "checkpoints" / name).uri)
-        .foreachBatch(handle_cached)
+        .foreachBatch(handle_batch)
     )
     if pace.poll_seconds is None:
         writer = writer.trigger(availableNow=True)
