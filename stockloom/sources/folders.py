@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from py4j.java_gateway import JavaObject
@@ -28,16 +29,13 @@ class Folder:
         file_system, path = self._resolve()
         return file_system.isFile(path)
 
-    def names(self) -> list[str]:
-        """The names of the entries in the folder, none if it does not exist."""
-        file_system, path = self._resolve()
-        if not file_system.exists(path):
-            return []
-        # The paths cross from the JVM as one text, not with a round trip for each.
-        apache = self.spark._jvm.org.apache
-        paths = apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(path))
-        lines = apache.commons.lang3.StringUtils.join(paths, "\n").splitlines()
-        return [line.rpartition("/")[2] for line in lines]
+    def names_descending(self, pattern: str) -> Iterator[str]:
+        """The names of the entries that match a glob pattern, none if the folder does not exist.
+
+        They are fetched one by one, so a caller that stops early does not pay for the rest.
+        """
+        file_system, path = (self / pattern)._resolve()
+        return (entry.getPath().getName() for entry in reversed(file_system.globStatus(path) or []))
 
     def create_marker(self, name: str) -> None:
         """Create an empty file in the folder. Fails if it exists."""

@@ -5,7 +5,7 @@ count. Readers ignore folders without a marker. One job at a time may write to a
 """
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 from stockloom.sources.folders import Folder
@@ -24,63 +24,60 @@ class Load(NamedTuple):
 
     number: int
     kind: str
-    label: str
     folder: Folder
 
 
-def completed_loads(root: Folder) -> list[Load]:
-    """All completed loads, oldest first."""
-    markers = (name.split(".", 2) for name in (root / _MARKERS).names())
-    loads = (
-        Load(int(number), kind, label, root / f"{_PREFIX}{number}")
-        for number, kind, label in markers
-    )
-    return sorted(loads, key=lambda load: load.number)
+def current_loads(root: Folder) -> list[Load]:
+    """The loads that make up the output now, from the newest back to the last full one."""
+    loads = []
+    for load in _completed(root):
+        loads.append(load)
+        if load.kind == FULL:
+            break
+    return loads
 
 
-def current_loads(root: Folder) -> list[Load]:
-    """The loads that make up the output now: the last full one and all after it."""
-    loads = completed_loads(root)
-    start = max((index for index, load in enumerate(loads) if load.kind == FULL), default=0)
-    return loads[start:]
+def latest_load(root: Folder) -> Load | None:
+    """The newest completed load, if there is any."""
+    return next(_completed(root), None)
 
 
 def latest_folder(root: Folder) -> Folder:
     """Where the last complete version lies of an output that is always written whole."""
-    loads = completed_loads(root)
-    if not loads:
+    load = latest_load(root)
+    if load is None:
         raise FileNotFoundError(f"nothing has been written to {root.uri}")
-    return loads[-1].folder
+    return load.folder
 
 
 def write_load(
     root: Folder, kind: str, write: Callable[[Folder], None], label: str | None = None
-) -> Load:
-    """Have ``write`` fill a new folder, then mark it complete.
+) -> Folder:
+    """Have ``write`` fill a new folder, mark that complete and return it.
 
-    A ``label`` makes the call safe to repeat: if a load with that label is complete, it is
+    A ``label`` makes the call safe to repeat: if a load with that label is complete, its folder is
     returned and nothing is written.
     """
-    if label is not None:
-        for load in completed_loads(root):
-            if load.label == label:
-                return load
-    number = max(_folder_numbers(root), default=0) + 1
-    load = Load(number, kind, label or uuid.uuid4().hex, root / f"{_PREFIX}{number}")
-    write(load.folder)
-    (root / _MARKERS).create_marker(f"{load.number}.{load.kind}.{load.label}")
-    return load
+    if label is not None and (done := next(_completed(root, label), None)):
+        return done.folder
+    last = next(root.names_descending(f"{_PREFIX}*"), "0")
+    number = f"{int(last.removeprefix(_PREFIX)) + 1:08}"
+    folder = root / f"{_PREFIX}{number}"
+    write(folder)
+    (root / _MARKERS).create_marker(f"{number}.{kind}.{label or uuid.uuid4().hex}")
+    return folder
 
 
 def obsolete_folders(root: Folder) -> list[str]:
     """Superseded and abandoned folders, which a retention policy may remove."""
-    current = {load.number for load in current_loads(root)}
-    return [
-        (root / f"{_PREFIX}{number}").uri
-        for number in sorted(_folder_numbers(root))
-        if number not in current and number < max(current, default=0)
-    ]
+    current = {load.folder.name for load in current_loads(root)}
+    newest = max(current, default="")
+    names = root.names_descending(f"{_PREFIX}*")
+    return [(root / name).uri for name in names if name < newest and name not in current]
 
 
-def _folder_numbers(root: Folder) -> list[int]:
-    return [int(name.removeprefix(_PREFIX)) for name in root.names() if name.startswith(_PREFIX)]
+def _completed(root: Folder, label: str = "*") -> Iterator[Load]:
+    """Completed loads, newest first."""
+    for marker in (root / _MARKERS).names_descending(f"*.{label}"):
+        number, kind, _ = marker.split(".", 2)
+        yield Load(int(number), kind, root / f"{_PREFIX}{number}")

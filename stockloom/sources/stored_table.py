@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from stockloom.layout import FEED_KEY
 from stockloom.operators.joins import lookup
 from stockloom.sources.folders import Folder
-from stockloom.sources.loads import FULL, LOAD_COLUMN, Load, current_loads, write_load
+from stockloom.sources.loads import FULL, LOAD_COLUMN, Load, current_loads, latest_load, write_load
 
 # After this many updates by key, the table is written whole again to keep reading cheap.
 UPDATES_BETWEEN_REWRITES = 16
@@ -44,7 +44,8 @@ class StoredTable:
 
     def version(self) -> int:
         """A number that grows with every write, 0 before the first."""
-        return max((load.number for load in current_loads(self.folder)), default=0)
+        latest = latest_load(self.folder)
+        return latest.number if latest else 0
 
     def read(self) -> DataFrame:
         """The current rows, none if the table does not exist yet."""
@@ -109,7 +110,7 @@ class StoredTable:
                 key_folder = self.folder / _UPDATED_KEYS / target.name
                 updated.select(*self.key).write.parquet(key_folder.uri)
 
-        return self._read_folder(write_load(self.folder, kind, write, label).folder)
+        return self._read_folder(write_load(self.folder, kind, write, label))
 
     @cached_property
     def _fields(self) -> StructType:
