@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockloom.functions.times import arrived_late
+from stockloom.functions.times import arrived_late, local_time
 from stockloom.operators.requests import (
     PAUSE_BETWEEN_RUNS,
     RUN_TIMEOUT,
@@ -23,9 +23,9 @@ from stockloom.streaming.runner import (
     CATCH_UP,
     Pace,
     first_deliveries,
+    latest_time,
     read_stream,
     run_stream,
-    settled_before,
 )
 
 # A write to a flag is late if it arrives more than this after it was made.
@@ -108,16 +108,18 @@ def _watch_flags(
     name: str,
     pace: Pace,
 ) -> None:
-    """Set late writes aside, and give ``update`` the others with the time settled so far."""
+    """Set late writes aside and give ``update`` the others.
+
+    It also gets the *horizon*: no write made before that can still arrive on time.
+    """
     late_writes = StoredTable(folder / f"{name}_late_writes", _WRITE_SCHEMA)
     late = arrived_late("set_at", ALLOWED_DELAY)
 
     def split(batch: DataFrame, label: str) -> None:
         with cached(batch) as writes:
-            horizon = settled_before(writes, ALLOWED_DELAY)
-            if horizon is not None:
+            if now := latest_time(writes, "received_at"):
                 late_writes.append(writes.where(late), label)
-                update(writes.where(~late), horizon, label)
+                update(writes.where(~late), local_time(now - ALLOWED_DELAY), label)
 
     stream = read_stream(inputs, "refresh_requests", pace)
     run_stream(first_deliveries(stream, "request_id", ALLOWED_DELAY), split, folder, name, pace)

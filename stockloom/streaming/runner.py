@@ -4,11 +4,11 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockloom.functions.text import quoted
-from stockloom.functions.times import as_instant, local_time
+from stockloom.functions.times import as_instant
 from stockloom.session import changed_settings
 from stockloom.sources.folders import Folder
 from stockloom.sources.inputs import SCHEMAS, Inputs
@@ -67,10 +67,9 @@ def first_deliveries(stream: DataFrame, id_column: str, slack: timedelta) -> Dat
     )
 
 
-def settled_before(batch: DataFrame, allowed_delay: timedelta) -> Column | None:
-    """The time before which nothing can still arrive on time, or ``None`` for an empty batch."""
-    latest = batch.agg(F.max("received_at")).first()[0]
-    return None if latest is None else local_time(latest - allowed_delay)
+def latest_time(rows: DataFrame, column: str) -> datetime | None:
+    """The latest time in a column, or ``None`` if there are no rows."""
+    return rows.agg(F.max(column)).first()[0]
 
 
 def run_stream(

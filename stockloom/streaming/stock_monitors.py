@@ -1,9 +1,9 @@
 """Watch stock lines as they stream in: unknown products, sell-outs and the daily intake."""
 
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockloom.functions.skus import style_parent
@@ -21,9 +21,9 @@ from stockloom.streaming.runner import (
     CATCH_UP,
     DEFAULT_SIZES,
     Pace,
+    latest_time,
     read_stock_lines,
     run_stream,
-    settled_before,
 )
 
 # A stock line is late if it arrives more than this after it was counted.
@@ -103,12 +103,19 @@ class SelloutMonitor:
             folder / "open_observations",
             f"{_OBSERVATION_SCHEMA}, in_stock boolean, unreadable boolean",
         )
+        self.progress = StoredTable(folder / "sellout_progress", "closed_before timestamp_ntz")
 
-    def observe(self, lines: DataFrame, settled: Column, label: str | None = None) -> None:
-        """Add lines to the open observations, and close those for which ``settled`` holds."""
+    def observe(self, lines: DataFrame, horizon: datetime, label: str) -> None:
+        """Add lines to the open observations, and close those counted before ``horizon``.
+
+        A line of a closed observation can only be a repeated delivery, and is passed over.
+        """
+        closed_before = latest_time(self.progress.read(), "closed_before") or datetime.min
+        horizon = max(horizon, closed_before)
+        settled = F.col("counted_at") < local_time(horizon)
         merged = (
             self.open.read()
-            .unionByName(lines)
+            .unionByName(lines.where(F.col("counted_at") >= local_time(closed_before)))
             .groupBy(*_STYLE_KEY, "counted_at")
             .agg(F.expr("any(in_stock) AS in_stock"), F.expr("any(unreadable) AS unreadable"))
         )
@@ -119,10 +126,14 @@ class SelloutMonitor:
             self.alerts.append(self._changes(states), label)
             self.states.upsert(last_per(states, _STYLE_KEY, ["counted_at"]), label)
             self.open.overwrite(observations.where(~settled), label)
+        one_row = lines.sparkSession.range(1, numPartitions=1)
+        self.progress.overwrite(one_row.withColumn("closed_before", local_time(horizon)), label)
 
     def settle_all(self) -> None:
         """Close the open observations, as no more lines will come."""
-        self.observe(self.open.no_rows(), F.lit(True), f"end-{self.open.version()}")
+        if newest := latest_time(self.open.read(), "counted_at"):
+            label = f"end-{self.open.version()}"
+            self.observe(self.open.no_rows(), newest + timedelta.resolution, label)
 
     def _changes(self, states: DataFrame) -> DataFrame:
         last = self.states.read().join(states, list(_STYLE_KEY), "left_semi")
@@ -157,15 +168,15 @@ def stream_sellout_alerts(
     late_lines = StoredTable(folder / "late_lines", stream.schema, ["row_ord"])
 
     def update(lines: DataFrame, label: str) -> None:
-        horizon = settled_before(lines, ALLOWED_DELAY)
-        if horizon is None:
+        now = latest_time(lines, "received_at")
+        if now is None:
             return
         late = arrived_late("counted_at", ALLOWED_DELAY)
         late_lines.append(late_lines.not_stored(lines.where(late).distinct()), label)
         evidence = with_style(with_line_sums(lines.where(~late))).selectExpr(
             *_STYLE_KEY, "counted_at", "units > 0 AS in_stock", "unreadable_cells > 0 AS unreadable"
         )
-        monitor.observe(evidence, F.col("counted_at") < horizon, label)
+        monitor.observe(evidence, now - ALLOWED_DELAY, label)
 
     run_stream(stream, update, folder, "sellout_alerts", pace)
     if end_of_input or output_dir is None:
