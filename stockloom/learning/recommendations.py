@@ -12,12 +12,10 @@ from pyspark.sql import functions as F
 from stockloom.layout import FEED_KEY, PARENT_KEY
 from stockloom.operators.catalog import listed_parents
 from stockloom.operators.joins import lookup, with_wholesaler
-from stockloom.operators.matching import reconcile
 from stockloom.operators.ordered import position, scan_groups
 from stockloom.operators.reports import product_totals, unknown_products
-from stockloom.operators.reshape import to_long_stock
 from stockloom.operators.similar_sets import shared_buckets
-from stockloom.plans.export import catalog_variants
+from stockloom.plans.export import match_inputs
 from stockloom.sources.inputs import Inputs
 from stockloom.sources.scratch import materialize
 
@@ -32,11 +30,11 @@ POPULARITY_VOTES = 4
 def recommend_missing_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank each shop's unknown products by the chance that a shop like it lists them."""
     inputs = Inputs(spark, data_dir)
-    variants = catalog_variants(spark, data_dir)
-    products = product_totals(reconcile(to_long_stock(inputs.stock_sheet()), variants))
+    matching = match_inputs(inputs)
+    products = product_totals(matching.reconciled)
     unknown = unknown_products(products).selectExpr(*PARENT_KEY, "reported_units AS units")
     choices = (
-        listed_parents(variants)
+        listed_parents(matching.variants)
         .withColumn("chosen", F.lit(True))
         .join(unknown, list(PARENT_KEY), "full")
         .fillna({"chosen": False})

@@ -19,9 +19,8 @@ from stockloom.sources.scratch import materialize
 # The most nodes that a task holds in memory at a time, beyond those of one Arrow batch.
 NODES_IN_MEMORY = 500_000
 
-# Each pass covers four times the distance of the last, so only a loop can outlast them all.
+# Each pass along the chains then covers four times the distance of the last.
 _JUMPS_PER_PASS = 3
-_MOST_PASSES = 20
 
 
 def component_roots(links: DataFrame, nodes_in_memory: int = NODES_IN_MEMORY) -> DataFrame:
@@ -50,15 +49,17 @@ def chain_ends(links: DataFrame) -> DataFrame:
     ``ValueError`` if the links form a loop.
     """
     paths = materialize(links.selectExpr("*", "1L AS hops", "false AS at_end"))
-    settled = []
-    for _ in range(_MOST_PASSES):
+    link_count, settled = paths.count(), []
+    while True:
         known = reduce(DataFrame.unionByName, settled, paths)
         paths = materialize(reduce(_jump, [known] * _JUMPS_PER_PASS, paths))
         settled.append(paths.where("at_end"))
         paths = paths.where("NOT at_end")
-        if paths.isEmpty():
+        unsettled = paths.first()
+        if unsettled is None:
             return reduce(DataFrame.unionByName, settled).drop("at_end")
-    raise ValueError("the links form a loop")
+        if unsettled.hops > link_count:
+            raise ValueError(f"the links from {unsettled.node!r} form a loop")
 
 
 def _jump(paths: DataFrame, known: DataFrame) -> DataFrame:

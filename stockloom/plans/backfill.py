@@ -1,6 +1,6 @@
 """Replay the main job over archived stock sheets."""
 
-from datetime import date, datetime, time
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,22 +48,46 @@ def backfill_reconciliation(
     *,
     first_date: date | None = None,
     last_date: date | None = None,
+    days_per_step: int | None = None,
     resume: bool = False,
 ) -> DataFrame:
     """Store both outputs of every archived sheet, against today's catalog; return their totals.
 
-    The count dates from ``first_date`` to ``last_date`` are replaced and all others stay. With
-    ``resume``, dates that an earlier call completed are skipped. All sheets share one plan, in
-    which the catalog is prepared once.
+    The count dates from ``first_date`` to ``last_date`` are replaced and all others stay. Their
+    sheets share one plan, in which the catalog is prepared once. With ``days_per_step`` they are
+    completed that many days at a time, so that a stop loses only the step it was in. With
+    ``resume``, dates that an earlier call completed are not computed again.
     """
     inputs = Inputs(spark, data_dir)
     tables = BackfillTables(output_folder(spark, output_dir))
-    history = _between(spread(inputs.stock_history()), first_date, last_date)
-    stored = _between(tables.summary.read(), first_date, last_date).select(*_DATE_KEY).distinct()
+    history = spread(inputs.stock_history())
+    variants = to_variants(catalog_lines(inputs.shop_catalog()))
+    for first, last in _steps(history, first_date, last_date, days_per_step):
+        stored = _between(tables.summary.read(), first, last).select(*_DATE_KEY).distinct()
+        _replay(_between(history, first, last), variants, tables, stored, resume)
+    return _between(tables.summary.read(), first_date, last_date).drop(*_DATE_KEY)
+
+
+def _steps(
+    history: DataFrame, first: date | None, last: date | None, days: int | None
+) -> list[tuple[date | None, date | None]]:
+    """Consecutive date ranges that cover ``first`` to ``last``, where ``None`` is an open end."""
+    if days is None:
+        return [(first, last)]
+    counted = _dated(_between(history, first, last))
+    oldest, newest = counted.agg(F.min("count_date"), F.max("count_date")).first()
+    span = (newest - oldest).days if oldest else 0
+    starts = [oldest + timedelta(days=offset) for offset in range(days, span + 1, days)]
+    ends = [start - timedelta(days=1) for start in starts]
+    return list(zip([first, *starts], [*ends, last], strict=True))
+
+
+def _replay(
+    history: DataFrame, variants: DataFrame, tables: BackfillTables, stored: DataFrame, resume: bool
+) -> None:
+    """Replace the dates of ``history`` and those ``stored``, or on ``resume`` skip the latter."""
     if resume:
         history = lookup(_dated(history), stored, _DATE_KEY, "left_anti").drop(*_DATE_KEY)
-
-    variants = to_variants(catalog_lines(inputs.shop_catalog()))
     reconciled = reconcile(to_long_stock(history), variants, sheet_key=SNAPSHOT_KEY)
     counts = history.groupBy(*SNAPSHOT_KEY).agg(F.expr("count(DISTINCT row_ord) AS line_count"))
     with cached(_dated(counts)) as snapshots, computed_outputs(reconciled, SNAPSHOT_KEY) as outputs:
@@ -73,8 +97,7 @@ def backfill_reconciliation(
             tables.export.replace(replaced, _dated(outputs.export)),
             tables.report.replace(replaced, _dated(outputs.report)),
         )
-        summary = tables.summary.replace(replaced, written.add_totals(snapshots, SNAPSHOT_KEY))
-    return summary.drop(*_DATE_KEY)
+        tables.summary.replace(replaced, written.add_totals(snapshots, SNAPSHOT_KEY))
 
 
 def _dated(rows: DataFrame) -> DataFrame:

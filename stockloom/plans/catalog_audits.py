@@ -5,13 +5,11 @@ from pyspark.sql import functions as F
 
 from stockloom.functions.skus import normalize_sku
 from stockloom.layout import FEED_KEY, LINE_KEY, PARENT_KEY, SKU_KEY
-from stockloom.operators.catalog import VARIANT_CELLS, catalog_lines, to_variants
+from stockloom.operators.catalog import VARIANT_CELLS, catalog_lines
 from stockloom.operators.graphs import component_roots
 from stockloom.operators.joins import lookup
-from stockloom.operators.matching import reconcile
 from stockloom.operators.reports import filter_missing_in_stock, to_export
-from stockloom.operators.reshape import to_long_stock
-from stockloom.plans.export import catalog_variants
+from stockloom.plans.export import catalog_variants, match_inputs
 from stockloom.sources.inputs import Inputs
 from stockloom.sources.scratch import materialize
 
@@ -20,7 +18,7 @@ def catalog_dropped_skus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Real SKUs that are dropped as repeated variants, and the stock then reported as missing."""
     inputs = Inputs(spark, data_dir)
     lines = catalog_lines(inputs.shop_catalog())
-    variants = to_variants(lines)
+    _, _, variants, reconciled = match_inputs(inputs)
     skus = lines.groupBy("feed_id", normalize_sku("sku").alias("sku")).agg(
         F.min(F.struct("row_ord", *VARIANT_CELLS)).alias("first"),
         F.expr("count(*) AS dropped_rows"),
@@ -32,7 +30,7 @@ def catalog_dropped_skus(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     variant_key = ["feed_id", *VARIANT_CELLS]
     kept = variants.selectExpr(*variant_key, "row_ord AS kept_row_ord", "sku AS kept_sku")
-    reported = filter_missing_in_stock(reconcile(to_long_stock(inputs.stock_sheet()), variants))
+    reported = filter_missing_in_stock(reconciled)
     return (
         lookup(dropped, kept, variant_key, "inner")
         .join(reported.selectExpr(*SKU_KEY, "quantity AS reported_quantity"), list(SKU_KEY), "left")
@@ -58,9 +56,8 @@ def catalog_sku_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unstocked_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Variants that the export never updates, so that the shop keeps a stale count, and why."""
-    sheet = Inputs(spark, data_dir).stock_sheet()
-    variants = catalog_variants(spark, data_dir)
-    export = to_export(reconcile(to_long_stock(sheet), variants))
+    sheet, _, variants, reconciled = match_inputs(Inputs(spark, data_dir))
+    export = to_export(reconciled)
     products = export.selectExpr(*PARENT_KEY, "true AS has_exported_sibling").distinct()
     sheets = sheet.selectExpr("feed_id", "true AS has_sheet").distinct()
     reason = """

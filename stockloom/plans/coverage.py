@@ -7,7 +7,6 @@ from stockloom.layout import FEED_KEY, PARENT_KEY, SKU_KEY
 from stockloom.operators.catalog import listed_parents
 from stockloom.operators.groups import top_per
 from stockloom.operators.joins import with_wholesaler
-from stockloom.operators.matching import reconcile
 from stockloom.operators.reports import (
     MISSING_PRODUCT,
     MISSING_SIZE,
@@ -15,9 +14,8 @@ from stockloom.operators.reports import (
     to_export,
     unknown_products,
 )
-from stockloom.operators.reshape import to_long_stock
 from stockloom.operators.similar_sets import similar_feeds
-from stockloom.plans.export import catalog_variants, reconciled_rows
+from stockloom.plans.export import catalog_variants, match_inputs, reconciled_rows
 from stockloom.sources.inputs import Inputs
 from stockloom.sources.scratch import materialize
 
@@ -76,18 +74,17 @@ def top_missing_products(spark: SparkSession, data_dir: str, *, count: int = 10)
 def wholesaler_listing_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products that some of a wholesaler's shops do not list, with the title its others use."""
     inputs = Inputs(spark, data_dir)
-    variants = catalog_variants(spark, data_dir)
+    matching = match_inputs(inputs)
     supplied = inputs.table("feeds").select("feed_id", "wholesaler_id").dropna()
     product = ["wholesaler_id", "parent_sku"]
 
-    products = product_totals(reconcile(to_long_stock(inputs.stock_sheet()), variants))
     gaps = (
-        unknown_products(products)
+        unknown_products(product_totals(matching.reconciled))
         .join(supplied, "feed_id")
         .groupBy(*product)
         .agg(F.expr("count(*) AS feeds_missing"), F.expr("sum(reported_units) AS missing_units"))
     )
-    titled = variants.select(*PARENT_KEY, "title").distinct().join(supplied, "feed_id")
+    titled = matching.variants.select(*PARENT_KEY, "title").distinct().join(supplied, "feed_id")
     listings = titled.groupBy(*product).agg(F.expr("count(DISTINCT feed_id) AS feeds_listing"))
     titles = (
         titled.groupBy(*product, "title")

@@ -1,5 +1,7 @@
 """The main job: from stock sheets and catalogs to the inventory export and the missing report."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stockloom.layout import EXPORT_COLUMNS
@@ -14,6 +16,24 @@ from stockloom.sources.outputs import OutputTables, store_outputs
 from stockloom.sources.scratch import output_folder
 
 
+class Matching(NamedTuple):
+    """The stages of the main job. A plan that uses several of them shuffles each only once."""
+
+    sheet: DataFrame
+    long_stock: DataFrame
+    variants: DataFrame
+    reconciled: DataFrame
+
+
+def match_inputs(inputs: Inputs, *, report_unmatched_one_size: bool = False) -> Matching:
+    """Reconcile the stock sheets and catalogs of a data folder."""
+    sheet = inputs.stock_sheet()
+    stock = to_long_stock(sheet)
+    variants = to_variants(catalog_lines(inputs.shop_catalog()))
+    reconciled = reconcile(stock, variants, report_unmatched_one_size=report_unmatched_one_size)
+    return Matching(sheet, stock, variants, reconciled)
+
+
 def reconcile_sheets(sheet: DataFrame, catalog: DataFrame) -> DataFrame:
     """Reconcile wide stock sheets with raw catalogs."""
     return reconcile(to_long_stock(sheet), to_variants(catalog_lines(catalog)))
@@ -21,8 +41,7 @@ def reconcile_sheets(sheet: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def reconciled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reconciled stock, each row with the stock line and catalog line that it comes from."""
-    inputs = Inputs(spark, data_dir)
-    return reconcile_sheets(inputs.stock_sheet(), inputs.shop_catalog())
+    return match_inputs(Inputs(spark, data_dir)).reconciled
 
 
 def inventory_export(
@@ -75,12 +94,8 @@ def reconcile_stock(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_report_with_one_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missing report with the unknown one-size items that the default report leaves out."""
-    reconciled = reconcile(
-        to_long_stock(Inputs(spark, data_dir).stock_sheet()),
-        catalog_variants(spark, data_dir),
-        report_unmatched_one_size=True,
-    )
-    return to_missing_report(reconciled, extra=["one_size"])
+    matching = match_inputs(Inputs(spark, data_dir), report_unmatched_one_size=True)
+    return to_missing_report(matching.reconciled, extra=["one_size"])
 
 
 def group_fill_handle(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,11 +8,10 @@ from stockloom.layout import EXPORT_COLUMNS, FEED_KEY, SKU_KEY
 from stockloom.operators.groups import first_per
 from stockloom.operators.joins import lookup
 from stockloom.operators.levels import SERIES_KEY, dated_levels
-from stockloom.operators.matching import reconcile, sku_listings
+from stockloom.operators.matching import sku_listings
 from stockloom.operators.reports import filter_missing_in_stock, to_export
-from stockloom.operators.reshape import to_long_stock
 from stockloom.operators.snapshots import neighboring_level
-from stockloom.plans.export import catalog_variants, reconciled_rows
+from stockloom.plans.export import match_inputs, reconciled_rows
 from stockloom.sources.inputs import Inputs, spread
 
 
@@ -24,8 +23,7 @@ def export_with_confirmed_matches(spark: SparkSession, data_dir: str) -> DataFra
     Such rows are marked ``confirmed`` and show the item as their ``wholesaler_sku``.
     """
     inputs = Inputs(spark, data_dir)
-    variants = catalog_variants(spark, data_dir)
-    reconciled = reconcile(to_long_stock(inputs.stock_sheet()), variants)
+    _, _, variants, reconciled = match_inputs(inputs)
     item = ["feed_id", "wholesaler_sku"]
     pairs = inputs.table("match_reviews").groupBy(
         "feed_id",

@@ -9,7 +9,7 @@ from stockloom.operators.edits import newer_rows
 from stockloom.operators.groups import last_per
 from stockloom.operators.joins import of_feeds, with_wholesaler
 from stockloom.operators.reports import to_export
-from stockloom.plans.export import reconciled_rows, reconcile_sheets
+from stockloom.plans.export import match_inputs, reconciled_rows
 from stockloom.sources.folders import Folder
 from stockloom.sources.inputs import Inputs
 from stockloom.sources.outputs import EXPORT_SCHEMA
@@ -57,8 +57,8 @@ def oversold_skus(spark: SparkSession, data_dir: str) -> DataFrame:
     Feeds without a sheet and SKUs with an unreadable count are left out: their supply is unknown.
     """
     inputs = Inputs(spark, data_dir)
-    sheet = inputs.stock_sheet()
-    export = to_export(reconcile_sheets(sheet, inputs.shop_catalog()))
+    matching = match_inputs(inputs)
+    export = to_export(matching.reconciled)
     oversold = (
         last_per(_readings(inputs), SKU_KEY, READING_ORDER)
         .join(export.selectExpr(*SKU_KEY, "quantity", "true AS exported"), list(SKU_KEY), "left")
@@ -73,7 +73,7 @@ def oversold_skus(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .where("excess > 0")
     )
-    return of_feeds(oversold, sheet.select("feed_id").distinct())
+    return of_feeds(oversold, matching.sheet.select("feed_id").distinct())
 
 
 def overcommitted_stock(spark: SparkSession, data_dir: str) -> DataFrame:

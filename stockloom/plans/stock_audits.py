@@ -8,7 +8,7 @@ from stockloom.functions.skus import normalize_sku, style_code, style_parent
 from stockloom.layout import LINE_KEY, PARENT_KEY, SKU_KEY
 from stockloom.operators.catalog import first_variant_per_sku
 from stockloom.operators.joins import lookup
-from stockloom.operators.matching import competing_rows, is_matched, reconcile
+from stockloom.operators.matching import competing_rows, is_matched
 from stockloom.operators.reports import filter_missing_in_stock
 from stockloom.operators.reshape import (
     filled_cells,
@@ -16,7 +16,7 @@ from stockloom.operators.reshape import (
     to_long_stock,
     with_line_sums,
 )
-from stockloom.plans.export import catalog_variants
+from stockloom.plans.export import catalog_variants, match_inputs
 from stockloom.sources.inputs import Inputs
 from stockloom.sources.scratch import output_folder
 from stockloom.sources.stored_table import StoredTable
@@ -96,10 +96,9 @@ def parent_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stock_unit_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every unit on each stock sheet: exported, reported missing, or lost and why."""
-    sheet = Inputs(spark, data_dir).stock_sheet()
-    long_stock, variants = to_long_stock(sheet), catalog_variants(spark, data_dir)
+    sheet, long_stock, variants, reconciled = match_inputs(Inputs(spark, data_dir))
     cell = [*LINE_KEY, "size_label"]
-    kept = reconcile(long_stock, variants).where("quantity > 0").select(*cell, "source_data")
+    kept = reconciled.where("quantity > 0").select(*cell, "source_data")
     fate = (
         F.when(F.isnull("sku"), "unknown_one_size")
         .when(F.isnull("source_data"), "superseded")
@@ -122,9 +121,7 @@ def phantom_zero_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each comes with the negative count that the zero hides, and its product's missing units.
     """
-    sheet = Inputs(spark, data_dir).stock_sheet()
-    long_stock, variants = to_long_stock(sheet), catalog_variants(spark, data_dir)
-    reconciled = reconcile(long_stock, variants)
+    sheet, long_stock, variants, reconciled = match_inputs(Inputs(spark, data_dir))
     hidden = (
         competing_rows(long_stock.where("quantity < 0"), variants)
         .groupBy(*SKU_KEY)

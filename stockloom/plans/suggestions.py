@@ -8,7 +8,7 @@ from stockloom.layout import PARENT_KEY, SKU_KEY
 from stockloom.operators.catalog import listed_parents
 from stockloom.operators.groups import first_per
 from stockloom.operators.joins import lookup
-from stockloom.operators.matching import reconcile, sku_listings
+from stockloom.operators.matching import sku_listings
 from stockloom.operators.reports import (
     MISSING_SIZE,
     filter_missing_in_stock,
@@ -16,9 +16,8 @@ from stockloom.operators.reports import (
     to_missing_report,
     unknown_products,
 )
-from stockloom.operators.reshape import to_long_stock
 from stockloom.operators.spelling import nearest_spellings
-from stockloom.plans.export import catalog_variants
+from stockloom.plans.export import match_inputs
 from stockloom.sources.inputs import Inputs
 from stockloom.sources.scratch import materialize, output_folder
 from stockloom.sources.stored_table import StoredTable
@@ -34,7 +33,7 @@ _DRAFT_SCHEMA = (
 
 def loose_sku_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing items that the catalog holds under a SKU with other spaces, separators or notes."""
-    reconciled, variants = _reconciled_and_variants(spark, data_dir)
+    _, _, variants, reconciled = match_inputs(Inputs(spark, data_dir))
     missing = filter_missing_in_stock(reconciled).select(
         *SKU_KEY, "quantity", loose_form("sku").alias("form")
     )
@@ -50,7 +49,7 @@ def loose_sku_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_parent_suggestions(spark: SparkSession, data_dir: str, *, count: int = 3) -> DataFrame:
     """For each unknown product, the unstocked catalog products whose code is nearly the same."""
-    reconciled, variants = _reconciled_and_variants(spark, data_dir)
+    _, _, variants, reconciled = match_inputs(Inputs(spark, data_dir))
     listed = listed_parents(variants).withColumn("listed", F.lit(True))
     products = product_totals(reconciled).join(listed, list(PARENT_KEY), "full")
     unexported = materialize(products.where("parent_sku != '' AND coalesce(exported_skus, 0) = 0"))
@@ -68,7 +67,7 @@ def draft_missing_variants(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store a draft catalog line for each missing size, modelled on its product's first variant."""
-    reconciled, variants = _reconciled_and_variants(spark, data_dir)
+    _, _, variants, reconciled = match_inputs(Inputs(spark, data_dir))
     size_option = F.coalesce(
         *(
             F.when(normalize_sku(f"option{number}_name") == SIZE_OPTION_NAME, number)
@@ -85,8 +84,3 @@ def draft_missing_variants(
     drafts = lookup(sizes, models, PARENT_KEY).withColumn("size_label", size_suffix("sku"))
     table = StoredTable(output_folder(spark, output_dir) / "draft_variants", _DRAFT_SCHEMA)
     return table.overwrite(drafts)
-
-
-def _reconciled_and_variants(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    variants = catalog_variants(spark, data_dir)
-    return reconcile(to_long_stock(Inputs(spark, data_dir).stock_sheet()), variants), variants

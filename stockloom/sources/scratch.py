@@ -7,6 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stockloom.session import changed_settings
 from stockloom.sources.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -53,7 +54,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for the actions inside the block. Lost partitions are computed again."""
-    rows.persist()
+    # Unless they may be merged, a few cached rows keep every shuffle partition, and as many files.
+    may_merge = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+    with changed_settings(rows.sparkSession, may_merge):
+        rows.persist()
     try:
         yield rows
     finally:

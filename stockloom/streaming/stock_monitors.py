@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockloom.functions.skus import style_parent
+from stockloom.functions.text import computed_once
 from stockloom.functions.times import arrived_late, local_time
 from stockloom.layout import PARENT_KEY
 from stockloom.operators.catalog import catalog_lines, listed_parents, to_variants
@@ -14,7 +15,7 @@ from stockloom.operators.groups import last_per
 from stockloom.operators.joins import lookup, with_wholesaler
 from stockloom.operators.reshape import with_line_sums, with_style
 from stockloom.sources.folders import Folder
-from stockloom.sources.inputs import Inputs
+from stockloom.sources.inputs import Inputs, spread
 from stockloom.sources.scratch import cached, output_folder
 from stockloom.sources.stored_table import StoredTable
 from stockloom.streaming.runner import (
@@ -53,24 +54,27 @@ def stream_unknown_products(
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, output_dir)
     alerts = StoredTable(folder / "unknown_products", _UNKNOWN_SCHEMA, PARENT_KEY)
     counted = StoredTable(folder / "counted_sightings", "row_ord long", ["row_ord"])
-    in_stock = (
-        with_line_sums(read_stock_lines(inputs, pace, sizes))
-        .where("style_no != '' AND units > 0")
-        .select("row_ord", "feed_id", "received_at", "style_no")
-        .withColumn("parent_sku", style_parent("style_no"))
-    )
     with cached(listed_parents(to_variants(catalog_lines(inputs.shop_catalog())))) as known:
 
         def update(lines: DataFrame, label: str) -> None:
-            unknown = lookup(lines, known, PARENT_KEY, "left_anti").distinct()
+            unknown = lookup(_products_in_stock(lines), known, PARENT_KEY, "left_anti").distinct()
             with cached(counted.not_stored(unknown)) as sightings:
                 alerts.upsert(_add_sightings(alerts.read(), sightings), label)
                 counted.append(sightings, label)
 
-        run_stream(in_stock, update, folder, "unknown_products", pace)
+        run_stream(read_stock_lines(inputs, pace, sizes), update, folder, "unknown_products", pace)
     return alerts.read().drop("first_row_ord")
 
 
+def _products_in_stock(lines: DataFrame) -> DataFrame:
+    return (
+        with_line_sums(spread(lines))
+        .where("style_no != '' AND units > 0")
+        .select("row_ord", "feed_id", "received_at", "style_no")
+        .withColumn("parent_sku", computed_once(style_parent("style_no")))
+    )
+
+
 def _add_sightings(alerts: DataFrame, sightings: DataFrame) -> DataFrame:
     """The alerts of the sighted products: their earliest sighting and their count of them."""
     singles = sightings.selectExpr(
@@ -173,7 +177,7 @@ def stream_sellout_alerts(
             return
         late = arrived_late("counted_at", ALLOWED_DELAY)
         late_lines.append(late_lines.not_stored(lines.where(late).distinct()), label)
-        evidence = with_style(with_line_sums(lines.where(~late))).selectExpr(
+        evidence = with_style(with_line_sums(spread(lines).where(~late))).selectExpr(
             *_STYLE_KEY, "counted_at", "units > 0 AS in_stock", "unreadable_cells > 0 AS unreadable"
         )
         monitor.observe(evidence, now - ALLOWED_DELAY, label)
