@@ -8,7 +8,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockloom.functions.quantities import parse_quantity
@@ -82,12 +82,23 @@ def fit_roles(columns: DataFrame, seed: int) -> PipelineModel:
 
 
 def with_roles(model: PipelineModel, columns: DataFrame) -> DataFrame:
-    """Add each profiled column's most likely ``role`` and the ``confidence`` in it."""
-    return model.transform(columns).select(
+    """Add each profiled column's ``role`` and the model's ``confidence`` in its guess.
+
+    Of several columns that claim a single role, the likeliest gets it. The others count as sizes
+    in a stock file, so that no stock is lost. A blank column of a catalog has no role.
+    """
+    guessed = model.transform(columns).select(
         *columns.columns,
         F.lit(list(ROLES))[F.col("prediction").cast("int")].alias("role"),
         F.array_max(vector_to_array("probability")).alias("confidence"),
     )
+    role = F.col("role")
+    rivals = Window.partitionBy("file_id", "role").orderBy(F.desc("confidence"), "column_no")
+    likeliest = F.row_number().over(rivals) == 1
+    in_stock = F.when(role.isin(*STOCK_ROLES) & likeliest, role).otherwise("size")
+    keeps_role = (role.isin(*CATALOG_ROLES) & likeliest) | role.startswith("option")
+    in_catalog = F.when(keeps_role & (F.col("filled") > 0), role).otherwise("other")
+    return guessed.withColumn("role", F.when(F.col("is_stock"), in_stock).otherwise(in_catalog))
 
 
 def _role_by_header() -> Column:

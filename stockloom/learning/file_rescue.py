@@ -35,7 +35,7 @@ def infer_sheet_layout(
 
     The result names the file's delimiter, the banner records above its header, where its columns
     stand (from 1) and the header it should have. ``status`` is that of the repaired file under the
-    usual checks; those that pass are stored as ``rescued_files``, in the layout of the deliveries.
+    usual checks; those that pass are stored as ``rescued_files``, under their original ids.
     """
     deliveries = Inputs(spark, data_dir).table("tab_files")
     with cached(with_status(distinct_files(deliveries))) as delivered:
@@ -124,20 +124,19 @@ def _layouts(columns: DataFrame) -> DataFrame:
 def _with_proposed_header(columns: DataFrame) -> DataFrame:
     """Add the header that each column should bear, null for a column to be dropped.
 
-    Of several columns that claim a single role the likeliest gets it. Where that confirms most of
-    the given header, the other columns keep their names. Otherwise the header has slipped sideways
-    or is foreign: options are numbered from the left, and sizes take the names between the
-    one-size and the total header if those are as many.
+    Three roles per tab earn a fixed header. Where two of them bear it already, the other columns
+    keep their names. Otherwise the header has slipped sideways or is foreign: options are numbered
+    from the left, and sizes take the names between the one-size and the total header if those are
+    as many.
     """
     same_role = "PARTITION BY file_id, role"
     sizes_end = f"int(array_position(header, '{TOTAL_HEADER}'))"
     sizes_start = f"size(header) + 2 - int(array_position(reverse(header), '{ONE_SIZE_HEADER}'))"
     headers = STOCK_ROLES | CATALOG_ROLES
     single = ", ".join(f"'{role}', '{header}'" for role, header in headers.items())
-    likeliest = f"row_number() OVER ({same_role} ORDER BY confidence DESC, column_no) = 1"
-    ranked = columns.where("is_stock OR filled > 0").selectExpr(
+    ranked = columns.selectExpr(
         "*",
-        f"if({likeliest}, decode(role, {single}), NULL) AS earned",
+        f"decode(role, {single}) AS earned",
         f"row_number() OVER ({same_role} ORDER BY column_no) AS nth",
         f"count(*) OVER ({same_role}) AS alike",
         f"slice(header, {sizes_start}, greatest({sizes_end} - ({sizes_start}), 0)) AS sizes",

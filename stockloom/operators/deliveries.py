@@ -29,6 +29,9 @@ ACCEPTED = "ok"
 TAB_KEY = ("feed_id", "tab_name")
 RECORD_KEY = ("file_id", "feed_id", "row_ord")
 
+# The records of a longer file are dealt out over all tasks before they are split into cells.
+LONG_FILE_BYTES = 2**20
+
 
 def distinct_files(deliveries: DataFrame) -> DataFrame:
     """One row per file, however often it was delivered."""
@@ -79,15 +82,10 @@ def files_in_force(files: DataFrame) -> DataFrame:
 
 def to_records(files: DataFrame) -> DataFrame:
     """One row per record of accepted files, with ``header``, ``cells`` and ``row_ord`` from 1."""
-    records = _with_header(files).selectExpr(
-        "file_id", *TAB_KEY, "header", "posexplode_outer(records) AS (row_ord, record)"
-    )
-    return (
-        records.where("row_ord > 0")
-        .withColumn("row_ord", F.expr("bigint(row_ord)"))
-        .withColumn("cells", computed_once(split_cells("record")))
-        .drop("record")
-    )
+    is_long = F.octet_length("csv_text") > LONG_FILE_BYTES
+    dealt_out = _record_texts(files.where(is_long)).repartition("file_id", "row_ord")
+    records = _record_texts(files.where(~is_long)).unionByName(dealt_out)
+    return records.withColumn("cells", computed_once(split_cells("record"))).drop("record")
 
 
 def records_to_long_stock(records: DataFrame) -> DataFrame:
@@ -134,6 +132,13 @@ def _with_header(files: DataFrame) -> DataFrame:
     return records.withColumn("header", split_cells(F.get("records", 0)))
 
 
+def _record_texts(files: DataFrame) -> DataFrame:
+    records = _with_header(files).selectExpr(
+        "file_id", *TAB_KEY, "header", "posexplode_outer(records) AS (row_ord, record)"
+    )
+    return records.where("row_ord > 0").withColumn("row_ord", F.expr("bigint(row_ord)"))
+
+
 def _has_good_header() -> Column:
     required = ", ".join(f"'{CATALOG_HEADERS[name]}'" for name in REQUIRED_CATALOG_CELLS)
     return F.expr(

@@ -118,7 +118,8 @@ def export_audit_sample(
     The rows with the lowest hash of seed, feed and SKU are drawn, so that storage and partitioning
     play no part. ``weight`` is the number of export rows that each drawn row stands for.
     """
-    export = to_export(reconciled_rows(spark, data_dir)).select(*SKU_KEY, "handle", "quantity")
+    rows = to_export(reconciled_rows(spark, data_dir))
+    export = materialize(rows.select(*SKU_KEY, "handle", "quantity"))
     drawn = top_per(export, FEED_KEY, [F.xxhash64(F.lit(seed), *SKU_KEY), "sku"], size)
     weights = export.groupBy("feed_id").agg(F.expr(f"greatest(count(*) / {size}, 1) AS weight"))
     return drawn.drop("place").join(weights, "feed_id")

@@ -15,6 +15,9 @@ LOAD_COLUMN = "load"
 # A load of this kind stands for the whole output, so that all before it are superseded.
 FULL = "full"
 
+# Beside the loads, under the same names: the keys whose earlier rows a load replaces.
+REPLACED_KEYS = "replaced_keys"
+
 _MARKERS = "_complete"
 _PREFIX = f"{LOAD_COLUMN}="
 
@@ -72,8 +75,12 @@ def obsolete_folders(root: Folder) -> list[str]:
     """Superseded and abandoned folders, which a retention policy may remove."""
     current = {load.folder.name for load in current_loads(root)}
     newest = max(current, default="")
-    names = root.names_descending(f"{_PREFIX}*")
-    return [(root / name).uri for name in names if name < newest and name not in current]
+    return [
+        (parent / name).uri
+        for parent in (root, root / REPLACED_KEYS)
+        for name in parent.names_descending(f"{_PREFIX}*")
+        if name < newest and name not in current
+    ]
 
 
 def _completed(root: Folder, label: str = "*") -> Iterator[Load]:

@@ -11,14 +11,21 @@ from pyspark.sql.types import StructType
 from stockloom.layout import FEED_KEY
 from stockloom.operators.joins import lookup
 from stockloom.sources.folders import Folder
-from stockloom.sources.loads import FULL, LOAD_COLUMN, Load, current_loads, latest_load, write_load
+from stockloom.sources.loads import (
+    FULL,
+    LOAD_COLUMN,
+    REPLACED_KEYS,
+    Load,
+    current_loads,
+    latest_load,
+    write_load,
+)
 
 # After this many updates by key, the table is written whole again to keep reading cheap.
 UPDATES_BETWEEN_REWRITES = 16
 
 _APPEND = "append"
 _UPDATE = "update"
-_UPDATED_KEYS = "keys"
 
 
 @dataclass(frozen=True)
@@ -56,7 +63,7 @@ class StoredTable:
         updates = [load for load in loads if load.kind == _UPDATE]
         if updates:
             key_fields = StructType([self._fields[name] for name in self.key])
-            keys = self._read_loads(self.folder / _UPDATED_KEYS, updates, key_fields)
+            keys = self._read_loads(self.folder / REPLACED_KEYS, updates, key_fields)
             latest = keys.groupBy(*self.key).agg(F.max(LOAD_COLUMN).alias("updated_in"))
             rows = lookup(rows, latest, self.key).where(
                 F.col("updated_in").isNull() | (F.col("updated_in") <= F.col(LOAD_COLUMN))
@@ -107,7 +114,7 @@ class StoredTable:
             stored.write.partitionBy(*self.partition_by).parquet(target.uri)
             if kind == _UPDATE:
                 updated = self._read_folder(target) if keys is None else keys
-                key_folder = self.folder / _UPDATED_KEYS / target.name
+                key_folder = self.folder / REPLACED_KEYS / target.name
                 updated.select(*self.key).write.parquet(key_folder.uri)
 
         return self._read_folder(write_load(self.folder, kind, write, label))
