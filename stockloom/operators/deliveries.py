@@ -10,6 +10,7 @@ from stockloom.functions.csv_text import (
     split_records,
     without_byte_order_mark,
 )
+from stockloom.functions.quantities import parse_quantity
 from stockloom.functions.skus import append_size, strip_annotation
 from stockloom.functions.text import computed_once
 from stockloom.layout import (
@@ -20,7 +21,6 @@ from stockloom.layout import (
     TOTAL_HEADER,
 )
 from stockloom.operators.groups import last_per
-from stockloom.operators.reshape import fill_blank_cells, union_stock_rows, unpivot_one_size
 
 STOCK_TAB = "stock"
 CATALOG_TAB = "catalog"
@@ -90,28 +90,21 @@ def to_records(files: DataFrame) -> DataFrame:
 
 def records_to_long_stock(records: DataFrame) -> DataFrame:
     """Long stock from the records of stock files, each file with the sizes of its own header."""
-    lines = records.selectExpr(
-        *RECORD_KEY,
-        "cells[0] AS style_no",
-        "get(cells, 1) AS size_f",
-        "slice(header, 3, size(header) - 3) AS size_label",
-        "slice(cells, 3, size(header) - 3) AS cell",
-        "get(cells, size(header) - 1) AS total",
-    ).where("style_no != ''")
-    sized = (
-        lines.where("size_f IS NULL OR size_f = ''")
-        .withColumn("style", strip_annotation("style_no"))
-        .selectExpr(*RECORD_KEY, "style", "inline(arrays_zip(size_label, cell))")
-        .withColumns(
-            {
-                "sku": append_size("style", "size_label"),
-                "cell": F.expr("if(cell != '', cell, '0')"),
-                "one_size": F.lit(False),
-            }
-        )
+    # A filled one-size cell is the only one read. Otherwise all up to the total are.
+    width = "if(get(cells, 1) != '', 1, size(header) - 2)"
+    pairs = f"arrays_zip(slice(header, 2, {width}), slice(cells, 2, {width}))"
+    one_size = F.col("size_label") == ONE_SIZE_HEADER
+    sku = F.when(one_size, F.col("style")).otherwise(append_size("bare_style", "size_label"))
+    return (
+        records.selectExpr("*", "cells[0] AS style")
+        .where("style != ''")
+        .withColumn("bare_style", strip_annotation("style"))
+        .selectExpr(*RECORD_KEY, "style", "bare_style", f"inline({pairs}) AS (size_label, cell)")
+        .withColumns({"sku": sku, "one_size": one_size})
+        .withColumn("cell", F.expr("if(cell != '', cell, '0')"))
+        .withColumn("quantity", parse_quantity("cell"))
+        .drop("style", "bare_style")
     )
-    one_size = unpivot_one_size(fill_blank_cells(lines.drop("size_label", "cell")))
-    return union_stock_rows(sized.drop("style"), one_size)
 
 
 def records_to_catalog_lines(records: DataFrame) -> DataFrame:

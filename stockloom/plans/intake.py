@@ -22,7 +22,7 @@ from stockloom.operators.matching import reconcile
 from stockloom.sources.folders import Folder
 from stockloom.sources.inputs import CATALOG_CELL_SCHEMA, SCHEMAS, Inputs
 from stockloom.sources.outputs import store_outputs
-from stockloom.sources.scratch import cached, output_folder
+from stockloom.sources.scratch import cached, materialize, output_folder
 from stockloom.sources.stored_table import StoredTable
 
 FILE_KEY = ("file_id",)
@@ -79,11 +79,10 @@ def export_from_files(
     with _checked_files(Inputs(spark, data_dir), folder) as files:
         tabs = "count(*) OVER (PARTITION BY feed_id) AS tabs"
         paired = files_in_force(files).selectExpr("file_id", tabs).where("tabs = 2")
-        current = files.join(paired, "file_id", "left_semi")
-        long_stock = records_to_long_stock(to_records(accepted(current, STOCK_TAB)))
-        catalog = records_to_catalog_lines(to_records(accepted(current, CATALOG_TAB)))
-        reconciled = reconcile(long_stock, to_variants(catalog.drop("file_id")))
-        return store_outputs(reconciled, folder).export
+        records = materialize(to_records(files.join(paired, "file_id", "left_semi")))
+    long_stock = records_to_long_stock(records.where(f"tab_name = '{STOCK_TAB}'"))
+    catalog = records_to_catalog_lines(records.where(f"tab_name = '{CATALOG_TAB}'"))
+    return store_outputs(reconcile(long_stock, to_variants(catalog.drop("file_id"))), folder).export
 
 
 @contextmanager

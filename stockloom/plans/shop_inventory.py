@@ -13,7 +13,7 @@ from stockloom.plans.export import match_inputs, reconciled_rows
 from stockloom.sources.folders import Folder
 from stockloom.sources.inputs import Inputs
 from stockloom.sources.outputs import EXPORT_SCHEMA
-from stockloom.sources.scratch import cached, output_folder
+from stockloom.sources.scratch import output_folder, staged
 from stockloom.sources.stored_table import StoredTable
 
 READING_ORDER = ("updated_at", "level_id")
@@ -41,7 +41,7 @@ def upsert_shop_levels(
     readings = _readings(Inputs(spark, data_dir)).selectExpr(
         *SKU_KEY, "double(available) AS quantity", *READING_ORDER
     )
-    with cached(to_export(reconciled_rows(spark, data_dir))) as export:
+    with staged(to_export(reconciled_rows(spark, data_dir))) as export:
         levels.upsert(newer_rows(readings, levels.read(), SKU_KEY, READING_ORDER))
         rejects = export.where(f"NOT ({_IMPORTABLE})")
         StoredTable(folder / "rejected_levels", EXPORT_SCHEMA).overwrite(rejects)

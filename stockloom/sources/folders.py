@@ -42,6 +42,11 @@ class Folder:
         file_system, path = (self / name)._resolve()
         file_system.create(path, False).close()
 
+    def remove(self) -> None:
+        """Remove a folder that this application made."""
+        file_system, path = self._resolve()
+        file_system.delete(path, True)
+
     def remove_at_exit(self) -> None:
         """Have a folder that this application made removed when the application ends."""
         file_system, path = self._resolve()

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from stockloom.layout import EXPORT_COLUMNS, FEED_KEY, REPORT_COLUMNS
 from stockloom.operators.reports import output_totals, to_export, to_missing_report
 from stockloom.sources.folders import Folder
-from stockloom.sources.scratch import cached
+from stockloom.sources.scratch import staged
 from stockloom.sources.stored_table import StoredTable
 
 
@@ -40,8 +40,7 @@ def computed_outputs(
     reconciled: DataFrame, sheet_key: Sequence[str] = FEED_KEY
 ) -> Iterator[Outputs]:
     """Both outputs from a single reading of the inputs, which is over before the block starts."""
-    with cached(reconciled.selectExpr(*sheet_key, *EXPORT_COLUMNS, "source_data")) as rows:
-        rows.count()
+    with staged(reconciled.selectExpr(*sheet_key, *EXPORT_COLUMNS, "source_data")) as rows:
         yield Outputs(to_export(rows, sheet_key), to_missing_report(rows, sheet_key))
 
 

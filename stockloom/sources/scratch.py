@@ -44,11 +44,19 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     The table is new, and is removed when the application ends.
     """
-    spark = rows.sparkSession
-    table = new_folder(spark, "step")
-    rows.write.mode("errorifexists").parquet(table.uri)
-    table.remove_at_exit()
-    return spark.read.schema(rows.schema).parquet(table.uri)
+    step, stored = _write_step(rows)
+    step.remove_at_exit()
+    return stored
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, but the table is removed as soon as the block ends."""
+    step, stored = _write_step(rows)
+    try:
+        yield stored
+    finally:
+        step.remove()
 
 
 @contextmanager
@@ -62,3 +70,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _write_step(rows: DataFrame) -> tuple[Folder, DataFrame]:
+    """The write fails unless it creates the folder, so nothing else can be in it."""
+    spark = rows.sparkSession
+    step = new_folder(spark, "step")
+    rows.write.mode("errorifexists").parquet(step.uri)
+    return step, spark.read.schema(rows.schema).parquet(step.uri)
