@@ -29,6 +29,11 @@ class Folder:
         file_system, path = self._resolve()
         return file_system.isFile(path)
 
+    def size_in_bytes(self) -> int:
+        """The size of the file, or of all files under the folder."""
+        file_system, path = self._resolve()
+        return file_system.getContentSummary(path).getLength()
+
     def names_descending(self, pattern: str) -> Iterator[str]:
         """The names of the entries that match a glob pattern, none if the folder does not exist.
 
