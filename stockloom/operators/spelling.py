@@ -4,7 +4,8 @@ Two codes at most two edits apart become equal once at most two characters are d
 (Bocek et al., "Fast Similarity Search in Large Dictionaries", 2007), so short codes meet in an
 equi-join on what remains of them. The number of remainders grows with the square of the length.
 Long codes therefore meet on thirds instead: two edits leave one third of a code untouched (Li et
-al., "Pass-Join", 2011). The true distance decides in both cases.
+al., "Pass-Join", 2011). Where many share a third, as under a marketplace's prefix, they go back to
+meeting on remainders, of just the stretch in which they differ. The true distance always decides.
 """
 
 from pyspark.sql import DataFrame
@@ -12,11 +13,16 @@ from pyspark.sql import functions as F
 
 from stockloom.operators.groups import top_per
 from stockloom.operators.joins import lookup
+from stockloom.sources.scratch import materialize
 
 MAX_EDITS = 2
 LONGEST_SHORT_CODE = 32
 
+# Codes and candidates that share a third are all paired only if one side has at most so many.
+LARGEST_PAIRED_BLOCK = 16
+
 _PARTS = MAX_EDITS + 1
+_BLOCK = ("feed_id", "block")
 
 
 def nearest_spellings(codes: DataFrame, candidates: DataFrame, count: int) -> DataFrame:
@@ -27,8 +33,7 @@ def nearest_spellings(codes: DataFrame, candidates: DataFrame, count: int) -> Da
     """
     distance = F.levenshtein("code", "candidate", MAX_EDITS)
     near = (
-        _pairs_by_remainder(codes, candidates, count)
-        .unionByName(_pairs_by_part(codes, candidates))
+        likely_pairs(codes, candidates, count)
         .withColumn("distance", distance)
         .where("distance >= 0")
         .distinct()
@@ -36,37 +41,88 @@ def nearest_spellings(codes: DataFrame, candidates: DataFrame, count: int) -> Da
     return top_per(near, ["feed_id", "code"], ["distance", "candidate"], count)
 
 
+def likely_pairs(codes: DataFrame, candidates: DataFrame, count: int) -> DataFrame:
+    """Pairs of ``code`` and ``candidate``, with repeats, among which are all the nearest."""
+
+    def whole(rows: DataFrame, text: str, longest: int) -> DataFrame:
+        short = rows.where(f"length({text}) <= {longest}")
+        return short.selectExpr("*", "0L AS frame", f"{text} AS core")
+
+    short = _pairs_by_remainder(
+        whole(codes, "code", LONGEST_SHORT_CODE + MAX_EDITS),
+        whole(candidates, "candidate", LONGEST_SHORT_CODE),
+        count,
+    )
+    probes, entries = _thirds(codes, candidates)
+    crowded = materialize(_crowded_blocks(probes, entries))
+    sparse = lookup(probes, crowded, _BLOCK, "left_anti").join(entries, list(_BLOCK))
+    dense = _pairs_by_remainder(
+        _cores(probes, crowded, "code"), _cores(entries, crowded, "candidate"), count
+    )
+    return short.unionByName(sparse.drop("block")).unionByName(dense)
+
+
 def _pairs_by_remainder(codes: DataFrame, candidates: DataFrame, count: int) -> DataFrame:
-    """Pair codes with short candidates.
+    """Pair codes and candidates that have the same ``frame`` around a similar ``core``.
 
     Candidates that differ only in their deleted characters all reach a code by the same edits.
     The lowest ``count`` of them thus outrank the others, which need not be paired at all. That
     keeps dense ranges of serial numbers from multiplying.
     """
-    probes = _remainders(codes.where(f"length(code) <= {LONGEST_SHORT_CODE + MAX_EDITS}"), "code")
-    entries = _remainders(
-        candidates.where(f"length(candidate) <= {LONGEST_SHORT_CODE}"), "candidate"
-    )
-    lowest = top_per(entries, ["remainder", "feed_id", "first", "second"], ["candidate"], count)
-    pairs = lookup(probes.drop("first", "second"), lowest, ["remainder", "feed_id"], "inner")
+    key = ["remainder", "feed_id", "frame"]
+    lowest = top_per(_remainders(candidates), [*key, "first", "second"], ["candidate"], count)
+    pairs = lookup(_remainders(codes).drop("first", "second"), lowest, key, "inner")
     return pairs.select("feed_id", "code", "candidate")
 
 
-def _remainders(rows: DataFrame, text: str) -> DataFrame:
-    """``text`` without the characters at ``first`` and ``second``, where position 0 is none."""
+def _remainders(rows: DataFrame) -> DataFrame:
+    """``core`` without the characters at ``first`` and ``second``, where position 0 is none."""
     remainder = (
-        f"concat(substr({text}, 1, first - 1), substr({text}, first + 1, second - first - 1), "
-        f"substr({text}, second + 1)) AS remainder"
+        "concat(substr(core, 1, first - 1), substr(core, first + 1, second - first - 1), "
+        "substr(core, second + 1)) AS remainder"
     )
     return (
-        rows.selectExpr("*", f"explode(sequence(0, length({text}))) AS second")
+        rows.selectExpr("*", "explode(sequence(0, length(core))) AS second")
         .selectExpr("*", "explode(sequence(0, greatest(second - 1, 0))) AS first")
-        .selectExpr("*", remainder)
+        .selectExpr("* EXCEPT (core)", remainder)
     )
 
 
-def _pairs_by_part(codes: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Pair codes with the long candidates of which they hold a part near its place."""
+def _crowded_blocks(probes: DataFrame, entries: DataFrame) -> DataFrame:
+    """The blocks that are large on both sides, with the lengths of their common start and end."""
+    texts = probes.selectExpr(*_BLOCK, "code AS text", "true AS asks").union(
+        entries.selectExpr(*_BLOCK, "candidate", "false")
+    )
+    blocks = texts.groupBy(*_BLOCK).agg(
+        F.expr("least(count_if(asks), count_if(NOT asks)) AS smaller_side"),
+        F.expr("min(length(text)) AS shortest"),
+        F.expr("array(min(text), max(text)) AS forward"),
+        F.expr("array(min(reverse(text)), max(reverse(text))) AS backward"),
+    )
+
+    def common(ends: str) -> str:
+        return f"size(filter(sequence(1, shortest), n -> left({ends}[0], n) = left({ends}[1], n)))"
+
+    return blocks.where(f"smaller_side > {LARGEST_PAIRED_BLOCK}").selectExpr(
+        *_BLOCK,
+        f"{common('forward')} AS head",
+        f"least({common('backward')}, shortest - head) AS tail",
+    )
+
+
+def _cores(rows: DataFrame, crowded: DataFrame, text: str) -> DataFrame:
+    """The texts of crowded blocks without their common start and end, which change no distance."""
+    cores = lookup(rows, crowded, _BLOCK, "inner").selectExpr(
+        "feed_id",
+        text,
+        f"xxhash64(left({text}, head), right({text}, tail)) AS frame",
+        f"substr({text}, head + 1, length({text}) - head - tail) AS core",
+    )
+    return cores.distinct()
+
+
+def _thirds(codes: DataFrame, candidates: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Give a ``block`` to each third of a long candidate, and to what could be it in a code."""
     each_part = f"explode(sequence(0, {_PARTS - 1})) AS part"
     start = f"int(part * size DIV {_PARTS})"
     width = f"int((part + 1) * size DIV {_PARTS}) - {start}"
@@ -84,5 +140,8 @@ def _pairs_by_part(codes: DataFrame, candidates: DataFrame) -> DataFrame:
         .where(f"{start} + shift >= 0")
         .selectExpr("*", f"xxhash64(substr(code, {start} + shift + 1, {width})) AS content")
     )
-    pairs = probes.join(entries, ["feed_id", "size", "part", "content"])
-    return pairs.select("feed_id", "code", "candidate")
+    block = "xxhash64(size, part, content) AS block"
+    return (
+        probes.selectExpr("feed_id", "code", block),
+        entries.selectExpr("feed_id", "candidate", block),
+    )
