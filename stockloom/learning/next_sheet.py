@@ -20,8 +20,9 @@ from stockloom.operators.snapshots import along_sku, neighboring_level
 from stockloom.sources.inputs import Inputs, spread
 from stockloom.sources.scratch import materialize
 
-# Levels beyond e^14, over a million units, are one situation.
-_LARGEST_LOG = 14
+# After so many observed sales, further ones add no trust in a SKU's rate of selling.
+TRUSTED_SALES = 4
+
 _SITUATION = ("log_level", "log_sales", "log_rise", "sales_seen")
 
 _LEVEL = "greatest(expm1(log_level), 1)"
@@ -44,28 +45,33 @@ _FEATURES = {
 }
 
 
-def predict_sellouts(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_sellouts(
+    spark: SparkSession, data_dir: str, *, trusted_sales: int = TRUSTED_SALES
+) -> DataFrame:
     """The chance that each SKU in stock is sold out on the next sheet, beside whether it was."""
-    predicted = _predict(_read_situations(spark, data_dir), "int(next_level <= 0)", "binomial")
+    situations = _read_situations(spark, data_dir, trusted_sales)
+    predicted = _predict(situations, "int(next_level <= 0)", "binomial")
     return predicted.selectExpr(
         *SKU_KEY, "quantity", "round(prediction, 6) AS risk", "next_level <= 0 AS sold_out"
     )
 
 
-def forecast_stock_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_stock_levels(
+    spark: SparkSession, data_dir: str, *, trusted_sales: int = TRUSTED_SALES
+) -> DataFrame:
     """Each SKU's expected count on the next sheet, to stand in for a late or unreadable one.
 
     What is learned is the change in the logarithm of one plus the count.
     """
     change = "log1p(next_level) - log1p(quantity)"
-    predicted = _predict(_read_situations(spark, data_dir), change, "gaussian")
+    predicted = _predict(_read_situations(spark, data_dir, trusted_sales), change, "gaussian")
     forecast = "round(expm1(least(greatest(log1p(quantity) + prediction, 0), 700)), 6)"
     return predicted.selectExpr(
         *SKU_KEY, "quantity", f"{forecast} AS forecast", "next_level AS actual"
     )
 
 
-def to_situations(levels: DataFrame) -> DataFrame:
+def to_situations(levels: DataFrame, trusted_sales: int = TRUSTED_SALES) -> DataFrame:
     """The situation of each SKU in stock in each snapshot, with the ``next_level``, at least 0.
 
     ``snapshots_left`` counts the feed's later snapshots.
@@ -84,7 +90,7 @@ def to_situations(levels: DataFrame) -> DataFrame:
     )
 
     def on_scale(logarithm: str, step: float) -> str:
-        return f"rint(least(greatest({logarithm}, 0), {_LARGEST_LOG}) / {step}) * {step}"
+        return f"rint(greatest({logarithm}, 0) / {step}) * {step}"
 
     return measured.selectExpr(
         *SKU_KEY,
@@ -94,13 +100,13 @@ def to_situations(levels: DataFrame) -> DataFrame:
         f"{on_scale('log1p(quantity)', 0.125)} AS log_level",
         f"{on_scale('log1p(sales)', 0.25)} AS log_sales",
         f"{on_scale('log1p(quantity) - usual', 1)} AS log_rise",
-        "least(sales_seen, 4) AS sales_seen",
+        f"least(sales_seen, {trusted_sales}) AS sales_seen",
     )
 
 
-def _read_situations(spark: SparkSession, data_dir: str) -> DataFrame:
-    situations = to_situations(dated_levels(spread(Inputs(spark, data_dir).stock_history())))
-    return materialize(situations.where("snapshots_left > 0"))
+def _read_situations(spark: SparkSession, data_dir: str, trusted_sales: int) -> DataFrame:
+    levels = dated_levels(spread(Inputs(spark, data_dir).stock_history()))
+    return materialize(to_situations(levels, trusted_sales).where("snapshots_left > 0"))
 
 
 def _predict(situations: DataFrame, outcome: str, family: str) -> DataFrame:

@@ -8,8 +8,9 @@ not built in: each kind of difference is a feature, and the verdicts give it its
 from datetime import datetime
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,8 +26,8 @@ DEFAULT_CUT_OFF = datetime(2024, 3, 1)
 
 _MODEL_FOLDER = "sku_match_model"
 
-# The number of most frequent traits that get a weight.
-_MODEL_SIZE = 400
+# Every trait is hashed to one of this many weights, so even the rarest size system has its own.
+DEFAULT_WEIGHTS = 2**16
 
 # A size is the letters at the end of a SKU, or a short number with any letters after a separator.
 _SIZE_AT_END = r"(?:(?<=[^\p{L}\p{N}])\p{N}{1,2}(?:[.,]\p{N})?\p{L}*+|(?<!\p{L})\p{L}++)\z"
@@ -38,11 +39,12 @@ def learn_sku_matches(
     output_dir: str | None = None,
     *,
     cut_off: datetime = DEFAULT_CUT_OFF,
+    weights: int = DEFAULT_WEIGHTS,
 ) -> DataFrame:
     """Learn from the verdicts before the cut-off, save the model and score the later pairs."""
     reviews = Inputs(spark, data_dir).table("match_reviews")
     is_earlier = F.col("proposed_at") < local_time(cut_off)
-    model = fit_matcher(reviews.where(is_earlier & F.isnotnull("same_item")))
+    model = fit_matcher(reviews.where(is_earlier & F.isnotnull("same_item")), weights)
     folder = output_folder(spark, output_dir) / _MODEL_FOLDER
     write_load(folder, FULL, lambda load: model.save(load.uri))
     scored = score_pairs(model, reviews.where(~is_earlier))
@@ -54,32 +56,25 @@ def load_matcher(spark: SparkSession, output_dir: str) -> PipelineModel:
     return PipelineModel.load(latest_folder(Folder(spark, output_dir) / _MODEL_FOLDER).uri)
 
 
-def fit_matcher(verdicts: DataFrame) -> PipelineModel:
+def fit_matcher(verdicts: DataFrame, weights: int = DEFAULT_WEIGHTS) -> PipelineModel:
     """Fit a logistic model to ``same_item`` on pairs of ``stock_sku`` and ``catalog_sku``."""
-    # Pairs with the same traits are one weighted example, with half a verdict added for each side.
-    alike = _with_traits(verdicts).groupBy("traits")
-    tallies = alike.agg(
-        F.expr("(count_if(same_item) + 0.5D) / (count(*) + 1) AS label"),
-        F.expr("count(*) AS weight"),
-    )
-    # One undecided example is the prior: with nothing to learn from, the odds are even.
-    prior = verdicts.sparkSession.sql("SELECT array('') AS traits, 0.5D AS label, 1L AS weight")
-    examples = materialize(tallies.unionByName(prior))
-
-    traits = examples.selectExpr("explode(traits) AS trait", "weight").groupBy("trait").sum()
-    frequent = traits.orderBy(F.desc("sum(weight)"), "trait").take(_MODEL_SIZE)
-    encoder = CountVectorizerModel.from_vocabulary(
-        [row.trait for row in frequent], inputCol="traits", outputCol="features"
-    )
-    regression = GeneralizedLinearRegression(
-        family="binomial", weightCol="weight", regParam=0.01, tol=1e-2
+    # Pairs with the same traits and verdict are one weighted example.
+    tallies = _with_traits(verdicts).groupBy("traits", F.expr("int(same_item) AS label")).count()
+    # One example of each verdict is the prior: with nothing to learn from, the odds are even.
+    prior = verdicts.sparkSession.sql("VALUES (array(''), 0, 1L), (array(''), 1, 1L)")
+    examples = materialize(tallies.union(prior))
+    encoder = HashingTF(inputCol="traits", outputCol="features", numFeatures=weights)
+    # The penalty amounts to a unit normal prior on each weight, however many verdicts there are.
+    penalty = 1 / examples.agg(F.sum("count")).first()[0]
+    regression = LogisticRegression(
+        weightCol="count", regParam=penalty, standardization=False, tol=1e-4
     )
     return PipelineModel([encoder, regression.fit(encoder.transform(examples))])
 
 
 def score_pairs(model: PipelineModel, pairs: DataFrame) -> DataFrame:
     """Add ``score``, the chance that ``stock_sku`` and ``catalog_sku`` are the same item."""
-    chance = F.round("prediction", 6)
+    chance = F.round(vector_to_array("probability")[1], 6)
     return model.transform(_with_traits(pairs)).select(*pairs.columns, chance.alias("score"))
 
 
@@ -104,10 +99,11 @@ def _with_traits(pairs: DataFrame) -> DataFrame:
         "concat('sizes ', stock_size, ' ', catalog_size)",
         "concat('same size ', stock_size = catalog_size)",
         "concat('distance ', distance)",
+        "concat('distance about ', int(log2(distance + 1)))",
         f"concat('edit ', string(struct({', '.join(kinds_of_edit)})))",
     ]
     return (
         pairs.withColumns(parts)
-        .selectExpr("*", "levenshtein(stock_code, catalog_code, 3) AS distance")
+        .selectExpr("*", "levenshtein(stock_code, catalog_code) AS distance")
         .selectExpr("*", f"array({', '.join(traits)}) AS traits")
     )
