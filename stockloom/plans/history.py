@@ -1,11 +1,11 @@
 """What the archived stock sheets say about each SKU over time."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockloom.functions.times import seconds_between
+from stockloom.functions.times import local_time, seconds_between
 from stockloom.layout import SKU_KEY, SNAPSHOT_KEY
 from stockloom.operators.joins import lookup
 from stockloom.operators.levels import SERIES_KEY, dated_levels, snapshot_calendar, to_levels
@@ -96,17 +96,33 @@ def suspect_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return sheets.where("problem IS NOT NULL").drop("unchanged")
 
 
-def overdue_sheets(spark: SparkSession, data_dir: str, *, patience: float = 1.5) -> DataFrame:
+def overdue_sheets(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    patience: float = 1.5,
+    default_days: float = 7.0,
+    as_of: datetime | None = None,
+) -> DataFrame:
     """Feeds whose next sheet is overdue, so that their exports rest on stale counts.
 
     A feed is overdue once ``patience`` times its median gap between sheets has passed since its
-    last. The newest count of any feed stands for the present.
+    last; a feed with one sheet has a gap of ``default_days``. The present is ``as_of``, or else the
+    latest arrival of any line. A sheet dated after its own arrival counts as of that arrival.
     """
-    calendar = materialize(snapshot_calendar(Inputs(spark, data_dir).stock_history()))
-    now = calendar.agg(F.max("counted_at")).scalar()
+    arrivals = materialize(
+        Inputs(spark, data_dir)
+        .stock_history()
+        .groupBy(*SNAPSHOT_KEY)
+        .agg(F.min("received_at").alias("first_at"), F.max("received_at").alias("last_at"))
+    )
+    now = local_time(as_of or arrivals.agg(F.max("last_at")).first()[0] or datetime.min)
+    sheets = arrivals.where(F.col("first_at") <= now)
+    calendar = snapshot_calendar(sheets.withColumn("counted_at", F.least("counted_at", "first_at")))
+    gap = F.median(seconds_between("previous_at", "counted_at"))
     feeds = calendar.groupBy("feed_id").agg(
         F.expr("max(counted_at) AS last_counted_at"),
-        F.median(seconds_between("previous_at", "counted_at")).alias("usual"),
+        F.coalesce(gap, F.lit(default_days * _DAY)).alias("usual"),
     )
     return (
         feeds.withColumn("waited", seconds_between("last_counted_at", now))

@@ -122,13 +122,16 @@ GROUP BY ALL
 OVERDUE_SHEETS_SQL = f"""
 WITH sheets AS (
     SELECT *, lag(counted_at) OVER (PARTITION BY feed_id ORDER BY counted_at) AS previous_at,
-        max(counted_at) OVER () AS newest_at
-    FROM ({_SNAPSHOTS})
+        (SELECT max(received_at) FROM stock_history) AS newest_at
+    FROM (
+        SELECT DISTINCT feed_id, least(h.counted_at, min(received_at)) AS counted_at
+        FROM stock_history h GROUP BY feed_id, h.counted_at
+    )
 )
 SELECT feed_id, last_counted_at, usual / 86400 AS usual_days, waited / 86400 AS waited_days
 FROM (
     SELECT feed_id, max(counted_at) AS last_counted_at,
-        median({seconds("previous_at", "counted_at")}) AS usual,
+        coalesce(median({seconds("previous_at", "counted_at")}), 7 * 86400) AS usual,
         min({seconds("counted_at", "newest_at")}) AS waited
     FROM sheets GROUP BY feed_id
 )

@@ -80,20 +80,18 @@ def overcommitted_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """SKUs that several shops of one wholesaler together offer in greater number than it holds.
 
     Each shop is exported the wholesaler's whole count, so this happens even when none oversells on
-    its own. The supply is the largest readable count that any of their exports has.
+    its own. The supply is the largest readable count that any of their exports has. Every offer
+    counts against it, also that of a shop whose own export lacks the SKU.
     """
-    inputs = Inputs(spark, data_dir)
-    export = to_export(reconciled_rows(spark, data_dir))
-    offers = export.join(last_per(_readings(inputs), SKU_KEY, READING_ORDER), list(SKU_KEY), "left")
+    inputs, item = Inputs(spark, data_dir), ["wholesaler_id", "sku"]
+    export = with_wholesaler(to_export(reconciled_rows(spark, data_dir)), inputs.table("feeds"))
+    supply = export.groupBy(*item).agg(F.expr("max(if(quantity < 0, 0, quantity)) AS supply"))
+    offers = last_per(_readings(inputs), SKU_KEY, READING_ORDER).where("available > 0")
     return (
         with_wholesaler(offers, inputs.table("feeds"))
-        .where("wholesaler_id IS NOT NULL")
-        .groupBy("wholesaler_id", "sku")
-        .agg(
-            F.expr("count_if(available > 0) AS shops_offering"),
-            F.expr("sum(greatest(available, 0)) AS offered"),
-            F.expr("max(if(quantity < 0, 0, quantity)) AS supply"),
-        )
+        .groupBy(*item)
+        .agg(F.expr("count(*) AS shops_offering"), F.expr("sum(available) AS offered"))
+        .join(supply, item)
         .selectExpr("*", "offered - supply AS excess")
         .where("shops_offering >= 2 AND excess > 0")
     )

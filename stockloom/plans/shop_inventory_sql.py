@@ -35,8 +35,8 @@ SELECT wholesaler_id, sku, count(*) FILTER (available > 0) AS shops_offering,
     (sum(available) FILTER (available > 0))::BIGINT AS offered,
     greatest(max(quantity), 0) AS supply, offered - supply AS excess
 FROM ({INVENTORY_EXPORT_SQL})
+FULL JOIN ({_CURRENT_LEVELS}) USING (feed_id, sku)
 JOIN feeds USING (feed_id)
-LEFT JOIN ({_CURRENT_LEVELS}) USING (feed_id, sku)
 WHERE wholesaler_id IS NOT NULL
 GROUP BY wholesaler_id, sku
 HAVING shops_offering >= 2 AND count(quantity) > 0 AND excess > 0
