@@ -1,7 +1,8 @@
 """Bulk CSV dumps: folders of files that hold the sheets of many feeds.
 
 Every file of a folder has the same header: ``feed_id``, then the sheet's own columns. The files by
-name, and the records in each, give the sheet order.
+name, and the records in each, give the sheet order. A record with more cells than the header, or
+without a feed, stops the job: its counts would otherwise land under the wrong sizes or be lost.
 """
 
 from collections.abc import Mapping, Sequence
@@ -9,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockloom.functions.csv_text import without_byte_order_mark
+from stockloom.functions.csv_text import count_cells, without_byte_order_mark
 from stockloom.functions.text import quoted
 from stockloom.layout import CATALOG_HEADERS, STOCK_HEADERS, LayoutError
 from stockloom.sources.inputs import checked_catalog, checked_stock_sheet
@@ -61,25 +62,31 @@ def _read_records(
     if header[:1] != ["feed_id"]:
         raise LayoutError(f"the header in {folder} must start with feed_id; found {header}")
 
-    # One column more than the header has shows up files with a longer one.
-    columns = [f"cell_{index}" for index in range(len(header) + 1)]
-    raw = reader.csv(folder, ", ".join(f"{name} string" for name in columns), header=False)
-    last = F.regexp_replace(columns[-2], r"\r\z", "")
-    cells = F.array(without_byte_order_mark(columns[0]), *columns[1:-2], last, columns[-1])
+    # The reader keeps the text of each record that has another number of cells than the header.
+    columns = [f"cell_{index}" for index in range(len(header))]
+    schema = ", ".join(f"{name} string" for name in [*columns, "misfit"])
+    raw = reader.csv(folder, schema, header=False, columnNameOfCorruptRecord="misfit")
+    last = F.regexp_replace(columns[-1], r"\r\z", "")
+    cells = F.array(without_byte_order_mark(columns[0]), *columns[1:-1], last).alias("cells")
+    is_long = F.coalesce(count_cells("misfit") > len(header), F.lit(False)).alias("is_long")
     place = F.struct(
         "_metadata.file_name",
         "_metadata.file_block_start",
         F.monotonically_increasing_id().alias("record"),
     )
     # Written down, the files are parsed once and every later reader sees the same order.
-    records = materialize(raw.select(place.alias("row_ord"), cells.alias("cells")))
+    records = materialize(raw.select(place.alias("row_ord"), cells, is_long))
     _check_headers(records, header)
-    return header, records.where(r"cells[0] NOT IN ('feed_id', '', '\r')")
+    body = records.where(r"cells[0] != 'feed_id' AND array_join(cells, '') NOT IN ('', '\r')")
+    if bad := body.where("is_long OR try_cast(cells[0] AS long) IS NULL").first():
+        fault = "more cells than the header" if bad.is_long else "no feed_id"
+        raise LayoutError(f"a record of {bad.row_ord.file_name} has {fault}: {bad.cells}")
+    return header, body
 
 
 def _check_headers(records: DataFrame, header: Sequence[str]) -> None:
-    expected = F.lit([*header, None])
-    first_is_header = F.min_by(F.col("cells") == expected, "row_ord.record")
+    is_header = F.col("cells").eqNullSafe(F.lit(header)) & ~F.col("is_long")
+    first_is_header = F.min_by(is_header, "row_ord.record")
     files = records.where("row_ord.file_block_start = 0").groupBy("row_ord.file_name")
     wrong = files.agg(first_is_header.alias("good")).where("NOT good").first()
     if wrong:
