@@ -14,7 +14,7 @@ from stockloom.operators.reshape import to_long_stock
 from stockloom.sources.folders import Folder
 from stockloom.sources.inputs import Inputs, spread
 from stockloom.sources.outputs import EXPORT_SCHEMA, REPORT_SCHEMA, Outputs, computed_outputs
-from stockloom.sources.scratch import cached, output_folder
+from stockloom.sources.scratch import cached, materialize, output_folder
 from stockloom.sources.stored_table import StoredTable
 
 _DATE_KEY = ("count_date",)
@@ -62,7 +62,10 @@ def backfill_reconciliation(
     tables = BackfillTables(output_folder(spark, output_dir))
     history = spread(inputs.stock_history())
     variants = to_variants(catalog_lines(inputs.shop_catalog()))
-    for first, last in _steps(history, first_date, last_date, days_per_step):
+    steps = _steps(history, first_date, last_date, days_per_step)
+    if len(steps) > 1:
+        variants = materialize(variants)
+    for first, last in steps:
         stored = _between(tables.summary.read(), first, last).select(*_DATE_KEY).distinct()
         _replay(_between(history, first, last), variants, tables, stored, resume)
     return _between(tables.summary.read(), first_date, last_date).drop(*_DATE_KEY)
