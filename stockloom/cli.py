@@ -3,12 +3,12 @@
 import argparse
 import inspect
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
-from stockloom.jobs import all_jobs
+from stockloom.jobs import Job, all_jobs
 from stockloom.layout import LayoutError
 from stockloom.plans.export import export_csv_dumps
 from stockloom.session import build_session
@@ -17,13 +17,11 @@ from stockloom.streaming.runner import Pace
 _PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser for all subcommands."""
-    parser = argparse.ArgumentParser(
-        prog="stockloom", description="Reconcile stock sheets with shop catalogs on Spark."
-    )
+def build_parser(prog: str, summary: str, jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
+    """The parser with a subcommand for each job."""
+    parser = argparse.ArgumentParser(prog=prog, description=summary)
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in (all_jobs() | {"export_csv_dumps": export_csv_dumps}).items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(
             name, help=description.splitlines()[0], description=description
@@ -41,8 +39,14 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """The command ``stockloom``."""
+    summary = "Reconcile stock sheets with shop catalogs on Spark."
+    jobs = all_jobs() | {"export_csv_dumps": export_csv_dumps}
+    run_command(build_parser("stockloom", summary, jobs), argv)
+
+
+def run_command(parser: argparse.ArgumentParser, argv: Sequence[str] | None = None) -> None:
     """Run one job, and save its result or show the first rows of it."""
-    parser = build_parser()
     options = parser.parse_args(argv)
     spark = build_session(options.master, dict(each.split("=", 1) for each in options.conf))
     spark.sparkContext.setLogLevel(options.log_level)

@@ -4,6 +4,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -17,16 +18,23 @@ def all_jobs() -> dict[str, Job]:
     jobs = {}
     for package in (plans, streaming, learning):
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            module = importlib.import_module(found.name)
-            jobs |= {
-                name: member
-                for name, member in vars(module).items()
-                if _is_job(member) and member.__module__ == found.name and name[0] != "_"
-            }
+            if not found.name.endswith("_sql"):
+                jobs |= jobs_of(importlib.import_module(found.name))
     return jobs
 
 
+def jobs_of(module: ModuleType) -> dict[str, Job]:
+    """The jobs that one module defines."""
+    return {
+        name: member
+        for name, member in vars(module).items()
+        if _is_job(member) and member.__module__ == module.__name__ and name[0] != "_"
+    }
+
+
 def _is_job(member: object) -> bool:
     if not inspect.isfunction(member):
         return False
-    return list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]
+    signature = inspect.signature(member)
+    takes_folder = list(signature.parameters)[:2] == ["spark", "data_dir"]
+    return takes_folder and signature.return_annotation is DataFrame
