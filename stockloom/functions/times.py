@@ -42,11 +42,6 @@ def time_slot(moment: ColumnOrName, length: timedelta) -> Column:
     return F.floor(F.floor(_since_epoch(moment)).cast("long") / length.total_seconds())
 
 
-def as_instant(moment: ColumnOrName) -> Column:
-    """The time read as UTC, in the type that watermarks require."""
-    return F.timestamp_seconds(_since_epoch(moment))
-
-
 def arrived_late(event_time: ColumnOrName, allowed: timedelta) -> Column:
     """Whether a row's ``received_at`` lies more than ``allowed`` after ``event_time``."""
     return F.col("received_at") > as_column(event_time) + F.lit(allowed)

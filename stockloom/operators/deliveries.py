@@ -12,7 +12,7 @@ from stockloom.functions.csv_text import (
 )
 from stockloom.functions.quantities import parse_quantity
 from stockloom.functions.skus import append_size, strip_annotation
-from stockloom.functions.text import computed_once
+from stockloom.functions.text import computed_once, sql_text
 from stockloom.layout import (
     CATALOG_HEADERS,
     ONE_SIZE_HEADER,
@@ -74,10 +74,15 @@ def rejected(files: DataFrame) -> DataFrame:
     return files.where(f"status != '{ACCEPTED}'")
 
 
+def newest_files(files: DataFrame) -> DataFrame:
+    """The ``file_id`` of each feed's newest file, per tab."""
+    stamps = files.select(*TAB_KEY, "received_at", "file_id")
+    return last_per(stamps, TAB_KEY, ["received_at", "file_id"]).drop("received_at")
+
+
 def files_in_force(files: DataFrame) -> DataFrame:
     """The ``file_id`` of each feed's newest accepted file, per tab."""
-    stamps = accepted(files).select(*TAB_KEY, "received_at", "file_id")
-    return last_per(stamps, TAB_KEY, ["received_at", "file_id"]).drop("received_at")
+    return newest_files(accepted(files))
 
 
 def to_records(files: DataFrame) -> DataFrame:
@@ -108,16 +113,15 @@ def records_to_long_stock(records: DataFrame) -> DataFrame:
 
 
 def records_to_catalog_lines(records: DataFrame) -> DataFrame:
-    """Catalog lines from the records of catalog files, whose columns stand in any order.
+    """Catalog lines from the records of catalog files, whose columns stand in any order."""
+    cells = (named_cell(header).alias(name) for name, header in CATALOG_HEADERS.items())
+    return records.select(*RECORD_KEY, *cells)
 
-    A blank cell is empty text. A column that the file lacks is null.
-    """
-    cells = (
-        f"if(array_contains(header, '{header}'), "
-        f"coalesce(get(cells, int(array_position(header, '{header}')) - 1), ''), NULL) AS {name}"
-        for name, header in CATALOG_HEADERS.items()
-    )
-    return records.selectExpr(*RECORD_KEY, *cells)
+
+def named_cell(name: str) -> Column:
+    """A record's cell under a header: empty text if blank, null if the file has no such column."""
+    place = f"int(array_position(header, {sql_text(name)}))"
+    return F.expr(f"if({place} > 0, coalesce(get(cells, {place} - 1), ''), NULL)")
 
 
 def _with_header(files: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ FLAG_CLEARED = "FALSE"
 PAUSE_BETWEEN_RUNS = timedelta(seconds=120)
 RUN_TIMEOUT = timedelta(seconds=90)
 
-_WRITE_ORDER = ("set_at", "request_id")
+WRITE_ORDER = ("set_at", "request_id")
 
 
 def is_request() -> Column:
@@ -39,25 +39,36 @@ def distinct_requests(writes: DataFrame) -> DataFrame:
 
 def open_requests(writes: DataFrame) -> DataFrame:
     """The last write of each feed whose flag is set now."""
-    latest = last_per(writes.drop("received_at"), FEED_KEY, _WRITE_ORDER)
+    latest = last_per(writes.drop("received_at"), FEED_KEY, WRITE_ORDER)
     return latest.where(is_request()).select("feed_id", "request_id", "set_at")
 
 
-def to_waits(writes: DataFrame) -> DataFrame:
-    """One row per unbroken stretch of requests, with the time until any other write ended it."""
-    rows = writes.select("feed_id", *_WRITE_ORDER, is_request().alias("asks")).distinct()
-    write = F.struct(*_WRITE_ORDER)
-    ending = nearest_after(F.when(~F.col("asks"), write))
-    requests = scan_groups(rows, FEED_KEY, _WRITE_ORDER, ending=ending).where("asks")
-    waits = requests.groupBy("feed_id", "ending").agg(
-        F.min(write).alias("first"), F.count("*").alias("click_count")
+def to_waits(writes: DataFrame, clearings: DataFrame | None = None) -> DataFrame:
+    """One row per unbroken stretch of requests, with the time until any other write ended it.
+
+    Each of ``clearings`` also ends a stretch, right after the request that it names.
+    """
+    rows = writes.select("feed_id", *WRITE_ORDER, is_request().alias("asks")).distinct()
+    rows = rows.selectExpr("*", "CAST(NULL AS timestamp_ntz) AS cleared_at")
+    if clearings is not None:
+        rows = rows.unionByName(clearings.withColumn("asks", F.lit(False)))
+    order, ends = [*WRITE_ORDER, "cleared_at"], ~F.col("asks")
+    requests = scan_groups(
+        rows,
+        FEED_KEY,
+        order,
+        ending=nearest_after(F.when(ends, F.struct(*order))),
+        overwritten_at=nearest_after(F.when(ends & F.isnull("cleared_at"), F.col("set_at"))),
+    ).where("asks")
+    waits = requests.groupBy("feed_id", "ending", "overwritten_at").agg(
+        F.min(F.struct(*WRITE_ORDER)).alias("first"), F.count("*").alias("click_count")
     )
     return waits.selectExpr(
         "feed_id",
         "first.request_id",
         "first.set_at AS requested_at",
         "click_count",
-        "ending.set_at AS cleared_at",
+        "least(ending.cleared_at, overwritten_at) AS cleared_at",
     ).withColumn("wait_seconds", seconds_between("requested_at", "cleared_at"))
 
 
@@ -70,7 +81,7 @@ def with_snapshot_at_hand(requests: DataFrame, history: DataFrame) -> DataFrame:
     arrivals = history.groupBy(*SNAPSHOT_KEY).agg(F.max("received_at").alias("set_at"))
     timeline = requests.unionByName(arrivals, allowMissingColumns=True)
     # An arrival has no request_id and so comes before a request of the same instant.
-    order = [*_WRITE_ORDER, "counted_at"]
+    order = [*WRITE_ORDER, "counted_at"]
     scanned = scan_groups(timeline, FEED_KEY, order, at_hand=max_before("counted_at"))
     asked = scanned.where("request_id IS NOT NULL")
     return asked.selectExpr(*requests.columns, "at_hand AS counted_at")

@@ -19,8 +19,11 @@ from stockloom.operators.ordered import nearest_after, position, scan_groups
 
 # The messages of a whole run, in order.
 RUN_STARTED = "Started app"
+TRANSFORM_STARTED = "Started transform"
+TRANSFORM_FINISHED = "Finished transform"
+EXPORT_STARTED = "Started export"
 RUN_FINISHED = "Finished app"
-STAGES = (RUN_STARTED, "Started transform", "Finished transform", "Started export", RUN_FINISHED)
+STAGES = (RUN_STARTED, TRANSFORM_STARTED, TRANSFORM_FINISHED, EXPORT_STARTED, RUN_FINISHED)
 
 # A run that would get this key clears its feed's log and starts again from 1.
 JOB_KEY_LIMIT = 10

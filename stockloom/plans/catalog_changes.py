@@ -1,6 +1,7 @@
 """Keep up with the inserts, updates and deletes that shops make in their catalogs."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockloom.layout import LINE_KEY, SKU_KEY
 from stockloom.operators.edits import (
@@ -10,9 +11,11 @@ from stockloom.operators.edits import (
     retired_skus,
 )
 from stockloom.operators.graphs import chain_ends
-from stockloom.operators.joins import of_feeds
+from stockloom.operators.key_sets import KeySet
 from stockloom.plans.export import reconcile_sheets
+from stockloom.sources.folders import Folder
 from stockloom.sources.inputs import CATALOG_CELL_SCHEMA, Inputs
+from stockloom.sources.loads import one_commit
 from stockloom.sources.outputs import OutputTables, computed_outputs, store_outputs
 from stockloom.sources.scratch import materialize, output_folder
 from stockloom.sources.stored_catalog import StoredCatalog
@@ -24,10 +27,15 @@ _VERSION_SCHEMA = (
 )
 _CHANGE_SCHEMA = (
     "feed_id long, sku string, change string, old_handle string, new_handle string, "
-    "old_quantity double, new_quantity double, was_reported boolean"
+    "old_quantity double, new_quantity double, was_reported boolean, from_version long"
 )
 
 
+def changes_table(folder: Folder) -> StoredTable:
+    """All change sets so far. ``from_version`` tells them apart and gives their order."""
+    return StoredTable(folder / "export_changes", _CHANGE_SCHEMA)
+
+
 def apply_catalog_edits(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -56,7 +64,7 @@ def export_changes_after_edits(
 
     Only feeds with edits are reconciled again, and whole, as an edit can change which variant of
     another line comes first. If ``output_dir`` holds no outputs yet, those from before the edits
-    are built first. The changes are stored as ``export_changes`` before they are applied.
+    are built first. The changes and both outputs are stored in one commit, so a stop loses none.
     """
     inputs = Inputs(spark, data_dir)
     sheet, catalog = inputs.stock_sheet(), inputs.shop_catalog()
@@ -66,18 +74,20 @@ def export_changes_after_edits(
     if not (tables.export.exists() and tables.report.exists()):
         store_outputs(reconcile_sheets(sheet, catalog), folder)
 
-    old = tables.read()
     feeds = materialize(edits.select("feed_id").distinct())
-    reported = of_feeds(old.report, feeds).selectExpr(*SKU_KEY, "true AS was_reported")
-    edited = edited_catalog(of_feeds(catalog, feeds), edits)
-    with computed_outputs(reconcile_sheets(of_feeds(sheet, feeds), edited)) as new:
-        differences = export_differences(of_feeds(old.export, feeds), new.export)
-        changes = StoredTable(folder / "export_changes", _CHANGE_SCHEMA).append(
-            differences.join(reported, list(SKU_KEY), "left").fillna({"was_reported": False}),
-            label=f"from-version-{tables.export.version()}",
+    touched = KeySet.of(feeds)
+    old = tables.read(touched)
+    reported = old.report.selectExpr(*SKU_KEY, "true AS was_reported")
+    reconciled = reconcile_sheets(touched.pick(sheet), edited_catalog(touched.pick(catalog), edits))
+    with computed_outputs(reconciled) as new, one_commit(folder):
+        differences = export_differences(old.export, new.export)
+        changes = changes_table(folder).append(
+            differences.join(reported, list(SKU_KEY), "left")
+            .fillna({"was_reported": False})
+            .withColumn("from_version", F.lit(tables.export.version()))
         )
         tables.replace(feeds, new)
-    return changes
+    return changes.drop("from_version")
 
 
 def sku_successors(spark: SparkSession, data_dir: str) -> DataFrame:

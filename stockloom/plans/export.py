@@ -1,18 +1,20 @@
 """The main job: from stock sheets and catalogs to the inventory export and the missing report."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stockloom.layout import EXPORT_COLUMNS
 from stockloom.operators.catalog import catalog_lines, to_variants
+from stockloom.operators.chosen_columns import chosen_from_table
 from stockloom.operators.matching import reconcile
 from stockloom.operators.reports import fill_handles, to_missing_report
 from stockloom.operators.reshape import to_long_stock
 from stockloom.sources.csv_dumps import read_catalog_dump, read_stock_dump
 from stockloom.sources.folders import Folder
 from stockloom.sources.inputs import Inputs
-from stockloom.sources.outputs import OutputTables, store_outputs
+from stockloom.sources.outputs import OutputTables, store_chosen_export, store_outputs
 from stockloom.sources.scratch import output_folder
 
 
@@ -45,15 +47,23 @@ def reconciled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def inventory_export(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    columns: Sequence[str] = (),
 ) -> DataFrame:
     """Store the export that each shop imports, and its missing report, and return the export.
 
     Both come from one reading of the inputs and replace the last ones. A wrong column layout
-    stops the job before anything is written.
+    stops the job before anything is written. Given ``columns``, which may name any of the
+    catalog's, an export with just those is stored as ``chosen_export`` instead.
     """
-    reconciled = reconciled_rows(spark, data_dir)
-    return store_outputs(reconciled, output_folder(spark, output_dir)).export
+    reconciled, folder = reconciled_rows(spark, data_dir), output_folder(spark, output_dir)
+    if not columns:
+        return store_outputs(reconciled, folder).export
+    catalog = Inputs(spark, data_dir).shop_catalog()
+    return store_chosen_export(chosen_from_table(reconciled, catalog, columns), folder)
 
 
 def missing_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

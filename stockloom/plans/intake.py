@@ -1,17 +1,20 @@
 """Take in the stock and catalog files that feeds deliver as CSV."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockloom.operators.catalog import to_variants
+from stockloom.operators.chosen_columns import to_chosen_export
 from stockloom.operators.deliveries import (
     CATALOG_TAB,
     STOCK_TAB,
     accepted,
     distinct_files,
-    files_in_force,
+    named_cell,
+    newest_files,
     records_to_catalog_lines,
     records_to_long_stock,
     rejected,
@@ -21,11 +24,12 @@ from stockloom.operators.deliveries import (
 from stockloom.operators.matching import reconcile
 from stockloom.sources.folders import Folder
 from stockloom.sources.inputs import CATALOG_CELL_SCHEMA, SCHEMAS, Inputs
-from stockloom.sources.outputs import store_outputs
+from stockloom.sources.outputs import store_chosen_export, store_outputs
 from stockloom.sources.scratch import cached, materialize, output_folder
 from stockloom.sources.stored_table import StoredTable
 
 FILE_KEY = ("file_id",)
+WAREHOUSE_COLUMNS = ("SKU", "Title", "Bin", "Option2 Value", "Vendor", "quantity")
 
 _RECORD_SCHEMA = "file_id long, feed_id long, record_no long"
 _STATUS_SCHEMA = "file_id long, feed_id long, status string, record_count long"
@@ -39,6 +43,11 @@ def quarantine_table(folder: Folder) -> StoredTable:
     return StoredTable(folder / "quarantined_files", schema, FILE_KEY)
 
 
+def rescued_table(folder: Folder) -> StoredTable:
+    """Rejected files that have been repaired, under their original ids."""
+    return StoredTable(folder / "rescued_files", SCHEMAS["tab_files"], FILE_KEY)
+
+
 def validate_tab_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -69,20 +78,48 @@ def load_catalog_files(
 
 
 def export_from_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    columns: Sequence[str] = (),
+    use_rescued: bool = False,
 ) -> DataFrame:
     """Run the main job on each feed's newest good stock and catalog file; return the export.
 
-    A feed that lacks either file is in neither output.
+    A feed that lacks either file is in neither output. With ``use_rescued``, the repaired files in
+    ``output_dir`` count as good. Given ``columns``, which may name any header of a catalog file, an
+    export with just those is stored as ``chosen_export`` instead of the two usual outputs.
     """
     folder = output_folder(spark, output_dir)
-    with _checked_files(Inputs(spark, data_dir), folder) as files:
+    with _checked_files(Inputs(spark, data_dir), folder) as checked:
+        files = accepted(checked).drop("status", "record_count")
+        if use_rescued:
+            files = files.unionByName(rescued_table(folder).read())
         tabs = "count(*) OVER (PARTITION BY feed_id) AS tabs"
-        paired = files_in_force(files).selectExpr("file_id", tabs).where("tabs = 2")
+        paired = newest_files(files).selectExpr("file_id", tabs).where("tabs = 2")
         records = materialize(to_records(files.join(paired, "file_id", "left_semi")))
-    long_stock = records_to_long_stock(records.where(f"tab_name = '{STOCK_TAB}'"))
-    catalog = records_to_catalog_lines(records.where(f"tab_name = '{CATALOG_TAB}'"))
-    return store_outputs(reconcile(long_stock, to_variants(catalog.drop("file_id"))), folder).export
+    stock, catalog = (records.where(F.col("tab_name") == tab) for tab in (STOCK_TAB, CATALOG_TAB))
+    variants = to_variants(records_to_catalog_lines(catalog).drop("file_id"))
+    reconciled = reconcile(records_to_long_stock(stock), variants)
+    if not columns:
+        return store_outputs(reconciled, folder).export
+    return store_chosen_export(to_chosen_export(reconciled, catalog, columns, named_cell), folder)
+
+
+def export_chosen_columns(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    columns: Sequence[str] = WAREHOUSE_COLUMNS,
+) -> DataFrame:
+    """Export the named columns from the delivered files, by default those a warehouse asks for.
+
+    Any catalog column passes through, and one that a feed's file lacks is null. No names give the
+    usual export.
+    """
+    return export_from_files(spark, data_dir, output_dir, columns=columns)
 
 
 @contextmanager

@@ -64,12 +64,12 @@ def _long_stock(files: str) -> str:
     return long_stock_sql(cells)
 
 
+def _cell(header: str) -> str:
+    return f"if('{header}' IN header, coalesce(cells[list_position(header, '{header}')], ''), NULL)"
+
+
 def _catalog_lines(files: str) -> str:
-    cells = ", ".join(
-        f"if('{header}' IN header, coalesce(cells[list_position(header, '{header}')], ''), NULL)"
-        f" AS {name}"
-        for name, header in CATALOG_HEADERS.items()
-    )
+    cells = ", ".join(f"{_cell(header)} AS {name}" for name, header in CATALOG_HEADERS.items())
     return f"SELECT file_id, feed_id, row_ord, {cells} FROM ({_records(files, 'catalog')})"
 
 
@@ -87,6 +87,16 @@ LOAD_CATALOG_FILES_SQL = f"""
 SELECT * RENAME (row_ord AS record_no) FROM ({_catalog_lines(_ACCEPTED_FILES)})
 """
 
-EXPORT_FROM_FILES_SQL = export_sql(
-    reconciled_sql(_long_stock(FILES_IN_FORCE), variants_sql(_catalog_lines(FILES_IN_FORCE)))
+RECONCILED_FILES = reconciled_sql(
+    _long_stock(FILES_IN_FORCE), variants_sql(_catalog_lines(FILES_IN_FORCE))
 )
+
+EXPORT_FROM_FILES_SQL = export_sql(RECONCILED_FILES)
+
+EXPORT_CHOSEN_COLUMNS_SQL = f"""
+SELECT r.feed_id, sku, {_cell("Title")} AS title, {_cell("Bin")} AS bin,
+    {_cell("Option2 Value")} AS option2_value, {_cell("Vendor")} AS vendor, quantity
+FROM ({RECONCILED_FILES}) r
+JOIN ({_records(FILES_IN_FORCE, "catalog")}) c
+    ON c.feed_id = r.feed_id AND c.row_ord = r.catalog_row_ord
+"""

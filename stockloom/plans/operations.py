@@ -1,19 +1,23 @@
 """What the refresh flags and the run log say about the running of the job."""
 
 from datetime import datetime, timedelta
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stockloom.functions.times import seconds_between
 from stockloom.layout import FEED_KEY
 from stockloom.operators.joins import lookup
+from stockloom.operators.key_sets import KeySet
 from stockloom.operators.requests import (
     distinct_requests,
     open_requests,
     to_waits,
     with_snapshot_at_hand,
 )
-from stockloom.operators.runs import STAGES, log_ends, number_entries, to_runs, with_next_key
+from stockloom.operators.runs import RUN_FINISHED, log_ends, number_entries, to_runs, with_next_key
+from stockloom.sources.flags import StoredFlags
+from stockloom.sources.folders import Folder
 from stockloom.sources.inputs import Inputs
 from stockloom.sources.run_log import RunLog
 from stockloom.sources.scratch import output_folder
@@ -22,14 +26,26 @@ from stockloom.sources.scratch import output_folder
 DEFAULT_RUN_START = datetime(2024, 4, 1)
 
 
-def pending_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feeds whose refresh flag is set now, with the request that set it."""
-    return open_requests(Inputs(spark, data_dir).table("refresh_requests"))
+def pending_requests(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The feeds whose refresh flag is set now, with the request that set it.
+
+    Requests that a refresh in ``output_dir`` has served are cleared.
+    """
+    writes = Inputs(spark, data_dir).table("refresh_requests")
+    if output_dir is None:
+        return open_requests(writes)
+    return StoredFlags(Folder(spark, output_dir)).pending(writes)
+
 
+def request_waits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """How long users waited, and how often they clicked, until their flag was cleared.
 
-def request_waits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long users waited, and how often they clicked, until their flag was cleared."""
-    return to_waits(Inputs(spark, data_dir).table("refresh_requests"))
+    A refresh in ``output_dir`` ends a wait too.
+    """
+    clearings = StoredFlags(Folder(spark, output_dir)).clearings() if output_dir else None
+    return to_waits(Inputs(spark, data_dir).table("refresh_requests"), clearings)
 
 
 def sheet_age_at_request(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,12 +79,11 @@ def append_run_log(
     seconds_per_stage: int = 1,
 ) -> DataFrame:
     """Log one whole run for every pending feed in the stored log, and return that log."""
-    log = RunLog(output_folder(spark, output_dir))
-    log.adopt(Inputs(spark, data_dir).table("run_log"))
-    step = timedelta(seconds=seconds_per_stage)
-    times = [started_at + stage * step for stage in range(len(STAGES))]
-    log.start_runs(pending_requests(spark, data_dir), times)
-    return number_entries(log.table.read())
+    inputs, folder = Inputs(spark, data_dir), output_folder(spark, output_dir)
+    log, due = RunLog(folder, inputs), StoredFlags(folder).pending(inputs.table("refresh_requests"))
+    times = (started_at + timedelta(seconds=passed) for passed in count(step=seconds_per_stage))
+    log.start_runs(due, KeySet.of(due), lambda: next(times), up_to=RUN_FINISHED)
+    return number_entries(log.read())
 
 
 def run_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,21 +1,19 @@
 """Publish the two outputs as the CSV files that shops pick up."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from stockloom.operators.reports import export_order, report_order, to_export, to_missing_report
 from stockloom.plans.export import reconciled_rows
 from stockloom.sources.documents import (
     DEFAULT_LOCATION,
-    publish_documents,
+    Documents,
+    export_documents,
+    missing_documents,
     publish_dump,
-    read_documents,
     read_dump,
 )
-from stockloom.sources.folders import Folder
 from stockloom.sources.inputs import Inputs
-from stockloom.sources.scratch import materialize, output_folder
+from stockloom.sources.scratch import materialize, output_folder, staged
 
 
 def publish_export_files(
@@ -23,8 +21,8 @@ def publish_export_files(
 ) -> DataFrame:
     """Publish each feed's export as CSV by ascending quantity; return the records read back."""
     export = to_export(reconciled_rows(spark, data_dir))
-    folder = output_folder(spark, output_dir) / "export_files"
-    return _as_documents(export, export_order(), Inputs(spark, data_dir), folder)
+    documents = export_documents(output_folder(spark, output_dir))
+    return _published(documents, export, Inputs(spark, data_dir))
 
 
 def publish_missing_files(
@@ -32,8 +30,8 @@ def publish_missing_files(
 ) -> DataFrame:
     """Publish each feed's missing report as CSV by parent SKU; return the records read back."""
     report = to_missing_report(reconciled_rows(spark, data_dir))
-    folder = output_folder(spark, output_dir) / "missing_files"
-    return _as_documents(report, report_order(), Inputs(spark, data_dir), folder)
+    documents = missing_documents(output_folder(spark, output_dir))
+    return _published(documents, report, Inputs(spark, data_dir))
 
 
 def sink_export_overwrite(
@@ -64,8 +62,7 @@ def sink_missing_overwrite(
     return read_dump(folder)
 
 
-def _as_documents(
-    rows: DataFrame, order: Sequence[Column], inputs: Inputs, folder: Folder
-) -> DataFrame:
-    publish_documents(folder, materialize(rows), inputs.table("feeds"), order)
-    return read_documents(folder)
+def _published(documents: Documents, rows: DataFrame, inputs: Inputs) -> DataFrame:
+    with staged(rows) as stored:
+        documents.publish(stored, inputs.table("feeds"))
+    return documents.read().select("feed_id", "record_no", "record")

@@ -24,7 +24,7 @@ def _text(column: str) -> str:
     return _PLAIN_QUANTITY if column == "quantity" else column
 
 
-def _documents(rows: str, columns: Sequence[str], order: str) -> str:
+def _documents(rows: str, columns: Sequence[str], order: str, feeds: str) -> str:
     header = (
         _LOCATION if name == "quantity" else f"'{CATALOG_HEADERS.get(name, name)}'"
         for name in columns
@@ -32,7 +32,7 @@ def _documents(rows: str, columns: Sequence[str], order: str) -> str:
     return f"""
     WITH published AS ({rows})
     SELECT feed_id, 0::BIGINT AS record_no, {_record(header)} AS record
-    FROM feeds FULL JOIN (SELECT DISTINCT feed_id FROM published) USING (feed_id)
+    FROM ({feeds}) FULL JOIN (SELECT DISTINCT feed_id FROM published) USING (feed_id)
     UNION ALL
     SELECT feed_id, row_number() OVER (PARTITION BY feed_id ORDER BY {order}),
         {_record(map(_text, columns))}
@@ -47,11 +47,19 @@ def _dump(rows: str, columns: Sequence[str]) -> str:
     return f"SELECT feed_id::VARCHAR AS feed_id, {', '.join(cells)} FROM ({rows})"
 
 
-PUBLISH_EXPORT_FILES_SQL = _documents(
-    INVENTORY_EXPORT_SQL, EXPORT_COLUMNS, "quantity NULLS LAST, sku"
-)
+def export_documents_sql(feeds: str) -> str:
+    """The records of the export's documents, at least one for each of ``feeds``."""
+    return _documents(INVENTORY_EXPORT_SQL, EXPORT_COLUMNS, "quantity NULLS LAST, sku", feeds)
 
-PUBLISH_MISSING_FILES_SQL = _documents(MISSING_REPORT_SQL, REPORT_COLUMNS, "parent_sku, sku")
+
+def missing_documents_sql(feeds: str) -> str:
+    """The records of the missing report's documents, at least one for each of ``feeds``."""
+    return _documents(MISSING_REPORT_SQL, REPORT_COLUMNS, "parent_sku, sku", feeds)
+
+
+PUBLISH_EXPORT_FILES_SQL = export_documents_sql("FROM feeds")
+
+PUBLISH_MISSING_FILES_SQL = missing_documents_sql("FROM feeds")
 
 SINK_EXPORT_OVERWRITE_SQL = _dump(INVENTORY_EXPORT_SQL, EXPORT_COLUMNS)
 

@@ -1,97 +1,141 @@
 """Refresh the outputs of single feeds: on request, or after a run that never finished."""
 
-from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-
-from stockloom.operators.joins import of_feeds
-from stockloom.operators.requests import open_requests
-from stockloom.operators.runs import unfinished_last_runs
+from pyspark.sql import functions as F
+
+from stockloom.operators.key_sets import KeySet
+from stockloom.operators.runs import (
+    EXPORT_STARTED,
+    RUN_FINISHED,
+    TRANSFORM_STARTED,
+    unfinished_last_runs,
+)
 from stockloom.plans.export import reconcile_sheets
+from stockloom.sources.documents import export_documents, missing_documents
+from stockloom.sources.flags import StoredFlags
 from stockloom.sources.folders import Folder
 from stockloom.sources.inputs import Inputs
+from stockloom.sources.loads import one_commit
 from stockloom.sources.outputs import Outputs, OutputTables, computed_outputs
-from stockloom.sources.run_log import RunLog
+from stockloom.sources.run_log import Clock, RunLog, Runs
 from stockloom.sources.scratch import materialize, output_folder
-from stockloom.sources.stored_table import StoredTable
-
-Clock = Callable[[], datetime]
 
 
 class Refresher:
-    """The outputs, the run log and the acknowledged requests in one output folder.
+    """The outputs, their published documents, the run log and the flags in one output folder.
 
-    An acknowledgement clears a feed's flag. It names the request that was served, so it can never
-    hide a newer one.
+    The stored log continues the input's ``run_log``, if there is one. Documents are published if
+    ``publish`` asks for it, and also if the folder holds any, so that none is ever left stale.
     """
 
-    def __init__(self, inputs: Inputs, folder: Folder, clock: Clock = datetime.now) -> None:
+    def __init__(
+        self, inputs: Inputs, folder: Folder, clock: Clock = datetime.now, publish: bool = False
+    ) -> None:
         self.inputs = inputs
+        self.folder = folder
         self.clock = clock
+        self.publish = publish
         self.outputs = OutputTables(folder)
-        self.log = RunLog(folder)
-        self.acknowledged = StoredTable(
-            folder / "acknowledged_requests",
-            "request_id long, feed_id long, set_at timestamp_ntz",
-            key=["request_id"],
-        )
-
-    def refresh(self, feeds: DataFrame, label: str | None = None) -> tuple[DataFrame, Outputs]:
-        """Rebuild both outputs of ``feeds``; return their runs' first log entries and new rows.
-
-        A run is logged as started before any output changes, and as finished once both are
-        stored. A call repeated with the same ``label`` continues that run and logs nothing twice.
+        self.documents = {"export": export_documents(folder), "missing": missing_documents(folder)}
+        self.log = RunLog(folder, inputs)
+        self.flags = StoredFlags(folder)
+
+    def pending(self) -> DataFrame:
+        """The request of each feed whose flag is set."""
+        return self.flags.pending(self.inputs.table("refresh_requests"))
+
+    def poll(self) -> DataFrame:
+        """Apply :meth:`refresh` to the pending feeds, and then clear their flags."""
+        due = self.pending()
+        served = self.refresh(due)
+        if not due.isEmpty():
+            self.flags.clear(due, self.clock())
+        return served
+
+    def refresh(self, feeds: DataFrame, label: str | None = None) -> DataFrame:
+        """Rebuild both outputs of ``feeds``, and add each one's ``job_key`` and totals.
+
+        A call repeated with the same ``label`` continues its runs and logs nothing twice.
         """
-        sheet = of_feeds(self.inputs.stock_sheet(), feeds)
-        catalog = of_feeds(self.inputs.shop_catalog(), feeds)
-        runs = self.log.start_runs(feeds, [self.clock()], label and f"{label}-started")
-        transform_started = self.clock()
+        chosen = KeySet.of(feeds)
+        if chosen.is_empty:
+            nothing = Outputs(self.outputs.export.no_rows(), self.outputs.report.no_rows())
+            return nothing.add_totals(feeds.selectExpr("*", "bigint(NULL) AS job_key"))
+        runs = self.log.start_runs(feeds, chosen, self.clock, label)
+        sheet = chosen.pick(self.inputs.stock_sheet())
+        catalog = chosen.pick(self.inputs.shop_catalog())
+        runs.reach(TRANSFORM_STARTED)
         with computed_outputs(reconcile_sheets(sheet, catalog)) as outputs:
-            transformed = self.clock()
-            written = self.outputs.replace(feeds, outputs)
-        times = [transform_started, transformed, transformed, self.clock()]
-        self.log.finish_runs(runs, times, label and f"{label}-finished")
-        return runs, written
+            runs.reach(EXPORT_STARTED)
+            return self.finish(runs, feeds, outputs)
 
-    def refresh_and_count(self, feeds: DataFrame) -> DataFrame:
-        """Refresh ``feeds``, if there are any, and add each one's ``job_key`` and totals."""
-        if feeds.isEmpty():
-            runs = self.log.table.no_rows()
-            written = Outputs(self.outputs.export.no_rows(), self.outputs.report.no_rows())
-        else:
-            runs, written = self.refresh(feeds)
-        return written.add_totals(feeds.join(runs.select("feed_id", "job_key"), "feed_id"))
+    def finish(self, runs: Runs, feeds: DataFrame, outputs: Outputs) -> DataFrame:
+        """Replace the tables and documents of ``feeds`` in one commit, and end their runs."""
+        served = feeds.join(runs.job_keys(), "feed_id")
+        with one_commit(self.folder):
+            written = self.outputs.replace(feeds, outputs)
+            if self.publish or any(each.manifest.exists() for each in self.documents.values()):
+                shops = served.join(self.inputs.optional_table("feeds"), "feed_id", "left")
+                for documents, rows in zip(self.documents.values(), written, strict=True):
+                    documents.republish(rows, shops)
+        runs.reach(RUN_FINISHED)
+        return written.add_totals(served)
 
 
 def refresh_pending_feeds(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, publish: bool = False
 ) -> DataFrame:
-    """One scheduled poll: refresh every feed whose flag is set, log the run and clear the flag."""
-    refresher = _with_adopted_log(spark, data_dir, output_dir)
-    flagged = open_requests(refresher.inputs.table("refresh_requests"))
-    due = materialize(refresher.acknowledged.not_stored(flagged))
-    served = refresher.refresh_and_count(due)
-    if not due.isEmpty():
-        refresher.acknowledged.append(due)
+    """One scheduled poll: refresh every feed whose flag is set, log the run and clear the flag.
+
+    The feeds' CSV documents are replaced too if the folder holds any, or with ``publish``.
+    """
+    served = _refresher(spark, data_dir, output_dir, publish).poll()
     return served.select(
         "feed_id", "request_id", "job_key", "export_rows", "export_units", "missing_rows"
     )
 
 
+def publish_refreshed_feeds(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, feed_id: int | None = None
+) -> DataFrame:
+    """One poll that ends in both CSV documents of each waiting feed; return all that is published.
+
+    Each record comes with the request that was served and the run that published it. With a
+    ``feed_id``, that feed alone is published and returned, and its request, if any, is cleared.
+    """
+    refresher, chosen = _refresher(spark, data_dir, output_dir, publish=True), None
+    if feed_id is None:
+        refresher.poll()
+    else:
+        named = spark.range(1, numPartitions=1).select(F.lit(feed_id).cast("long").alias("feed_id"))
+        feed = materialize(named.join(refresher.pending(), "feed_id", "left"))
+        refresher.refresh(feed)
+        refresher.flags.clear(feed.dropna(), refresher.clock())
+        chosen = KeySet.of(feed)
+    export, missing = (
+        documents.read(chosen).withColumn("document", F.lit(name))
+        for name, documents in refresher.documents.items()
+    )
+    return export.unionByName(missing).select(
+        "feed_id", "document", "record_no", "record", "request_id", "job_key"
+    )
+
+
 def rerun_unfinished_feeds(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, publish: bool = False
 ) -> DataFrame:
     """Rebuild the outputs of every feed whose last run started but never finished."""
-    refresher = _with_adopted_log(spark, data_dir, output_dir)
-    stopped = unfinished_last_runs(refresher.log.table.read()).withColumnsRenamed(
+    refresher = _refresher(spark, data_dir, output_dir, publish)
+    stopped = unfinished_last_runs(refresher.log.read()).withColumnsRenamed(
         {"row_ord": "stopped_row_ord", "job_key": "stopped_job_key"}
     )
-    rerun = refresher.refresh_and_count(materialize(stopped))
+    rerun = refresher.refresh(materialize(stopped))
     return rerun.select(*stopped.columns, "job_key", "export_rows", "missing_rows")
 
 
-def _with_adopted_log(spark: SparkSession, data_dir: str, output_dir: str | None) -> Refresher:
-    refresher = Refresher(Inputs(spark, data_dir), output_folder(spark, output_dir))
-    refresher.log.adopt(refresher.inputs.table("run_log"))
-    return refresher
+def _refresher(
+    spark: SparkSession, data_dir: str, output_dir: str | None, publish: bool
+) -> Refresher:
+    return Refresher(Inputs(spark, data_dir), output_folder(spark, output_dir), publish=publish)

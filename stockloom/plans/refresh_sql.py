@@ -3,6 +3,7 @@
 from stockloom.functions.duckdb_sql import units
 from stockloom.plans.export_sql import RECONCILED
 from stockloom.plans.operations_sql import LAST_KEYS, NEXT_KEY, PENDING_REQUESTS_SQL
+from stockloom.plans.publish_sql import export_documents_sql, missing_documents_sql
 
 
 def with_totals_sql(feeds: str) -> str:
@@ -30,10 +31,24 @@ WHERE NOT EXISTS (
 )
 """
 
-REFRESH_PENDING_FEEDS_SQL = with_totals_sql(f"""
+PENDING_RUNS = f"""
 SELECT feed_id, request_id, {NEXT_KEY} AS job_key
 FROM ({PENDING_REQUESTS_SQL}) LEFT JOIN ({LAST_KEYS}) USING (feed_id)
-""")
+"""
+
+_PENDING_SHOPS = f"FROM ({PENDING_REQUESTS_SQL}) LEFT JOIN feeds USING (feed_id)"
+
+REFRESH_PENDING_FEEDS_SQL = with_totals_sql(PENDING_RUNS)
+
+PUBLISH_REFRESHED_FEEDS_SQL = f"""
+SELECT feed_id, document, record_no, record, request_id, job_key
+FROM (
+    SELECT *, 'export' AS document FROM ({export_documents_sql(_PENDING_SHOPS)})
+    UNION ALL
+    SELECT *, 'missing' FROM ({missing_documents_sql(_PENDING_SHOPS)})
+)
+JOIN ({PENDING_RUNS}) USING (feed_id)
+"""
 
 RERUN_UNFINISHED_FEEDS_SQL = f"""
 SELECT * EXCLUDE (export_units) FROM ({with_totals_sql(_STOPPED_RUNS)})

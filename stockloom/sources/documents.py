@@ -1,24 +1,28 @@
 """Publish an output as CSV: one document per feed, or one dump for all feeds.
 
-Each publication is a :mod:`load <stockloom.sources.loads>`, so shops see the last complete one
-until the next is whole. A feed's document lies in its own folder ``feed_id=N``. It is a single
-file, unless the feed is large: then several tasks write it, and its files are to be read in the
-order of the numbers in their names.
+Every document has the same layout, whatever its size: one or more *parts*, listed in order by a
+manifest. A part is a folder ``feed_id=N/first_record=M`` with one CSV file that starts with the
+header. Files are never changed, and count only once the manifest names them, so shops see the last
+complete document until the next is whole.
 """
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockloom.functions.csv_text import split_records
 from stockloom.functions.quantities import format_quantity
 from stockloom.layout import CATALOG_HEADERS, FEED_KEY
-from stockloom.operators.joins import lookup
+from stockloom.operators.key_sets import KeySet
+from stockloom.operators.ordered import position, scan_groups
+from stockloom.operators.reports import export_order, report_order
 from stockloom.session import changed_settings, shuffle_partitions
 from stockloom.sources.csv_dumps import CSV_OPTIONS
 from stockloom.sources.folders import Folder
 from stockloom.sources.loads import FULL, latest_folder, write_load
+from stockloom.sources.stored_table import StoredTable
 
 RECORDS_PER_FILE = 200_000
 DEFAULT_LOCATION = "quantity"
@@ -28,40 +32,128 @@ DEFAULT_LOCATION = "quantity"
 _WRITE_OPTIONS = CSV_OPTIONS | {"emptyValue": "", "comment": ","}
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-_NUMBERS_IN_PATH = r"/feed_id=(-?\d+)/part-(\d+)-[^/]*c(\d+)\.csv\z"
+_PART_KEY = ("feed_id", "first_record")
+_MANIFEST_SCHEMA = (
+    "feed_id long, first_record long, record_count long, publication string, part_folder string, "
+    "request_id long, job_key long"
+)
 
 
-def publish_documents(
-    folder: Folder,
-    rows: DataFrame,
-    feeds: DataFrame,
-    order: Sequence[Column],
-    records_per_file: int = RECORDS_PER_FILE,
-) -> None:
-    """Write a document for every feed in ``feeds`` or ``rows``, sorted by ``order``.
+class Documents:
+    """The published CSV documents of one output, with their records in the given order.
 
-    The feed's ``location_name`` heads the quantity column. ``rows`` are read several times and
-    should come from a stored table.
+    ``manifest`` has one row per part. Its ``request_id`` and ``job_key`` name the refresh that
+    published it, if one did.
     """
-    columns = _cell_columns(rows)
-    location = F.coalesce(F.nullif("location_name", F.lit("")), F.lit(DEFAULT_LOCATION))
-    titles = {name: F.lit(_header(name)) for name in columns} | {"quantity": location}
-    sizes = rows.groupBy("feed_id").agg((F.count("*") >= records_per_file).alias("large"))
-    headers = sizes.join(feeds, "feed_id", "full").withColumns(titles).select("feed_id", *columns)
-    records = lookup(rows, sizes.where("large"), FEED_KEY).withColumns(
-        {"place": F.struct(*order), "quantity": format_quantity("quantity")}
-    )
-    # Creating the files costs more than filling them, so the tasks must not be merged by size.
-    tasks = shuffle_partitions(folder.spark)
-    # A header has no place and so sorts first.
-    documents = (
-        records.unionByName(headers, allowMissingColumns=True)
-        .repartitionByRange(tasks, "feed_id", F.when(F.col("large"), F.col("place")))
-        .sortWithinPartitions("feed_id", "place")
-        .select("feed_id", *columns)
-    )
-    writer = documents.write.options(**_WRITE_OPTIONS, maxRecordsPerFile=records_per_file)
-    write_load(folder, FULL, lambda load: writer.partitionBy("feed_id").csv(load.uri, header=False))
+
+    def __init__(
+        self, folder: Folder, order: Sequence[Column], records_per_file: int = RECORDS_PER_FILE
+    ) -> None:
+        self.manifest = StoredTable(folder, _MANIFEST_SCHEMA)
+        self._files = folder / "csv"
+        self._order = order
+        self._records_per_file = records_per_file
+
+    def publish(self, rows: DataFrame, feeds: DataFrame) -> None:
+        """Replace all documents by one for every feed in ``feeds`` or ``rows``.
+
+        The feed's ``location_name`` heads the quantity column. ``rows`` are read several times and
+        should come from a stored table.
+        """
+        self.manifest.overwrite(self._write_parts(rows, feeds))
+
+    def republish(self, rows: DataFrame, feeds: DataFrame) -> None:
+        """Like :meth:`publish`, but other feeds keep their documents."""
+        self.manifest.upsert(self._write_parts(rows, feeds))
+
+    def part_folders(self, feed_id: int) -> list[str]:
+        """Where the parts of a feed's document lie, in order."""
+        parts = self.manifest.read().where(F.col("feed_id") == feed_id)
+        return [uri for _, uri in sorted(parts.select("first_record", "part_folder").collect())]
+
+    def read(self, feeds: KeySet | None = None) -> DataFrame:
+        """The text of every published record, numbered in its document from 0 for the header."""
+        spark, parts = self._files.spark, self.manifest.read(feeds)
+        schema = "value string, publication string, feed_id long, first_record long"
+        reader = spark.read.schema(schema).option("basePath", self._files.uri)
+        folders = [(self._files / name).uri for name in self._publications(parts)]
+        # By default Spark starts a task for each feed's folder just to list it.
+        with changed_settings(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
+            files = reader.text(folders, wholetext=True)
+        return (
+            files.join(parts, ["publication", *_PART_KEY])
+            .select("*", F.posexplode(split_records("value")).alias("index", "record"))
+            .where("index > 0 OR first_record = 1")
+            .selectExpr(
+                "feed_id",
+                "first_record - 1 + index AS record_no",
+                "record",
+                "request_id",
+                "job_key",
+            )
+        )
+
+    def obsolete_folders(self) -> list[str]:
+        """The publications that no feed uses. They may be removed while no job is publishing."""
+        written = set(self._files.names_descending("publication=*"))
+        unused = written - self._publications(self.manifest.read())
+        return [(self._files / name).uri for name in sorted(unused)]
+
+    @staticmethod
+    def _publications(parts: DataFrame) -> set[str]:
+        return {
+            f"publication={name}" for (name,) in parts.select("publication").distinct().collect()
+        }
+
+    def _write_parts(self, rows: DataFrame, feeds: DataFrame) -> DataFrame:
+        """Write the files of a new publication, and return its rows of the manifest."""
+        publication, size = uuid.uuid4().hex, self._records_per_file
+        target = self._files / f"publication={publication}"
+        parts = (
+            rows.groupBy("feed_id")
+            .count()
+            .join(feeds, "feed_id", "full")
+            .selectExpr("*", f"explode(sequence(1, greatest(count, 1), {size})) AS first_record")
+        )
+        columns = _cell_columns(rows)
+        location = F.coalesce(F.nullif("location_name", F.lit("")), F.lit(DEFAULT_LOCATION))
+        titles = {name: F.lit(_header(name)) for name in columns} | {"quantity": location}
+        headers = parts.withColumns(titles).select(*_PART_KEY, *columns)
+        records = scan_groups(rows, FEED_KEY, self._order, record_no=position()).withColumns(
+            {
+                "first_record": F.expr(f"record_no - (record_no - 1) % {size}"),
+                "quantity": format_quantity("quantity"),
+            }
+        )
+        # Creating the files costs more than filling them, so the tasks must not be merged by size.
+        # A header has no number and so sorts first.
+        lines = (
+            records.unionByName(headers, allowMissingColumns=True)
+            .repartition(shuffle_partitions(target.spark), *_PART_KEY)
+            .sortWithinPartitions(*_PART_KEY, "record_no")
+            .select(*_PART_KEY, *columns)
+        )
+        writer = lines.write.options(**_WRITE_OPTIONS, maxRecordsPerFile=0)
+        writer.partitionBy(*_PART_KEY).csv(target.uri, header=False)
+        place = F.format_string("%s/feed_id=%d/first_record=%d", F.lit(target.uri), *_PART_KEY)
+        listed = parts.withColumns(
+            {
+                "record_count": F.expr(f"least(coalesce(count, 0) - first_record + 1, {size})"),
+                "publication": F.lit(publication),
+                "part_folder": place,
+            }
+        )
+        return listed.unionByName(self.manifest.no_rows(), allowMissingColumns=True)
+
+
+def export_documents(output: Folder) -> Documents:
+    """The exports in a job's output folder, by ascending quantity."""
+    return Documents(output / "export_files", export_order())
+
+
+def missing_documents(output: Folder) -> Documents:
+    """The missing reports in a job's output folder, by product."""
+    return Documents(output / "missing_files", report_order())
 
 
 def publish_dump(
@@ -80,32 +172,6 @@ def read_dump(folder: Folder) -> DataFrame:
     return reader.csv(latest_folder(folder).uri)
 
 
-def read_documents(folder: Folder) -> DataFrame:
-    """The text of every published record, numbered in its document from 0 for the header."""
-    feed, task, piece = (
-        F.regexp_extract("_metadata.file_path", _NUMBERS_IN_PATH, group).cast("long")
-        for group in (1, 2, 3)
-    )
-    # By default Spark starts a task for each feed's folder just to list it.
-    cores = folder.spark.sparkContext.defaultParallelism
-    with changed_settings(folder.spark, {_LISTING_TASKS: str(cores)}):
-        texts = folder.spark.read.text(latest_folder(folder).uri, wholetext=True)
-    files = texts.select(
-        feed.alias("feed_id"),
-        F.struct(task, piece).alias("file"),
-        split_records("value").alias("records"),
-    )
-    # This window sees one number per file, never the records.
-    sizes = files.selectExpr("feed_id", "file", "size(records) AS size")
-    so_far = F.sum("size").over(Window.partitionBy("feed_id").orderBy("file"))
-    starts = sizes.withColumn("start", so_far - F.col("size")).where("start > 0")
-    return (
-        files.join(starts, ["feed_id", "file"], "left")
-        .selectExpr("feed_id", "start", "posexplode(records) AS (index, record)")
-        .selectExpr("feed_id", "coalesce(start, 0) + index AS record_no", "record")
-    )
-
-
 def _cell_columns(rows: DataFrame) -> list[str]:
     return [name for name in rows.columns if name not in FEED_KEY]
 

@@ -24,6 +24,16 @@ class Folder:
         """The last part of the location."""
         return self.uri.rstrip("/").rpartition("/")[2]
 
+    @property
+    def parent(self) -> Folder:
+        """The folder that holds the location."""
+        return Folder(self.spark, self.uri.rstrip("/").rpartition("/")[0])
+
+    def exists(self) -> bool:
+        """Whether there is a file or folder at the location."""
+        file_system, path = self._resolve()
+        return file_system.exists(path)
+
     def is_file(self) -> bool:
         """Whether the location is a plain file."""
         file_system, path = self._resolve()
@@ -58,5 +68,5 @@ class Folder:
         file_system.deleteOnExit(path)
 
     def _resolve(self) -> tuple[JavaObject, JavaObject]:
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.uri)
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

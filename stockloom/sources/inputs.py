@@ -60,6 +60,12 @@ class Inputs:
         """One of the tables in :data:`SCHEMAS`."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.location(name).uri)
 
+    def optional_table(self, name: str) -> DataFrame:
+        """Like :meth:`table`, but without rows if the data folder lacks the table."""
+        if self.location(name).exists():
+            return self.table(name)
+        return self.spark.createDataFrame([], SCHEMAS[name]).limit(0)
+
     def stock_sheet(self) -> DataFrame:
         """Every feed's current stock sheet."""
         return checked_stock_sheet(self.spark.read.parquet(self.location("stock_sheet").uri))

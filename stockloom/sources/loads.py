@@ -2,10 +2,16 @@
 
 Every write goes to a new folder ``load=N``, and an empty marker in ``_complete`` then makes it
 count. Readers ignore folders without a marker. One job at a time may write to a location.
+
+A marker names the first load that its own stands for, so readers step over all that is superseded.
+Markers lie in pages, so neither reading nor writing lists a location's whole history.
 """
 
 import uuid
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from itertools import count
 from typing import NamedTuple
 
 from stockloom.sources.folders import Folder
@@ -19,56 +25,81 @@ FULL = "full"
 REPLACED_KEYS = "replaced_keys"
 
 _MARKERS = "_complete"
-_PREFIX = f"{LOAD_COLUMN}="
+_LABELS = "_labels"
+_COMMITS = "_commits"
+_MARKERS_PER_PAGE = 1000
+_ALONE = "alone"
+
+_open_commit: ContextVar[str] = ContextVar("open_commit", default=_ALONE)
 
 
 class Load(NamedTuple):
-    """One completed write."""
+    """One completed write, which supersedes the loads from number ``since`` up to its own."""
 
     number: int
+    since: int
     kind: str
     folder: Folder
 
 
 def current_loads(root: Folder) -> list[Load]:
-    """The loads that make up the output now, from the newest back to the last full one."""
-    loads = []
-    for load in _completed(root):
-        loads.append(load)
-        if load.kind == FULL:
-            break
+    """The loads that make up the output now, newest first."""
+    loads, number = [], _last_marked(root)
+    while number > 0:
+        if load := _completed(root, number):
+            loads.append(load)
+        number = (load.since if load else number) - 1
     return loads
 
 
-def latest_load(root: Folder) -> Load | None:
-    """The newest completed load, if there is any."""
-    return next(_completed(root), None)
-
-
 def latest_folder(root: Folder) -> Folder:
     """Where the last complete version lies of an output that is always written whole."""
-    load = latest_load(root)
-    if load is None:
+    loads = current_loads(root)
+    if not loads:
         raise FileNotFoundError(f"nothing has been written to {root.uri}")
-    return load.folder
+    return loads[0].folder
 
 
 def write_load(
-    root: Folder, kind: str, write: Callable[[Folder], None], label: str | None = None
+    root: Folder,
+    kind: str,
+    write: Callable[[Folder], None],
+    label: str | None = None,
+    since: int | None = None,
 ) -> Folder:
     """Have ``write`` fill a new folder, mark that complete and return it.
 
     A ``label`` makes the call safe to repeat: if a load with that label is complete, its folder is
-    returned and nothing is written.
+    returned and nothing is written. With ``since``, the load supersedes those from that number on.
     """
-    if label is not None and (done := next(_completed(root, label), None)):
+    attempts = (root / _LABELS / label).names_descending("*") if label else []
+    if done := next(filter(None, (_completed(root, int(each)) for each in attempts)), None):
         return done.folder
-    last = next(root.names_descending(f"{_PREFIX}*"), "0")
-    number = f"{int(last.removeprefix(_PREFIX)) + 1:08}"
-    folder = root / f"{_PREFIX}{number}"
-    write(folder)
-    (root / _MARKERS).create_marker(f"{number}.{kind}.{label or uuid.uuid4().hex}")
-    return folder
+    number = next(n for n in count(_last_marked(root) + 1) if not _folder(root, n).exists())
+    write(_folder(root, number))
+    if label:
+        (root / _LABELS / label).create_marker(str(number))
+    since = 1 if kind == FULL else since or number
+    _page(root, number).create_marker(f"{number:08}.{since}.{kind}.{_open_commit.get()}")
+    return _folder(root, number)
+
+
+@contextmanager
+def one_commit(parent: Folder) -> Iterator[None]:
+    """Let the loads written in the block count all at once when it ends, or never if it fails.
+
+    The block may write once to each of the locations directly inside ``parent``. Blocks may nest.
+    """
+    if _open_commit.get() != _ALONE:
+        yield
+        return
+    commit = uuid.uuid4().hex
+    token = _open_commit.set(commit)
+    try:
+        yield
+    finally:
+        _open_commit.reset(token)
+    (parent / _COMMITS).create_marker(commit)
 
 
 def obsolete_folders(root: Folder) -> list[str]:
@@ -78,13 +109,29 @@ def obsolete_folders(root: Folder) -> list[str]:
     return [
         (parent / name).uri
         for parent in (root, root / REPLACED_KEYS)
-        for name in parent.names_descending(f"{_PREFIX}*")
+        for name in parent.names_descending(f"{LOAD_COLUMN}=*")
         if name < newest and name not in current
     ]
 
 
-def _completed(root: Folder, label: str = "*") -> Iterator[Load]:
-    """Completed loads, newest first."""
-    for marker in (root / _MARKERS).names_descending(f"*.{label}"):
-        number, kind, _ = marker.split(".", 2)
-        yield Load(int(number), kind, root / f"{_PREFIX}{number}")
+def _folder(root: Folder, number: int) -> Folder:
+    return root / f"{LOAD_COLUMN}={number:08}"
+
+
+def _page(root: Folder, number: int) -> Folder:
+    return root / _MARKERS / f"{number // _MARKERS_PER_PAGE:08}"
+
+
+def _last_marked(root: Folder) -> int:
+    for page in (root / _MARKERS).names_descending("*"):
+        for marker in (root / _MARKERS / page).names_descending("*"):
+            return int(marker.partition(".")[0])
+    return 0
+
+
+def _completed(root: Folder, number: int) -> Load | None:
+    for marker in _page(root, number).names_descending(f"{number:08}.*"):
+        _, since, kind, commit = marker.split(".")
+        if commit == _ALONE or (root.parent / _COMMITS / commit).exists():
+            return Load(number, int(since), kind, _folder(root, number))
+    return None

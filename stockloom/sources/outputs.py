@@ -7,8 +7,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from stockloom.layout import EXPORT_COLUMNS, FEED_KEY, REPORT_COLUMNS
+from stockloom.operators.key_sets import KeySet
 from stockloom.operators.reports import output_totals, to_export, to_missing_report
 from stockloom.sources.folders import Folder
+from stockloom.sources.loads import one_commit
 from stockloom.sources.scratch import staged
 from stockloom.sources.stored_table import StoredTable
 
@@ -45,25 +47,36 @@ def computed_outputs(
 
 
 class OutputTables:
-    """The tables ``export`` and ``missing_report`` in a job's output folder."""
+    """The tables ``export`` and ``missing_report`` in a job's output folder.
+
+    They change in one commit, so that no reader finds a SKU in both or in neither.
+    """
 
     def __init__(self, folder: Folder) -> None:
-        self.export = StoredTable(folder / "export", EXPORT_SCHEMA)
-        self.report = StoredTable(folder / "missing_report", REPORT_SCHEMA)
+        self.folder = folder
+        self.export = StoredTable(folder / "export", EXPORT_SCHEMA, clustered=True)
+        self.report = StoredTable(folder / "missing_report", REPORT_SCHEMA, clustered=True)
 
-    def read(self) -> Outputs:
-        """Both tables as they stand."""
-        return Outputs(self.export.read(), self.report.read())
+    def read(self, feeds: KeySet | None = None) -> Outputs:
+        """Both tables as they stand, of some feeds or of all."""
+        return Outputs(self.export.read(feeds), self.report.read(feeds))
 
     def overwrite(self, outputs: Outputs) -> Outputs:
         """Replace both tables."""
-        return Outputs(self.export.overwrite(outputs.export), self.report.overwrite(outputs.report))
+        export, report = outputs
+        with one_commit(self.folder):
+            return Outputs(self.export.overwrite(export), self.report.overwrite(report))
 
     def replace(self, feeds: DataFrame, outputs: Outputs) -> Outputs:
         """Replace both outputs of ``feeds``, also with nothing. Other feeds keep theirs."""
-        return Outputs(
-            self.export.replace(feeds, outputs.export), self.report.replace(feeds, outputs.report)
-        )
+        export, report = outputs
+        with one_commit(self.folder):
+            return Outputs(self.export.replace(feeds, export), self.report.replace(feeds, report))
+
+
+def store_chosen_export(export: DataFrame, folder: Folder) -> DataFrame:
+    """Replace the table ``chosen_export``. The usual tables keep the columns that jobs rely on."""
+    return StoredTable(folder / "chosen_export", export.schema.toNullable()).overwrite(export)
 
 
 def store_outputs(reconciled: DataFrame, folder: Folder) -> Outputs:

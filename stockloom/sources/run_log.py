@@ -1,43 +1,75 @@
 """The stored run log."""
 
-from collections.abc import Sequence
+from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from stockloom.operators.runs import RUN_STARTED, log_time, next_runs, stage_entries
+from stockloom.operators.joins import of_feeds
+from stockloom.operators.key_sets import KeySet
+from stockloom.operators.runs import RUN_STARTED, STAGES, log_time, next_runs, stage_entries
 from stockloom.sources.folders import Folder
-from stockloom.sources.inputs import SCHEMAS
+from stockloom.sources.inputs import SCHEMAS, Inputs
 from stockloom.sources.scratch import cached
 from stockloom.sources.stored_table import StoredTable
 
+Clock = Callable[[], datetime]
+
+
+@dataclass
+class Runs:
+    """The runs of some feeds that have started together, given by their first log entries."""
+
+    table: StoredTable
+    first_entries: DataFrame
+    clock: Clock
+    label: str | None
+    later_times: list[datetime]
+
+    def job_keys(self) -> DataFrame:
+        """The ``job_key`` of each feed."""
+        return self.first_entries.select("feed_id", "job_key")
+
+    def continue_with(self, feeds: DataFrame) -> None:
+        """Log nothing further for the other feeds, whose runs have failed."""
+        self.first_entries = of_feeds(self.first_entries, feeds)
+
+    def reach(self, stage: str) -> None:
+        """Log that the runs have come to ``stage``, and through any between the last and it."""
+        first, last = len(self.later_times) + 1, STAGES.index(stage)
+        self.later_times += [self.clock() for _ in range(first, last + 1)]
+        entries = stage_entries(self.first_entries, self.later_times, first)
+        self.table.append(entries, self.label and f"{self.label}-stage-{last}")
+
 
 class RunLog:
-    """The table ``run_log`` in a job's output folder."""
+    """The table ``run_log`` in a job's output folder. It begins as a copy of the input's log."""
 
-    def __init__(self, folder: Folder) -> None:
-        self.table = StoredTable(folder / "run_log", SCHEMAS["run_log"])
+    def __init__(self, folder: Folder, inputs: Inputs) -> None:
+        self.table = StoredTable(folder / "run_log", SCHEMAS["run_log"], clustered=True)
+        self._inputs = inputs
 
-    def adopt(self, entries: DataFrame) -> None:
-        """Begin with the entries of an existing log, unless a log is stored already."""
+    def read(self, feeds: KeySet | None = None) -> DataFrame:
+        """The entries of some feeds or of all."""
         if not self.table.exists():
-            self.table.overwrite(entries)
+            self.table.overwrite(self._inputs.optional_table("run_log"))
+        return self.table.read(feeds)
 
     def start_runs(
-        self, feeds: DataFrame, times: Sequence[datetime], label: str | None = None
-    ) -> DataFrame:
-        """Log a new run of each feed, one stage for each of ``times``; return its first entry.
+        self,
+        feeds: DataFrame,
+        keys: KeySet,
+        clock: Clock,
+        label: str | None = None,
+        up_to: str = RUN_STARTED,
+    ) -> Runs:
+        """Log a new run of each of ``feeds``, whose ids are ``keys``, as far as stage ``up_to``.
 
         Feeds whose key starts again lose their history in the same step.
         """
-        started, *later = times
-        upcoming = next_runs(feeds, self.table.read()).withColumn("start_time", log_time(started))
+        started, *later = (clock() for _ in range(STAGES.index(up_to) + 1))
+        upcoming = next_runs(feeds, self.read(keys)).withColumn("start_time", log_time(started))
         with cached(upcoming) as runs:
             logged = self.table.replace(runs.where("clears_log"), stage_entries(runs, later), label)
-        return logged.where(f"message = '{RUN_STARTED}'")
-
-    def finish_runs(
-        self, first_entries: DataFrame, times: Sequence[datetime], label: str | None = None
-    ) -> None:
-        """Log the other stages, reached at ``times``, of runs that have only their first entry."""
-        self.table.append(stage_entries(first_entries, times, first_stage=1), label)
+        return Runs(self.table, logged.where(f"message = '{RUN_STARTED}'"), clock, label, later)

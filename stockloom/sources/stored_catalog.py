@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from stockloom.layout import CATALOG_CELLS, LINE_KEY
 from stockloom.operators.edits import EDIT_ORDER, as_edits, newer_rows
+from stockloom.operators.key_sets import KeySet
 from stockloom.sources.folders import Folder
 from stockloom.sources.inputs import CATALOG_CELL_SCHEMA
 from stockloom.sources.stored_table import StoredTable
@@ -22,18 +23,23 @@ class StoredCatalog:
     """
 
     def __init__(self, folder: Folder) -> None:
-        self.table = StoredTable(folder / "catalog", _SCHEMA, LINE_KEY)
+        self.table = StoredTable(folder / "catalog", _SCHEMA, LINE_KEY, clustered=True)
 
     def adopt(self, catalog: DataFrame) -> None:
         """Begin with the lines of ``catalog``, unless a catalog is stored already."""
         if not self.table.exists():
             self.table.overwrite(as_edits(catalog))
 
-    def merge(self, edits: DataFrame) -> None:
-        """Apply edits, in any order and however often, writing only the lines they change."""
-        self.table.upsert(newer_rows(edits, self.table.read(), LINE_KEY, EDIT_ORDER))
+    def merge(self, edits: DataFrame) -> KeySet:
+        """Apply edits, in any order and however often, and return their feeds.
 
-    def lines(self) -> DataFrame:
+        Only those feeds are read, and only the lines that change are written.
+        """
+        feeds = KeySet.of(edits)
+        self.table.upsert(newer_rows(edits, self.table.read(feeds), LINE_KEY, EDIT_ORDER))
+        return feeds
+
+    def lines(self, feeds: KeySet | None = None) -> DataFrame:
         """The lines that exist now, each with the ``last_edit_id`` that set it, if any."""
-        present = self.table.read().where("NOT is_delete")
+        present = self.table.read(feeds).where("NOT is_delete")
         return present.selectExpr(*LINE_KEY, *CATALOG_CELLS, "edit_id AS last_edit_id")

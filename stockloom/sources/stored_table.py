@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stockloom.functions.text import quoted
 from stockloom.layout import FEED_KEY
 from stockloom.operators.joins import lookup
+from stockloom.operators.key_sets import KeySet
 from stockloom.sources.folders import Folder
 from stockloom.sources.loads import (
     FULL,
@@ -17,12 +19,11 @@ from stockloom.sources.loads import (
     REPLACED_KEYS,
     Load,
     current_loads,
-    latest_load,
     write_load,
 )
 
-# After this many updates by key, the table is written whole again to keep reading cheap.
-UPDATES_BETWEEN_REWRITES = 16
+# A table of this many loads has its newest ones merged before it gets another.
+MOST_LOADS = 16
 
 _APPEND = "append"
 _UPDATE = "update"
@@ -36,6 +37,11 @@ class StoredTable:
     and not the table. Files never change once written: a DataFrame read before an update keeps
     showing the old rows and may be used to compute the new ones.
 
+    Small loads are merged from time to time. A large one joins a merge only when the later ones
+    have grown to half its size, so a row is rewritten a logarithmic number of times.
+
+    The files of a ``clustered`` table are sorted by key, so that reading some keys skips the rest.
+
     Each write takes an optional ``label`` that makes it safe to repeat, and returns the rows it
     stored as read back from their files.
     """
@@ -44,6 +50,7 @@ class StoredTable:
     schema: str | StructType
     key: Sequence[str] = FEED_KEY
     partition_by: Sequence[str] = ()
+    clustered: bool = False
 
     def exists(self) -> bool:
         """Whether anything has been stored, even an empty table."""
@@ -51,32 +58,25 @@ class StoredTable:
 
     def version(self) -> int:
         """A number that grows with every write, 0 before the first."""
-        latest = latest_load(self.folder)
-        return latest.number if latest else 0
+        return max((load.number for load in current_loads(self.folder)), default=0)
 
-    def read(self) -> DataFrame:
-        """The current rows, none if the table does not exist yet."""
-        loads = current_loads(self.folder)
-        if not loads:
-            return self.no_rows()
-        rows = self._read_loads(self.folder, loads, self._fields)
-        updates = [load for load in loads if load.kind == _UPDATE]
-        if updates:
-            key_fields = StructType([self._fields[name] for name in self.key])
-            keys = self._read_loads(self.folder / REPLACED_KEYS, updates, key_fields)
-            latest = keys.groupBy(*self.key).agg(F.max(LOAD_COLUMN).alias("updated_in"))
-            rows = lookup(rows, latest, self.key).where(
-                F.col("updated_in").isNull() | (F.col("updated_in") <= F.col(LOAD_COLUMN))
-            )
-        return rows.to(self._fields)
+    def read(self, among: KeySet | None = None) -> DataFrame:
+        """The current rows, or those whose first key column is ``among`` the given values."""
+        return self._rows_of(current_loads(self.folder), among)
 
     def no_rows(self) -> DataFrame:
         """An empty DataFrame with the table's columns, which the optimizer knows to be empty."""
         return self.folder.spark.createDataFrame([], self._fields).limit(0)
 
     def not_stored(self, rows: DataFrame) -> DataFrame:
-        """Those of ``rows``, one per key, whose key the table does not hold."""
-        return rows.join(self.read().select(*self.key).distinct(), list(self.key), "left_anti")
+        """Those of ``rows``, one per key, whose key the table does not hold.
+
+        They are read twice, first to see which part of the table matters.
+        """
+        if not self.exists():
+            return rows
+        stored = self.read(KeySet.of(rows, self.key[0]))
+        return rows.join(stored.select(*self.key).distinct(), list(self.key), "left_anti")
 
     def overwrite(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table. No rows leave it empty."""
@@ -84,40 +84,78 @@ class StoredTable:
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add ``rows`` to the table."""
-        return self._write(_APPEND, rows, label)
+        return self._change(_APPEND, rows, label)
 
     def replace(self, keys: DataFrame, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Drop what is stored under ``keys`` and add ``rows``, in one step."""
-        return self._update(rows, label, keys)
+        return self._change(_UPDATE, rows, label, keys)
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Store ``rows`` in place of the stored rows with the same keys."""
-        return self._update(rows, label, keys=None)
+        return self._change(_UPDATE, rows, label)
 
-    def _update(self, rows: DataFrame, label: str | None, keys: DataFrame | None) -> DataFrame:
+    def _change(
+        self, kind: str, rows: DataFrame, label: str | None, keys: DataFrame | None = None
+    ) -> DataFrame:
         loads = current_loads(self.folder)
-        if not loads:
-            return self.overwrite(rows, label)
-        written = self._write(_UPDATE, rows, label, keys)
-        if sum(load.kind == _UPDATE for load in loads) + 1 >= UPDATES_BETWEEN_REWRITES:
-            self.overwrite(self.read())
-        return written
+        if len(loads) >= MOST_LOADS:
+            self._merge_newest(loads)
+        return self._write(kind if loads else FULL, rows, label, keys)
+
+    def _merge_newest(self, loads: Sequence[Load]) -> None:
+        sizes = [load.folder.size_in_bytes() for load in loads]
+        taken = next((n for n in range(2, len(loads)) if sizes[n] > 2 * sum(sizes[:n])), len(loads))
+        merged = loads[:taken]
+        keys = self._replaced_keys(merged)
+        kind = FULL if merged == loads else _APPEND if keys is None else _UPDATE
+        self._write(kind, self._rows_of(merged), keys=keys, since=merged[-1].since)
 
     def _write(
-        self, kind: str, rows: DataFrame, label: str | None, keys: DataFrame | None = None
+        self,
+        kind: str,
+        rows: DataFrame,
+        label: str | None = None,
+        keys: DataFrame | None = None,
+        since: int | None = None,
     ) -> DataFrame:
         def write(target: Folder) -> None:
-            stored = rows.to(self._fields)
-            if self.partition_by:
-                # Gathers each partition's rows, yet splits a large one over several tasks.
-                stored = stored.hint("rebalance", *self.partition_by)
+            stored = self._laid_out(rows.to(self._fields), lasting=kind == FULL or bool(since))
             stored.write.partitionBy(*self.partition_by).parquet(target.uri)
             if kind == _UPDATE:
                 updated = self._read_folder(target) if keys is None else keys
                 key_folder = self.folder / REPLACED_KEYS / target.name
                 updated.select(*self.key).write.parquet(key_folder.uri)
 
-        return self._read_folder(write_load(self.folder, kind, write, label))
+        return self._read_folder(write_load(self.folder, kind, write, label, since))
+
+    def _laid_out(self, rows: DataFrame, lasting: bool) -> DataFrame:
+        """Bring rows together that are read together, yet split a large key over several tasks."""
+        if self.partition_by:
+            return rows.hint("rebalance", *self.partition_by)
+        if self.clustered and lasting:
+            rows = rows.repartitionByRange(*self.key, F.xxhash64(*map(quoted, rows.columns)))
+        return rows.sortWithinPartitions(*self.key) if self.clustered else rows
+
+    def _rows_of(self, loads: Sequence[Load], among: KeySet | None = None) -> DataFrame:
+        if not loads:
+            return self.no_rows()
+        rows = self._read_loads(self.folder, loads, self._fields)
+        replaced = self._replaced_keys(loads)
+        if among:
+            rows = among.pick(rows)
+        if replaced is not None:
+            rows = lookup(rows, replaced.where(among.cover) if among else replaced, self.key)
+            rows = rows.where(f"updated_in IS NULL OR updated_in <= {LOAD_COLUMN}")
+        return rows.to(self._fields)
+
+    def _replaced_keys(self, loads: Sequence[Load]) -> DataFrame | None:
+        """Each key that one of the loads replaces, with the last that does as ``updated_in``."""
+        updates = [load for load in loads if load.kind == _UPDATE]
+        if not updates:
+            return None
+        key_fields = StructType([self._fields[name] for name in self.key])
+        keys = self._read_loads(self.folder / REPLACED_KEYS, updates, key_fields)
+        return keys.groupBy(*self.key).agg(F.max(LOAD_COLUMN).alias("updated_in"))
 
     @cached_property
     def _fields(self) -> StructType:

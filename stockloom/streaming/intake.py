@@ -13,6 +13,7 @@ from stockloom.operators.deliveries import (
     to_records,
     with_status,
 )
+from stockloom.operators.key_sets import KeySet
 from stockloom.plans.intake import FILE_KEY, quarantine_table
 from stockloom.sources.folders import Folder
 from stockloom.sources.inputs import Inputs
@@ -29,7 +30,10 @@ class FileIntake:
     """Every file seen so far, the rejected ones, and the records of the files in force."""
 
     def __init__(self, folder: Folder) -> None:
-        self.seen = StoredTable(folder / "seen_files", _SEEN_SCHEMA, FILE_KEY)
+        self.seen = StoredTable(folder / "seen_files", _SEEN_SCHEMA, FILE_KEY, clustered=True)
+        self.in_force = StoredTable(
+            folder / "files_in_force", _SEEN_SCHEMA, TAB_KEY, clustered=True
+        )
         self.quarantine = quarantine_table(folder)
         self.records = StoredTable(folder / "current_records", _RECORD_SCHEMA, TAB_KEY)
 
@@ -37,10 +41,11 @@ class FileIntake:
         """Check the files not seen before, and load those that are now their tab's newest."""
         with cached(with_status(self.seen.not_stored(distinct_files(deliveries)))) as files:
             self.quarantine.append(self.quarantine.not_stored(rejected(files)), label)
-            seen = self.seen.read()
-            in_force = files_in_force(seen.unionByName(files.select(*seen.columns)))
+            held = self.in_force.read(KeySet.of(files))
+            in_force = files_in_force(held.unionByName(files.select(*held.columns)))
             with cached(files.join(in_force, "file_id", "left_semi")) as newest:
                 self.records.replace(newest, to_records(newest), label)
+                self.in_force.upsert(newest, label)
             self.seen.append(files, label)
 
     def summary(self) -> DataFrame:

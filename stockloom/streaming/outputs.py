@@ -5,12 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockloom.layout import SKU_KEY, SNAPSHOT_KEY
+from stockloom.layout import FEED_KEY, SKU_KEY, SNAPSHOT_KEY
 from stockloom.operators.catalog import catalog_lines, to_variants
+from stockloom.operators.groups import last_per
 from stockloom.operators.joins import lookup, of_feeds
+from stockloom.operators.key_sets import KeySet
 from stockloom.operators.matching import reconcile
 from stockloom.operators.reports import to_export, to_missing_report
-from stockloom.operators.requests import distinct_requests
+from stockloom.operators.requests import WRITE_ORDER, distinct_requests
 from stockloom.operators.reshape import to_long_stock
 from stockloom.plans.export import reconcile_sheets
 from stockloom.plans.refresh import Refresher
@@ -30,25 +32,31 @@ from stockloom.streaming.runner import (
 
 
 def refresh_on_request(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    pace: Pace = CATCH_UP,
+    publish: bool = False,
 ) -> DataFrame:
     """Serve refresh requests as they stream in; return what each feed has been served.
 
     The requests of a feed in one micro-batch share a refresh, which reads the stock sheet and the
-    catalog afresh. They are acknowledged once both outputs are stored.
+    catalog afresh. They are acknowledged once both outputs are stored. The feeds' CSV documents are
+    replaced too if the folder holds any, or with ``publish``.
     """
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, output_dir)
-    refresher = Refresher(inputs, folder)
+    refresher = Refresher(inputs, folder, publish=publish)
 
     def serve(writes: DataFrame, label: str) -> None:
-        with cached(refresher.acknowledged.not_stored(distinct_requests(writes))) as requests:
+        with cached(refresher.flags.table.not_stored(distinct_requests(writes))) as requests:
             if not requests.isEmpty():
-                with cached(requests.select("feed_id").distinct()) as feeds:
+                with cached(last_per(requests, FEED_KEY, WRITE_ORDER)) as feeds:
                     refresher.refresh(feeds, label)
-                refresher.acknowledged.append(requests)
+                refresher.flags.clear(requests, refresher.clock())
 
     run_stream(read_stream(inputs, "refresh_requests", pace), serve, folder, "refresh", pace)
-    acknowledged = refresher.acknowledged.read()
+    acknowledged = refresher.flags.table.read()
     served = acknowledged.groupBy("feed_id").agg(
         F.expr("count(*) AS requests_served"),
         F.expr("max_by(request_id, (set_at, request_id)) AS last_request_id"),
@@ -72,15 +80,16 @@ def stream_current_export(
     """
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, output_dir)
     stream = read_stock_lines(inputs, pace, sizes).drop("received_at")
-    sheets = StoredTable(folder / "current_sheets", stream.schema)
+    sheets = StoredTable(folder / "current_sheets", stream.schema, clustered=True)
     export = StoredTable(folder / "current_export", f"{EXPORT_SCHEMA}, counted_at timestamp_ntz")
 
     def update(lines: DataFrame, _: str) -> None:
-        stored = sheets.read()
+        feeds = KeySet.of(lines)
+        stored, catalog = sheets.read(feeds), inputs.shop_catalog().where(feeds.cover)
         with cached(_advancing_sheets(lines, stored)) as current:
             merged = lookup(lines.unionByName(stored), current, SNAPSHOT_KEY, "left_semi")
             sheet = sheets.replace(current, merged.distinct())
-            variants = to_variants(catalog_lines(of_feeds(inputs.shop_catalog(), current)))
+            variants = to_variants(catalog_lines(of_feeds(catalog, current)))
             reconciled = reconcile(to_long_stock(sheet), variants, sheet_key=SNAPSHOT_KEY)
             export.replace(current, to_export(reconciled, SNAPSHOT_KEY))
 
@@ -99,10 +108,9 @@ def stream_catalog_upsert(
         report.overwrite(to_missing_report(reconcile_sheets(inputs.stock_sheet(), catalog.lines())))
 
     def update(edits: DataFrame, _: str) -> None:
-        catalog.merge(edits)
-        with cached(edits.select("feed_id").distinct()) as feeds:
-            sheet, lines = of_feeds(inputs.stock_sheet(), feeds), of_feeds(catalog.lines(), feeds)
-            report.replace(feeds, to_missing_report(reconcile_sheets(sheet, lines)))
+        feeds = catalog.merge(edits)
+        reconciled = reconcile_sheets(feeds.pick(inputs.stock_sheet()), catalog.lines(feeds))
+        report.replace(edits.select("feed_id").distinct(), to_missing_report(reconciled))
 
     run_stream(read_stream(inputs, "catalog_edits", pace), update, folder, "catalog_edits", pace)
     return report.read()

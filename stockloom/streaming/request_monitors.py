@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockloom.functions.times import arrived_late, local_time
+from stockloom.functions.times import local_time
 from stockloom.operators.requests import (
     PAUSE_BETWEEN_RUNS,
     RUN_TIMEOUT,
@@ -15,18 +15,14 @@ from stockloom.operators.requests import (
     to_bursts,
     without_answered,
 )
+from stockloom.sources.flags import StoredFlags
 from stockloom.sources.folders import Folder
 from stockloom.sources.inputs import SCHEMAS, Inputs
+from stockloom.sources.loads import one_commit
 from stockloom.sources.scratch import cached, output_folder
 from stockloom.sources.stored_table import StoredTable
-from stockloom.streaming.runner import (
-    CATCH_UP,
-    Pace,
-    first_deliveries,
-    latest_time,
-    read_stream,
-    run_stream,
-)
+from stockloom.streaming.closing import Closing
+from stockloom.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
 
 # A write to a flag is late if it arrives more than this after it was made.
 ALLOWED_DELAY = timedelta(hours=1)
@@ -75,8 +71,9 @@ def stream_unanswered_requests(
 ) -> DataFrame:
     """Raise an alert for each request that is not cleared in time, the sign of a stalled job.
 
-    Requests whose clearing may still arrive count as unanswered only with ``end_of_input``, or in
-    a run without an ``output_dir``, which cannot be resumed.
+    A refresh in the same ``output_dir`` clears a request too. An alert is stored once no clearing
+    can arrive on time any more, or with ``end_of_input``. The result always includes the requests
+    that are still open.
     """
     folder = output_folder(spark, output_dir)
     alerts = StoredTable(folder / "unanswered_requests", _ALERT_SCHEMA)
@@ -85,20 +82,32 @@ def stream_unanswered_requests(
 
     def update(writes: DataFrame, horizon: Column, label: str) -> None:
         known = writes.unionByName(undecided.read())
-        clearings = known.where(is_clearing())
-        with cached(without_answered(known.where(is_request()), clearings, PATIENCE)) as waiting:
+        with cached(_unanswered(known, StoredFlags(folder))) as waiting:
             overdue = waiting.where(deadline < horizon)
             alerts.append(overdue.withColumn("deadline_at", deadline), label)
             # A recent clearing may still answer a request that is on its way.
-            recent = clearings.where(F.col("set_at") >= horizon)
+            recent = known.where(is_clearing() & (F.col("set_at") >= horizon))
             undecided.overwrite(waiting.where(deadline >= horizon).unionByName(recent), label)
 
     _watch_flags(Inputs(spark, data_dir), update, folder, "unanswered_requests", pace)
-    if end_of_input or output_dir is None:
-        waiting = undecided.read().where(is_request())
-        alerts.append(waiting.withColumn("deadline_at", deadline), f"end-{undecided.version()}")
-        undecided.overwrite(undecided.no_rows())
-    return alerts.read()
+    still_open = _unanswered(undecided.read(), StoredFlags(folder))
+    tail = still_open.select("request_id", "feed_id", "set_at", deadline.alias("deadline_at"))
+    result = alerts.read().unionByName(tail)
+    if end_of_input:
+        with one_commit(folder):
+            alerts.append(tail)
+            undecided.overwrite(undecided.no_rows())
+    return result
+
+
+def _unanswered(writes: DataFrame, flags: StoredFlags) -> DataFrame:
+    """The requests among ``writes`` that neither another of them nor a refresh clears in time."""
+    requests = writes.where(is_request())
+    clearings = writes.where(is_clearing()).select("feed_id", "set_at")
+    if flags.table.exists() and (earliest := requests.agg(F.min("set_at")).first()[0]):
+        served = flags.table.read().where(F.col("cleared_at") >= local_time(earliest))
+        clearings = clearings.union(served.select("feed_id", "cleared_at"))
+    return without_answered(requests, clearings, PATIENCE)
 
 
 def _watch_flags(
@@ -108,18 +117,23 @@ def _watch_flags(
     name: str,
     pace: Pace,
 ) -> None:
-    """Set late writes aside and give ``update`` the others.
+    """Give ``update`` each write that counts, once, and set aside those that come too late.
 
-    It also gets the *horizon*: no write made before that can still arrive on time.
+    It also gets the *horizon*: no write made before that can still arrive on time. Ids are
+    remembered only back to there.
     """
-    late_writes = StoredTable(folder / f"{name}_late_writes", _WRITE_SCHEMA)
-    late = arrived_late("set_at", ALLOWED_DELAY)
-
-    def split(batch: DataFrame, label: str) -> None:
-        with cached(batch) as writes:
-            if now := latest_time(writes, "received_at"):
-                late_writes.append(writes.where(late), label)
-                update(writes.where(~late), local_time(now - ALLOWED_DELAY), label)
-
     stream = read_stream(inputs, "refresh_requests", pace)
-    run_stream(first_deliveries(stream, "request_id", ALLOWED_DELAY), split, folder, name, pace)
+    aside = folder / f"{name}_late_writes"
+    closing = Closing(aside, stream.schema, "request_id", "set_at", ALLOWED_DELAY)
+    recent = StoredTable(folder / f"{name}_recent_writes", _WRITE_SCHEMA)
+
+    def handle(batch: DataFrame, label: str) -> None:
+        admitted, horizon = closing.admit(batch, label)
+        known = recent.read()
+        with cached(admitted.distinct().join(known, "request_id", "left_anti")) as writes:
+            update(writes, local_time(horizon), label)
+            is_recent = F.col("set_at") >= local_time(horizon)
+            recent.overwrite(known.unionByName(writes).where(is_recent), label)
+        closing.advance(horizon, label)
+
+    run_stream(stream, handle, folder, name, pace)

@@ -2,14 +2,13 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockloom.functions.text import quoted
-from stockloom.functions.times import as_instant
-from stockloom.session import changed_settings
+from stockloom.session import STATE_SETTINGS, changed_settings
 from stockloom.sources.folders import Folder
 from stockloom.sources.inputs import SCHEMAS, Inputs
 
@@ -52,21 +51,6 @@ def read_stock_lines(inputs: Inputs, pace: Pace, sizes: Sequence[str]) -> DataFr
     return read_stream(inputs, "stock_history", pace, f"{line}, {cells}")
 
 
-def first_deliveries(stream: DataFrame, id_column: str, slack: timedelta) -> DataFrame:
-    """Drop repeated deliveries from a stream that arrives in order of ``received_at``.
-
-    Copies share their ``received_at``, so ids are remembered for ``slack`` only: a copy that comes
-    later than that is behind the watermark. The watermark follows arrival and not the sender's
-    time, which a wrong clock could push into the future.
-    """
-    return (
-        stream.withColumn("arrival", as_instant("received_at"))
-        .withWatermark("arrival", f"{slack.total_seconds():.0f} seconds")
-        .dropDuplicates([id_column, "arrival"])
-        .drop("arrival")
-    )
-
-
 def latest_time(rows: DataFrame, column: str) -> datetime | None:
     """The latest time in a column, or ``None`` if there are no rows."""
     return rows.agg(F.max(column)).first()[0]
@@ -80,7 +64,10 @@ def run_stream(
     pace: Pace,
     output_mode: str = "append",
 ) -> None:
-    """Call ``handle`` with each micro-batch and a label that stays the same if it is replayed."""
+    """Call ``handle`` with each micro-batch and a label that stays the same if it is replayed.
+
+    State is kept in RocksDB unless the session has chosen a store.
+    """
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
@@ -99,4 +86,8 @@ def run_stream(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{pace.poll_seconds} seconds")
-    writer.start().awaitTermination()
+    spark = stream.sparkSession
+    unset = {key: value for key, value in STATE_SETTINGS.items() if not spark.conf.get(key, None)}
+    with changed_settings(spark, unset):
+        query = writer.start()
+    query.awaitTermination()

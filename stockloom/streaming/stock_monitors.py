@@ -13,11 +13,14 @@ from stockloom.layout import PARENT_KEY
 from stockloom.operators.catalog import catalog_lines, listed_parents, to_variants
 from stockloom.operators.groups import last_per
 from stockloom.operators.joins import lookup, with_wholesaler
+from stockloom.operators.key_sets import KeySet
 from stockloom.operators.reshape import with_line_sums, with_style
 from stockloom.sources.folders import Folder
 from stockloom.sources.inputs import Inputs, spread
+from stockloom.sources.loads import one_commit
 from stockloom.sources.scratch import cached, output_folder
 from stockloom.sources.stored_table import StoredTable
+from stockloom.streaming.closing import Closing
 from stockloom.streaming.runner import (
     CATCH_UP,
     DEFAULT_SIZES,
@@ -52,14 +55,14 @@ def stream_unknown_products(
 ) -> DataFrame:
     """Keep one alert for each product that shows up in stock although the catalog lacks it."""
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, output_dir)
-    alerts = StoredTable(folder / "unknown_products", _UNKNOWN_SCHEMA, PARENT_KEY)
-    counted = StoredTable(folder / "counted_sightings", "row_ord long", ["row_ord"])
+    alerts = StoredTable(folder / "unknown_products", _UNKNOWN_SCHEMA, PARENT_KEY, clustered=True)
+    counted = StoredTable(folder / "counted_sightings", "row_ord long", ["row_ord"], clustered=True)
     with cached(listed_parents(to_variants(catalog_lines(inputs.shop_catalog())))) as known:
 
         def update(lines: DataFrame, label: str) -> None:
             unknown = lookup(_products_in_stock(lines), known, PARENT_KEY, "left_anti").distinct()
             with cached(counted.not_stored(unknown)) as sightings:
-                alerts.upsert(_add_sightings(alerts.read(), sightings), label)
+                alerts.upsert(_add_sightings(alerts.read(KeySet.of(sightings)), sightings), label)
                 counted.append(sightings, label)
 
         run_stream(read_stock_lines(inputs, pace, sizes), update, folder, "unknown_products", pace)
@@ -102,45 +105,36 @@ class SelloutMonitor:
     def __init__(self, folder: Folder) -> None:
         state = f"{_OBSERVATION_SCHEMA}, state string"
         self.alerts = StoredTable(folder / "sellout_alerts", f"{state}, previous_at timestamp_ntz")
-        self.states = StoredTable(folder / "style_states", state, _STYLE_KEY)
+        self.states = StoredTable(folder / "style_states", state, _STYLE_KEY, clustered=True)
         self.open = StoredTable(
             folder / "open_observations",
             f"{_OBSERVATION_SCHEMA}, in_stock boolean, unreadable boolean",
         )
-        self.progress = StoredTable(folder / "sellout_progress", "closed_before timestamp_ntz")
 
-    def observe(self, lines: DataFrame, horizon: datetime, label: str) -> None:
-        """Add lines to the open observations, and close those counted before ``horizon``.
-
-        A line of a closed observation can only be a repeated delivery, and is passed over.
-        """
-        closed_before = latest_time(self.progress.read(), "closed_before") or datetime.min
-        horizon = max(horizon, closed_before)
+    def observe(self, lines: DataFrame, horizon: datetime, label: str | None = None) -> None:
+        """Add lines to the open observations, and close those counted before ``horizon``."""
         settled = F.col("counted_at") < local_time(horizon)
         merged = (
             self.open.read()
-            .unionByName(lines.where(F.col("counted_at") >= local_time(closed_before)))
+            .unionByName(lines)
             .groupBy(*_STYLE_KEY, "counted_at")
             .agg(F.expr("any(in_stock) AS in_stock"), F.expr("any(unreadable) AS unreadable"))
         )
         with cached(merged) as observations:
-            states = observations.where(settled & F.expr("in_stock OR NOT unreadable")).selectExpr(
-                *_STYLE_KEY, "counted_at", "if(in_stock, 'in_stock', 'sold_out') AS state"
-            )
+            states = _to_states(observations.where(settled))
             self.alerts.append(self._changes(states), label)
             self.states.upsert(last_per(states, _STYLE_KEY, ["counted_at"]), label)
             self.open.overwrite(observations.where(~settled), label)
-        one_row = lines.sparkSession.range(1, numPartitions=1)
-        self.progress.overwrite(one_row.withColumn("closed_before", local_time(horizon)), label)
 
-    def settle_all(self) -> None:
-        """Close the open observations, as no more lines will come."""
-        if newest := latest_time(self.open.read(), "counted_at"):
-            label = f"end-{self.open.version()}"
-            self.observe(self.open.no_rows(), newest + timedelta.resolution, label)
+    def all_alerts(self) -> DataFrame:
+        """The stored alerts, and those that the open observations raise if no more lines come."""
+        stored = self.alerts.read()
+        return stored.unionByName(
+            self._changes(_to_states(self.open.read())).select(*stored.columns)
+        )
 
     def _changes(self, states: DataFrame) -> DataFrame:
-        last = self.states.read().join(states, list(_STYLE_KEY), "left_semi")
+        last = self.states.read(KeySet.of(states)).join(states, list(_STYLE_KEY), "left_semi")
         # A style has one row per sheet here, however many lines it stands on.
         along_style = "OVER (PARTITION BY feed_id, style ORDER BY counted_at)"
         steps = states.unionByName(last).selectExpr(
@@ -151,6 +145,12 @@ class SelloutMonitor:
         return steps.where("state != previous_state")
 
 
+def _to_states(observations: DataFrame) -> DataFrame:
+    return observations.where("in_stock OR NOT unreadable").selectExpr(
+        *_STYLE_KEY, "counted_at", "if(in_stock, 'in_stock', 'sold_out') AS state"
+    )
+
+
 def stream_sellout_alerts(
     spark: SparkSession,
     data_dir: str,
@@ -162,30 +162,29 @@ def stream_sellout_alerts(
 ) -> DataFrame:
     """Raise an alert when a whole style sells out or comes back.
 
-    Lines must land in order of ``received_at``; late ones are set aside as ``late_lines``. The
-    last day's sheets are closed only with ``end_of_input``, or in a run without an ``output_dir``,
-    which cannot be resumed.
+    Lines must land in order of ``received_at``; others, and late ones, are set aside as
+    ``late_lines``. An alert is stored once no line of its sheet can arrive on time any more, or
+    with ``end_of_input``. The result always includes the alerts of the sheets that are still open.
     """
     folder = output_folder(spark, output_dir)
     stream = read_stock_lines(Inputs(spark, data_dir), pace, sizes)
     monitor = SelloutMonitor(folder)
-    late_lines = StoredTable(folder / "late_lines", stream.schema, ["row_ord"])
-
-    def update(lines: DataFrame, label: str) -> None:
-        now = latest_time(lines, "received_at")
-        if now is None:
-            return
-        late = arrived_late("counted_at", ALLOWED_DELAY)
-        late_lines.append(late_lines.not_stored(lines.where(late).distinct()), label)
-        evidence = with_style(with_line_sums(spread(lines).where(~late))).selectExpr(
+    closing = Closing(folder / "late_lines", stream.schema, "row_ord", "counted_at", ALLOWED_DELAY)
+
+    def update(batch: DataFrame, label: str) -> None:
+        lines, horizon = closing.admit(batch, label)
+        evidence = with_style(with_line_sums(spread(lines))).selectExpr(
             *_STYLE_KEY, "counted_at", "units > 0 AS in_stock", "unreadable_cells > 0 AS unreadable"
         )
-        monitor.observe(evidence, now - ALLOWED_DELAY, label)
+        monitor.observe(evidence, horizon, label)
+        closing.advance(horizon, label)
 
     run_stream(stream, update, folder, "sellout_alerts", pace)
-    if end_of_input or output_dir is None:
-        monitor.settle_all()
-    return monitor.alerts.read()
+    if end_of_input and (newest := latest_time(monitor.open.read(), "counted_at")):
+        with one_commit(folder):
+            monitor.observe(monitor.open.no_rows(), newest + timedelta.resolution)
+            closing.advance(newest + timedelta.resolution)
+    return monitor.all_alerts()
 
 
 def stream_daily_intake(

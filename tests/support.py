@@ -158,7 +158,7 @@ def stopped_before_completing(table):
     create_marker = Folder.create_marker
 
     def fail_for_table(folder, name):
-        if f"/{table}/" in folder.uri:
+        if f"/{table}/" in f"{folder.uri}/":
             raise OSError("stopped by the test")
         create_marker(folder, name)
 
