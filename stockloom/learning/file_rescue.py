@@ -1,6 +1,6 @@
 """Rescue delivered files that were rejected for their header."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockloom.functions.csv_text import (
@@ -11,7 +11,7 @@ from stockloom.functions.csv_text import (
     split_records,
     without_byte_order_mark,
 )
-from stockloom.layout import ONE_SIZE_HEADER, TOTAL_HEADER
+from stockloom.layout import CATALOG_HEADERS, ONE_SIZE_HEADER, STOCK_HEADERS, TOTAL_HEADER
 from stockloom.learning.column_roles import (
     CATALOG_ROLES,
     STOCK_ROLES,
@@ -19,68 +19,82 @@ from stockloom.learning.column_roles import (
     profile_columns,
     with_roles,
 )
-from stockloom.operators.deliveries import ACCEPTED, accepted, distinct_files, rejected, with_status
-from stockloom.plans.intake import FILE_KEY
-from stockloom.sources.inputs import SCHEMAS, Inputs
+from stockloom.operators.deliveries import (
+    ACCEPTED,
+    accepted,
+    distinct_files,
+    rejected,
+    to_records,
+    with_status,
+)
+from stockloom.plans.intake import rescued_table
+from stockloom.sources.inputs import Inputs
 from stockloom.sources.scratch import cached, materialize, output_folder
-from stockloom.sources.stored_table import StoredTable
 
 DELIMITERS = (",", ";", "\t", "|")
+UNCERTAIN = "uncertain"
+
+_KNOWN_TITLES = [title.upper() for title in (STOCK_HEADERS | CATALOG_HEADERS).values()]
 
 
 def infer_sheet_layout(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, seed: int = 1
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    min_confidence: float = 0.7,
+    seed: int = 1,
 ) -> DataFrame:
     """Work out the layout of each file rejected for its header, and store it repaired.
 
-    The result names the file's delimiter, the banner records above its header, where its columns
-    stand (from 1) and the header it should have. ``status`` is that of the repaired file under the
-    usual checks; those that pass are stored as ``rescued_files``, under their original ids.
+    The result names the file's delimiter, the banner records at its top, whether it has a header at
+    all, where its columns stand (from 1) and the header it should have. A first record that is no
+    header stays in as data. Sizes cannot be named then, and the file remains a ``bad_header``.
+
+    ``status`` is that of the repaired file under the usual checks, or ``uncertain`` if it passes on
+    guesses below ``min_confidence``. Those that are ``ok`` are stored as ``rescued_files``.
     """
     deliveries = Inputs(spark, data_dir).table("tab_files")
     with cached(with_status(distinct_files(deliveries))) as delivered:
-        files = materialize(_with_shape(delivered)).where("delimiter IS NOT NULL")
-    columns = materialize(_named_columns(files))
+        to_rescue = materialize(_with_shape(delivered)).where("delimiter IS NOT NULL")
+        columns = materialize(_named_columns(to_records(accepted(delivered)), to_rescue))
     if accepted(columns).isEmpty():
         guessed = rejected(columns).selectExpr("*", "'other' AS role", "0D AS confidence")
     else:
         guessed = with_roles(fit_roles(accepted(columns), seed), rejected(columns))
 
-    to_rescue = rejected(files).drop("status", "record_count", "header")
-    laid_out = to_rescue.join(_layouts(guessed), "file_id", "left")
-    repaired = laid_out.withColumn("csv_text", _rewritten()).drop("body", "kept_columns")
-    checked = materialize(with_status(repaired))
-    folder = output_folder(spark, output_dir) / "rescued_files"
-    StoredTable(folder, SCHEMAS["tab_files"], FILE_KEY).overwrite(accepted(checked))
+    laid_out = to_rescue.drop("status", "record_count").join(_layouts(guessed), "file_id", "left")
+    repaired = laid_out.withColumn("csv_text", _rewritten()).drop("kept_columns")
+    doubted = f"if(status = '{ACCEPTED}' AND confidence < {min_confidence}, '{UNCERTAIN}', status)"
+    checked = materialize(with_status(repaired).withColumn("status", F.expr(doubted)))
+    rescued_table(output_folder(spark, output_dir)).overwrite(accepted(checked))
     return checked.drop("received_at", "csv_text")
 
 
 def _with_shape(files: DataFrame) -> DataFrame:
-    """The files worth reading, cut into ``header`` and ``body`` at their likeliest ``delimiter``.
+    """The files worth rescuing, with their likeliest ``delimiter`` and their ``banner_records``.
 
     That is the one giving the most cells among those under which the quoting is sound. A file with
     quotes and semicolons counts as broken CSV at first, and is taken up here for that reason.
     """
     merits = [_merit(delimiter) for delimiter in DELIMITERS]
     best = F.array_position(F.array(*merits), F.greatest(*merits)).cast("int")
-    is_accepted = F.col("status") == ACCEPTED
-    delimiter = F.when(is_accepted, ",").otherwise(F.get(F.lit(list(DELIMITERS)), best - 1))
     # A banner fills one cell only.
-    first_full = "array_position(transform(table, row -> size(array_remove(row, '')) > 1), true)"
+    is_full = F.transform("records", lambda record: F.size(F.array_remove(_cells(record), "")) > 1)
+    banners = F.greatest(F.array_position(is_full, True) - 1, F.lit(0)).cast("int")
     return (
-        files.where(F.col("status").isin(ACCEPTED, "bad_header", "bad_csv"))
-        .withColumn("records", split_records(without_byte_order_mark("csv_text")))
-        .withColumn("delimiter", delimiter)
-        .withColumn("table", F.transform("records", _cells))
-        .selectExpr("*", f"int(greatest({first_full} - 1, 0)) AS banner_records")
-        .selectExpr(
-            "* EXCEPT (csv_text, records, table)",
-            "table[banner_records] AS header",
-            "slice(table, banner_records + 2, size(table)) AS body",
-        )
+        files.where(F.col("status").isin("bad_header", "bad_csv"))
+        .withColumn("records", _records())
+        .withColumn("delimiter", F.get(F.lit(list(DELIMITERS)), best - 1))
+        .withColumn("banner_records", banners)
+        .drop("records")
     )
 
 
+def _records() -> Column:
+    return split_records(without_byte_order_mark("csv_text"))
+
+
 def _merit(delimiter: str) -> Column:
     sound = F.forall("records", lambda record: is_well_formed(record, delimiter))
     cells = F.aggregate("records", F.lit(0), lambda n, record: n + count_cells(record, delimiter))
@@ -92,22 +106,51 @@ def _cells(record: Column) -> Column:
     return F.coalesce(*splits)
 
 
-def _named_columns(files: DataFrame) -> DataFrame:
-    """Profiled columns with the header they were ``given``, but for columns pasted twice."""
-    records = files.selectExpr("file_id", "tab_name", "explode(body) AS cells")
+def _named_columns(good_records: DataFrame, to_rescue: DataFrame) -> DataFrame:
+    """Profiled columns with the first cell, ``given``, above them, but for columns pasted twice."""
+    doubtful = (
+        to_rescue.withColumn("header", _cells(F.get(_records(), "banner_records")))
+        .select("*", F.posexplode(_records()).alias("index", "record"))
+        .withColumns(
+            {"row_ord": F.expr("index - banner_records"), "cells": _cells(F.col("record"))}
+        )
+        .where("row_ord > 0")
+    )
+    good = good_records.withColumn("status", F.lit(ACCEPTED))
+    records = materialize(good.unionByName(doubtful.select(*good.columns)))
+    headers = records.where("row_ord = 1").select("file_id", "status", "header")
     return (
-        profile_columns(records)
-        .join(files.select("file_id", "status", "header"), "file_id")
+        profile_columns(records.select("file_id", "tab_name", "cells"))
+        .join(headers, "file_id")
         .selectExpr("*", "get(header, column_no - 1) AS given")
         .where("NOT (repeats_previous AND given <=> get(header, column_no - 2))")
     )
 
 
+def _without_false_header(columns: DataFrame) -> DataFrame:
+    """Add ``has_header``, and forget the first record as a source of names where it is data.
+
+    A header holds a known title, words above both the one-size and the total column, or a word
+    without digits above SKUs that all have some.
+    """
+    given, role = F.trim("given"), F.col("role")
+    is_word = given.rlike(r"\A\p{L}[\p{L}\d]")
+    signs = (
+        F.when(F.upper(given).isin(_KNOWN_TITLES), 2)
+        .when((role == "sku") & (F.col("has_digit") == 1) & is_word & ~given.rlike(r"\d"), 2)
+        .when(role.isin("one_size", "total") & is_word, 1)
+        .otherwise(0)
+    )
+    judged = columns.withColumn("has_header", F.sum(signs).over(Window.partitionBy("file_id")) >= 2)
+    return judged.withColumn("given", F.when(F.col("has_header"), F.col("given")))
+
+
 def _layouts(columns: DataFrame) -> DataFrame:
     """One row per file: where its columns stand, and the ``new_header`` of ``kept_columns``."""
-    named = _with_proposed_header(columns).where("proposed IS NOT NULL")
+    named = _with_proposed_header(_without_false_header(columns)).where("proposed IS NOT NULL")
     place = "decode(role, 'style', 0, 'one_size', 1, 'total', 3, 2)"
     layouts = named.groupBy("file_id").agg(
+        F.expr("any(has_header) AS has_header"),
         *(
             F.expr(f"min(column_no) FILTER (WHERE role = '{role}') AS {role}_column")
             for role in (*STOCK_ROLES, "sku")
@@ -159,4 +202,6 @@ def _rewritten() -> Column:
     def record(cells: Column) -> Column:
         return join_cells(F.transform("kept_columns", lambda number: F.get(cells, number - 1)))
 
-    return F.concat_ws("\n", join_cells("new_header"), F.transform("body", record))
+    skipped = F.col("banner_records") + F.col("has_header").cast("int")
+    body = F.transform(F.filter(_records(), lambda _, index: index >= skipped), _cells)
+    return F.concat_ws("\n", join_cells("new_header"), F.transform(body, record))
