@@ -16,13 +16,18 @@ from xxhash import xxh3_64_intdigest
 # Kinds of HTML elements.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _CONTAINERS = set("article center div main section td".split())
-_FURNITURE = set("aside audio button canvas dialog footer menu nav object select svg video".split())
-_FURNITURE |= {"header", "template"}
+_FURNITURE = set(
+    """aside audio button canvas dialog footer header menu nav object select svg template
+    video""".split()
+)
 _TEXT_BLOCKS = set(
     """address blockquote caption dd details dl dt fieldset figcaption figure form h1 h2 h3 h4 h5 h6
     hr legend li ol p pre summary table tbody tfoot th thead tr ul""".split()
 )
 _BLOCKS = _CONTAINERS | _TEXT_BLOCKS | {"aside", "dialog", "footer", "header", "menu", "nav"}
+_GROUPS = (_CONTAINERS - {"article", "main"}) | {"ol", "ul"}
+_NEVER_OPEN = _VOID | {"body", "head", "html"}
+_NAMED_BY_TOPIC = set("a h1 h2 h3 h4 h5 h6".split())
 _ENDED_BY_SIBLING = {
     "li": ("li",),
     "dd": ("dd", "dt"),
@@ -58,6 +63,9 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _SERIAL_NUMBER = re.compile(r"\d{3,}")
 _DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
+# A group of at least so many links, with no more than a separator for each, is a menu.
+_MENU_LINKS = 3
+
 # The share of a container's score that the container around it gets, unless that is an article.
 _INHERITED = 0.8
 
@@ -78,17 +86,24 @@ class _Element:
     is_suspect: bool = False
     holds_main: bool = False
     holds_title: bool = False
+    links: int = 0
     plain_children: int = 0
     worth: float = 0.0
     score: float = 0.0
 
+    def is_unwanted(self, worth: int, worth_of_page: int) -> bool:
+        """Whether this is furniture. A mere suspect is spared if it wraps the article."""
+        if self.is_furniture or self.links >= max(_MENU_LINKS, worth):
+            return True
+        is_wrapper = self.holds_main or (self.holds_title and 2 * worth > worth_of_page)
+        return self.is_suspect and not is_wrapper
+
 
 class Outline:
     """A page's text outside its furniture, such as menus and adverts, and its containers.
 
     A container's *path* is a hash of the tags and classes of the containers that lead to it,
-    without what differs from page to page, so that the same place in one template has the same
-    path.
+    without what differs from page to page, so that one place in a template has one path.
     """
 
     def __init__(self, page: str) -> None:
@@ -97,7 +112,7 @@ class Outline:
         self._open = [_Element("", None, 0)]
         self._open_tags = Counter()
         self._containers = self._open[:]
-        self._unwanted: list[_Element] = []
+        self._doubtful: list[_Element] = []
         self._read(page)
         self._blank_furniture()
 
@@ -141,17 +156,18 @@ class Outline:
             self._end("a")
         elif tag == "br":
             self._add_text(" ")
-        if tag in _VOID or tag in ("html", "head", "body") or (
-            tag == "svg" and attributes[-1:] == "/"
-        ):
-            return
-        element = _Element(tag, self._enclosing_container(), len(self._pieces))
-        names, is_hidden = _describe(attributes) if attributes and tag != "a" else ([], False)
+        if tag not in _NEVER_OPEN and not (tag == "svg" and attributes.endswith("/")):
+            self._open_element(tag, attributes)
+
+    def _open_element(self, tag: str, attributes: str) -> None:
+        element = _Element(tag, self._enclosing_container(), len(self._pieces), links=tag == "a")
+        is_described = attributes and tag not in _NAMED_BY_TOPIC and not self._open_tags["pre"]
+        names, is_hidden = _describe(attributes) if is_described else ([], False)
         element.is_furniture = is_hidden or tag in _FURNITURE
         element.is_suspect = tag == "form" or _names_furniture(names)
         element.holds_main, element.holds_title = tag == "main", tag == "h1"
-        if element.is_furniture or element.is_suspect:
-            self._unwanted.append(element)
+        if element.is_furniture or element.is_suspect or tag in _GROUPS:
+            self._doubtful.append(element)
         if tag in _CONTAINERS:
             element.path = _path(element, names)
             self._containers.append(element)
@@ -174,17 +190,15 @@ class Outline:
         element.stop = len(self._pieces)
         self._open_tags[element.tag] -= 1
         if self._open:
+            self._open[-1].links += element.links
             self._open[-1].holds_main |= element.holds_main
             self._open[-1].holds_title |= element.holds_title
         return element
 
     def _blank_furniture(self) -> None:
-        """Drop unwanted elements, but not a mere suspect that is wrapped around the article."""
         sums, done = self._running_worth(), 0
-        for element in self._unwanted:
-            holds_most = 2 * (sums[element.stop] - sums[element.first]) > sums[-1]
-            is_wrapper = element.holds_main or (element.holds_title and holds_most)
-            if element.is_furniture or not is_wrapper:
+        for element in self._doubtful:
+            if element.is_unwanted(sums[element.stop] - sums[element.first], sums[-1]):
                 for at in range(max(done, element.first), element.stop):
                     self._pieces[at], self._worths[at] = self._pieces[at] and "", 0
                 done = max(done, element.stop)

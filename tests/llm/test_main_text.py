@@ -49,6 +49,13 @@ CASES = {
         "a\n\nb\n\nc\n\nd\n\ne\n\nf",
     ),
     "only furniture": (f"<nav>{FILLER}</nav><div class=ad>{FILLER}</div>", ""),
+    "a nameless menu": (
+        "<div><a>1</a> | <a>2</a> | <a>3</a></div><ul><li><a>kept</ul>x", "kept\n\nx"
+    ),
+    "names that are topics": (
+        "<h2 id=related-work>Related work</h2><pre><span class=comment># code</span></pre>",
+        "Related work\n\n# code",
+    ),
     "no markup": ("just text", "just text"),
     "deep nesting": ("<div>" * 50_000 + "x", "x"),
     "never closed": ("a" + "<p x='" * 50_001, "a"),
