@@ -7,6 +7,7 @@ Benchmark items are searched last, in the very text that is then encoded.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockloom.cli import build_parser, run_command
 from stockloom.llm.common.tables import read_spread, read_table
 from stockloom.llm.decontamination import drop_contaminated
 from stockloom.llm.passages import drop_repeated_passages
@@ -59,3 +60,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    run_command(build_parser("corpus_pipeline.py", __doc__, {"run": run}))
