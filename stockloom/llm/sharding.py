@@ -37,9 +37,8 @@ def assign_shards(
 
     The shards' row counts are at most one apart, and the slots of each count up from 0. Equal texts
     are linked, as are the documents that the two id columns of ``links`` name; unknown and null ids
-    there are ignored. Every iteration lowers the number of links between shards, until no
-    admissible move would. A group that outgrows a shard fills one and leaves the rest where they
-    are.
+    there are ignored. Every move lowers the number of links between shards. A group that outgrows
+    a shard fills one, and its other members stay where they were dealt.
 
     A null text counts as empty. Repeated rows and rows without an id get slots of their own. The
     result does not depend on how the input is partitioned. Other columns are ignored.
@@ -110,6 +109,11 @@ def _without_rings(demand: Lanes) -> Lanes:
     return waiting
 
 
+def _in_turn(rows: DataFrame, groups: list[str], order: list[Column | str], name: str) -> DataFrame:
+    """Number the rows of each group from 0. A large group is spread over many tasks."""
+    return scan_groups(rows, groups, order, **{name: count_before(F.lit(True))})
+
+
 def _numbered(documents: DataFrame) -> DataFrame:
     """Reduce each text to a few numbers, and number the rows from 0 in a scrambled order."""
     measures = texts_of(documents).selectExpr(
@@ -120,9 +124,7 @@ def _numbered(documents: DataFrame) -> DataFrame:
         "monotonically_increasing_id() AS copy",
     )
     order = [F.xxhash64("doc_id", "wording"), "doc_id", "copy"]
-    return scan_groups(
-        materialize(measures), [], order, node=count_before(F.lit(True))
-    ).drop("copy")
+    return _in_turn(materialize(measures), [], order, "node").drop("copy")
 
 
 def _edges(nodes: DataFrame, links: DataFrame | None) -> DataFrame:
@@ -202,8 +204,7 @@ def _unopposed(wishes: DataFrame, edges: DataFrame, iteration: int) -> DataFrame
 def _within_quotas(movers: DataFrame, quotas: Lanes) -> DataFrame:
     """Admit the largest gains of each lane, and of equal gains those that join small groups."""
     order = [-F.col("gain"), "crowd", "node"]
-    ahead = count_before(F.lit(True))
-    queued = scan_groups(_in_lanes(movers, quotas), ["shard", "target"], order, ahead=ahead)
+    queued = _in_turn(_in_lanes(movers, quotas), ["shard", "target"], order, "ahead")
     return queued.where("ahead < quota")
 
 
@@ -215,9 +216,7 @@ def _moved(labels: DataFrame, moves: DataFrame) -> DataFrame:
 def _with_slots(nodes: DataFrame, labels: DataFrame, room: list[int]) -> DataFrame:
     """Fill each shard's room with unlinked documents, and put the linked ones behind them."""
     placed = nodes.join(labels.drop("degree"), "node", "left").fillna({"shard": _UNLINKED})
-    numbered = scan_groups(
-        materialize(placed), ["shard"], ["node"], place=count_before(F.lit(True))
-    )
+    numbered = _in_turn(materialize(placed), ["shard"], ["node"], "place")
     starts = list(accumulate(room, initial=0))
     place, is_filler = F.col("place"), F.col("shard") == _UNLINKED
     shard = F.when(is_filler, _range_of(place, starts, 0, len(room))).otherwise(F.col("shard"))
