@@ -23,9 +23,9 @@ from stockloom.sources.scratch import materialize
 
 THRESHOLD = 0.5
 
-# Weights before any example is seen, for the constant, the logarithm of the terms' weight, the
-# misspelled share of it, and the logarithm of the length. One plain term is then just toxic.
-PRIOR_WEIGHTS = (-3.0, 6.0, 0.0, 0.0)
+# Weights before any example is seen: a constant, then the logarithm of the terms' weight and that
+# of the length, each for all terms and for the misspelled ones. One plain term is then just toxic.
+PRIOR_WEIGHTS = (-3.0, 6.0, 0.0, 0.0, -1.0)
 
 _STEM_LENGTHS = (4, 5, 6)
 _MIN_DOCUMENTS = 3
@@ -54,7 +54,8 @@ class ToxicityModel:
             for texts in batches:
                 yield pa.array(_logistic(_features(finder, texts) @ self.weights))
 
-        return toxicity(text.cast("string"))
+        # Marked so that Spark neither repeats it for a filter nor moves it into fewer tasks.
+        return toxicity.asNondeterministic()(text.cast("string"))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -97,10 +98,8 @@ def learn_toxicity(
     def describe(batch: pa.RecordBatch) -> Iterator[list]:
         yield [batch["toxic"], _features(AbuseFinder(terms, seen_again), batch["text"]).tolist()]
 
-    described = sorted(
-        map_texts(examples, describe, "toxic boolean, features array<double>").collect()
-    )
-    is_toxic, features = map(np.array, zip(*described, strict=True))
+    described = map_texts(examples, describe, "toxic boolean, features array<double>")
+    is_toxic, features = map(np.array, zip(*sorted(described.collect()), strict=True))
     return ToxicityModel(terms, frozenset(lookalikes), _fit_weights(features, is_toxic))
 
 
@@ -161,9 +160,8 @@ def _lookalikes(usage: DataFrame, terms: frozenset[str]) -> dict[str, int]:
     def matched(batch: pa.RecordBatch) -> Iterator[list]:
         automaton = LexiconAutomaton(terms)
         words = batch["word"].to_pylist()
-        yield batch.filter(
-            [w not in terms and automaton.edits(w) is not None for w in words]
-        ).columns
+        resembles = [word not in terms and automaton.edits(word) is not None for word in words]
+        yield batch.filter(resembles).columns
 
     clean = usage.where("clean > toxic").select("word", "clean")
     return dict(map_texts(clean, matched, "word string, clean long", column="word").collect())
@@ -176,7 +174,8 @@ def _features(finder: AbuseFinder, texts: pa.Array) -> np.ndarray:
     strength = np.log1p(weight)
     share = misspelled / np.maximum(weight, np.finfo(float).tiny)
     excess = np.minimum(weight, 1) * np.log1p(words / _TYPICAL_WORDS)
-    return np.column_stack([np.ones(len(texts)), strength, share * strength, excess])
+    constant = np.ones(len(texts))
+    return np.column_stack([constant, strength, share * strength, excess, share * excess])
 
 
 def _logistic(logits: np.ndarray) -> np.ndarray:
