@@ -30,7 +30,7 @@ class KeySet:
 
     @classmethod
     def of(cls, rows: DataFrame, column: str = "feed_id") -> KeySet:
-        """The keys in ``rows``, which are not null. The rows should be cached or stored."""
+        """The keys in ``rows``, which are not null. Many keys are read several times."""
         keys = rows.select(column).distinct()
         listed = [key for (key,) in keys.orderBy(column).take(LISTED_KEYS + 1)]
         if not listed:

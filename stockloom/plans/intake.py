@@ -1,7 +1,6 @@
 """Take in the stock and catalog files that feeds deliver as CSV."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +8,7 @@ from pyspark.sql import functions as F
 from stockloom.operators.catalog import to_variants
 from stockloom.operators.chosen_columns import to_chosen_export
 from stockloom.operators.deliveries import (
+    ACCEPTED,
     CATALOG_TAB,
     STOCK_TAB,
     accepted,
@@ -21,9 +21,10 @@ from stockloom.operators.deliveries import (
     to_records,
     with_status,
 )
+from stockloom.operators.key_sets import KeySet
 from stockloom.operators.matching import reconcile
 from stockloom.sources.folders import Folder
-from stockloom.sources.inputs import CATALOG_CELL_SCHEMA, SCHEMAS, Inputs
+from stockloom.sources.inputs import CATALOG_CELL_SCHEMA, SCHEMAS, Inputs, spread
 from stockloom.sources.outputs import store_chosen_export, store_outputs
 from stockloom.sources.scratch import cached, materialize, output_folder
 from stockloom.sources.stored_table import StoredTable
@@ -32,7 +33,10 @@ FILE_KEY = ("file_id",)
 WAREHOUSE_COLUMNS = ("SKU", "Title", "Bin", "Option2 Value", "Vendor", "quantity")
 
 _RECORD_SCHEMA = "file_id long, feed_id long, record_no long"
-_STATUS_SCHEMA = "file_id long, feed_id long, status string, record_count long"
+_STATUS_SCHEMA = (
+    "file_id long, feed_id long, tab_name string, received_at timestamp_ntz, status string, "
+    "record_count long"
+)
 _STOCK_SCHEMA = f"{_RECORD_SCHEMA}, size_label string, sku string, cell string, quantity double"
 _CATALOG_SCHEMA = f"{_RECORD_SCHEMA}, {CATALOG_CELL_SCHEMA}"
 
@@ -52,9 +56,8 @@ def validate_tab_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Check every delivered file against its tab's layout and quarantine the bad ones."""
-    folder = output_folder(spark, output_dir)
-    with _checked_files(Inputs(spark, data_dir), folder) as files:
-        return StoredTable(folder / "file_status", _STATUS_SCHEMA, FILE_KEY).overwrite(files)
+    statuses = _statuses(Inputs(spark, data_dir), output_folder(spark, output_dir))
+    return statuses.select("file_id", "feed_id", "status", "record_count")
 
 
 def load_stock_files(
@@ -63,8 +66,7 @@ def load_stock_files(
     """Add new stock files, each with its own sizes, to one long stock table and return it."""
     folder = output_folder(spark, output_dir)
     table = StoredTable(folder / "file_stock", _STOCK_SCHEMA, FILE_KEY)
-    with _checked_files(Inputs(spark, data_dir), folder) as files:
-        return _load_new(accepted(files, STOCK_TAB), records_to_long_stock, table)
+    return _load_new(Inputs(spark, data_dir), folder, STOCK_TAB, records_to_long_stock, table)
 
 
 def load_catalog_files(
@@ -73,8 +75,7 @@ def load_catalog_files(
     """Add new catalog files, whatever their columns, to one catalog table and return it."""
     folder = output_folder(spark, output_dir)
     table = StoredTable(folder / "file_catalog", _CATALOG_SCHEMA, FILE_KEY)
-    with _checked_files(Inputs(spark, data_dir), folder) as files:
-        return _load_new(accepted(files, CATALOG_TAB), records_to_catalog_lines, table)
+    return _load_new(Inputs(spark, data_dir), folder, CATALOG_TAB, records_to_catalog_lines, table)
 
 
 def export_from_files(
@@ -91,14 +92,14 @@ def export_from_files(
     ``output_dir`` count as good. Given ``columns``, which may name any header of a catalog file, an
     export with just those is stored as ``chosen_export`` instead of the two usual outputs.
     """
-    folder = output_folder(spark, output_dir)
-    with _checked_files(Inputs(spark, data_dir), folder) as checked:
-        files = accepted(checked).drop("status", "record_count")
-        if use_rescued:
-            files = files.unionByName(rescued_table(folder).read())
-        tabs = "count(*) OVER (PARTITION BY feed_id) AS tabs"
-        paired = newest_files(files).selectExpr("file_id", tabs).where("tabs = 2")
-        records = materialize(to_records(files.join(paired, "file_id", "left_semi")))
+    inputs, folder = Inputs(spark, data_dir), output_folder(spark, output_dir)
+    rescued = rescued_table(folder).read() if use_rescued else rescued_table(folder).no_rows()
+    good = accepted(_statuses(inputs, folder)).unionByName(rescued, allowMissingColumns=True)
+    tabs = "count(*) OVER (PARTITION BY feed_id) AS tabs"
+    paired = KeySet.of(newest_files(good).selectExpr("file_id", tabs).where("tabs = 2"), "file_id")
+    as_delivered = paired.pick(inputs.table("tab_files")).join(rescued, "file_id", "left_anti")
+    files = distinct_files(as_delivered).unionByName(paired.pick(rescued))
+    records = materialize(to_records(files))
     stock, catalog = (records.where(F.col("tab_name") == tab) for tab in (STOCK_TAB, CATALOG_TAB))
     variants = to_variants(records_to_catalog_lines(catalog).drop("file_id"))
     reconciled = reconcile(records_to_long_stock(stock), variants)
@@ -122,18 +123,33 @@ def export_chosen_columns(
     return export_from_files(spark, data_dir, output_dir, columns=columns)
 
 
-@contextmanager
-def _checked_files(inputs: Inputs, folder: Folder) -> Iterator[DataFrame]:
-    """All files with their status, after those newly rejected have been quarantined."""
-    quarantine = quarantine_table(folder)
-    with cached(with_status(distinct_files(inputs.table("tab_files")))) as files:
-        quarantine.append(quarantine.not_stored(rejected(files)))
-        yield files
+def _statuses(inputs: Inputs, folder: Folder) -> DataFrame:
+    """The status of every delivered file. Only new ones are read, and quarantined if rejected."""
+    deliveries, quarantine = inputs.table("tab_files"), quarantine_table(folder)
+    known = StoredTable(folder / "file_status", _STATUS_SCHEMA, FILE_KEY)
+
+    def check(files: DataFrame) -> DataFrame:
+        # Checking the few repeats again costs less than shuffling all texts to find them.
+        checked = with_status(spread(files, "file_id"))
+        text_if_bad = F.when(F.col("status") != ACCEPTED, F.col("csv_text"))
+        with cached(distinct_files(checked.withColumn("csv_text", text_if_bad))) as statuses:
+            quarantine.append(quarantine.not_stored(rejected(statuses)))
+            return known.append(statuses)
+
+    if not known.exists():
+        return check(deliveries)
+    check(KeySet.of(known.not_stored(deliveries.select("file_id")), "file_id").pick(deliveries))
+    return known.read().join(deliveries, "file_id", "left_semi")
 
 
 def _load_new(
-    files: DataFrame, convert: Callable[[DataFrame], DataFrame], table: StoredTable
+    inputs: Inputs,
+    folder: Folder,
+    tab: str,
+    convert: Callable[[DataFrame], DataFrame],
+    table: StoredTable,
 ) -> DataFrame:
-    rows = convert(to_records(table.not_stored(files)))
+    new = KeySet.of(table.not_stored(accepted(_statuses(inputs, folder), tab)), "file_id")
+    rows = convert(to_records(distinct_files(new.pick(inputs.table("tab_files")))))
     table.append(rows.withColumnRenamed("row_ord", "record_no"))
     return table.read()

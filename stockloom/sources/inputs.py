@@ -79,13 +79,13 @@ class Inputs:
         return checked_catalog(self.spark.read.parquet(self.location("shop_catalog").uri))
 
 
-def spread(scan: DataFrame) -> DataFrame:
+def spread(scan: DataFrame, key: str = "row_ord") -> DataFrame:
     """Deal out a scan that has too few splits to keep the cores busy, ahead of costly parsing.
 
     A large table is left as it is.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, "row_ord") if 2 * scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores, key) if 2 * scan.rdd.getNumPartitions() < cores else scan
 
 
 def checked_stock_sheet(sheet: DataFrame) -> DataFrame:
