@@ -60,9 +60,11 @@ def stream_unknown_products(
     with cached(listed_parents(to_variants(catalog_lines(inputs.shop_catalog())))) as known:
 
         def update(lines: DataFrame, label: str) -> None:
-            unknown = lookup(_products_in_stock(lines), known, PARENT_KEY, "left_anti").distinct()
+            feeds = KeySet.of(lines)
+            listed = known.where(feeds.cover)
+            unknown = lookup(_products_in_stock(lines), listed, PARENT_KEY, "left_anti").distinct()
             with cached(counted.not_stored(unknown)) as sightings:
-                alerts.upsert(_add_sightings(alerts.read(KeySet.of(sightings)), sightings), label)
+                alerts.upsert(_add_sightings(alerts.read(feeds), sightings), label)
                 counted.append(sightings, label)
 
         run_stream(read_stock_lines(inputs, pace, sizes), update, folder, "unknown_products", pace)
@@ -201,8 +203,9 @@ def stream_daily_intake(
     feed, and only those sums are joined to the wholesalers.
     """
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, output_dir)
-    feed_day, day = ["feed_id", "count_date"], ["count_date"]
-    by_feed = StoredTable(folder / "feed_intake", f"feed_id long, {_INTAKE_SCHEMA}", feed_day)
+    feed_day, day = ["count_date", "feed_id"], ["count_date"]
+    feed_schema = f"feed_id long, {_INTAKE_SCHEMA}"
+    by_feed = StoredTable(folder / "feed_intake", feed_schema, feed_day, clustered=True)
     daily = StoredTable(folder / "daily_intake", f"wholesaler_id long, {_INTAKE_SCHEMA}", day)
     sums = [F.expr(f"sum({name}) AS {name}") for name in _INTAKE_FIGURES]
     lines = with_line_sums(read_stock_lines(inputs, pace, sizes)).select(
@@ -217,7 +220,9 @@ def stream_daily_intake(
 
     def update(changed: DataFrame, _: str) -> None:
         days = by_feed.upsert(changed).select(*day).distinct()
-        feeds = lookup(by_feed.read(), days, day, "left_semi")
+        earliest = days.agg(F.min(*day)).first()[0]
+        recent = by_feed.read().where(F.col("count_date") >= earliest)
+        feeds = lookup(recent, days, day, "left_semi")
         supplied = with_wholesaler(feeds, inputs.table("feeds"))
         daily.upsert(supplied.groupBy("wholesaler_id", *day).agg(*sums))
 
