@@ -33,6 +33,7 @@ _WRITE_OPTIONS = CSV_OPTIONS | {"emptyValue": "", "comment": ","}
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _PART_KEY = ("feed_id", "first_record")
+_FILE_SCHEMA = "value string, publication string, feed_id long, first_record long"
 _MANIFEST_SCHEMA = (
     "feed_id long, first_record long, record_count long, publication string, part_folder string, "
     "request_id long, job_key long"
@@ -73,15 +74,10 @@ class Documents:
 
     def read(self, feeds: KeySet | None = None) -> DataFrame:
         """The text of every published record, numbered in its document from 0 for the header."""
-        spark, parts = self._files.spark, self.manifest.read(feeds)
-        schema = "value string, publication string, feed_id long, first_record long"
-        reader = spark.read.schema(schema).option("basePath", self._files.uri)
-        folders = [(self._files / name).uri for name in self._publications(parts)]
-        # By default Spark starts a task for each feed's folder just to list it.
-        with changed_settings(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
-            files = reader.text(folders, wholetext=True)
+        parts = self.manifest.read(feeds)
         return (
-            files.join(parts, ["publication", *_PART_KEY])
+            self._read_files(self._publications(parts))
+            .join(parts, ["publication", *_PART_KEY])
             .select("*", F.posexplode(split_records("value")).alias("index", "record"))
             .where("index > 0 OR first_record = 1")
             .selectExpr(
@@ -105,6 +101,15 @@ class Documents:
             f"publication={name}" for (name,) in parts.select("publication").distinct().collect()
         }
 
+    def _read_files(self, publications: set[str]) -> DataFrame:
+        spark = self._files.spark
+        if not publications:
+            return spark.createDataFrame([], _FILE_SCHEMA)
+        reader = spark.read.schema(_FILE_SCHEMA).option("basePath", self._files.uri)
+        # By default Spark starts a task for each feed's folder just to list it.
+        with changed_settings(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
+            return reader.text([(self._files / name).uri for name in publications], wholetext=True)
+
     def _write_parts(self, rows: DataFrame, feeds: DataFrame) -> DataFrame:
         """Write the files of a new publication, and return its rows of the manifest."""
         publication, size = uuid.uuid4().hex, self._records_per_file
