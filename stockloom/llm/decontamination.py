@@ -25,8 +25,9 @@ from stockloom.sources.scratch import materialize
 
 WINDOW_WORDS = 10
 
-# Digits, ASCII letters and everything beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Words end at every ASCII character that is no letter or digit. Java looks up a class of listed
+# characters in a table, which is more than twice as fast as testing ranges.
+_SEPARATORS = "[{}]+".format("".join(f"\\x{n:02x}" for n in range(128) if not chr(n).isalnum()))
 
 
 @dataclass(frozen=True)
@@ -51,10 +52,10 @@ class Containment:
 
 def words_of(text: Column) -> Column:
     """The words of a text with A to Z in lower case. Null has none."""
-    lowered = F.translate(
-        F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase
-    )
-    return F.regexp_extract_all(lowered, F.lit(_WORD), 0)
+    text = F.coalesce(text, F.lit(""))
+    is_ascii = F.length(text) == F.octet_length(text)
+    translated = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return _split(F.when(is_ascii, F.lower(text)).otherwise(translated))
 
 
 def benchmark_overlap(
@@ -81,7 +82,7 @@ def benchmark_overlap(
         F.sort_array(F.collect_set("item_id")).alias("item_ids")
     )
     sizes = texts_of(documents, *identity()).select(
-        *IDENTITY, "doc_id", F.regexp_count("text", F.lit(_WORD)).cast("long").alias("n_words")
+        *IDENTITY, "doc_id", F.size(_split(F.col("text"))).cast("long").alias("n_words")
     )
     return lookup(sizes, _hit_spans(matches).join(item_ids, IDENTITY), IDENTITY).selectExpr(
         "doc_id",
@@ -105,6 +106,10 @@ def drop_contaminated(
     return rows.join(contaminated, IDENTITY, "left_anti").select("row.*")
 
 
+def _split(text: Column) -> Column:
+    return F.array_remove(F.split(text, _SEPARATORS), "")
+
+
 def _items(benchmark: DataFrame, window_words: int | None) -> DataFrame:
     """The ``words`` to search for each ``item_id``. Equal words have the same digest ``item``."""
     if window_words is not None and window_words < 1:
