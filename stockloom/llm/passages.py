@@ -1,7 +1,7 @@
 """Cut passages that an earlier document already holds, found with a sparse suffix array.
 
 1. Every text is reduced to the hashes of its minimiser seeds, about one for 18 words.
-2. Suffixes whose seed is unique in the corpus can match nothing. The others fetch their words.
+2. Suffixes whose seed no other document has can match nothing. The others fetch their words.
 3. Spark sorts those suffixes by seed, and tasks finish the sort by the words themselves, compare
    neighbors and extend the matches in both directions.
 4. A seed with more suffixes than a tile holds is spread over several tiles. Each settles what it
@@ -41,7 +41,7 @@ class PassageSearch:
     min_words: int = 50
     within_documents: bool = False
     seed_words: int = 16
-    tile_size: int = 4096
+    tile_size: int = 512
 
     def __post_init__(self) -> None:
         if not 1 <= self.seed_words <= self.min_words:
@@ -87,7 +87,7 @@ def _cut(documents: DataFrame, search: PassageSearch) -> DataFrame:
     # Hash joins spare the texts a sort. What they hold in memory is a few numbers per match.
     shared = _shared_seeds(texts.drop("row"), search).hint("shuffle_hash")
     repeats = _repeats(_suffixes(texts.join(shared, IDENTITY), search), search)
-    spans = repeats.groupBy(*IDENTITY).agg(F.collect_list(F.array("start", "stop")).alias("spans"))
+    spans = repeats.groupBy(*IDENTITY).agg(F.collect_set(F.array("start", "stop")).alias("spans"))
     # Marked so that a filter on its result does not make Spark cut every text twice.
     cut_texts = F.arrow_udf(
         _cut_texts, f"text string, words long, spans {_SPANS}, emptied boolean"
@@ -106,7 +106,7 @@ def _cut(documents: DataFrame, search: PassageSearch) -> DataFrame:
 
 
 def _shared_seeds(texts: DataFrame, search: PassageSearch) -> DataFrame:
-    """Per document, the ``numbers`` of its seeds that are not unique, and their ``tiles``."""
+    """Per document, the ``numbers`` of its seeds that can start a repeat, and their ``tiles``."""
 
     def select_seeds(batch: pa.RecordBatch) -> Iterator[list]:
         seeds = [
@@ -118,7 +118,9 @@ def _shared_seeds(texts: DataFrame, search: PassageSearch) -> DataFrame:
     schema = "origin long, variant long, seeds array<long>"
     seeds = materialize(map_texts(texts.where("text IS NOT NULL"), select_seeds, schema))
     seeds = seeds.selectExpr(*IDENTITY, "posexplode(seeds) AS (number, seed)")
-    counts = seeds.groupBy("seed").count().where("count > 1")
+    turn = F.xxhash64(*IDENTITY, "number") if search.within_documents else F.xxhash64(*IDENTITY)
+    is_shared = (F.min(turn) != F.max(turn)).alias("is_shared")
+    counts = seeds.groupBy("seed").agg(F.count("*").alias("count"), is_shared).where("is_shared")
     tiles = counts.selectExpr("seed", f"int(ceil(count / {search.tile_size})) AS tiles")
     return (
         lookup(seeds, tiles, ["seed"], "inner")
