@@ -44,9 +44,8 @@ def isolate_failed_refreshes(
     keeps its outputs and its flag, so the next poll tries it again. Its ``status`` says what is
     wrong with its first bad file, and its ``last_message`` how far its run came.
     """
-    refresher = Refresher(
-        Inputs(spark, data_dir), output_folder(spark, output_dir), publish=publish
-    )
+    inputs, folder = Inputs(spark, data_dir), output_folder(spark, output_dir)
+    refresher = Refresher(inputs, folder, publish=publish)
     no_outcomes, due = spark.createDataFrame([], _OUTCOME_SCHEMA), refresher.pending()
     waiting = KeySet.of(due)
     if waiting.is_empty:
@@ -87,9 +86,8 @@ def _refresh_from_files(refresher: Refresher, due: DataFrame, waiting: KeySet) -
                 totals = refresher.finish(runs, sound, outputs)
     refresher.flags.clear(sound, refresher.clock())
     counts = totals.select("feed_id", "export_rows", "missing_rows")
-    return started.join(feeds.select("feed_id", "status"), "feed_id").join(
-        counts, "feed_id", "left"
-    )
+    outcomes = feeds.select("feed_id", "status").join(counts, "feed_id", "left")
+    return started.join(outcomes, "feed_id")
 
 
 def _with_statuses(feeds: DataFrame, files: DataFrame) -> DataFrame:
