@@ -74,12 +74,15 @@ def move_quotas(demand: Lanes, room: list[int]) -> tuple[Lanes, list[int]]:
     """The lanes along which documents may move and how many, and the room that is left.
 
     Wishes that form a ring of shards are exchanged, which needs no room. The others get the room
-    that is there, and then the room that those moves free.
+    that is there, and then the room that those moves free. The lanes into a shard get equal shares,
+    so that the best moves of each are admitted.
     """
     room, waiting = list(room), _without_rings(demand)
     while open_lanes := [lane for lane, count in waiting.items() if count and room[lane[1]]]:
+        rivals = Counter(target for _, target in open_lanes)
         for source, target in open_lanes:
-            granted = min(waiting[source, target], room[target])
+            granted = min(waiting[source, target], room[target] // rivals[target])
+            rivals[target] -= 1
             waiting[source, target] -= granted
             room[target] -= granted
             room[source] += granted

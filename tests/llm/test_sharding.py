@@ -82,3 +82,8 @@ def test_odd_rows_and_more_shards_than_rows(spark):
 
 def test_no_documents(spark):
     assert assign_shards(documents(spark, []), 3).collect() == []
+
+
+def test_lanes_into_a_filling_shard_share_its_room():
+    quotas, room = move_quotas({(1, 0): 50, (2, 0): 1, (3, 0): 50}, [9, 0, 0, 0])
+    assert quotas[2, 0] == 1 and min(quotas[1, 0], quotas[3, 0]) >= 3 and room[0] == 0
