@@ -20,8 +20,8 @@ def connected_roots(links: DataFrame, links_in_memory: int = LINKS_IN_MEMORY) ->
     ``links`` has two columns, the ends of each link in any order. Passes alternate as in Kiveris
     et al., "Connected Components in MapReduce and Beyond" (2014): tasks contract the links they
     hold to stars, and a join moves each star under the lowest neighbor of its center. The number
-    of links never grows, a center's links are never gathered, and every pass is written to the
-    shared folder.
+    of links never grows, and every pass is written to the shared folder. Links are dealt out by
+    their higher end, so a huge group should be given as a star around its lowest node.
     """
     links = links.toDF("one", "other").selectExpr(
         "greatest(one, other) AS node", "least(one, other) AS root"

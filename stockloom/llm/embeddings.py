@@ -67,17 +67,19 @@ def embedding_groups(
     projections = Projections.plan(embeddings.count(), window, min_cosine, recall, seed)
     nodes = materialize(_with_keys(embeddings, projections))
     crowded = materialize(_crowded_runs(nodes, projections, window))
-    cliques = materialize(_cliques(nodes, crowded, projections, min_cosine))
+    cliques = materialize(_cliques(nodes, crowded, min_cosine))
     cells = _cells(nodes.join(cliques, "node", "left"), crowded, projections, window)
     found = materialize(_compare(cells, projections, window, min_cosine))
 
-    clique_sizes = cliques.groupBy("clique").agg(F.expr("count(*) - 1 AS links"))
+    hubs = cliques.groupBy("clique").agg(
+        F.expr("min(node) AS other"), F.expr("count(*) - 1 AS links")
+    )
     links = (
         found.where("links IS NOT NULL")
         .union(found.where("links IS NULL").distinct().fillna({"links": 1}))
-        .union(lookup(cliques, clique_sizes, ["clique"]))
+        .union(lookup(cliques, hubs, ["clique"]).drop("clique"))
     )
-    roots = connected_roots(found.select("node", "other").union(cliques))
+    roots = connected_roots(links.select("node", "other"))
     rooted = (
         nodes.join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
         .join(roots, "node", "left")
@@ -118,22 +120,26 @@ def _entries(nodes: DataFrame, projections: Projections) -> DataFrame:
 
 
 def _crowded_runs(nodes: DataFrame, projections: Projections, window: int) -> DataFrame:
-    """The runs that are longer than a window, each with a random member as its pivot."""
-    runs = _entries(nodes, projections).groupBy("bucket")
-    sized = runs.agg(F.count("*").alias("size"), F.min_by("node", "member").alias("pivot"))
-    return sized.where(F.col("size") > window).drop("size")
+    """Each ``node`` and ``pass`` whose run outgrows a window, with a random member as ``pivot``."""
+    entries = _entries(nodes, projections)
+    runs = entries.groupBy("bucket").agg(
+        F.count("*").alias("size"), F.min_by("node", "member").alias("pivot")
+    )
+    crowded = lookup(entries, runs.where(F.col("size") > window), ["bucket"], "inner")
+    return crowded.select("node", "pass", "pivot")
 
 
-def _cliques(
-    nodes: DataFrame, crowded: DataFrame, projections: Projections, min_cosine: float
-) -> DataFrame:
+def _cliques(nodes: DataFrame, crowded: DataFrame, min_cosine: float) -> DataFrame:
     """Give each ``node`` of a crowded run the first pivot within half the angle as ``clique``."""
     centers = nodes.selectExpr("node AS pivot", "member AS pivot_order", "vector AS center")
     at_half_angle = math.sqrt((1 + min_cosine) / 2) + _ROUNDING_MARGIN
     cosine = F.arrow_udf(row_cosines, "double")("vector", "center")
     close_pivot = F.when(F.col("cosine") >= at_half_angle, F.struct("pivot_order", "pivot"))
     return (
-        lookup(_entries(nodes, projections), crowded.join(centers, "pivot"), ["bucket"], "inner")
+        crowded.select("node", "pivot")
+        .distinct()
+        .join(nodes, "node")
+        .join(centers, "pivot")
         .select("node", "pivot", "pivot_order", cosine.alias("cosine"))
         .groupBy("node")
         .agg(F.min(close_pivot)["pivot"].alias("clique"))
@@ -145,12 +151,14 @@ def _cells(
     nodes: DataFrame, crowded: DataFrame, projections: Projections, window: int
 ) -> DataFrame:
     """The sections without their crowded runs, and the pairs of tiles of those runs."""
-    entries = _entries(nodes, projections)
+    passes = crowded.groupBy("node").agg(F.collect_list("pass").alias("crowded_passes"))
+    entries = _entries(nodes.join(passes, "node", "left"), projections)
+    is_crowded = F.expr("array_contains(crowded_passes, pass) <=> true")
     columns = ["pass", "key", "member", "node", "clique", "vector"]
-    sections = entries.join(crowded, "bucket", "left_anti").selectExpr(
+    sections = entries.where(~is_crowded).selectExpr(
         *columns, "section AS cell", "0 AS side", "true AS windowed"
     )
-    tiles = pair_tiles(entries.join(crowded, "bucket", "left_semi"), _WINDOWS_PER_TILE * window)
+    tiles = pair_tiles(entries.where(is_crowded), _WINDOWS_PER_TILE * window)
     return sections.union(tiles.selectExpr(*columns, "cell", "side", "false AS windowed"))
 
 
@@ -170,6 +178,7 @@ def _compare(
 def _links_in_cell(
     cell: pa.RecordBatch, projections: Projections, window: int, min_cosine: float
 ) -> Iterator[list]:
+    """Count the links that first share a run in this pass, and list those that never do."""
     [(_, vectors)] = matrices(cell["vector"])
     starts, stops = partner_ranges(cell["cell"].to_numpy(), cell["side"].to_numpy())
     if cell["windowed"][0].as_py():
