@@ -135,18 +135,15 @@ def _suffixes(texts: DataFrame, search: PassageSearch) -> DataFrame:
 
     def fetch_words(batch: pa.RecordBatch) -> Iterator[list]:
         chosen, contexts = [], []
-        for text, numbers in zip(
-            batch["text"].cast(pa.large_binary()), batch["numbers"], strict=True
-        ):
-            words = text.as_py().split()
+        for text, numbers in zip(batch["text"], batch["numbers"], strict=True):
+            words = text.as_buffer().to_pybytes().split()
             found = np.stack(minimisers(words, search.min_words, search.seed_words))
             chosen.append(found[:, numbers.values.to_numpy()])
             contexts += [b" ".join(words[start:stop]) for start, stop in chosen[-1][2:].T.tolist()]
         seeds, positions, starts, _ = np.concatenate(chosen, axis=1)
         owners = batch.select(IDENTITY).take(batch["numbers"].value_parent_indices())
-        yield [
-            *owners.columns, seeds, batch["tiles"].flatten(), starts, positions - starts, contexts
-        ]
+        tiles = batch["tiles"].flatten()
+        yield [*owners.columns, seeds, tiles, starts, positions - starts, contexts]
 
     schema = (
         "origin long, variant long, seed long, tiles int, start long, lead long, context binary"
@@ -169,6 +166,7 @@ def _repeats(suffixes: DataFrame, search: PassageSearch) -> DataFrame:
 
 
 def _repeats_in_batch(batch: pa.RecordBatch, search: PassageSearch) -> Iterator[list]:
+    """Runs of repeated windows, and with a digest each first window of a crowded seed."""
     batch = batch.sort_by([(name, "ascending") for name in search.precedence])
     turns = run_ends(*(batch[name].to_numpy() for name in search.precedence))
     suffixes = Suffixes(batch["context"], batch["lead"].to_numpy(), search.min_words)
@@ -204,6 +202,7 @@ def _cut_texts(texts: pa.Array, spans: pa.Array) -> pa.Array:
 
 
 def _cut_text(text: str, ranges: np.ndarray) -> tuple[str, int, list[tuple[int, int]], bool]:
+    """The text without the ranges of words, their number and spans, and whether those were all."""
     first_words, next_words = merge_spans(*ranges.T)
     starts, ends = word_bounds(text)
     resumes = np.append(starts, len(text))[next_words].tolist()
