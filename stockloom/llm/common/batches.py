@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from stockloom.llm.kernels.arrays import run_bounds, slices
 
-TEXT_BYTES_PER_BATCH = 4 << 20
+TEXT_BYTES_PER_BATCH = 2 << 20
 ROWS_PER_BATCH = 8192
 
 # Turns a batch into any number of batches, each given as its columns in the order of the schema.
