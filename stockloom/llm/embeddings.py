@@ -9,6 +9,10 @@ of a section that share a somewhat longer prefix. A window would not span a run
 than it holds, so such a crowded run is compared in full, tile by tile. Its dense core is spared
 even that: vectors within half the limiting angle of one pivot are all linked to each other.
 
+The passes shuffle 32-byte sketches, not the vectors. A vector follows only into the passes in which
+a neighbor's sketch promises a new link, to have it verified. For most vectors that is no pass at
+all, and for a close copy one or two.
+
 Tasks count links instead of listing them. A pair is counted in the first pass that puts it into
 one run. Only pairs that share no run at all are listed, to be made distinct across the passes.
 """
@@ -25,9 +29,11 @@ from pyspark.sql import functions as F
 from stockloom.llm.common.batches import map_cells
 from stockloom.llm.common.components import connected_roots
 from stockloom.llm.common.crowds import pair_tiles, partner_ranges
-from stockloom.llm.kernels.arrays import offsets_of, run_bounds, unite
+from stockloom.llm.kernels.arrays import bytes_of, offsets_of, run_bounds, unite
 from stockloom.llm.kernels.projections import (
     KEY_BITS,
+    SKETCH_BITS,
+    Pairs,
     Projections,
     matrices,
     row_cosines,
@@ -43,6 +49,7 @@ _SECTION_BITS = 3
 _WINDOWS_PER_TILE = 2
 _ROUNDING_MARGIN = 1e-9
 _NO_CLIQUE = -1
+_ORDER = ("side", "key", "member")
 
 
 def embedding_groups(
@@ -65,11 +72,14 @@ def embedding_groups(
     if not (0 < min_cosine < 1 and 0 < recall < 1 and window > 0):
         raise ValueError("min_cosine and recall must lie between 0 and 1, and window above 0")
     projections = Projections.plan(embeddings.count(), window, min_cosine, recall, seed)
-    nodes = materialize(_with_keys(embeddings, projections))
+    nodes = materialize(_hashed(embeddings, projections))
     crowded = materialize(_crowded_runs(nodes, projections, window))
     cliques = materialize(_cliques(nodes, crowded, min_cosine))
-    cells = _cells(nodes.join(cliques, "node", "left"), crowded, projections, window)
-    found = materialize(_compare(cells, projections, window, min_cosine))
+    placed = nodes.join(cliques, "node", "left").join(_passes(crowded, "crowded"), "node", "left")
+    promising = materialize(_screen(_entries(placed, projections), projections, window))
+    chosen = _entries(placed.join(promising, "node"), projections)
+    chosen = chosen.where("array_contains(promising, pass)")
+    found = materialize(_verify(chosen, projections, window, min_cosine))
 
     hubs = cliques.groupBy("clique").agg(
         F.expr("min(node) AS other"), F.expr("count(*) - 1 AS links")
@@ -89,23 +99,27 @@ def embedding_groups(
     return lookup(rooted, names, ["root"]).drop("root")
 
 
-def _with_keys(embeddings: DataFrame, projections: Projections) -> DataFrame:
-    """Number the rows and add their keys. ``member`` orders them alike on any partitioning."""
+def _hashed(embeddings: DataFrame, projections: Projections) -> DataFrame:
+    """Number the rows and add their hashes. ``member`` orders them alike on any partitioning."""
 
-    @F.arrow_udf("array<long>")
-    def sort_keys(column: pa.Array) -> pa.Array:
+    @F.arrow_udf("keys array<long>, sketch binary")
+    def hashes(column: pa.Array) -> pa.Array:
         keys = np.full((len(column), projections.passes), -1)
+        sketches = np.zeros((len(column), SKETCH_BITS // 8), np.uint8)
         for rows, vectors in matrices(column):
-            keys[rows] = projections.keys(vectors).T
-        return pa.ListArray.from_arrays(offsets_of((keys >= 0).sum(axis=1)), keys[keys >= 0])
+            keys[rows], sketches[rows] = projections.keys(vectors).T, projections.sketches(vectors)
+        lists = pa.ListArray.from_arrays(offsets_of((keys >= 0).sum(axis=1)), keys[keys >= 0])
+        packed = pa.array(map(bytes, sketches), pa.binary())
+        return pa.StructArray.from_arrays([lists, packed], ["keys", "sketch"])
 
     return embeddings.select(
         F.monotonically_increasing_id().alias("node"),
         F.col("vec_id").cast("long").alias("vec_id"),
         F.xxhash64("vec_id", "embedding").alias("member"),
         F.col("embedding").alias("vector"),
-        sort_keys("embedding").alias("keys"),
-    )
+        F.size("embedding").alias("length"),
+        hashes("embedding").alias("hashes"),
+    ).selectExpr("* EXCEPT (hashes)", "hashes.*")
 
 
 def _entries(nodes: DataFrame, projections: Projections) -> DataFrame:
@@ -114,8 +128,8 @@ def _entries(nodes: DataFrame, projections: Projections) -> DataFrame:
     keyed = nodes.selectExpr("* EXCEPT (vec_id, keys)", "posexplode(keys) AS (pass, key)")
     return keyed.selectExpr(
         "*",
-        f"xxhash64(size(vector), pass, shiftright(key, {shift})) AS bucket",
-        f"xxhash64(size(vector), pass, shiftright(key, {shift + _SECTION_BITS})) AS section",
+        f"xxhash64(length, pass, shiftright(key, {shift})) AS bucket",
+        f"xxhash64(length, pass, shiftright(key, {shift + _SECTION_BITS})) AS section",
     )
 
 
@@ -125,8 +139,13 @@ def _crowded_runs(nodes: DataFrame, projections: Projections, window: int) -> Da
     runs = entries.groupBy("bucket").agg(
         F.count("*").alias("size"), F.min_by("node", "member").alias("pivot")
     )
-    crowded = lookup(entries, runs.where(F.col("size") > window), ["bucket"], "inner")
-    return crowded.select("node", "pass", "pivot")
+    crowded = materialize(runs.where(F.col("size") > window))
+    return entries.join(crowded, "bucket").select("node", "pass", "pivot")
+
+
+def _passes(entries: DataFrame, name: str) -> DataFrame:
+    """Each ``node`` with the list of its passes."""
+    return entries.groupBy("node").agg(F.collect_set("pass").alias(name))
 
 
 def _cliques(nodes: DataFrame, crowded: DataFrame, min_cosine: float) -> DataFrame:
@@ -147,14 +166,10 @@ def _cliques(nodes: DataFrame, crowded: DataFrame, min_cosine: float) -> DataFra
     )
 
 
-def _cells(
-    nodes: DataFrame, crowded: DataFrame, projections: Projections, window: int
-) -> DataFrame:
+def _cells(entries: DataFrame, content: str, window: int) -> DataFrame:
     """The sections without their crowded runs, and the pairs of tiles of those runs."""
-    passes = crowded.groupBy("node").agg(F.collect_list("pass").alias("crowded_passes"))
-    entries = _entries(nodes.join(passes, "node", "left"), projections)
-    is_crowded = F.expr("array_contains(crowded_passes, pass) <=> true")
-    columns = ["pass", "key", "member", "node", "clique", "vector"]
+    is_crowded = F.expr("array_contains(crowded, pass) <=> true")
+    columns = ["pass", "key", "member", "node", "clique", content]
     sections = entries.where(~is_crowded).selectExpr(
         *columns, "section AS cell", "0 AS side", "true AS windowed"
     )
@@ -162,17 +177,46 @@ def _cells(
     return sections.union(tiles.selectExpr(*columns, "cell", "side", "false AS windowed"))
 
 
-def _compare(
-    cells: DataFrame, projections: Projections, window: int, min_cosine: float
+def _neighbors(cells: pa.RecordBatch, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """The start and stop of the later rows that each row is compared with."""
+    starts, stops = partner_ranges(cells["cell"].to_numpy(), cells["side"].to_numpy())
+    windowed = cells["windowed"].to_numpy(zero_copy_only=False)
+    return starts, np.where(windowed, np.minimum(stops, starts + window), stops)
+
+
+def _across_cliques(pairs: Pairs, cliques: np.ndarray) -> Pairs:
+    """The pairs that no clique has counted yet."""
+    left, right = pairs
+    uncounted = (cliques[left] != cliques[right]) | (cliques[left] == _NO_CLIQUE)
+    return left[uncounted], right[uncounted]
+
+
+def _screen(entries: DataFrame, projections: Projections, window: int) -> DataFrame:
+    """Each ``node`` with the passes, if any, in which its sketch has a ``promising`` neighbor."""
+
+    def screen(cells: pa.RecordBatch) -> Iterator[list]:
+        sketches = bytes_of(cells["sketch"])[0].reshape(len(cells), -1)
+        passes, cliques = cells["pass"].to_numpy(), cells["clique"].fill_null(_NO_CLIQUE).to_numpy()
+        is_promising = np.zeros(len(cells), bool)
+        for pairs in projections.promising_pairs(sketches, passes, *_neighbors(cells, window)):
+            is_promising[np.concatenate(_across_cliques(pairs, cliques))] = True
+        yield cells.select(["node", "pass"]).filter(is_promising).columns
+
+    found = map_cells(_cells(entries, "sketch", window), screen, "node long, pass int", _ORDER)
+    return _passes(found, "promising")
+
+
+def _verify(
+    entries: DataFrame, projections: Projections, window: int, min_cosine: float
 ) -> DataFrame:
     """Counted ``links`` of a ``node`` that is connected with ``other``, or null for one pair."""
 
-    def compare(batch: pa.RecordBatch) -> Iterator[list]:
-        for start, stop in pairwise(run_bounds(batch["cell"].to_numpy())):
-            yield from _links_in_cell(batch[start:stop], projections, window, min_cosine)
+    def verify(cells: pa.RecordBatch) -> Iterator[list]:
+        for start, stop in pairwise(run_bounds(cells["cell"].to_numpy())):
+            yield from _links_in_cell(cells[start:stop], projections, window, min_cosine)
 
     schema = "node long, other long, links long"
-    return map_cells(cells, compare, schema, order=["side", "key", "member"])
+    return map_cells(_cells(entries, "vector", window), verify, schema, _ORDER)
 
 
 def _links_in_cell(
@@ -180,16 +224,12 @@ def _links_in_cell(
 ) -> Iterator[list]:
     """Count the links that first share a run in this pass, and list those that never do."""
     [(_, vectors)] = matrices(cell["vector"])
-    starts, stops = partner_ranges(cell["cell"].to_numpy(), cell["side"].to_numpy())
-    if cell["windowed"][0].as_py():
-        stops = np.minimum(stops, starts + window)
-    left, right = similar_pairs(vectors, starts, stops, min_cosine)
-    cliques = cell["clique"].fill_null(_NO_CLIQUE).to_numpy()
-    uncounted = (cliques[left] != cliques[right]) | (cliques[left] == _NO_CLIQUE)
-    if not uncounted.any():
+    pairs = similar_pairs(vectors, *_neighbors(cell, window), min_cosine)
+    left, right = _across_cliques(pairs, cell["clique"].fill_null(_NO_CLIQUE).to_numpy())
+    if not len(left):
         return
-    left, right, nodes = left[uncounted], right[uncounted], cell["node"].to_numpy()
-    for number, prefixes in enumerate(projections.prefixes(vectors)):
+    nodes = cell["node"].to_numpy()
+    for number, prefixes in enumerate(projections.prefixes(projections.keys(vectors))):
         shared = prefixes[left] == prefixes[right]
         if number == cell["pass"][0].as_py():
             linked, counts = np.unique([left[shared], right[shared]], return_counts=True)

@@ -3,39 +3,60 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 KEY_BITS = 40
+SKETCH_BITS = 256
 
+# Positions of the left and the right vector of each pair.
+Pairs = tuple[np.ndarray, np.ndarray]
+
+_WORD_BITS = 64
 _ROWS_AT_ONCE = 128
 _GRID = 2.0**14
 
+# Of the links that may be missed, the share that each of the two tests of a sketch may cause.
+_MISSES_PER_TEST = 0.05
+
 
 @dataclass(frozen=True)
 class Projections:
-    """For each pass, :data:`KEY_BITS` hyperplanes whose sides spell a vector's sort key."""
+    """For each pass, :data:`KEY_BITS` hyperplanes whose sides spell a vector's sort key.
+
+    A vector's *sketch* is its side of :data:`SKETCH_BITS` hyperplanes: those of the key prefixes of
+    as many passes as fit, then further ones. Two sketches so tell about how far apart the vectors
+    are, and whether one of those passes has brought them together. Linked vectors are expected to
+    differ in at most ``word_radius`` of the first 64 bits and ``sketch_radius`` of all.
+    """
 
     passes: int
     prefix_bits: int
+    word_radius: int
+    sketch_radius: int
     seed: int
 
     @classmethod
     def plan(
         cls, count: int, window: int, min_cosine: float, recall: float, seed: int
     ) -> Projections:
-        """Choose the prefix and the passes for ``count`` vectors.
+        """Choose the prefix, the passes and the radii for ``count`` vectors.
 
-        A prefix is shared by about half a window of unrelated vectors. Two vectors at
-        ``min_cosine`` share it in at least one pass with the probability ``recall``.
+        A prefix is shared by about half a window of unrelated vectors. With the probability
+        ``recall``, two vectors at ``min_cosine`` share it in some pass and lie within both radii.
         """
         prefix_bits = min(KEY_BITS, math.ceil(math.log2(max(2, 2 * count / window))))
-        in_one_pass = (1 - math.acos(min_cosine) / math.pi) ** prefix_bits
-        return cls(math.ceil(math.log1p(-recall) / math.log1p(-in_one_pass)), prefix_bits, seed)
+        flip = math.acos(min_cosine) / math.pi
+        by_test = (1 - recall) * _MISSES_PER_TEST
+        by_passes = 1 - recall - 2 * by_test
+        passes = math.ceil(math.log(by_passes) / math.log1p(-((1 - flip) ** prefix_bits)))
+        radii = (_radius(bits, flip, by_test) for bits in (_WORD_BITS, SKETCH_BITS))
+        return cls(passes, prefix_bits, *radii, seed)
 
     def keys(self, vectors: np.ndarray) -> np.ndarray:
         """The keys of scaled vectors, indexed by pass and vector.
@@ -43,18 +64,56 @@ class Projections:
         Both factors are rounded to whole numbers. Their products are then exact, so every machine
         and every retry gives a vector the same key.
         """
-        whole = np.rint(vectors * _GRID)
-        random = np.random.RandomState(self.seed)
-        bit_values = 1 << np.arange(KEY_BITS)
-        keys = np.empty((self.passes, len(vectors)), np.int64)
-        for keys_of_pass in keys:
-            planes = np.rint(random.standard_normal((vectors.shape[1], KEY_BITS)) * _GRID)
-            keys_of_pass[:] = (whole @ planes > 0) @ bit_values
-        return keys
-
-    def prefixes(self, vectors: np.ndarray) -> np.ndarray:
+        whole, bit_values = np.rint(vectors * _GRID), 1 << np.arange(KEY_BITS)
+        by_pass = np.split(self._planes(vectors.shape[1])[SKETCH_BITS:], self.passes)
+        return np.stack([(whole @ planes.T > 0) @ bit_values for planes in by_pass])
+
+    def prefixes(self, keys: np.ndarray) -> np.ndarray:
         """The leading bits of :meth:`keys`."""
-        return self.keys(vectors) >> (KEY_BITS - self.prefix_bits)
+        return keys >> (KEY_BITS - self.prefix_bits)
+
+    def sketches(self, vectors: np.ndarray) -> np.ndarray:
+        """The sketches of scaled vectors, as one row of bytes each."""
+        in_key = np.arange(KEY_BITS - self.prefix_bits, KEY_BITS)
+        of_prefixes = SKETCH_BITS + KEY_BITS * np.arange(self._sketched_passes)[:, None] + in_key
+        chosen = np.r_[of_prefixes.ravel(), : SKETCH_BITS - of_prefixes.size]
+        planes = self._planes(vectors.shape[1])[chosen]
+        return np.packbits(np.rint(vectors * _GRID) @ planes.T > 0, axis=1)
+
+    def promising_pairs(
+        self, sketches: np.ndarray, passes: np.ndarray, starts: np.ndarray, stops: np.ndarray
+    ) -> Iterator[Pairs]:
+        """The positions i and j, ``starts[i] <= j < stops[i]``, whose sketches are close.
+
+        Pairs are left out whose sketches show the same prefix in a pass before ``passes[i]``.
+        """
+        words = sketches.view(np.uint64)
+        first_words = words[:, 0].copy()
+        bits = np.unpackbits(sketches, axis=1, count=self._sketched_passes * self.prefix_bits)
+        bit_values = 1 << np.arange(self.prefix_bits)
+        prefixes = [part @ bit_values for part in np.hsplit(bits, self._sketched_passes)]
+
+        def begin_alike(rows: slice, others: slice) -> np.ndarray:
+            differing = np.bitwise_count(first_words[rows, None] ^ first_words[others])
+            return differing <= self.word_radius
+
+        for left, right in _pairs_in_ranges(starts, stops, begin_alike):
+            close = np.bitwise_count(words[left] ^ words[right]).sum(axis=1) <= self.sketch_radius
+            left, right = left[close], right[close]
+            for number, of_pass in enumerate(prefixes):
+                if not len(left):
+                    break
+                unmet = (of_pass[left] != of_pass[right]) | (passes[left] <= number)
+                left, right = left[unmet], right[unmet]
+            yield left, right
+
+    @property
+    def _sketched_passes(self) -> int:
+        return min(self.passes, SKETCH_BITS // self.prefix_bits)
+
+    def _planes(self, length: int) -> np.ndarray:
+        """The normals of the planes that fill up a sketch, and then those of each pass."""
+        return _random_normals(self.seed, SKETCH_BITS + self.passes * KEY_BITS, length)
 
 
 def matrices(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -83,15 +142,36 @@ def row_cosines(left: pa.Array, right: pa.Array) -> pa.Array:
 
 def similar_pairs(
     vectors: np.ndarray, starts: np.ndarray, stops: np.ndarray, min_cosine: float
-) -> tuple[np.ndarray, np.ndarray]:
+) -> Pairs:
     """The positions i and j, ``starts[i] <= j < stops[i]``, with ``min_cosine`` or more."""
     norms = np.linalg.norm(vectors, axis=1)
-    pairs = []
-    for first in range(0, len(vectors), _ROWS_AT_ONCE):
+
+    def are_similar(rows: slice, others: slice) -> np.ndarray:
+        cosines = vectors[rows] @ vectors[others].T / np.outer(norms[rows], norms[others])
+        return cosines >= min_cosine
+
+    return tuple(np.concatenate(list(_pairs_in_ranges(starts, stops, are_similar)), axis=1))
+
+
+def _pairs_in_ranges(
+    starts: np.ndarray, stops: np.ndarray, test: Callable[[slice, slice], np.ndarray]
+) -> Iterator[Pairs]:
+    """Test a few rows at a time against the rectangle that spans all their partners."""
+    for first in range(0, len(starts), _ROWS_AT_ONCE):
         rows = slice(first, first + _ROWS_AT_ONCE)
         others = slice(starts[rows].min(), stops[rows].max())
-        cosines = vectors[rows] @ vectors[others].T / np.outer(norms[rows], norms[others])
-        left, right = np.nonzero(cosines >= min_cosine)
+        left, right = np.divmod(np.flatnonzero(test(rows, others)), others.stop - others.start)
         left, right = left + first, right + others.start
-        pairs.append(np.stack([left, right])[:, (starts[left] <= right) & (right < stops[left])])
-    return tuple(np.concatenate(pairs, axis=1))
+        inside = (starts[left] <= right) & (right < stops[left])
+        yield left[inside], right[inside]
+
+
+@lru_cache(maxsize=2)
+def _random_normals(seed: int, count: int, length: int) -> np.ndarray:
+    return np.rint(np.random.RandomState(seed).standard_normal((count, length)) * _GRID)
+
+
+def _radius(bits: int, flip: float, miss: float) -> int:
+    """How many of ``bits`` differ at most, each with the chance ``flip``, except in ``miss``."""
+    chances = [math.comb(bits, n) * flip**n * (1 - flip) ** (bits - n) for n in range(bits, 0, -1)]
+    return int((np.cumsum(chances) > miss).sum())

@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 
 from stockloom.llm.embeddings import embedding_groups
+from stockloom.llm.kernels.projections import Projections
 from stockloom.llm.queries import near_vector_groups
 from stockloom.session import changed_settings
 from tests.llm.support import frame, lowest_connected, table_rows
@@ -55,6 +56,34 @@ def test_pairs_just_above_the_threshold_are_found_as_often_as_asked(spark):
     assert sum(links for _, links, _ in found) >= 0.95 * len(vectors)
 
 
+def promising(projections, ours, theirs, in_pass):
+    """The numbers of the pairs of rows that their sketches would have verified in a pass."""
+    sketches = projections.sketches(np.stack([ours, theirs], axis=1).reshape(2 * len(ours), -1))
+    starts = np.arange(1, len(sketches) + 1)
+    passes = np.full(len(sketches), in_pass)
+    found = projections.promising_pairs(sketches, passes, starts, starts + starts % 2)
+    return np.concatenate([left // 2 for left, _ in found])
+
+
+def test_sketches_let_links_through_and_hold_unrelated_vectors_back():
+    chance = np.random.default_rng(2)
+    originals = turned(chance.normal(size=(4000, 64)), 1.0, chance)
+    projections = Projections.plan(10**9, 256, 0.9, 0.999, seed=0)
+    assert len(promising(projections, originals, turned(originals, 0.9, chance), 0)) >= 3996
+    assert len(promising(projections, originals, turned(originals, 0.3, chance), 0)) == 0
+
+
+def test_sketches_hold_back_exactly_the_pairs_that_an_earlier_pass_has_met():
+    chance = np.random.default_rng(3)
+    originals = turned(chance.normal(size=(1000, 64)), 1.0, chance)
+    copies = turned(originals, 0.97, chance)
+    projections = Projections.plan(50_000, 256, 0.9, 0.999, seed=0)
+    ours, theirs = (projections.prefixes(projections.keys(each)) for each in (originals, copies))
+    for in_pass in (0, 1, 3, projections.passes - 1):
+        unmet = np.flatnonzero((ours != theirs)[:in_pass].all(axis=0))
+        assert promising(projections, originals, copies, in_pass).tolist() == unmet.tolist()
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [
