@@ -16,11 +16,12 @@ from stockloom.llm.kernels.byte_bpe import ByteBpe
 
 
 def load_tokenizer(spark: SparkSession, path: str) -> ByteBpe:
-    """Read a tokenizer's JSON file from this machine, or from any store that a URI names."""
+    """Read a tokenizer's JSON or ``.tiktoken`` file from this machine, or from a store's URI."""
+    parse = ByteBpe.from_ranks if path.endswith(".tiktoken") else ByteBpe.from_json
     if "://" in path:
-        return ByteBpe.from_json(spark.read.text(path, wholetext=True).first()[0])
+        return parse(spark.read.text(path, wholetext=True).first()[0])
     with open(path, encoding="utf-8") as file:
-        return ByteBpe.from_json(file.read())
+        return parse(file.read())
 
 
 def encode_documents(documents: DataFrame, tokenizer: ByteBpe) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import json
 import re
 import unicodedata
@@ -27,12 +28,16 @@ _BEYOND_LATIN = re.compile(r"[^\x00-\u036f]")
 
 @dataclass
 class ByteBpe:
-    """``spellings`` gives the bytes of each token id, and ``byte_ids`` the token of each byte."""
+    """``spellings`` gives the bytes of each token id, and ``byte_ids`` the token of each byte.
+
+    A piece that spells one of the ``whole_tokens`` becomes that token, whatever merging would give.
+    """
 
     spellings: list[bytes]
     byte_ids: np.ndarray
     merges: MergeTable
     added_tokens: dict[str, int]
+    whole_tokens: list[int]
 
     @classmethod
     def from_json(cls, description: str) -> ByteBpe:
@@ -48,12 +53,39 @@ class ByteBpe:
             n: bytes(map(byte_of.get, token)) for token, n in ids.items() if token not in added
         }
         spelled |= {number: token.encode() for token, number in added.items()}
-        pairs = (m.split(" ") if isinstance(m, str) else m for m in settings["model"]["merges"])
+        pairs = [m.split(" ") if isinstance(m, str) else m for m in settings["model"]["merges"]]
+        merges = [(ids[left], ids[right], rank) for rank, (left, right) in enumerate(pairs)]
         return cls(
             [spelled.get(number, b"") for number in range(max(spelled) + 1)],
             np.array([ids[letter] for letter in sorted(byte_of, key=byte_of.get)], np.int32),
-            MergeTable([(ids[left], ids[right], ids[left + right]) for left, right in pairs]),
+            MergeTable(merges, [ids[left + right] for left, right in pairs]),
             added,
+            list(added.values()),
+        )
+
+    @classmethod
+    def from_ranks(cls, description: str) -> ByteBpe:
+        """Read the format of the ``tiktoken`` library, for texts cut by :data:`PIECE_PATTERN`.
+
+        A line is a token in base 64 and its id. Any two tokens that spell a third merge into it,
+        with its id as their rank. There are no special tokens.
+        """
+        lines = (line.split(" ") for line in description.splitlines() if line)
+        ids = {base64.b64decode(token): int(number) for token, number in lines}
+        spelled = {number: token for token, number in ids.items()}
+        merges = [
+            (ids[token[:cut]], ids[token[cut:]], number)
+            for token, number in ids.items()
+            for cut in range(1, len(token))
+            if token[:cut] in ids and token[cut:] in ids
+        ]
+        numbers = range(max(spelled) + 1)
+        return cls(
+            [spelled.get(number, b"") for number in numbers],
+            np.array([ids[bytes([byte])] for byte in range(256)], np.int32),
+            MergeTable(merges, numbers),
+            {},
+            list(spelled),
         )
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
@@ -62,8 +94,9 @@ class ByteBpe:
         uses = pieces.flatten().dictionary_encode()
         data, offsets = bytes_of(uses.dictionary)
         symbols = self.merges.merge(self.byte_ids[data], offsets)
-        places = pc.index_in(pa.array(self.added_tokens, pa.string()), uses.dictionary).to_pylist()
-        for place, number in zip(places, self.added_tokens.values(), strict=True):
+        whole = pa.array([self.spellings[number] for number in self.whole_tokens], pa.binary())
+        places = pc.index_in(whole, uses.dictionary.cast(pa.binary())).to_pylist()
+        for place, number in zip(places, self.whole_tokens, strict=True):
             if place is not None:
                 symbols[offsets[place] : offsets[place + 1]] = GAP
                 symbols[offsets[place]] = number

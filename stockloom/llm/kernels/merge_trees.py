@@ -23,15 +23,17 @@ _FEWEST_IN_STEP = 24
 
 
 class MergeTable:
-    """Merges as ``(left, right, merged)`` token ids, from the lowest rank up."""
+    """Merges as ``(left, right, rank)``, and the token id that each rank is ``merged`` into."""
 
-    def __init__(self, merges: Sequence[Sequence[int]]) -> None:
-        left, right, merged = np.array(merges, np.int64).reshape(-1, 3).T
+    def __init__(self, merges: Sequence[Sequence[int]], merged: Sequence[int]) -> None:
+        left, right, ranks = np.array(merges, np.int64).reshape(-1, 3).T
         pairs = pd.Index(left << 32 | right)
         counting = ~pairs.duplicated(keep="last")
-        self._pairs, self._merged = pairs[counting], merged[counting]
-        self._rank_of_pair = {pair: rank for rank, pair in enumerate(self._pairs.tolist())}
-        self._no_rank = len(self._pairs)
+        self._pairs, self._merged = pairs[counting], np.array(merged, np.int64)
+        self._rank_of_pair = dict(zip(self._pairs.tolist(), ranks[counting].tolist(), strict=True))
+        self._no_rank = len(merged)
+        # An unknown pair is found at -1.
+        self._ranks = np.append(ranks[counting], self._no_rank)
 
     def merge(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Merge inside the pieces that ``offsets`` bound. Merged-away symbols become gaps."""
@@ -85,8 +87,8 @@ class MergeTable:
         following, preceding = np.roll(places, -1, 1).ravel(), np.roll(places, 1, 1).ravel()
 
         def leaves(at: np.ndarray) -> np.ndarray:
-            ranks = self._pairs.get_indexer(symbols[at] << 32 | symbols[following[at]])
-            return np.where(ranks < 0, self._no_rank, ranks) * width + (at & width - 1)
+            found = self._pairs.get_indexer(symbols[at] << 32 | symbols[following[at]])
+            return self._ranks[found] * width + (at & width - 1)
 
         forest = np.empty((count, 2 * width), np.int64)
         forest[:, width:] = leaves(places.ravel()).reshape(grid.shape)

@@ -1,19 +1,23 @@
 """Encoding and decoding equal those of the tokenizers library."""
 
+import base64
 import hashlib
 import os
 import random
 import sys
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from stockloom.llm.bpe import decode_documents, encode_and_decode, encode_documents, load_tokenizer
+from stockloom.llm.kernels.byte_bpe import PIECE_PATTERN, ByteBpe
 from stockloom.llm.queries import TOKENIZER_FILE, token_digests
 from tests.llm.support import documents, frame, table_rows
 from tests.support import rows_of
@@ -90,6 +94,28 @@ def test_odd_ids_decode_as_in_the_library(spark, tokenizer):
     assert rows_of(decoded) == [(1, ""), (2, "ab"), (3, LIBRARY.decode([*half, 64]))]
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
+def test_rank_files_encode_as_in_their_own_library(spark, sample_dir, name):
+    lines = map(str.split, Path(FOLDER, name).read_text().splitlines())
+    ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+    theirs = tiktoken.Encoding("", pat_str=PIECE_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    chance = random.Random(0)
+    texts = [text for (text,) in table_rows(sample_dir, "documents", "text")]
+    texts += ["".join(chance.choices([*TRICKY, *"ab語я"], k=length)) for length in range(300)]
+    texts += ["a" * 2001, "=" * 4096]
+    ours = load_tokenizer(spark, f"{FOLDER}/{name}")
+    encoded = ours.encode(pa.array(texts))
+    assert encoded.to_pylist() == [theirs.encode_ordinary(text) for text in texts]
+    assert ours.decode(encoded) == texts
+
+
+def test_a_ranked_token_that_no_merge_leads_to_is_found_as_a_whole_piece():
+    tokens = [*(bytes([byte]) for byte in range(256)), b"abc"]
+    lines = (f"{base64.b64encode(token).decode()} {rank}" for rank, token in enumerate(tokens))
+    encoded = ByteBpe.from_ranks("\n".join(lines)).encode(pa.array(["abc", "abcd"]))
+    assert encoded.to_pylist() == [[256], list(b"abcd")]
+
+
 def test_other_kinds_of_tokenizers_are_refused(spark):
     with pytest.raises(ValueError, match="byte-level"):
         load_tokenizer(spark, f"{FOLDER}/word_bpe_49k.json")
