@@ -9,8 +9,7 @@ from stockloom.functions.times import local_time
 from stockloom.layout import SNAPSHOT_KEY
 from stockloom.operators.catalog import catalog_lines, to_variants
 from stockloom.operators.joins import lookup
-from stockloom.operators.matching import reconcile
-from stockloom.operators.reshape import to_long_stock
+from stockloom.operators.wide_matching import reconcile_wide
 from stockloom.sources.folders import Folder
 from stockloom.sources.inputs import Inputs, spread
 from stockloom.sources.outputs import EXPORT_SCHEMA, REPORT_SCHEMA, Outputs, computed_outputs
@@ -91,7 +90,7 @@ def _replay(
     """Replace the dates of ``history`` and those ``stored``, or on ``resume`` skip the latter."""
     if resume:
         history = lookup(_dated(history), stored, _DATE_KEY, "left_anti").drop(*_DATE_KEY)
-    reconciled = reconcile(to_long_stock(history), variants, sheet_key=SNAPSHOT_KEY)
+    reconciled = reconcile_wide(history, variants, SNAPSHOT_KEY)
     counts = history.groupBy(*SNAPSHOT_KEY).agg(F.expr("count(DISTINCT row_ord) AS line_count"))
     with cached(_dated(counts)) as snapshots, computed_outputs(reconciled, SNAPSHOT_KEY) as outputs:
         dates = snapshots.select(*_DATE_KEY).distinct()
