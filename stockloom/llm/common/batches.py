@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -14,11 +14,24 @@ from stockloom.llm.kernels.arrays import run_bounds, slices
 TEXT_BYTES_PER_BATCH = 2 << 20
 ROWS_PER_BATCH = 8192
 
+TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BYTES_PER_TRANSFER = 6 << 20
+
 # Turns a batch into any number of batches, each given as its columns in the order of the schema.
 Kernel = Callable[[pa.RecordBatch], Iterable[Sequence]]
 Batches = Iterator[pa.RecordBatch]
 
 
+def limit_transfers(spark: SparkSession) -> None:
+    """Have Spark send Python a few megabytes at a time, unless the session has chosen a size.
+
+    Its default is 64, of which every task holds several copies outside the heap. The setting stays
+    in the session, as a plan runs only after the operator that built it has returned.
+    """
+    if spark.conf.get(TRANSFER_SETTING, None) is None:
+        spark.conf.set(TRANSFER_SETTING, BYTES_PER_TRANSFER)
+
+
 def map_texts(rows: DataFrame, kernel: Kernel, schema: str, column: str = "text") -> DataFrame:
     """Apply a kernel to batches with a few megabytes in ``column``, or with one longer text."""
 
@@ -26,6 +39,7 @@ def map_texts(rows: DataFrame, kernel: Kernel, schema: str, column: str = "text"
         for batch in batches:
             yield from (batch[part] for part in slices(_sizes(batch[column]), TEXT_BYTES_PER_BATCH))
 
+    limit_transfers(rows.sparkSession)
     return _map(rows, by_size, kernel, schema)
 
 

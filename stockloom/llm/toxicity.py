@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockloom.llm.common.batches import map_texts
+from stockloom.llm.common.batches import limit_transfers, map_texts
 from stockloom.llm.common.documents import texts_of
 from stockloom.llm.kernels.abuse import AbuseFinder
 from stockloom.llm.kernels.lexicon import STEM_MARK, LexiconAutomaton
@@ -60,6 +60,7 @@ class ToxicityModel:
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id`` and ``score`` for every row, whatever its id. Other columns are ignored."""
+    limit_transfers(documents.sparkSession)
     return documents.select("doc_id", model.score(F.col("text")).alias("score"))
 
 
@@ -67,6 +68,7 @@ def drop_toxic(
     documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
 ) -> DataFrame:
     """The rows, with all their columns, that score below the threshold."""
+    limit_transfers(documents.sparkSession)
     return documents.where(model.score(F.col("text")) < threshold)
 
 
