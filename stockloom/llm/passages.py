@@ -5,11 +5,13 @@
 3. Spark sorts those suffixes by seed, and tasks finish the sort by the words themselves, compare
    neighbors and extend the matches in both directions.
 4. A seed with more suffixes than a tile holds is spread over several tiles. Each settles what it
-   can, and the windows that come first in their tile meet those of the other tiles by digest.
+   can, and the windows that come first in their tile meet those of the other tiles by digest, in
+   *heats* of a bounded size whose winners go on to the next.
 
 The texts are shuffled once; step 2 and the final cut read the same shuffle.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -34,18 +36,21 @@ class PassageSearch:
 
     A repeat is ``min_words`` or more consecutive words that stand in a document with a lower id,
     or with ``within_documents`` also earlier in the same one. Words end at ASCII white space and
-    are compared exactly; the white space between them does not matter. ``seed_words`` and
-    ``tile_size`` only divide the work and never change the result.
+    are compared exactly; the white space between them does not matter. ``seed_words``,
+    ``tile_size`` and ``heat_size`` only divide the work and never change the result.
     """
 
     min_words: int = 50
     within_documents: bool = False
     seed_words: int = 16
     tile_size: int = 512
+    heat_size: int = 200_000
 
     def __post_init__(self) -> None:
         if not 1 <= self.seed_words <= self.min_words:
             raise ValueError("seed_words must be from 1 to min_words")
+        if self.tile_size < 1 or self.heat_size < 2:
+            raise ValueError("tile_size must be at least 1, and heat_size at least 2")
 
     @property
     def precedence(self) -> list[str]:
@@ -84,9 +89,11 @@ def drop_repeated_passages(
 def _cut(documents: DataFrame, search: PassageSearch) -> DataFrame:
     text = F.col("text").cast("string").alias("text")
     texts = documents.select(*identity(), text, whole_row(documents, without="text"))
+    seeds = materialize(_seeds(texts.drop("row"), search))
+    seed_count = seeds.agg(F.sum(F.size("seeds"))).first()[0] or 0
     # Hash joins spare the texts a sort. What they hold in memory is a few numbers per match.
-    shared = _shared_seeds(texts.drop("row"), search).hint("shuffle_hash")
-    repeats = _repeats(_suffixes(texts.join(shared, IDENTITY), search), search)
+    shared = _shared_seeds(seeds, search).hint("shuffle_hash")
+    repeats = _repeats(_suffixes(texts.join(shared, IDENTITY), search), search, seed_count)
     spans = repeats.groupBy(*IDENTITY).agg(F.collect_set(F.array("start", "stop")).alias("spans"))
     # Marked so that a filter on its result does not make Spark cut every text twice.
     cut_texts = F.arrow_udf(
@@ -105,8 +112,8 @@ def _cut(documents: DataFrame, search: PassageSearch) -> DataFrame:
     )
 
 
-def _shared_seeds(texts: DataFrame, search: PassageSearch) -> DataFrame:
-    """Per document, the ``numbers`` of its seeds that can start a repeat, and their ``tiles``."""
+def _seeds(texts: DataFrame, search: PassageSearch) -> DataFrame:
+    """Each text as the hashes of its ``seeds``, from left to right."""
 
     def select_seeds(batch: pa.RecordBatch) -> Iterator[list]:
         seeds = [
@@ -116,7 +123,11 @@ def _shared_seeds(texts: DataFrame, search: PassageSearch) -> DataFrame:
         yield [batch["origin"], batch["variant"], seeds]
 
     schema = "origin long, variant long, seeds array<long>"
-    seeds = materialize(map_texts(texts.where("text IS NOT NULL"), select_seeds, schema))
+    return map_texts(texts.where("text IS NOT NULL"), select_seeds, schema)
+
+
+def _shared_seeds(seeds: DataFrame, search: PassageSearch) -> DataFrame:
+    """Per document, the ``numbers`` of its seeds that can start a repeat, and their ``tiles``."""
     seeds = seeds.selectExpr(*IDENTITY, "posexplode(seeds) AS (number, seed)")
     turn = F.xxhash64(*IDENTITY, "number") if search.within_documents else F.xxhash64(*IDENTITY)
     is_shared = (F.min(turn) != F.max(turn)).alias("is_shared")
@@ -155,14 +166,26 @@ def _suffixes(texts: DataFrame, search: PassageSearch) -> DataFrame:
     )
 
 
-def _repeats(suffixes: DataFrame, search: PassageSearch) -> DataFrame:
+def _repeats(suffixes: DataFrame, search: PassageSearch, seed_count: int) -> DataFrame:
     """The ranges of words, from ``start`` to ``stop``, that repeat an earlier occurrence."""
     schema = "origin long, variant long, start long, stop long, digest binary"
     found = map_cells(suffixes, lambda batch: _repeats_in_batch(batch, search), schema)
-    # A tile gives each digest once. Settled repeats have none and pass through on their own.
-    alone = F.when(F.col("digest").isNull(), F.xxhash64(*IDENTITY, "start"))
-    place = F.rank().over(Window.partitionBy("digest", alone).orderBy(*search.precedence))
-    return found.withColumn("place", place).where("digest IS NULL OR place > 1")
+    # A tile gives each digest once, and at worst all tiles belong to one seed.
+    rivals = math.ceil(seed_count / search.tile_size)
+    while (rivals := math.ceil(rivals / search.heat_size)) > 1:
+        found = _settle(found, search, heats=rivals)
+    return _settle(found, search, heats=1).where("digest IS NULL")
+
+
+def _settle(found: DataFrame, search: PassageSearch, heats: int) -> DataFrame:
+    """Deal equal windows into heats. All but the first of a heat are repeats and lose their digest.
+
+    Repeats that are already settled pass through on their own.
+    """
+    lot = F.xxhash64(*IDENTITY, "start", F.lit(heats))
+    heat = F.when(F.col("digest").isNull(), lot).otherwise(F.pmod(lot, F.lit(heats)))
+    place = F.rank().over(Window.partitionBy("digest", heat).orderBy(*search.precedence))
+    return found.withColumn("digest", F.when(place == 1, F.col("digest")))
 
 
 def _repeats_in_batch(batch: pa.RecordBatch, search: PassageSearch) -> Iterator[list]:
