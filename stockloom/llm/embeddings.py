@@ -4,6 +4,8 @@ Each pass sorts the vectors by a key of random hyperplane hashes and compares ev
 bounded window of those that follow. The links are the union of the pairs that any pass verifies
 (Charikar, "Similarity Estimation Techniques from Rounding Algorithms", 2002).
 
+Equal vectors are searched once, as a *node* whose ``weight`` is their number.
+
 The order is cut into *sections* where the first bits of the key change, and a *run* is the vectors
 of a section that share a somewhat longer prefix. A window would not span a run of more vectors
 than it holds, so such a crowded run is compared in full, tile by tile. Its dense core is spared
@@ -72,28 +74,29 @@ def embedding_groups(
     if not (0 < min_cosine < 1 and 0 < recall < 1 and window > 0):
         raise ValueError("min_cosine and recall must lie between 0 and 1, and window above 0")
     projections = Projections.plan(embeddings.count(), window, min_cosine, recall, seed)
-    nodes = materialize(_hashed(embeddings, projections))
+    hashed = materialize(_hashed(embeddings, projections))
+    rows = hashed.join(materialize(_copies(hashed)), "node", "left").withColumns(
+        {"original": F.coalesce("original", "node"), "weight": F.coalesce("weight", F.lit(1))}
+    )
+    nodes = rows.where("node = original")
     crowded = materialize(_crowded_runs(nodes, projections, window))
     cliques = materialize(_cliques(nodes, crowded, min_cosine))
-    placed = nodes.join(cliques, "node", "left").join(_passes(crowded, "crowded"), "node", "left")
+    placed = nodes.join(cliques.drop("weight"), "node", "left")
+    placed = placed.join(_passes(crowded, "crowded"), "node", "left")
     promising = materialize(_screen(_entries(placed, projections), projections, window))
     chosen = _entries(placed.join(promising, "node"), projections)
     chosen = chosen.where("array_contains(promising, pass)")
     found = materialize(_verify(chosen, projections, window, min_cosine))
+    links = found.where("NOT listed").union(found.where("listed").distinct()).drop("listed")
+    return _groups(rows, links.unionByName(_links_in_cliques(cliques)))
 
-    hubs = cliques.groupBy("clique").agg(
-        F.expr("min(node) AS other"), F.expr("count(*) - 1 AS links")
-    )
-    links = (
-        found.where("links IS NOT NULL")
-        .union(found.where("links IS NULL").distinct().fillna({"links": 1}))
-        .union(lookup(cliques, hubs, ["clique"]).drop("clique"))
-    )
+
+def _groups(rows: DataFrame, links: DataFrame) -> DataFrame:
+    """Give every row the links and the component of its ``original``, and link it to its copies."""
     roots = connected_roots(links.select("node", "other"))
-    rooted = (
-        nodes.join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
-        .join(roots, "node", "left")
-        .selectExpr("vec_id", "coalesce(links, 0) AS n_links", "coalesce(root, node) AS root")
+    linked = links.groupBy("node").agg(F.sum("links").alias("links")).join(roots, "node", "left")
+    rooted = lookup(rows, linked.withColumnRenamed("node", "original"), ["original"]).selectExpr(
+        "vec_id", "coalesce(links, 0) + weight - 1 AS n_links", "coalesce(root, original) AS root"
     )
     names = rooted.groupBy("root").agg(F.min("vec_id").alias("component_id"))
     return lookup(rooted, names, ["root"]).drop("root")
@@ -115,13 +118,28 @@ def _hashed(embeddings: DataFrame, projections: Projections) -> DataFrame:
     return embeddings.select(
         F.monotonically_increasing_id().alias("node"),
         F.col("vec_id").cast("long").alias("vec_id"),
-        F.xxhash64("vec_id", "embedding").alias("member"),
+        F.xxhash64("embedding").alias("member"),
         F.col("embedding").alias("vector"),
         F.size("embedding").alias("length"),
         hashes("embedding").alias("hashes"),
     ).selectExpr("* EXCEPT (hashes)", "hashes.*")
 
 
+def _copies(hashed: DataFrame) -> DataFrame:
+    """Each ``node`` with a repeated, usable vector, its first row as ``original``, and ``weight``.
+
+    Vectors are told apart by two independent 64-bit hashes, so that none has to be shuffled.
+    """
+    digest = ["member", "direction"]
+    usable = hashed.where("size(keys) > 0").selectExpr(
+        "node", "member", "xxhash64(sketch) AS direction"
+    )
+    groups = usable.groupBy(*digest).agg(
+        F.min("node").alias("original"), F.count("*").alias("weight")
+    )
+    return lookup(usable, groups.where("weight > 1"), digest, "inner").drop(*digest)
+
+
 def _entries(nodes: DataFrame, projections: Projections) -> DataFrame:
     """One row per usable vector and pass, with its run as ``bucket`` and its ``section``."""
     shift = KEY_BITS - projections.prefix_bits
@@ -159,17 +177,25 @@ def _cliques(nodes: DataFrame, crowded: DataFrame, min_cosine: float) -> DataFra
         .distinct()
         .join(nodes, "node")
         .join(centers, "pivot")
-        .select("node", "pivot", "pivot_order", cosine.alias("cosine"))
-        .groupBy("node")
+        .select("node", "weight", "pivot", "pivot_order", cosine.alias("cosine"))
+        .groupBy("node", "weight")
         .agg(F.min(close_pivot)["pivot"].alias("clique"))
         .where("clique IS NOT NULL")
     )
 
 
-def _cells(entries: DataFrame, content: str, window: int) -> DataFrame:
+def _links_in_cliques(cliques: DataFrame) -> DataFrame:
+    """Each ``node`` with its ``links`` inside its clique, whose first member is ``other``."""
+    hubs = cliques.groupBy("clique").agg(
+        F.min("node").alias("other"), F.sum("weight").alias("total")
+    )
+    return lookup(cliques, hubs, ["clique"]).selectExpr("node", "other", "total - weight AS links")
+
+
+def _cells(entries: DataFrame, content: list[str], window: int) -> DataFrame:
     """The sections without their crowded runs, and the pairs of tiles of those runs."""
     is_crowded = F.expr("array_contains(crowded, pass) <=> true")
-    columns = ["pass", "key", "member", "node", "clique", content]
+    columns = ["pass", "key", "member", "node", "clique", *content]
     sections = entries.where(~is_crowded).selectExpr(
         *columns, "section AS cell", "0 AS side", "true AS windowed"
     )
@@ -202,21 +228,21 @@ def _screen(entries: DataFrame, projections: Projections, window: int) -> DataFr
             is_promising[np.concatenate(_across_cliques(pairs, cliques))] = True
         yield cells.select(["node", "pass"]).filter(is_promising).columns
 
-    found = map_cells(_cells(entries, "sketch", window), screen, "node long, pass int", _ORDER)
+    found = map_cells(_cells(entries, ["sketch"], window), screen, "node long, pass int", _ORDER)
     return _passes(found, "promising")
 
 
 def _verify(
     entries: DataFrame, projections: Projections, window: int, min_cosine: float
 ) -> DataFrame:
-    """Counted ``links`` of a ``node`` that is connected with ``other``, or null for one pair."""
+    """The ``links`` of a ``node`` that is connected with ``other``; if ``listed``, to it alone."""
 
     def verify(cells: pa.RecordBatch) -> Iterator[list]:
         for start, stop in pairwise(run_bounds(cells["cell"].to_numpy())):
             yield from _links_in_cell(cells[start:stop], projections, window, min_cosine)
 
-    schema = "node long, other long, links long"
-    return map_cells(_cells(entries, "vector", window), verify, schema, _ORDER)
+    schema = "node long, other long, links long, listed boolean"
+    return map_cells(_cells(entries, ["vector", "weight"], window), verify, schema, _ORDER)
 
 
 def _links_in_cell(
@@ -228,14 +254,19 @@ def _links_in_cell(
     left, right = _across_cliques(pairs, cell["clique"].fill_null(_NO_CLIQUE).to_numpy())
     if not len(left):
         return
-    nodes = cell["node"].to_numpy()
+    nodes, weights = cell["node"].to_numpy(), cell["weight"].to_numpy()
     for number, prefixes in enumerate(projections.prefixes(projections.keys(vectors))):
         shared = prefixes[left] == prefixes[right]
         if number == cell["pass"][0].as_py():
-            linked, counts = np.unique([left[shared], right[shared]], return_counts=True)
+            ends, partners = _both_ways(left[shared], right[shared])
+            counts = np.bincount(ends, weights[partners]).astype(np.int64)
+            linked = np.flatnonzero(counts)
             roots = unite(np.arange(len(nodes)), left[shared], right[shared])
-            yield [nodes[linked], nodes[roots[linked]], counts]
+            yield [nodes[linked], nodes[roots[linked]], counts[linked], np.zeros(len(linked), bool)]
         left, right = left[~shared], right[~shared]
-    yield [
-        nodes[np.r_[left, right]], nodes[np.r_[right, left]], pa.nulls(2 * len(left), pa.int64())
-    ]
+    ends, partners = _both_ways(left, right)
+    yield [nodes[ends], nodes[partners], weights[partners], np.ones(len(ends), bool)]
+
+
+def _both_ways(left: np.ndarray, right: np.ndarray) -> Pairs:
+    return np.r_[left, right], np.r_[right, left]

@@ -45,6 +45,26 @@ def test_tight_loose_and_equal_groups_far_larger_than_the_window(spark):
         assert rows_of(embedding_groups(given, window=32, recall=1 - 1e-7)) == brute_force(vectors)
 
 
+def test_copies_count_as_links_in_cliques_runs_and_windows(spark):
+    chance = np.random.default_rng(4)
+    others = chance.normal(size=(200, 32))
+    crowds = [turned(others[[0] * 100], 0.995, chance), turned(others[[1] * 60], 0.95, chance)]
+    distinct = np.vstack([others, *crowds, turned(others, 0.91, chance)])
+    vectors = chance.permutation(distinct.repeat(chance.integers(1, 5, len(distinct)), axis=0))
+    given = embeddings(spark, enumerate(vectors.tolist()))
+    assert rows_of(embedding_groups(given, window=32, recall=1 - 1e-7)) == brute_force(vectors)
+
+
+def test_large_groups_of_equal_vectors_side_by_side_are_not_compared_pair_by_pair(spark):
+    """The first two groups are linked by 2.5 billion pairs, and too far apart for one clique."""
+    size = 50_000
+    given = spark.range(3 * size).selectExpr(
+        "id AS vec_id", "array(1D, element_at(array(0D, 0.4D, -9D), int(id % 3) + 1)) AS embedding"
+    )
+    groups = embedding_groups(given).groupBy("component_id", "n_links").count()
+    assert rows_of(groups) == [(0, 2 * size - 1, 2 * size), (2, size - 1, size)]
+
+
 def test_pairs_just_above_the_threshold_are_found_as_often_as_asked(spark):
     chance = np.random.default_rng(1)
     originals = chance.normal(size=(1500, 64))
