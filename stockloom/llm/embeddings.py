@@ -167,8 +167,12 @@ def _passes(entries: DataFrame, name: str) -> DataFrame:
 
 
 def _cliques(nodes: DataFrame, crowded: DataFrame, min_cosine: float) -> DataFrame:
-    """Give each ``node`` of a crowded run the first pivot within half the angle as ``clique``."""
+    """Give each ``node`` of a crowded run the first pivot within half the angle as ``clique``.
+
+    The pivots are stored apart, so Spark knows their size and broadcasts them if they are few.
+    """
     centers = nodes.selectExpr("node AS pivot", "member AS pivot_order", "vector AS center")
+    centers = materialize(centers.join(crowded.select("pivot").distinct(), "pivot"))
     at_half_angle = math.sqrt((1 + min_cosine) / 2) + _ROUNDING_MARGIN
     cosine = F.arrow_udf(row_cosines, "double")("vector", "center")
     close_pivot = F.when(F.col("cosine") >= at_half_angle, F.struct("pivot_order", "pivot"))
