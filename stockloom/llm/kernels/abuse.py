@@ -1,12 +1,12 @@
 """Weigh each lexicon term in a text by its spelling and by the words around it."""
 
 import re
-from collections.abc import Collection, Iterable, Iterator
+from collections.abc import Collection, Iterator
 from functools import lru_cache
 from itertools import compress, count
 from typing import NamedTuple
 
-from stockloom.llm.kernels.lexicon import LexiconAutomaton
+from stockloom.llm.kernels.lexicon import LexiconAutomaton, allowed_edits
 
 CONTEXT_WORDS = 4
 
@@ -26,8 +26,18 @@ REPORTING_WORDS = frozenset(
 )
 ADDRESSING_WORDS = frozenset("you your yourself dich dein bist tu toi vous tú eres usted".split())
 
-_WORD = re.compile(r"\w+")
-_QUOTATION = re.compile(r'(["“„«][^"“”„«»\n]{1,400}["”“»])')
+# Digits and signs that are typed for the letters they resemble.
+_LETTER_OF_SIGN = str.maketrans("013457@$!", "oieastasi")
+
+# Signs that mask a letter inside a word, and invisible ones that break it up.
+_INNER_SIGNS = re.compile(r"[*@$!­​-‍]++")
+_WORD = re.compile(rf"\w++(?:{_INNER_SIGNS.pattern}\w++)*+")
+_STRETCHED = re.compile(r"(.)\1\1++")
+
+# A single quotation mark is told from an apostrophe by the space on its outer side.
+_QUOTATION = re.compile(
+    r"""( ["“„«] [^"“”„«»\n]{1,400} ["”“»] | (?<!\S)['‘] [^'‘’\n]{1,400} ['’](?!\w) )""", re.VERBOSE
+)
 _WORDS_IN_MEMORY = 1 << 17
 
 
@@ -48,8 +58,9 @@ def split_quotations(text: str) -> Iterator[tuple[list[str], bool]]:
 class AbuseFinder:
     """Finds ``terms`` in texts. ``ordinary_words`` resemble a term but are none."""
 
-    def __init__(self, terms: Iterable[str], ordinary_words: Collection[str]) -> None:
+    def __init__(self, terms: Collection[str], ordinary_words: Collection[str] = ()) -> None:
         self._automaton = LexiconAutomaton(terms)
+        self._swaps = {typo for term in terms if allowed_edits(term) for typo in _swaps(term)}
         self._ordinary_words = ordinary_words
         self._spelling_weight = lru_cache(_WORDS_IN_MEMORY)(self._look_up)
 
@@ -68,9 +79,37 @@ class AbuseFinder:
             misspelled += weight * (spellings[at] < 1)
         return Evidence(total, misspelled, len(words))
 
-    def _look_up(self, word: str) -> float:
+    def edits(self, word: str) -> int | None:
+        """How far the word is from a term, or None. A swap or a whole disguise is one edit."""
         edits = self._automaton.edits(word)
-        return 0.0 if edits is None or word in self._ordinary_words else SPELLING_WEIGHTS[edits]
+        if edits == 0:
+            return 0
+        is_disguised = 0 in map(self._automaton.edits, _undisguised(word))
+        return 1 if is_disguised or word in self._swaps else edits
+
+    def _look_up(self, word: str) -> float:
+        """A sign may also be punctuation without a space after it, so the parts count too."""
+        readings = [word] if word.isalnum() else {word, *_INNER_SIGNS.split(word)}
+        distances = [self.edits(each) for each in readings if each not in self._ordinary_words]
+        return max([SPELLING_WEIGHTS[n] for n in distances if n is not None], default=0.0)
+
+
+def _swaps(term: str) -> list[str]:
+    """The term with any two neighboring letters exchanged."""
+    return [term[:at] + term[at + 1] + term[at] + term[at + 2 :] for at in range(len(term) - 1)]
+
+
+def _undisguised(word: str) -> list[str]:
+    """The word with letters for the signs that resemble them, and with stretched letters cut.
+
+    One that is mostly digits and signs is taken for a number or a code.
+    """
+    plain = word
+    if not word.isalpha() and 2 * sum(map(str.isalpha, word)) >= len(word):
+        plain = word.translate(_LETTER_OF_SIGN)
+    if _STRETCHED.search(plain):
+        return [_STRETCHED.sub(r"\1", plain), _STRETCHED.sub(r"\1\1", plain)]
+    return [] if plain == word else [plain]
 
 
 def _context_factor(window: list[str], is_quoted: bool) -> float:

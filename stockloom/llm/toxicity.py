@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from stockloom.llm.common.batches import limit_transfers, map_texts
 from stockloom.llm.common.documents import texts_of
 from stockloom.llm.kernels.abuse import AbuseFinder
-from stockloom.llm.kernels.lexicon import STEM_MARK, LexiconAutomaton
+from stockloom.llm.kernels.lexicon import STEM_MARK
 from stockloom.llm.kernels.word_usage import USAGE_SCHEMA, word_usage
 from stockloom.sources.scratch import materialize
 
@@ -160,9 +160,8 @@ def _lookalikes(usage: DataFrame, terms: frozenset[str]) -> dict[str, int]:
     """The mostly clean words that a term would match without being them, and their clean texts."""
 
     def matched(batch: pa.RecordBatch) -> Iterator[list]:
-        automaton = LexiconAutomaton(terms)
-        words = batch["word"].to_pylist()
-        resembles = [word not in terms and automaton.edits(word) is not None for word in words]
+        finder, words = AbuseFinder(terms), batch["word"].to_pylist()
+        resembles = [word not in terms and finder.edits(word) is not None for word in words]
         yield batch.filter(resembles).columns
 
     clean = usage.where("clean > toxic").select("word", "clean")

@@ -3,9 +3,11 @@
 import random
 from functools import cache
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from stockloom.llm.kernels.abuse import QUOTED, SPELLING_WEIGHTS, AbuseFinder
 from stockloom.llm.kernels.lexicon import LexiconAutomaton, allowed_edits
 from stockloom.llm.queries import toxicity_scores
 from stockloom.llm.toxicity import ToxicityModel, drop_toxic, learn_toxicity, score_toxicity
@@ -42,6 +44,32 @@ def test_the_automaton_agrees_with_the_edit_distance(terms, stems, words):
         assert automaton.edits(word) == expected
 
 
+def weight(text):
+    return AbuseFinder({"idiot", "moron", "fool", "ass"}, {"idiom"}).evidence(text).weight
+
+
+@pytest.mark.parametrize(
+    "text",
+    ["idoit", "m0r0n", "f00l", "id*ot", "id!0t", "mooooroooon", "fooooool", "idi​ot"],
+)
+def test_swapped_masked_and_stretched_letters_are_one_edit(text):
+    assert weight(text) == SPELLING_WEIGHTS[1]
+
+
+def test_numbers_and_ordinary_words_are_no_disguise():
+    texts = ["455", "1d107", "sas", "idiom!then", "a*" * 10**5, "o" * 10**6]
+    assert list(map(weight, texts)) == [0] * len(texts)
+
+
+def test_a_sign_without_a_space_hides_no_term():
+    assert weight("idiot!go") == weight("*idiot*") == 1
+
+
+def test_single_quotation_marks_quote_and_apostrophes_do_not():
+    assert weight("A note: 'idiot'.") == weight("‘that idiot’") == QUOTED
+    assert weight("It's an idiot, isn't it") == weight("Al's idiot of the boys' team") == 1
+
+
 def test_misspelled_abuse_is_caught_and_quotation_is_not(spark):
     abusive = [
         "What an IDIOT.",
