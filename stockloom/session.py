@@ -1,8 +1,11 @@
 """Session settings. The jobs run on any session; the command line builds its own here."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # These must be set before the session starts.
@@ -53,6 +56,18 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def side_by_side[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
+    """Run independent actions at once, so that each uses the cores that the others leave idle.
+
+    They keep the caller's job group and context. If one fails, the others still end first.
+    """
+    # Wrapped one by one, as threads must not share a copy of the caller's properties.
+    targets = [inheritable_thread_target(spark)(action) for action in actions]
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(copy_context().run, target) for target in targets]
+    return [action.result() for action in running]
+
+
 @contextmanager
 def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Use other values for some of the session's settings inside the block."""

@@ -1,7 +1,8 @@
 """The stored inventory export and missing report."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame
 from stockloom.layout import EXPORT_COLUMNS, FEED_KEY, REPORT_COLUMNS
 from stockloom.operators.key_sets import KeySet
 from stockloom.operators.reports import output_totals, to_export, to_missing_report
+from stockloom.session import side_by_side
 from stockloom.sources.folders import Folder
 from stockloom.sources.loads import one_commit
 from stockloom.sources.scratch import staged
@@ -63,15 +65,19 @@ class OutputTables:
 
     def overwrite(self, outputs: Outputs) -> Outputs:
         """Replace both tables."""
-        export, report = outputs
-        with one_commit(self.folder):
-            return Outputs(self.export.overwrite(export), self.report.overwrite(report))
+        return self._commit(StoredTable.overwrite, outputs)
 
     def replace(self, feeds: DataFrame, outputs: Outputs) -> Outputs:
         """Replace both outputs of ``feeds``, also with nothing. Other feeds keep theirs."""
-        export, report = outputs
+        return self._commit(lambda table, rows: table.replace(feeds, rows), outputs)
+
+    def _commit(
+        self, write: Callable[[StoredTable, DataFrame], DataFrame], outputs: Outputs
+    ) -> Outputs:
+        write_export = partial(write, self.export, outputs.export)
+        write_report = partial(write, self.report, outputs.report)
         with one_commit(self.folder):
-            return Outputs(self.export.replace(feeds, export), self.report.replace(feeds, report))
+            return Outputs(*side_by_side(self.folder.spark, write_export, write_report))
 
 
 def store_chosen_export(export: DataFrame, folder: Folder) -> DataFrame:
