@@ -6,6 +6,9 @@ equi-join on what remains of them. The number of remainders grows with the squar
 Long codes therefore meet on thirds instead: two edits leave one third of a code untouched (Li et
 al., "Pass-Join", 2011). Where many share a third, as under a marketplace's prefix, they go back to
 meeting on remainders, of just the stretch in which they differ. The true distance always decides.
+
+Spark takes remainders and thirds to be as small as the codes they come from, and would broadcast
+them although there are dozens for each code. Their joins are therefore merge joins by hint.
 """
 
 from pyspark.sql import DataFrame
@@ -55,7 +58,7 @@ def likely_pairs(codes: DataFrame, candidates: DataFrame, count: int) -> DataFra
     )
     probes, entries = _thirds(codes, candidates)
     crowded = materialize(_crowded_blocks(probes, entries))
-    sparse = lookup(probes, crowded, _BLOCK, "left_anti").join(entries, list(_BLOCK))
+    sparse = lookup(probes, crowded, _BLOCK, "left_anti").join(entries.hint("merge"), list(_BLOCK))
     dense = _pairs_by_remainder(
         _cores(probes, crowded, "code"), _cores(entries, crowded, "candidate"), count
     )
@@ -71,7 +74,7 @@ def _pairs_by_remainder(codes: DataFrame, candidates: DataFrame, count: int) ->
     """
     key = ["remainder", "feed_id", "frame"]
     lowest = top_per(_remainders(candidates), [*key, "first", "second"], ["candidate"], count)
-    pairs = lookup(_remainders(codes).drop("first", "second"), lowest, key, "inner")
+    pairs = lookup(_remainders(codes).drop("first", "second"), lowest.hint("merge"), key, "inner")
     return pairs.select("feed_id", "code", "candidate")
 
 
@@ -112,7 +115,7 @@ def _crowded_blocks(probes: DataFrame, entries: DataFrame) -> DataFrame:
 
 def _cores(rows: DataFrame, crowded: DataFrame, text: str) -> DataFrame:
     """The texts of crowded blocks without their common start and end, which change no distance."""
-    cores = lookup(rows, crowded, _BLOCK, "inner").selectExpr(
+    cores = lookup(rows, crowded.hint("merge"), _BLOCK, "inner").selectExpr(
         "feed_id",
         text,
         f"xxhash64(left({text}, head), right({text}, tail)) AS frame",
