@@ -4,6 +4,9 @@ Every document has the same layout, whatever its size: one or more *parts*, list
 manifest. A part is a folder ``feed_id=N/first_record=M`` with one CSV file that starts with the
 header. Files are never changed, and count only once the manifest names them, so shops see the last
 complete document until the next is whole.
+
+On a mounted file system the tasks write and read the :mod:`files <stockloom.sources.part_files>`
+themselves. Stores that only Hadoop can reach go through Spark's writer and reader.
 """
 
 import uuid
@@ -12,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockloom.functions.csv_text import split_records
+from stockloom.functions.csv_text import quote_cell, split_records
 from stockloom.functions.quantities import format_quantity
 from stockloom.layout import CATALOG_HEADERS, FEED_KEY
 from stockloom.operators.key_sets import KeySet
@@ -22,6 +25,7 @@ from stockloom.session import changed_settings, shuffle_partitions
 from stockloom.sources.csv_dumps import CSV_OPTIONS
 from stockloom.sources.folders import Folder
 from stockloom.sources.loads import FULL, latest_folder, write_load
+from stockloom.sources.part_files import read_part_files, write_part_files
 from stockloom.sources.stored_table import StoredTable
 
 RECORDS_PER_FILE = 200_000
@@ -33,7 +37,7 @@ _WRITE_OPTIONS = CSV_OPTIONS | {"emptyValue": "", "comment": ","}
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _PART_KEY = ("feed_id", "first_record")
-_FILE_SCHEMA = "value string, publication string, feed_id long, first_record long"
+_FILE_SCHEMA = "text string, publication string, feed_id long, first_record long"
 _MANIFEST_SCHEMA = (
     "feed_id long, first_record long, record_count long, publication string, part_folder string, "
     "request_id long, job_key long"
@@ -74,11 +78,9 @@ class Documents:
 
     def read(self, feeds: KeySet | None = None) -> DataFrame:
         """The text of every published record, numbered in its document from 0 for the header."""
-        parts = self.manifest.read(feeds)
         return (
-            self._read_files(self._publications(parts))
-            .join(parts, ["publication", *_PART_KEY])
-            .select("*", F.posexplode(split_records("value")).alias("index", "record"))
+            self._with_texts(self.manifest.read(feeds))
+            .select("*", F.posexplode(split_records("text")).alias("index", "record"))
             .where("index > 0 OR first_record = 1")
             .selectExpr(
                 "feed_id",
@@ -101,6 +103,17 @@ class Documents:
             f"publication={name}" for (name,) in parts.select("publication").distinct().collect()
         }
 
+    def _with_texts(self, parts: DataFrame) -> DataFrame:
+        """Add the ``text`` of its file to each row of the manifest."""
+        root = self._files.mounted_path()
+        if root is None:
+            files = self._read_files(self._publications(parts))
+            return files.join(parts, ["publication", *_PART_KEY])
+        folder = _part_folder(F.concat(F.lit(f"{root}/publication="), "publication"))
+        # The size of a manifest says nothing about the work, so its rows are dealt out.
+        dealt = parts.repartition(shuffle_partitions(self._files.spark), *_PART_KEY)
+        return read_part_files(dealt.drop("part_folder").withColumn("folder", folder))
+
     def _read_files(self, publications: set[str]) -> DataFrame:
         spark = self._files.spark
         if not publications:
@@ -118,6 +131,7 @@ class Documents:
             rows.groupBy("feed_id")
             .count()
             .join(feeds, "feed_id", "full")
+            .where("feed_id IS NOT NULL")
             .selectExpr("*", f"explode(sequence(1, greatest(count, 1), {size})) AS first_record")
         )
         columns = _cell_columns(rows)
@@ -138,14 +152,12 @@ class Documents:
             .sortWithinPartitions(*_PART_KEY, "record_no")
             .select(*_PART_KEY, *columns)
         )
-        writer = lines.write.options(**_WRITE_OPTIONS, maxRecordsPerFile=0)
-        writer.partitionBy(*_PART_KEY).csv(target.uri, header=False)
-        place = F.format_string("%s/feed_id=%d/first_record=%d", F.lit(target.uri), *_PART_KEY)
+        _write_lines(lines, target)
         listed = parts.withColumns(
             {
                 "record_count": F.expr(f"least(coalesce(count, 0) - first_record + 1, {size})"),
                 "publication": F.lit(publication),
-                "part_folder": place,
+                "part_folder": _part_folder(F.lit(target.uri)),
             }
         )
         return listed.unionByName(self.manifest.no_rows(), allowMissingColumns=True)
@@ -177,6 +189,23 @@ def read_dump(folder: Folder) -> DataFrame:
     return reader.csv(latest_folder(folder).uri)
 
 
+def _write_lines(lines: DataFrame, target: Folder) -> None:
+    """Write the cells of ``lines``, which are partitioned and sorted by part, one file a part."""
+    root = target.mounted_path()
+    if root is None:
+        writer = lines.write.options(**_WRITE_OPTIONS, maxRecordsPerFile=0)
+        writer.partitionBy(*_PART_KEY).csv(target.uri, header=False)
+        return
+    record = F.concat_ws(",", *map(quote_cell, lines.drop(*_PART_KEY).columns))
+    write_part_files(lines.withColumns({"folder": _part_folder(F.lit(root)), "record": record}))
+
+
+def _part_folder(publication: Column) -> Column:
+    return F.concat(
+        publication, F.lit("/feed_id="), "feed_id", F.lit("/first_record="), "first_record"
+    )
+
+
 def _cell_columns(rows: DataFrame) -> list[str]:
     return [name for name in rows.columns if name not in FEED_KEY]
 
