@@ -25,6 +25,9 @@ SERIES_KEY = ("feed_id", "stem", "sku")
 
 ALONG_FEED = "OVER (PARTITION BY feed_id ORDER BY counted_at)"
 
+# A task that follows SKUs sorts the levels of about so many lines at most.
+LINES_PER_TASK = 200_000
+
 
 def snapshot_calendar(history: DataFrame) -> DataFrame:
     """Each snapshot's number, its feed's count of them, and the times of its two neighbors."""
@@ -46,7 +49,19 @@ def to_levels(history: DataFrame) -> DataFrame:
 def dated_levels(history: DataFrame) -> DataFrame:
     """:func:`to_levels` with the columns of :func:`snapshot_calendar`, for following each SKU."""
     stems = lookup(_stem_levels(history), snapshot_calendar(history), SNAPSHOT_KEY)
-    return _unpivot(stems.repartition("feed_id", "stem"), _endings(history))
+    return _unpivot(_by_stem(stems, history.count()), _endings(history))
+
+
+def _by_stem(stems: DataFrame, line_count: int) -> DataFrame:
+    """Bring each stem's rows together, in tasks that are still small once they are unpivoted.
+
+    Adaptive execution would size the tasks by the compressed wide rows. It may do so only if the
+    history is too short to fill one task on every core.
+    """
+    tasks = line_count // LINES_PER_TASK + 1
+    if tasks <= stems.sparkSession.sparkContext.defaultParallelism:
+        return stems.repartition("feed_id", "stem")
+    return stems.repartition(tasks, "feed_id", "stem")
 
 
 def _endings(history: DataFrame) -> list[str]:

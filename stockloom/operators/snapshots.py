@@ -60,8 +60,9 @@ def sold_out_spells(levels: DataFrame) -> DataFrame:
         }
     )
     gap = "coalesce(following.snapshot_no, snapshot_count + 1) - snapshot_no - 1"
+    # Most rows are in stock with no gap behind them. Each would be a group that is no spell.
     spells = (
-        rows.where("origin IS NOT NULL")
+        rows.where(f"origin IS NOT NULL AND ({gap} > 0 OR quantity IS NULL)")
         .groupBy(*SERIES_KEY, "origin")
         .agg(
             F.expr(f"min(next_at) FILTER (WHERE {gap} > 0) AS started_at"),
