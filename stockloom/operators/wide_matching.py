@@ -3,6 +3,8 @@
 A SKU is a *stem* and an *ending*: a hyphen and a size, or nothing. Sheets and catalogs are both
 reduced to one row per stem, with a slot for each ending, and meet in that form. Only then are the
 slots unpivoted. The SKUs of a stem share their parent, so at most one of them gets one-size stock.
+
+All sheets of a stem are reduced in the task that holds its listings, so meeting costs no shuffle.
 """
 
 import re
@@ -18,12 +20,10 @@ from stockloom.functions.skus import (
     derive_parent_sku,
     size_suffix,
 )
-from stockloom.functions.text import sql_text
-from stockloom.layout import PARENT_KEY, SKU_KEY, size_columns, size_label
+from stockloom.functions.text import is_blank, quoted, sql_text
+from stockloom.layout import OPTION_CELLS, PARENT_KEY, size_columns, size_label
 from stockloom.operators.catalog import with_match_keys
-from stockloom.operators.groups import first_per
-from stockloom.operators.joins import lookup
-from stockloom.operators.matching import match_indicator, one_size_targets, sku_listings
+from stockloom.operators.matching import match_indicator, one_size_targets
 from stockloom.operators.reshape import filter_sized_styles
 
 # Only letters and digits make an ending. What else a size label holds stays with the stem.
@@ -32,6 +32,8 @@ _HEAD_AND_ENDING = re.compile(rf"(.*?)((?:{SIZE_SEPARATOR}[A-Z0-9]+)?)", re.DOTA
 # For each size column, what its SKUs add to the style: the rest of their stem, and their ending.
 _Places = Mapping[str, tuple[str, str]]
 
+_STEM_KEY = ["feed_id", "stem"]
+
 
 def reconcile_wide(sheets: DataFrame, variants: DataFrame, sheet_key: Sequence[str]) -> DataFrame:
     """The rows with a SKU that :func:`~stockloom.operators.matching.reconcile` gives for sheets.
@@ -45,29 +47,46 @@ def reconcile_wide(sheets: DataFrame, variants: DataFrame, sheet_key: Sequence[s
     endings = sorted({"", *(ending for _, ending in places.values())})
     lines = sheets.where("style_no != ''")
     one_size = _with_stem(_one_size_ranks(lines, variants, sheet_key), endings, "target")
-    stock = _sized_ranks(lines, places, endings, sheet_key).join(
-        one_size, [*sheet_key, "stem"], "full"
+    own_size = F.col("target").isin([ending for head, ending in places.values() if not head])
+    one_size = one_size.where(~(own_size & F.expr("stem <=> outranked_in"))).drop("outranked_in")
+    sized = _sized_ranks(lines, places, endings, sheet_key)
+    stock = _stem_stock(sized, one_size, endings, sheet_key)
+    slots = ", ".join(
+        f"{sql_text(ending)}, rank_{slot}, listing_{slot}" for slot, ending in enumerate(endings)
     )
-    slots = ", ".join(f"{sql_text(ending)}, rank_{slot}" for slot, ending in enumerate(endings))
     return (
-        lookup(stock, _stem_listings(variants, endings), ["feed_id", "stem"])
-        .selectExpr("*", f"stack({len(endings)}, {slots}) AS (ending, sized_rank)")
+        stock.join(_stem_listings(variants, endings).hint("merge"), _STEM_KEY, "left")
+        .withColumn("parent_sku", derive_parent_sku("stem"))
+        .selectExpr("*", f"stack({len(endings)}, {slots}) AS (ending, sized_rank, listing)")
         .withColumn("one_size_rank", F.expr("if(target = ending, one_size_rank, NULL)"))
         .withColumn("rank", F.greatest("sized_rank", "one_size_rank"))
         .where("rank IS NOT NULL")
-        .withColumns({"sku": F.concat("stem", "ending"), "listing": F.expr("listings[ending]")})
+        .withColumn("sku", F.concat("stem", "ending"))
         .withColumn("wholesaler_sku", F.expr("if(rank = sized_rank, sku, wholesaler_sku)"))
         .withColumn("quantity", from_rank("rank"))
-        .select(*sheet_key, "sku", "wholesaler_sku", "quantity", "listing.*")
-        .withColumn("parent_sku", derive_parent_sku("wholesaler_sku"))
+        .select(*sheet_key, "sku", "wholesaler_sku", "quantity", "listing.*", "parent_sku")
         .transform(match_indicator)
     )
 
 
+def _stem_stock(
+    sized: DataFrame, one_size: DataFrame, endings: Sequence[str], sheet_key: Sequence[str]
+) -> DataFrame:
+    """One row per sheet and stem: each slot's winning rank, and its one one-size count, if any."""
+    ranks = [f"rank_{slot}" for slot in range(len(endings))]
+    kept = [*ranks, "one_size_rank", "target", "wholesaler_sku"]
+    return (
+        sized.unionByName(one_size, allowMissingColumns=True)
+        .repartition(*_STEM_KEY)
+        .groupBy(*dict.fromkeys([*_STEM_KEY, *sheet_key]))
+        .agg(*(F.max(name).alias(name) for name in kept))
+    )
+
+
 def _sized_ranks(
     lines: DataFrame, places: _Places, endings: Sequence[str], sheet_key: Sequence[str]
 ) -> DataFrame:
-    """One row per sheet and stem, with the rank of the winning count in the slot of each size."""
+    """One row per line and stem, with the rank of the count in the slot of each size."""
 
     def stem_row(head: str) -> Column:
         sizes = {ending: size for size, (other, ending) in places.items() if other == head}
@@ -82,26 +101,51 @@ def _sized_ranks(
         filter_sized_styles(lines)
         .withColumn("style_no", F.upper(build_variant_sku("style_no", F.lit(""))))
         .select(*sheet_key, F.inline_outer(F.array(*map(stem_row, heads))))
-        .groupBy(*sheet_key, "stem")
-        .agg(*(F.expr(f"max(rank_{slot}) AS rank_{slot}") for slot in range(len(endings))))
     )
 
 
 def _one_size_ranks(lines: DataFrame, variants: DataFrame, sheet_key: Sequence[str]) -> DataFrame:
-    """The winning one-size count of each sheet and listed product, under the ``sku`` it goes to."""
-    rank = as_rank(cell_quantity("size_f")).alias("one_size_rank")
-    cells = with_match_keys(lines.select(*sheet_key, "row_ord", F.expr("style_no AS sku"), rank))
-    best = first_per(cells, [*sheet_key, "parent_sku"], ["-one_size_rank", "row_ord"])
-    best = best.withColumnRenamed("sku", "wholesaler_sku")
-    return lookup(best, one_size_targets(variants), PARENT_KEY, "inner")
+    """The winning one-size count of each sheet and listed product, under the ``sku`` it goes to.
+
+    Most are blank cells beside sizes that are not negative. They cannot win any of those sizes,
+    whose stem is given as ``outranked_in``.
+    """
+    sizes = F.concat_ws("", *map(quoted, size_columns(lines.columns)))
+    keyed = with_match_keys(lines.withColumn("sku", F.col("style_no")))
+    bare = F.upper("style_no") == F.col("parent_sku")
+    cell = F.struct(
+        (-as_rank(cell_quantity("size_f"))).alias("behind"),
+        "row_ord",
+        F.nullif("sku", "parent_sku").alias("style"),
+        (bare & is_blank("size_f") & ~sizes.contains("-")).alias("outranked"),
+    )
+    cells = keyed.select(*sheet_key, "parent_sku", cell.alias("cell"), "style_no")
+
+    def winners(rows: DataFrame) -> DataFrame:
+        product = dict.fromkeys([*PARENT_KEY, *sheet_key])
+        return rows.groupBy(*product).agg(F.min("cell").alias("cell"))
+
+    # Styles with a hyphen may share their product with any number of others, and are reduced first.
+    shares = F.col("style_no").contains(SIZE_SEPARATOR)
+    few = winners(cells.where(shares)).unionByName(cells.where(~shares).drop("style_no"))
+    best = winners(few.repartition(*PARENT_KEY))
+    return best.join(one_size_targets(variants).hint("merge"), list(PARENT_KEY)).selectExpr(
+        *sheet_key,
+        "sku",
+        "-cell.behind AS one_size_rank",
+        "coalesce(cell.style, parent_sku) AS wholesaler_sku",
+        "if(cell.outranked, parent_sku, NULL) AS outranked_in",
+    )
 
 
 def _stem_listings(variants: DataFrame, endings: Sequence[str]) -> DataFrame:
-    """One row per feed and stem, whose ``listings`` map each ending to its variant's cells."""
-    listings = sku_listings(variants)
-    cells = F.struct(*(name for name in listings.columns if name not in SKU_KEY))
-    by_ending = F.map_from_entries(F.collect_list(F.struct("ending", cells))).alias("listings")
-    return _with_stem(listings, endings, "ending").groupBy("feed_id", "stem").agg(by_ending)
+    """One row per feed and stem, with the cells of each ending's first variant in its slot."""
+    cells = f"struct(row_ord AS catalog_row_ord, {', '.join(OPTION_CELLS)}, handle)"
+    firsts = (
+        F.expr(f"min(if(ending = {sql_text(ending)}, {cells}, NULL)) AS listing_{slot}")
+        for slot, ending in enumerate(endings)
+    )
+    return _with_stem(variants, endings, "ending").groupBy(*_STEM_KEY).agg(*firsts)
 
 
 def _with_stem(rows: DataFrame, endings: Sequence[str], name: str) -> DataFrame:
