@@ -1,12 +1,13 @@
 """The main job: from stock sheets and catalogs to the inventory export and the missing report."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockloom.layout import EXPORT_COLUMNS
-from stockloom.operators.catalog import catalog_lines, to_variants
+from stockloom.layout import EXPORT_COLUMNS, LINE_KEY, SKU_KEY
+from stockloom.operators.catalog import VARIANT_CELLS, catalog_lines, to_variants
 from stockloom.operators.chosen_columns import chosen_from_table
 from stockloom.operators.matching import reconcile
 from stockloom.operators.reports import fill_handles, to_missing_report
@@ -15,7 +16,7 @@ from stockloom.sources.csv_dumps import read_catalog_dump, read_stock_dump
 from stockloom.sources.folders import Folder
 from stockloom.sources.inputs import Inputs
 from stockloom.sources.outputs import OutputTables, store_chosen_export, store_outputs
-from stockloom.sources.scratch import output_folder
+from stockloom.sources.scratch import output_folder, staged
 
 
 class Matching(NamedTuple):
@@ -41,6 +42,21 @@ def reconcile_sheets(sheet: DataFrame, catalog: DataFrame) -> DataFrame:
     return reconcile(to_long_stock(sheet), to_variants(catalog_lines(catalog)))
 
 
+@contextmanager
+def computed_report(inputs: Inputs) -> Iterator[DataFrame]:
+    """The missing report from a single match of the inputs, which is over before the block starts.
+
+    The report reads the match twice, so that is stored. Cells that only the export shows are
+    dropped by hand, as Spark would carry them through every shuffle.
+    """
+    stock = to_long_stock(inputs.stock_sheet())
+    lines = catalog_lines(inputs.shop_catalog()).select(*LINE_KEY, *VARIANT_CELLS, "sku")
+    reconciled = reconcile(stock, to_variants(lines).drop(*VARIANT_CELLS))
+    needed = reconciled.select(*SKU_KEY, "parent_sku", "wholesaler_sku", "quantity", "source_data")
+    with staged(needed, compression="zstd") as rows:
+        yield to_missing_report(rows)
+
+
 def reconciled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reconciled stock, each row with the stock line and catalog line that it comes from."""
     return match_inputs(Inputs(spark, data_dir)).reconciled
@@ -68,8 +84,8 @@ def inventory_export(
 
 def missing_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the items in stock that the catalog lacks, as a missing size or a missing product."""
-    report = to_missing_report(reconciled_rows(spark, data_dir))
-    return OutputTables(output_folder(spark, output_dir)).report.overwrite(report)
+    with computed_report(Inputs(spark, data_dir)) as report:
+        return OutputTables(output_folder(spark, output_dir)).report.overwrite(report)
 
 
 def export_csv_dumps(

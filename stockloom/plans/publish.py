@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockloom.operators.reports import export_order, report_order, to_export, to_missing_report
-from stockloom.plans.export import reconciled_rows
+from stockloom.operators.reports import export_order, report_order, to_export
+from stockloom.plans.export import computed_report, reconciled_rows
 from stockloom.sources.documents import (
     DEFAULT_LOCATION,
     Documents,
@@ -29,9 +29,10 @@ def publish_missing_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Publish each feed's missing report as CSV by parent SKU; return the records read back."""
-    report = to_missing_report(reconciled_rows(spark, data_dir))
+    inputs = Inputs(spark, data_dir)
     documents = missing_documents(output_folder(spark, output_dir))
-    return _published(documents, report, Inputs(spark, data_dir))
+    with computed_report(inputs) as report:
+        return _published(documents, report, inputs)
 
 
 def sink_export_overwrite(
@@ -56,9 +57,9 @@ def sink_missing_overwrite(
     location: str = DEFAULT_LOCATION,
 ) -> DataFrame:
     """Replace the CSV dump of all missing reports; return it as read back."""
-    report = to_missing_report(reconciled_rows(spark, data_dir))
     folder = output_folder(spark, output_dir) / "missing_dump"
-    publish_dump(folder, materialize(report), report_order(), location)
+    with computed_report(Inputs(spark, data_dir)) as report:
+        publish_dump(folder, materialize(report), report_order(), location)
     return read_dump(folder)
 
 

@@ -1,9 +1,9 @@
 """Publish an output as CSV: one document per feed, or one dump for all feeds.
 
 Every document has the same layout, whatever its size: one or more *parts*, listed in order by a
-manifest. A part is a folder ``feed_id=N/first_record=M`` with one CSV file that starts with the
-header. Files are never changed, and count only once the manifest names them, so shops see the last
-complete document until the next is whole.
+manifest. A part is a folder ``shelf=K/feed_id=N/first_record=M`` with one CSV file that starts with
+the header. Files are never changed, and count only once the manifest names them, so shops see the
+last complete document until the next is whole.
 
 On a mounted file system the tasks write and read the :mod:`files <stockloom.sources.part_files>`
 themselves. Stores that only Hadoop can reach go through Spark's writer and reader.
@@ -26,18 +26,22 @@ from stockloom.sources.csv_dumps import CSV_OPTIONS
 from stockloom.sources.folders import Folder
 from stockloom.sources.loads import FULL, latest_folder, write_load
 from stockloom.sources.part_files import read_part_files, write_part_files
+from stockloom.sources.scratch import materialize
 from stockloom.sources.stored_table import StoredTable
 
 RECORDS_PER_FILE = 200_000
 DEFAULT_LOCATION = "quantity"
 
+# A folder takes one new entry at a time, so all tasks would queue at one that held every feed.
+SHELVES = 256
+
 # Empty cells are written as nothing. The writer quotes a first cell that starts with its comment
 # character, so that is set to one which needs quotes anyway.
 _WRITE_OPTIONS = CSV_OPTIONS | {"emptyValue": "", "comment": ","}
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _PART_KEY = ("feed_id", "first_record")
-_FILE_SCHEMA = "text string, publication string, feed_id long, first_record long"
+_FOLDER_KEY = ("shelf", *_PART_KEY)
 _MANIFEST_SCHEMA = (
     "feed_id long, first_record long, record_count long, publication string, part_folder string, "
     "request_id long, job_key long"
@@ -105,29 +109,30 @@ class Documents:
 
     def _with_texts(self, parts: DataFrame) -> DataFrame:
         """Add the ``text`` of its file to each row of the manifest."""
-        root = self._files.mounted_path()
+        root, place = self._files.mounted_path(), _place(F.col("part_folder"))
         if root is None:
             files = self._read_files(self._publications(parts))
-            return files.join(parts, ["publication", *_PART_KEY])
-        folder = _part_folder(F.concat(F.lit(f"{root}/publication="), "publication"))
+            return files.join(parts.withColumn("place", place), "place")
+        folder = F.concat(F.lit(f"{root}/"), place)
         # The size of a manifest says nothing about the work, so its rows are dealt out.
         dealt = parts.repartition(shuffle_partitions(self._files.spark), *_PART_KEY)
-        return read_part_files(dealt.drop("part_folder").withColumn("folder", folder))
+        return read_part_files(dealt.withColumn("folder", folder).drop("part_folder"))
 
     def _read_files(self, publications: set[str]) -> DataFrame:
         spark = self._files.spark
         if not publications:
-            return spark.createDataFrame([], _FILE_SCHEMA)
-        reader = spark.read.schema(_FILE_SCHEMA).option("basePath", self._files.uri)
-        # By default Spark starts a task for each feed's folder just to list it.
+            return spark.createDataFrame([], "text string, place string")
+        folders = [(self._files / name).uri for name in publications]
+        # By default Spark starts a task for each shelf just to list it.
         with changed_settings(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
-            return reader.text([(self._files / name).uri for name in publications], wholetext=True)
+            files = spark.read.text(folders, wholetext=True, recursiveFileLookup=True)
+        return files.select("value", _place(F.col("_metadata.file_path"))).toDF("text", "place")
 
     def _write_parts(self, rows: DataFrame, feeds: DataFrame) -> DataFrame:
         """Write the files of a new publication, and return its rows of the manifest."""
         publication, size = uuid.uuid4().hex, self._records_per_file
         target = self._files / f"publication={publication}"
-        parts = (
+        parts = materialize(
             rows.groupBy("feed_id")
             .count()
             .join(feeds, "feed_id", "full")
@@ -138,22 +143,20 @@ class Documents:
         location = F.coalesce(F.nullif("location_name", F.lit("")), F.lit(DEFAULT_LOCATION))
         titles = {name: F.lit(_header(name)) for name in columns} | {"quantity": location}
         headers = parts.withColumns(titles).select(*_PART_KEY, *columns)
-        records = scan_groups(rows, FEED_KEY, self._order, record_no=position()).withColumns(
-            {
-                "first_record": F.expr(f"record_no - (record_no - 1) % {size}"),
-                "quantity": format_quantity("quantity"),
-            }
+        records = self._in_parts(rows, parts).withColumns(
+            {"sort_key": F.struct(*self._order), "quantity": format_quantity("quantity")}
         )
         # Creating the files costs more than filling them, so the tasks must not be merged by size.
-        # A header has no number and so sorts first.
+        # A header has no sort key and so comes first.
         lines = (
             records.unionByName(headers, allowMissingColumns=True)
             .repartition(shuffle_partitions(target.spark), *_PART_KEY)
-            .sortWithinPartitions(*_PART_KEY, "record_no")
-            .select(*_PART_KEY, *columns)
+            .withColumn("shelf", _shelf())
+            .sortWithinPartitions(*_FOLDER_KEY, "sort_key")
+            .select(*_FOLDER_KEY, *columns)
         )
         _write_lines(lines, target)
-        listed = parts.withColumns(
+        listed = parts.withColumn("shelf", _shelf()).withColumns(
             {
                 "record_count": F.expr(f"least(coalesce(count, 0) - first_record + 1, {size})"),
                 "publication": F.lit(publication),
@@ -162,6 +165,19 @@ class Documents:
         )
         return listed.unionByName(self.manifest.no_rows(), allowMissingColumns=True)
 
+    def _in_parts(self, rows: DataFrame, parts: DataFrame) -> DataFrame:
+        """Add the ``first_record`` of each row's part.
+
+        Numbering takes several passes, and only documents of more than one part need it.
+        """
+        long_feeds = KeySet.of(parts.where("first_record > 1"))
+        whole = long_feeds.omit(rows).withColumn("first_record", F.lit(1).cast("long"))
+        if long_feeds.is_empty:
+            return whole
+        numbered = scan_groups(long_feeds.pick(rows), FEED_KEY, self._order, record_no=position())
+        first = F.expr(f"record_no - (record_no - 1) % {self._records_per_file}")
+        return whole.unionByName(numbered.withColumn("first_record", first).drop("record_no"))
+
 
 def export_documents(output: Folder) -> Documents:
     """The exports in a job's output folder, by ascending quantity."""
@@ -194,16 +210,23 @@ def _write_lines(lines: DataFrame, target: Folder) -> None:
     root = target.mounted_path()
     if root is None:
         writer = lines.write.options(**_WRITE_OPTIONS, maxRecordsPerFile=0)
-        writer.partitionBy(*_PART_KEY).csv(target.uri, header=False)
+        writer.partitionBy(*_FOLDER_KEY).csv(target.uri, header=False)
         return
-    record = F.concat_ws(",", *map(quote_cell, lines.drop(*_PART_KEY).columns))
+    record = F.concat_ws(",", *map(quote_cell, lines.drop(*_FOLDER_KEY).columns))
     write_part_files(lines.withColumns({"folder": _part_folder(F.lit(root)), "record": record}))
 
 
+def _shelf() -> Column:
+    return F.pmod(F.xxhash64(F.col("feed_id").cast("long")), F.lit(SHELVES))
+
+
 def _part_folder(publication: Column) -> Column:
-    return F.concat(
-        publication, F.lit("/feed_id="), "feed_id", F.lit("/first_record="), "first_record"
-    )
+    return F.concat(publication, *(F.concat(F.lit(f"/{name}="), name) for name in _FOLDER_KEY))
+
+
+def _place(uri: Column) -> Column:
+    """A part's folder from its publication on, which is the same however the store is reached."""
+    return F.regexp_extract(uri, r"(?s).*/(publication=.*/first_record=\d+)", 1)
 
 
 def _cell_columns(rows: DataFrame) -> list[str]:

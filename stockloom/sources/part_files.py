@@ -12,6 +12,7 @@ from operator import itemgetter
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -26,15 +27,22 @@ def write_part_files(lines: DataFrame) -> None:
     runs again. A file gets its name only once it is whole, so a task may run any number of times.
     """
 
+    def joined_by_folder(folders: pa.Array, records: pa.Array) -> Iterator[tuple[str, bytes]]:
+        """Each run of equal folders, with its records as the lines of one text."""
+        runs = pc.run_end_encode(folders)
+        lines = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], records)
+        texts = pc.binary_join(lines, pa.scalar(b"\n", records.type))
+        return zip(runs.values.to_pylist(), texts.to_pylist(), strict=True)
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get()
         name = f"part-{task.partitionId():05}.csv"
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
-        for folder, records in groupby(rows, itemgetter(0)):
+        pieces = (piece for batch in batches for piece in joined_by_folder(*batch.columns))
+        for folder, texts in groupby(pieces, itemgetter(0)):
             os.makedirs(folder, exist_ok=True)
             draft = Path(folder, f".attempt-{task.taskAttemptId()}")
             with draft.open("wb") as file:
-                file.writelines(record + b"\n" for _, record in records)
+                file.writelines(text + b"\n" for _, text in texts)
             draft.replace(draft.with_name(name))
         yield from ()
 
