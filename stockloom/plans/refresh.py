@@ -1,6 +1,7 @@
 """Refresh the outputs of single feeds: on request, or after a run that never finished."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from stockloom.operators.runs import (
     unfinished_last_runs,
 )
 from stockloom.plans.export import reconcile_sheets
+from stockloom.session import side_by_side
 from stockloom.sources.documents import export_documents, missing_documents
 from stockloom.sources.flags import StoredFlags
 from stockloom.sources.folders import Folder
@@ -78,8 +80,11 @@ class Refresher:
             written = self.outputs.replace(feeds, outputs)
             if self.publish or any(each.manifest.exists() for each in self.documents.values()):
                 shops = served.join(self.inputs.optional_table("feeds"), "feed_id", "left")
-                for documents, rows in zip(self.documents.values(), written, strict=True):
-                    documents.republish(rows, shops)
+                publications = (
+                    partial(documents.republish, rows, shops)
+                    for documents, rows in zip(self.documents.values(), written, strict=True)
+                )
+                side_by_side(self.folder.spark, *publications)
         runs.reach(RUN_FINISHED)
         return written.add_totals(served)
 
